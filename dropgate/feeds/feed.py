@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 from dropgate.functions.text import BYTE_ORDER_MARK, WHITE_SPACE
 
+# Columns that say where a row came from. They aren't part of any feed and pass through untouched.
+PROVENANCE = ("row_id", "object_key", "batch_date", "file_name", "landed_at")
+
+_RESERVED = {*PROVENANCE, "reject_reason", "date_folder"}
+
 
 def column_name(header: str) -> str:
     """The DataFrame column for a header, however the header is cased or padded."""
@@ -68,7 +73,9 @@ class Feed:
     def __post_init__(self) -> None:
         for names in (self.columns, [output.name for output in self.outputs]):
             if not names or len(set(names)) < len(names):
-                raise ValueError(f"A feed needs distinct column names, got {list(names)}")
+                raise ValueError(f"A feed needs distinct column names, got {names}")
+            if unusable := [name for name in names if name in _RESERVED or {*name} & {".", "`"}]:
+                raise ValueError(f"These names are reserved or hold a dot or backtick: {unusable}")
         if not self.mandatory or not set(self.mandatory) <= set(self.headers):
             raise ValueError(f"Mandatory headers {self.mandatory} must be among {self.headers}")
 

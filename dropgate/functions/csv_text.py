@@ -74,6 +74,9 @@ def split_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?+', "$1")
-    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+    """Text after the closing quote is kept as it is."""
+    inner, rest = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"?+(.*)', at) for at in (1, 2))
+    unescaped = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    between_quotes = F.substring_index(F.substr(field, F.lit(2)), '"', 1)
+    is_plain = F.octet_length(between_quotes) + 2 == F.octet_length(field)
+    return F.when(~field.startswith('"'), field).when(is_plain, between_quotes).otherwise(unescaped)

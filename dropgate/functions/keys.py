@@ -38,14 +38,14 @@ def batch_date_of(key: Column) -> Column:
     return FOLDER_DATE.parse(F.regexp_extract(key, rf"\A{INPUT_PREFIX}(\d{{8}})/", 1))
 
 
-def enclosing_folders(key: Column) -> Column:
-    """Every folder above the key, each with its final slash. Null for a key without one."""
-    depth = F.size(F.split(key, "/")) - 1
-    folders = F.transform(
-        F.sequence(F.lit(1), depth),
-        lambda level: F.concat(F.array_join(F.slice(F.split(key, "/"), 1, level), "/"), F.lit("/")),
-    )
-    return F.when(depth > 0, folders)
+def depth_of(key: Column) -> Column:
+    """The number of slashes in the key."""
+    return F.length(key) - F.length(F.replace(key, F.lit("/")))
+
+
+def folder_at(key: Column, depth: Column) -> Column:
+    """The key up to and including its slash number ``depth``, which it must have."""
+    return F.concat(F.call_function("substring_index", key, F.lit("/"), depth), F.lit("/"))
 
 
 def source_lineage(file_name: Column) -> Column:

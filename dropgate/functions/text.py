@@ -84,5 +84,8 @@ def record_digest(columns: Sequence[str]) -> Column:
 
 
 def bytes_digest(value: Column) -> Column:
-    """SHA-256, so equal digests can be taken as equal values even with hostile senders."""
-    return F.unhex(F.sha2(value, 256))
+    """SHA-256, so equal digests can be taken as equal values even with hostile senders.
+
+    It is never null, so a join on it doesn't compute it a second time for a null check.
+    """
+    return F.coalesce(F.unhex(F.sha2(value, 256)), F.lit(b""))

@@ -8,6 +8,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dropgate.sources.scratch import staged
+
 # Hashing fixes the model's size at this many weights per class, whatever the vocabulary.
 _N_FEATURES = 2**15
 _SMOOTHING = 0.1
@@ -30,13 +32,27 @@ class TokenClassifier:
     model: NaiveBayesModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, classes: Sequence[str]) -> "TokenClassifier":
-        """Learn from ``label``, ``tokens`` and a whole-number ``weight``; each class needs a row."""
-        index = F.array_position(F.lit(list(classes)), F.col("label")) - 1
-        known = examples.withColumn("class_index", index).where(F.col("class_index") >= 0)
+    def fit(
+        cls, examples: DataFrame, classes: Sequence[str], fallback: str | None = None
+    ) -> "TokenClassifier":
+        """Learn from ``label``, ``tokens`` and a whole-number ``weight``; other labels are ignored.
+
+        ``fallback`` adds a class as common as the others that finds all tokens equally likely, so
+        that it wins where the tokens are unfamiliar to all of them.
+        """
+        index = F.array_position(F.lit(list(classes)), F.col("label")).cast("int") - 1
+        indexed = examples.select(index.alias("class_index"), "tokens", "weight")
         learner = NaiveBayes(labelCol="class_index", weightCol="weight", smoothing=_SMOOTHING)
         learner.setParams(rawPredictionCol="", probabilityCol="")
-        return cls(classes, learner.fit(_hashed(known)))
+        # The learner reads its input more than once.
+        with staged(indexed.where(F.col("class_index") >= 0), "examples") as known:
+            # It numbers only the classes that it sees, so each gets a row without tokens.
+            total = known.agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("total"))
+            average = F.floor(F.col("total") / len(classes))
+            weights = [F.lit(1)] * len(classes) + [average + 2] * bool(fallback)
+            blank = total.select(F.posexplode(F.array(*weights)).alias("class_index", "weight"))
+            rows = known.unionByName(blank.withColumn("tokens", F.array().cast("array<string>")))
+            return cls([*classes, fallback] if fallback else classes, learner.fit(_hashed(rows)))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace ``tokens`` by the likeliest class, under ``name``."""

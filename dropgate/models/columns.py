@@ -32,8 +32,9 @@ def infer_columns(objects: DataFrame, feed: Feed) -> DataFrame:
     )
 
     classifier = _learn(files.where(~is_target), feed)
-    votes = classifier.predict(_described_values(targets.drop("held_out")), "vote")
-    tally = votes.groupBy("object_key", "at", "vote").count()
+    values = _described_values(targets.drop("held_out"))
+    votes = classifier.predict(values.groupBy("object_key", "at", "tokens").count(), "vote")
+    tally = votes.groupBy("object_key", "at", "vote").agg(F.sum("count").alias("count"))
     winners = tally.groupBy("object_key", "at").agg(
         F.min(F.struct(-F.col("count"), "vote"))["vote"].alias("winner")
     )
@@ -46,47 +47,41 @@ def infer_columns(objects: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _learn(accepted: DataFrame, feed: Feed) -> TokenClassifier:
-    """Besides the columns there is a class without evidence, which wins on unfamiliar values."""
     positions = positions_in(F.col("header"), feed.headers).alias("positions")
     values = _described_values(accepted.select("batch_date", positions, "text"))
     column = F.array_position("positions", F.col("at")).cast("int") - 1
     labelled = values.select(F.get(F.lit(feed.columns), column).alias("label"), "tokens")
     examples = labelled.groupBy("label", "tokens").agg(F.count("*").alias("weight"))
-    classes = [*feed.columns, UNKNOWN]
-    without_evidence = accepted.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(classes)).alias("label"),
-        F.array().cast("array<string>").alias("tokens"),
-        F.lit(1).alias("weight"),
-    )
-    return TokenClassifier.fit(examples.unionByName(without_evidence), classes)
+    return TokenClassifier.fit(examples, feed.columns, fallback=UNKNOWN)
 
 
 def _described_values(files: DataFrame) -> DataFrame:
     """One row per non-empty field after the header, with its index ``at`` and its ``tokens``."""
     records = explode_records(files.withColumn("text", csv_text.after_header(F.col("text"))))
-    integers = F.array_compact(F.transform("fields", lambda field: digits_to_int(field)))
-    counted = records.withColumn("integers", F.slice(F.sort_array(integers), 1, 2))
+    counts = F.array_compact(F.transform("fields", _small_number))
+    counted = records.withColumn("counts", F.slice(F.sort_array(counts), 1, 2))
     values = counted.select("*", F.posexplode("fields").alias("at", "value"))
     described = values.where(F.col("value") != "").withColumn("tokens", _tokens(F.col("value")))
-    return described.drop("fields", "integers", "value")
+    return described.drop("block_number", "fields", "counts", "value")
+
+
+def _small_number(value: Column) -> Column:
+    return F.when(F.octet_length(value) <= 3, digits_to_int(value))
 
 
 def _tokens(value: Column) -> Column:
-    """The value's shape, its last word, its magnitude, and its rank among its record's integers.
+    """For a small number its value and rank in its record; else its shape, and magnitude or end.
 
     The rank is what tells bedrooms from guests: both are small numbers, but bedrooms are fewer.
     """
-    number = digits_to_int(value)
-    whole_digits = F.length(F.regexp_extract(value, r"\A(\d++)(?:\.\d*+)?\z", 1))
-    last_word = F.lower(F.regexp_extract(value, r"(?<!\p{L})(\p{L}++)\P{L}*+\z", 1))
-    smallest, next_smallest = F.get("integers", 0), F.get("integers", 1)
-    rank = F.when(smallest == next_smallest, None).otherwise(F.array_position("integers", number))
-    return F.array_compact(
-        F.array(
-            token("shape", value_pattern(value)),
-            token("last word", last_word),
-            token("whole digits", whole_digits),
-            F.when(whole_digits <= 3, token("number", number)),
-            F.when(whole_digits <= 3, token("rank", rank)),
-        )
+    number = _small_number(value)
+    is_tie = F.get("counts", 0).eqNullSafe(F.get("counts", 1))
+    rank = F.when(is_tie | (F.size("counts") < 2), 0).otherwise(F.array_position("counts", number))
+    whole_digits = F.length(value) - F.length(F.ltrim(value, F.lit("0123456789")))
+    ending = F.lower(F.substring_index(F.trim(value), " ", -1))
+    shape = token("shape", value_pattern(value))
+    return (
+        F.when(number.isNotNull(), F.array(token("number", number), token("rank", rank)))
+        .when(ending.rlike(r"\A\p{L}"), F.array(shape, token("last word", ending)))
+        .otherwise(F.array(shape, token("leading digits", whole_digits)))
     )

@@ -7,10 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropgate.feeds import Feed
-from dropgate.feeds.feed import Rule, column_name, first_broken
-
-# Columns that say where a row came from. They aren't part of any feed and pass through untouched.
-PROVENANCE = ("row_id", "object_key", "batch_date", "file_name", "landed_at")
+from dropgate.feeds.feed import PROVENANCE, Rule, column_name, first_broken
 
 
 class SchemaMismatch(ValueError):

@@ -28,7 +28,7 @@ def collapse_copies(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def reject_duplicates(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every copy but the one with the smallest ``row_id``, each pointing to that kept row."""
-    record = [*FILE, "digest"]
+    record = ["digest", *FILE]
     rows = raw.select("row_id", *FILE, record_digest(columns).alias("digest"))
     groups = rows.groupBy(*record).agg(
         F.min("row_id").alias("kept_row_id"), F.count("*").alias("n_rows")

@@ -17,7 +17,7 @@ def file_inventory(objects: DataFrame) -> DataFrame:
             "batch_date": keys.batch_date_of(key),
             "size_bytes": F.octet_length("body").cast("bigint"),
             "is_csv": keys.is_csv(key),
-            "is_nested": F.regexp_count(key, F.lit("/")) > 2,
+            "is_nested": keys.depth_of(key) > 2,
         }
     )
 

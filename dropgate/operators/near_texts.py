@@ -37,7 +37,8 @@ def near_text_pairs(points: DataFrame, radius: int, max_edits: int) -> DataFrame
         anyone = F.array(F.lit(0).cast("bigint"))
         wanted = F.when(F.col("n_rows") > QUIET_VISITS, signatures).otherwise(anyone)
         own = [F.col(name).alias(f"{name}_{suffix}") for name in ("text", "x", "y")]
-        return rows.select(*_CELL, F.explode(wanted).alias("signature"), *own)
+        signed = rows.select(*_CELL, F.explode(wanted).alias("signature"), *own)
+        return signed.withColumn("meeting", F.xxhash64(*_CELL, "signature")).drop(*_CELL, "signature")
 
     text = F.col("text")
     visitors = side(visits, _sought_signatures(text, max_edits), "a")
@@ -45,7 +46,7 @@ def near_text_pairs(points: DataFrame, radius: int, max_edits: int) -> DataFrame
     across, along = (F.col(f"{axis}_a").cast("double") - F.col(f"{axis}_b") for axis in "xy")
     squared_distance = across * across + along * along
     return (
-        visitors.join(residents, [*_CELL, "signature"])
+        visitors.join(residents, "meeting")
         .where((squared_distance <= radius * radius) & (F.col("text_a") < F.col("text_b")))
         .select(
             "text_a",

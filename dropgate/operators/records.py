@@ -50,10 +50,9 @@ def spread_blocks(files: DataFrame) -> DataFrame:
 
 
 def explode_records(files: DataFrame) -> DataFrame:
-    """Replace ``text`` by one row per non-empty record, with its ``fields``."""
+    """Replace ``text`` by one row per non-empty record, with its ``fields`` and ``block_number``."""
     records = F.transform(csv_text.split_records(F.col("block")), csv_text.split_fields)
-    exploded = spread_blocks(files).withColumn("fields", F.explode(records))
-    return exploded.drop("block_number", "block")
+    return spread_blocks(files).withColumn("fields", F.explode(records)).drop("block")
 
 
 def csv_records(objects: DataFrame) -> DataFrame:

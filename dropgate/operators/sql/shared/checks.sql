@@ -20,9 +20,7 @@ records AS (
     FROM numbered_lines
 ),
 headers AS (
-    SELECT object_key,
-           [replace(lower(regexp_replace(field, '^{{space}}+|{{space}}+$', '', 'g')), '_', ' ')
-            FOR field IN fields] AS header
+    SELECT object_key, {{header_names}} AS header
     FROM records
     WHERE number = 1
 ),

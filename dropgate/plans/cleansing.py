@@ -4,10 +4,10 @@ from datetime import date
 from functools import cached_property
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from dropgate.operators.cleanse import Split, cleanse_batch, outcome_counts, validate
+from dropgate.operators import cleanse, layout
 from dropgate.sources.outputs import CsvOutputs, TableOutputs
 
 
@@ -20,15 +20,14 @@ class CleanseJob:
     """Replace the pass and reject outputs of every day that occurs in ``raw``.
 
     Each write replaces whole days and neither depends on the other, so running the job again
-    repairs a stop at any point, also one between the two.
+    repairs a stop at any point, also one between the two. Rows that come roughly in date order,
+    as they do from the intake, are written without a shuffle.
 
     Args:
-        raw: Rows with ``batch_date`` and the feed's columns. They are scanned three times, which
+        raw: Rows with ``batch_date`` and the feed's columns. They are scanned several times, which
             for a columnar table costs less than caching them; stage anything dearer first.
         outputs: Where to write. It also names the feed.
         on_empty: Whether a side without rows is cleared or keeps what an earlier run wrote.
-        regroup: Whether to bring each day's rows together first. Without it, every task writes
-            a file for every day that it sees; turn it off for rows that are grouped already.
     """
 
     def __init__(
@@ -36,46 +35,53 @@ class CleanseJob:
         raw: DataFrame,
         outputs: CsvOutputs | TableOutputs,
         on_empty: Literal["clear", "skip"] = "clear",
-        regroup: bool = True,
     ) -> None:
         if on_empty not in ("clear", "skip"):
             raise ValueError(f"on_empty must be 'clear' or 'skip', got {on_empty!r}")
-        self._raw = raw
         self._outputs = outputs
         self._clears = on_empty == "clear"
-        self._regroups = regroup
-        self._tagged = validate(raw, outputs.feed)
+        self._tagged = cleanse.validate(raw, outputs.feed)
 
-    @cached_property
-    def counts(self) -> dict[date, RowCounts]:
-        """The rows on each side, per day. Only the columns that the rules test are read."""
-        days = self._tagged.groupBy("batch_date").agg(
-            F.count_if(F.isnull("reject_reason")).alias("n_pass"),
-            F.count("reject_reason").alias("n_reject"),
-        )
-        return {day.batch_date: RowCounts(day.n_pass, day.n_reject) for day in days.collect()}
-
-    @cached_property
-    def _split(self) -> Split:
-        regroups = self._regroups and len(self.counts) > 1
-        raw = self._raw.hint("rebalance", "batch_date") if regroups else self._raw
-        return cleanse_batch(raw, self._outputs.feed)
+    def run(self) -> dict[date, RowCounts]:
+        self.write_pass()
+        self.write_rejects()
+        return {day.batch_date: RowCounts(day.n_pass, day.n_reject) for day in self._days}
 
     def write_pass(self) -> None:
-        self._outputs.write_pass(self._split.passed, self._days_without("n_pass"))
+        valid = self._arranged(cleanse.split_rows(self._tagged).passed, "n_pass")
+        cleaned = cleanse.project_pass(valid, self._outputs.feed)
+        self._outputs.write_pass(cleaned, self._days_without("n_pass"))
 
     def write_rejects(self) -> None:
-        self._outputs.write_rejects(self._split.rejected, self._days_without("n_reject"))
+        rejected = self._arranged(cleanse.split_rows(self._tagged).rejected, "n_reject")
+        self._outputs.write_rejects(rejected, self._days_without("n_reject"))
 
-    def run(self) -> dict[date, RowCounts]:
-        self.write_pass()
-        self.write_rejects()
-        return self.counts
+    @cached_property
+    def _days(self) -> list[Row]:
+        """Per day its rows on each side and the tasks that hold them. Only rule columns are read."""
+        tagged = self._tagged.withColumn("task", F.spark_partition_id())
+        shares = tagged.groupBy("batch_date", "task").agg(
+            F.count_if(F.isnull("reject_reason")).alias("n_pass"),
+            F.count("reject_reason").alias("n_reject"),
+        )
+        days = shares.groupBy("batch_date").agg(
+            F.sum("n_pass").alias("n_pass"),
+            F.sum("n_reject").alias("n_reject"),
+            F.count("*").alias("n_tasks"),
+            F.max("task").alias("last_task"),
+        )
+        return days.collect()
+
+    def _arranged(self, rows: DataFrame, side: str) -> DataFrame:
+        n_rows, n_days = sum(day[side] for day in self._days), len(self._days)
+        n_tasks = max((day.last_task + 1 for day in self._days), default=1)
+        n_files = sum(day.n_tasks for day in self._days)
+        if layout.is_grouped_enough(rows, n_rows, n_days, n_tasks, n_files):
+            return rows
+        return layout.group_by_folder(rows, ["batch_date"], n_rows, n_days)
 
     def _days_without(self, side: str) -> list[date]:
-        if not self._clears:
-            return []
-        return [day for day, counts in self.counts.items() if getattr(counts, side) == 0]
+        return [day.batch_date for day in self._days if self._clears and day[side] == 0]
 
 
 def stored_row_counts(spark: SparkSession, outputs: CsvOutputs | TableOutputs) -> DataFrame:
@@ -83,4 +89,4 @@ def stored_row_counts(spark: SparkSession, outputs: CsvOutputs | TableOutputs) -
     passed = outputs.read_pass(spark).select("batch_date")
     rejected = outputs.read_rejects(spark).select("batch_date", "reject_reason")
     rows = passed.unionByName(rejected, allowMissingColumns=True)
-    return rows.groupBy("batch_date").agg(*outcome_counts(outputs.feed, F.lit(1)))
+    return rows.groupBy("batch_date").agg(*cleanse.outcome_counts(outputs.feed, F.lit(1)))

@@ -14,6 +14,7 @@ from dropgate.feeds.rules import rule_field_count
 from dropgate.functions import keys
 from dropgate.operators import cleanse, gate, records
 from dropgate.operators.duplicates import DUPLICATE, collapse_copies
+from dropgate.operators.layout import group_by_folder
 from dropgate.sources import outputs
 from dropgate.sources.catalog import register_table
 from dropgate.sources.folders import CSV_READ_OPTIONS, replace_csv_folders
@@ -23,6 +24,7 @@ SCHEMA_MISMATCH = "Schema mismatch"
 INCOMPLETE_RECORD = "Incomplete record - missing fields"
 
 _SOURCE_FOLDERS = ("date_folder", "source")
+_COPIES_PER_STEP = 10_000
 
 
 def cleanse_distinct(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -32,10 +34,16 @@ def cleanse_distinct(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def run_status(raw: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
-    """Per day its rows, passes and rejects. A day passes only if one of its rows does."""
+    """``status_by_day`` for a table of raw rows."""
     tagged = cleanse.tag_rejects(collapse_copies(raw, columns), rules)
-    n_rows, n_pass = F.sum("n_copies"), F.count_if(F.isnull("reject_reason"))
-    return tagged.groupBy("batch_date").agg(
+    n_pass = F.isnull("reject_reason").cast("int")
+    return status_by_day(tagged.withColumns({"n_records": F.col("n_copies"), "n_pass": n_pass}))
+
+
+def status_by_day(counts: DataFrame) -> DataFrame:
+    """Add up ``n_records`` and ``n_pass``. A day passes only if one of its rows does."""
+    n_rows, n_pass = F.sum("n_records"), F.sum("n_pass")
+    return counts.groupBy("batch_date").agg(
         gate.status_of(n_pass > 0).alias("status"),
         n_rows.alias("n_rows"),
         n_pass.alias("n_pass"),
@@ -52,7 +60,9 @@ def judge_records(objects: DataFrame, feed: Feed) -> DataFrame:
     files = gate.with_header(records.readable_files(objects), feed)
     files = files.withColumn("header_ok", gate.check_header(F.col("header"), feed))
     copies = records.data_records(files, feed, "header_ok")
-    distinct = copies.groupBy(copies.columns).agg(F.count("*").alias("n_copies"))
+    distinct = copies.groupBy(copies.drop("block_number").columns).agg(
+        F.count("*").alias("n_copies"), F.min("block_number").alias("block_number")
+    )
     rules = [
         reject_schema_mismatch(),
         rule_field_count("ragged", INCOMPLETE_RECORD, len(feed.headers)),
@@ -63,10 +73,18 @@ def judge_records(objects: DataFrame, feed: Feed) -> DataFrame:
 
 
 def rejected_records(judged: DataFrame) -> DataFrame:
-    """One row per rejected record: each surplus copy, and the kept one if it has a reason."""
-    surplus = F.array_repeat(F.lit(DUPLICATE), (F.col("n_copies") - 1).cast("int"))
-    reasons = F.concat(F.array_compact(F.array("reject_reason")), surplus)
-    return judged.withColumn("reject_reason", F.explode(reasons)).drop("n_copies")
+    """One row per rejected record: each surplus copy, and the kept one if it has a reason.
+
+    Copies are brought back in steps, so that no array grows with their number.
+    """
+    first = F.when(F.isnull("reject_reason"), 1).otherwise(0)
+    last = F.col("n_copies") - 1
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(_COPIES_PER_STEP)))
+    steps = judged.withColumn("start", F.explode(starts))
+    numbers = F.sequence("start", F.least(F.col("start") + _COPIES_PER_STEP - 1, last))
+    reason = F.when(F.col("copy") == 0, F.col("reject_reason")).otherwise(DUPLICATE)
+    copies = steps.withColumn("copy", F.explode(numbers)).withColumn("reject_reason", reason)
+    return copies.drop("n_copies", "start", "copy")
 
 
 def run_designed_intake(objects: DataFrame, root: str, feed: Feed, table: str) -> DataFrame:
@@ -74,7 +92,8 @@ def run_designed_intake(objects: DataFrame, root: str, feed: Feed, table: str) -
     spark = objects.sparkSession
     with staged(judge_records(objects, feed), "judged-records") as judged:
         report = materialize(_count_by_file(records.readable_files(objects), judged), "report")
-        passed = cleanse.project_pass(cleanse.split_rows(judged).passed, feed)
+        origin = ["object_key", "batch_date", "file_name", "block_number"]
+        passed = cleanse.split_rows(judged).passed.select(*origin, *feed.cleaned())
         write_per_source(passed, rejected_records(judged), report, root, feed)
     schema = f"{outputs.pass_schema(feed)}, date_folder string, source string"
     register_table(spark, table, f"{root}/pass", schema, _SOURCE_FOLDERS, "csv", CSV_READ_OPTIONS)
@@ -86,24 +105,26 @@ def write_per_source(
 ) -> None:
     """Replace the two folders of each file in ``report``; a side without rows gets a header.
 
-    A rejected record may not fit the feed's columns, so it is also written whole, as JSON.
+    A folder holds one file, unless the input file had several blocks of records and is shared
+    between tasks. A rejected record may not fit the feed's columns, so it is also written whole,
+    as JSON.
     """
-    whole_record = {"whole_record": "Whole Record"}
+    whole = rejected.withColumn("whole_record", F.to_json("fields"))
+    reject_headers = {"whole_record": "Whole Record", **outputs.reject_headers(feed)}
+    totals = report.agg(F.count("*"), F.sum("n_pass"), F.sum("n_reject")).fillna(0)
+    n_files, n_pass, n_reject = totals.first()
     sides = [
-        ("pass", "pass", passed, outputs.pass_headers(feed)),
-        (
-            "reject",
-            "fail",
-            rejected.withColumn("whole_record", F.to_json("fields")),
-            whole_record | outputs.reject_headers(feed),
-        ),
+        ("pass", "pass", passed, n_pass, outputs.pass_headers(feed)),
+        ("reject", "fail", whole, n_reject, reject_headers),
     ]
-    for side, ending, rows, headers in sides:
+    for side, ending, rows, n_rows, headers in sides:
         folders = [keys.date_folder(F.col("batch_date")).alias("date_folder"), source_folder(ending)]
         named = [rows[name].alias(text) for name, text in title_case_headers(headers).items()]
-        grouped = rows.select(*folders, *named).hint("rebalance", *_SOURCE_FOLDERS)
-        emptied = report.where(F.col(f"n_{side}") == 0).select(*folders).hint("rebalance")
-        replace_csv_folders(grouped, f"{root}/{side}", _SOURCE_FOLDERS, emptied)
+        placed = rows.select(*folders, "block_number", *named)
+        grouped = group_by_folder(placed, _SOURCE_FOLDERS, n_rows, n_files, "block_number")
+        without_rows = report.where(F.col(f"n_{side}") == 0).select(*folders)
+        emptied = group_by_folder(without_rows, _SOURCE_FOLDERS, n_files, n_files)
+        replace_csv_folders(grouped.drop("block_number"), f"{root}/{side}", _SOURCE_FOLDERS, emptied)
 
 
 def title_case_headers(headers: Mapping[str, str]) -> dict[str, str]:

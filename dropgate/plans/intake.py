@@ -58,7 +58,7 @@ def write_ledger(objects: DataFrame, root: str, feed: Feed = SHIPPED) -> DataFra
 def rebuild_days(accepted: DataFrame, root: str, feed: Feed = SHIPPED) -> dict[date, RowCounts]:
     """Replace the outputs of the days of these accepted files, parsing each file once."""
     with staged(csv_scan(accepted, feed), "raw-rows") as raw:
-        return CleanseJob(raw, intake_outputs(root, feed), regroup=False).run()
+        return CleanseJob(raw, intake_outputs(root, feed)).run()
 
 
 def run_intake(

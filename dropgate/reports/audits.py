@@ -10,6 +10,8 @@ from dropgate.feeds.listings import SHIPPED
 from dropgate.functions import dates
 from dropgate.functions.arrays import computed_once
 from dropgate.operators.duplicates import FILE
+from dropgate.operators.skew import join_salted
+from dropgate.sources.scratch import materialize
 
 
 class Box(NamedTuple):
@@ -55,18 +57,24 @@ def default_fill_audit(raw: DataFrame) -> DataFrame:
     return senders.select("file_name", F.inline("all")).withColumn("default_share", share)
 
 
-def ambiguous_dates(raw: DataFrame) -> DataFrame:
-    """Per file, which order its unambiguous dates show, and how many others are read against it."""
+def _both_readings(raw: DataFrame) -> DataFrame:
+    """The rows that start with a date, each read ``by_day`` first and ``by_month`` first."""
     text = F.col("expiration_date")
-    readings = raw.where(dates.starts_like_date(text)).select(
-        *FILE,
-        dates.DAY_FIRST.parse(text).alias("by_day"),
-        dates.MONTH_FIRST.parse(text).alias("by_month"),
-        text.rlike(dates.MONTH_FIRST_12H.pattern).alias("has_12h_clock"),
+    return raw.where(dates.starts_like_date(text)).withColumns(
+        {
+            "by_day": dates.DAY_FIRST.parse(text),
+            "by_month": dates.MONTH_FIRST.parse(text),
+            "has_12h_clock": text.rlike(dates.MONTH_FIRST_12H.pattern),
+        }
     )
+
+
+def ambiguous_dates(raw: DataFrame) -> DataFrame:
+    """Per file, the order that its unambiguous dates show, and how many are read against it."""
     by_day, by_month = F.col("by_day"), F.col("by_month")
     is_ambiguous = by_day != by_month
-    files = readings.groupBy(*FILE).agg(
+    files = _both_readings(raw).groupBy(*FILE)
+    counted = files.agg(
         F.count_if(by_day.isNotNull() & by_month.isNull()).alias("n_day_only"),
         F.count_if(by_day.isNull() & by_month.isNotNull()).alias("n_month_only"),
         F.count_if(is_ambiguous).alias("n_ambiguous"),
@@ -76,10 +84,31 @@ def ambiguous_dates(raw: DataFrame) -> DataFrame:
     month_first = F.col("n_read_month_first")
     order = F.when(lead > 0, "day_first").when(lead < 0, "month_first").otherwise("unknown")
     misread = F.when(lead > 0, month_first).when(lead < 0, F.col("n_ambiguous") - month_first)
-    judged = files.withColumns({"likely_order": order, "n_misread": misread.otherwise(0)})
+    judged = counted.withColumns({"likely_order": order, "n_misread": misread.otherwise(0)})
     return judged.drop("n_read_month_first")
 
 
+def date_corrections(raw: DataFrame) -> DataFrame:
+    """The published rows whose date changes if it is read in the order that its file prefers.
+
+    These are dates with day and month exchanged, and month-first dates without a clock, which the
+    fixed formats can't read at all and publish as the default.
+    """
+    files = ambiguous_dates(raw).where(F.col("likely_order") != "unknown")
+    n_rows = F.col("n_day_only") + F.col("n_month_only") + F.col("n_ambiguous")
+    files = materialize(files.select(*FILE, "likely_order", n_rows.alias("n_rows")), "date-orders")
+    rows = raw.where(SHIPPED.is_valid()).select("row_id", *FILE, "expiration_date")
+    readings = _both_readings(join_salted(rows, files, FILE, "row_id", sizes=files))
+    is_day_first = F.col("likely_order") == "day_first"
+    preferred = F.when(is_day_first, F.col("by_day")).otherwise(F.col("by_month"))
+    published = dates.default_date(listings.stated_expiration(), listings.DEFAULT_EXPIRATION)
+    both = F.struct(published.alias("published_date"), preferred.alias("corrected_date"))
+    compared = readings.select(
+        "row_id", *FILE, F.col("expiration_date").alias("as_sent"), F.inline(F.array(both))
+    )
+    return compared.where(F.col("published_date") != F.col("corrected_date"))
+
+
 def coordinate_audit(raw: DataFrame, area: Box = SERVICE_AREA) -> DataFrame:
     """The published rows whose latitude and longitude can't be right, with the likely cause."""
     position = F.array(listings.stated_latitude(), listings.stated_longitude())

@@ -12,7 +12,8 @@ HISTORY_SCHEMA = (
     "type string, bedroom_limit int, guest_limit int, expiration_date date, n_observations bigint"
 )
 
-_LISTING = ["file_name", "address_key"]
+# The address comes first because sorts are fastest when their first key tells most rows apart.
+_LISTING = ["address_key", "file_name"]
 
 
 def _listing_timeline() -> WindowSpec:
@@ -42,7 +43,8 @@ def listing_history(raw: DataFrame) -> DataFrame:
     )
     next_start = F.coalesce(F.lead("position").over(timeline), "past_end")
     return observed.where("is_change").select(
-        *_LISTING,
+        "file_name",
+        "address_key",
         F.row_number().over(timeline).alias("version"),
         F.col("batch_date").alias("valid_from"),
         F.lead("batch_date").over(timeline).alias("valid_to"),

@@ -8,11 +8,11 @@ from dropgate.functions import csv_text
 from dropgate.functions.arrays import repeats_of_sorted
 from dropgate.functions.dates import utc_date
 from dropgate.functions.keys import base_name
-from dropgate.functions.text import bytes_digest
+from dropgate.functions.text import bytes_digest, header_key
 from dropgate.operators import gate
 from dropgate.operators.inventory import file_inventory
 from dropgate.operators.ordered import with_previous, with_running_total
-from dropgate.operators.records import expected_names
+from dropgate.operators.records import data_records, expected_names
 from dropgate.operators.skew import join_salted
 from dropgate.sources.scratch import materialize
 
@@ -86,6 +86,30 @@ def resent_files(objects: DataFrame) -> DataFrame:
     )
 
 
+def ragged_files(objects: DataFrame, feed: Feed) -> DataFrame:
+    """The accepted files whose records the intake has to pad or cut, or that repeat their header.
+
+    None of this stops a row. ``n_values_lost`` counts the non-empty fields past the last column,
+    which appear in no output; an unquoted comma is the usual cause.
+    """
+    records = data_records(gate.accepted_files(objects, feed), feed)
+    width, n_fields = len(feed.headers), F.size("fields")
+    cut_off = F.array_remove(F.slice("fields", width + 1, n_fields), "")
+    # Only a record whose first declared column holds that column's name is examined further.
+    first_value = header_key(F.get("fields", F.col("positions")[0]))
+    is_header = (first_value == expected_names(feed.headers)[0]) & gate.check_header(
+        F.transform("fields", header_key), feed
+    )
+    files = records.groupBy("object_key", "batch_date").agg(
+        F.count("*").alias("n_records"),
+        F.count_if(n_fields < width).alias("n_short"),
+        F.count_if(n_fields > width).alias("n_long"),
+        F.sum(F.size(cut_off)).alias("n_values_lost"),
+        F.count_if(is_header).alias("n_repeated_headers"),
+    )
+    return files.where(F.greatest("n_short", "n_long", "n_repeated_headers") > 0)
+
+
 def late_files(objects: DataFrame, feed: Feed) -> DataFrame:
     """Per day what a run on that very day would have missed, and whether it needs rebuilding."""
     delay = F.datediff(utc_date(F.col("modified_at")), "batch_date")

@@ -31,6 +31,11 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.resent_files(drop_files(spark, data_dir))
 
 
+def ragged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted files whose records are silently padded or cut."""
+    return landing.ragged_files(drop_files(spark, data_dir), SHIPPED)
+
+
 def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and records that came after their folder's date."""
     return landing.late_files(drop_files(spark, data_dir), SHIPPED)
@@ -52,6 +57,11 @@ def manifest_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.manifest_differences(job_runs(spark, data_dir), zone_objects(spark, data_dir))
 
 
+def stale_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folders with accepted files that no run has read yet."""
+    return storage.stale_folders(job_runs(spark, data_dir), zone_objects(spark, data_dir))
+
+
 def load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored files against loaded ones."""
     return storage.load_completeness(zone_objects(spark, data_dir), raw_listings(spark, data_dir))
@@ -97,6 +107,11 @@ def ambiguous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ambiguous_dates(raw_listings(spark, data_dir))
 
 
+def date_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published expiration dates that their file's own habit would read differently."""
+    return audits.date_corrections(raw_listings(spark, data_dir))
+
+
 def coordinate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published coordinates that can't be right."""
     return audits.coordinate_audit(raw_listings(spark, data_dir))

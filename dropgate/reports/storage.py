@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dropgate.functions import keys
 from dropgate.operators.gate import status_of
 from dropgate.operators.manifests import manifest_diff, manifest_summary, parse_manifest
-from dropgate.operators.skew import join_tiled
+from dropgate.operators.skew import join_salted, join_tiled
 from dropgate.reports.deliveries import file_sizes
 
 
@@ -22,7 +22,7 @@ def _passed_csv(objects: DataFrame) -> DataFrame:
     return in_zone.where(below_zone.contains("/")).withColumns(
         {
             "date_folder": F.substring_index(below_zone, "/", 1),
-            "is_nested": F.regexp_count(below_zone, F.lit("/")) > 1,
+            "is_nested": keys.depth_of(below_zone) > 1,
         }
     )
 
@@ -31,16 +31,17 @@ def manifest_reconciliation(runs: DataFrame, objects: DataFrame) -> DataFrame:
     """Per run, its manifest against the CSV files that were in its folder when it started.
 
     Differences are advisory; a run fails only if it had nothing to read. Each object is listed
-    under every folder above it, which turns the prefix test into an equi-join.
+    under its folder at every depth that some run reads, which makes the prefix test an equi-join.
     """
-    folder = F.concat("validated_prefix", "date_folder", F.lit("/")).alias("folder")
-    starts = runs.select("run_id", "bucket", folder, "started_at").distinct()
-    above = F.explode(keys.enclosing_folders(F.col("object_key"))).alias("folder")
+    folder = F.concat("validated_prefix", "date_folder", F.lit("/"))
+    starts = runs.select("run_id", "bucket", folder.alias("folder"), "started_at").distinct()
+    depths = runs.agg(F.collect_set(keys.depth_of(folder))).first()[0]
+    key, depth = F.col("object_key"), F.col("depth")
     names = (
         _stored_csv(objects)
-        .select("bucket", above, "file_name", "modified_at")
-        .groupBy("bucket", "folder", "file_name")
-        .agg(F.min("modified_at").alias("modified_at"))
+        .withColumn("depth", F.explode(F.lit(depths).cast("array<int>")))
+        .where(depth <= keys.depth_of(key))
+        .select("bucket", keys.folder_at(key, depth).alias("folder"), "file_name", "modified_at")
     )
     in_folder = join_tiled(starts, names, ["bucket", "folder"])
     actual = in_folder.where(F.col("modified_at") <= F.col("started_at"))
@@ -57,6 +58,24 @@ def manifest_differences(runs: DataFrame, objects: DataFrame) -> DataFrame:
     return manifest_diff(announced, _passed_csv(objects), ["bucket", "date_folder"])
 
 
+def stale_folders(runs: DataFrame, objects: DataFrame) -> DataFrame:
+    """The folders of the pass zone that need a run: they hold a CSV file that no run has seen.
+
+    A run reads its whole folder, so it has seen every file that was stored before it started.
+    """
+    folder = ["bucket", "date_folder"]
+    reading = runs.where(F.col("validated_prefix") == keys.PASS_PREFIX)
+    last_runs = reading.groupBy(*folder).agg(F.max("started_at").alias("last_run_at"))
+    stored = _passed_csv(objects).select(*folder, "object_key", "modified_at", "size_bytes")
+    files = join_salted(stored, last_runs, folder, "object_key", "left")
+    unseen = files.where(F.isnull("last_run_at") | (F.col("modified_at") > F.col("last_run_at")))
+    return unseen.groupBy(*folder, "last_run_at").agg(
+        F.count("*").alias("n_unseen"),
+        F.sum("size_bytes").alias("unseen_bytes"),
+        F.min("modified_at").alias("waiting_since"),
+    )
+
+
 def load_completeness(objects: DataFrame, raw: DataFrame) -> DataFrame:
     """Per accepted file: is it in storage, are its rows in the raw table, or only one of the two?"""
     file = ["date_folder", "file_name"]

@@ -3,6 +3,8 @@
 Nothing else in the library changes session settings, so any other Spark 4.1 session works too.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -18,11 +20,18 @@ SETTINGS = {
     ),
 }
 
+LOCAL_SETTINGS = {
+    # A small input should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+
 
-def build_session(local_cores: int | None = None, **settings: str) -> SparkSession:
+def build_session(
+    local_cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session on the configured cluster, or with ``local_cores`` on this machine."""
     builder = SparkSession.builder.appName("dropgate")
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
-        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map={**SETTINGS, **settings}).getOrCreate()
+        builder = builder.config(map={**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": local_cores})
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

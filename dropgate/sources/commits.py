@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropgate.sources.hadoop import finished_folders
+from dropgate.sources.hadoop import finished_folders, verbatim
 
 _FOLDER_PREFIX = "commit="
 
@@ -59,5 +59,5 @@ class Commits:
         reader = self.spark.read.schema(self.schema)
         if not numbers:
             return reader.parquet()
-        folders = [self._folder(number) for number in numbers]
+        folders = [verbatim(self._folder(number)) for number in numbers]
         return reader.option("basePath", self.path).parquet(*folders).drop("commit")

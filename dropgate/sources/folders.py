@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from dropgate.sources.hadoop import exists
+from dropgate.sources.hadoop import exists, verbatim
 
 _CSV_DIALECT = {
     "escape": '"',
@@ -20,14 +20,16 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Null is written as nothing and empty text as "". Spark tells the two apart on reading only if
-# its null marker is some other text, so it gets one made of Unicode noncharacters.
 CSV_READ_OPTIONS = {
     **_CSV_DIALECT,
     "header": "true",
     "multiLine": "true",
     "mode": "FAILFAST",
+    # Null is written as nothing and empty text as "". Spark tells the two apart on reading only
+    # if its null marker is some other text, so it gets one made of Unicode noncharacters.
     "nullValue": f"{chr(0xFDD0)}null{chr(0xFDD1)}",
+    # Left at its default, this makes the reader drop NUL characters from values with a quote.
+    "charToEscapeQuoteEscaping": '"',
 }
 
 
@@ -52,7 +54,7 @@ def replace_csv_folders(
 def read_csv_folders(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what ``replace_csv_folders`` wrote. ``schema`` also types the folder columns."""
     reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS)
-    return reader.csv(path if exists(spark, path) else [])
+    return reader.csv(verbatim(path) if exists(spark, path) else [])
 
 
 def replace_parquet_folders(
@@ -67,4 +69,4 @@ def replace_parquet_folders(
 
 def read_parquet_folders(spark: SparkSession, path: str, schema: str) -> DataFrame:
     reader = spark.read.schema(schema)
-    return reader.parquet(path) if exists(spark, path) else reader.parquet()
+    return reader.parquet(verbatim(path)) if exists(spark, path) else reader.parquet()

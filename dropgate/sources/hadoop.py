@@ -1,9 +1,16 @@
 """The few folder questions that the DataFrame API can't answer."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def verbatim(path: str) -> str:
+    """``path`` for a reader, which would take its brackets and stars for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def open_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path in Hadoop's form."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,6 +31,6 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders directly under ``parent`` whose write ran to its end."""
-    file_system, pattern = open_path(spark, f"{parent}/*/_SUCCESS")
+    file_system, pattern = open_path(spark, f"{verbatim(parent)}/*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     return [marker.getPath().getParent().getName() for marker in markers]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dropgate.functions.keys import INPUT_PREFIX, input_folder
-from dropgate.sources.hadoop import qualified
+from dropgate.sources.hadoop import qualified, verbatim
 from dropgate.sources.scratch import materialize
 
 # A body is one cell, which Spark limits to 2 GB and copies a few times while parsing. A larger
@@ -72,7 +72,7 @@ def stream_landing_zone(spark: SparkSession, root: str) -> DataFrame:
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
         .options(recursiveFileLookup="true", maxFileAge="36500d")
-        .load(f"{root}/{INPUT_PREFIX}")
+        .load(f"{verbatim(root)}/{INPUT_PREFIX}")
     )
     key_start = len(qualified(spark, root).rstrip("/")) + 2
     return files.select(

@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropgate.sources.hadoop import open_path
+from dropgate.sources.hadoop import open_path, verbatim
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -54,4 +54,4 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(verbatim(folder))

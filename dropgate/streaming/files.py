@@ -49,6 +49,9 @@ class IncrementalIntake(StreamJob):
     def ledger(self) -> DataFrame:
         return self._gated.everything().select(*gate.LEDGER_COLUMNS)
 
+    def status(self) -> DataFrame:
+        return gate.count_verdicts(self.ledger())
+
 
 def incremental_ingest(spark: SparkSession, root: str, feed: Feed = SHIPPED) -> IncrementalIntake:
     """Take in the files that have landed under ``<root>/input`` since the last call."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dropgate.functions import keys
+from dropgate.operators.cleanse import has_rows
 from dropgate.operators.manifests import parse_manifest
 from dropgate.operators.skew import join_salted
 from dropgate.sources.commits import Commits
@@ -141,7 +142,8 @@ class ManifestMatch(StreamJob):
         waiting = self._pending.latest().join(self.outcomes(), _ANNOUNCEMENT, "left_anti")
         if complete_until:
             waiting = waiting.where(F.col("started_at") + self.latest <= complete_until)
-        self._missing.commit(waiting.select(*_ANNOUNCEMENT, F.lit("missing").alias("status")))
+        if has_rows(waiting):
+            self._missing.commit(waiting.select(*_ANNOUNCEMENT, F.lit("missing").alias("status")))
 
     def outcomes(self) -> DataFrame:
         return self._matched.everything().unionByName(self._missing.everything())
