@@ -21,6 +21,10 @@ _FIELDS = rf"{_FIELD}(?:,{_FIELD})*+"
 _END = r"(?:\r\n?+|\n|\z)"
 _RECORD = rf"(?!\z){_FIELDS}{_END}"
 
+# A record that is known to be whole although more text may follow: quotes closed, line ended.
+_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
+_CLOSED_RECORD = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+(?:\r\n?+|\n)"
+
 
 def drop_byte_order_mark(text: Column) -> Column:
     return F.substr(text, F.when(text.startswith(BYTE_ORDER_MARK), 2).otherwise(1))
@@ -51,6 +55,16 @@ def after_header(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A[\r\n]*+{_FIELDS}{_END}", "")
 
 
+def through_first_record(text: Column) -> Column:
+    """The text up to and including the line end of its first non-empty record, if it has one."""
+    return F.nullif(F.regexp_extract(text, rf"\A[\r\n]*+{_CLOSED_RECORD}", 0), F.lit(""))
+
+
+def ends_in_quotes(lines: Column) -> Column:
+    """For text that ends with a line end: whether that one lies inside a quoted field."""
+    return ~lines.rlike(rf"\A(?:{_CLOSED_RECORD})*+\z")
+
+
 def split_blocks(text: Column, records: int) -> Column:
     """The text cut between records into pieces of at most ``records`` records."""
     return F.regexp_extract_all(text, F.lit(rf"(?:{_RECORD}){{1,{records}}}+"), 0)

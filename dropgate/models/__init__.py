@@ -1,5 +1,5 @@
 """Models learned from the deliveries themselves, to do better than constant defaults.
 
 Each leaves part of its labelled data out of training and returns its predictions for that part
-too, so that every run can be scored. A rerun predicts the same.
+too, so that every run can be scored. None draws random numbers.
 """

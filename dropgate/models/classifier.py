@@ -1,4 +1,4 @@
-"""Naive Bayes over text tokens. Training is one aggregate of counts, so it is exactly repeatable."""
+"""Naive Bayes over text tokens. Training only adds up counts, so it is exactly repeatable."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,7 +22,8 @@ def token(kind: str, *values: Column) -> Column:
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_N_FEATURES, binary=True)
+    hasher = HashingTF(numFeatures=_N_FEATURES, binary=True)
+    hasher.setParams(inputCol="tokens", outputCol="features")
     return hasher.transform(rows)
 
 

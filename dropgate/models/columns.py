@@ -23,9 +23,8 @@ def infer_columns(objects: DataFrame, feed: Feed) -> DataFrame:
     verdicts = gate.file_verdicts(objects, feed)
     is_target = ~gate.is_accepted() | (F.col("size_bytes") % 5 == 0)
     files = verdicts.where(gate.is_accepted() | (F.col("reason") == gate.BAD_HEADER))
-    targets = files.where(is_target).select(
-        "object_key", "batch_date", gate.is_accepted().alias("held_out"), "text"
-    )
+    held_out = gate.is_accepted().alias("held_out")
+    targets = files.where(is_target).select("object_key", held_out, "text")
     first_record = csv_text.record_at(csv_text.skip_empty_lines(F.col("text")), 0)
     positions = targets.select(
         "object_key", "held_out", F.posexplode(csv_text.split_fields(first_record)).alias("at", "_")
@@ -48,7 +47,7 @@ def infer_columns(objects: DataFrame, feed: Feed) -> DataFrame:
 
 def _learn(accepted: DataFrame, feed: Feed) -> TokenClassifier:
     positions = positions_in(F.col("header"), feed.headers).alias("positions")
-    values = _described_values(accepted.select("batch_date", positions, "text"))
+    values = _described_values(accepted.select("object_key", positions, "text"))
     column = F.array_position("positions", F.col("at")).cast("int") - 1
     labelled = values.select(F.get(F.lit(feed.columns), column).alias("label"), "tokens")
     examples = labelled.groupBy("label", "tokens").agg(F.count("*").alias("weight"))

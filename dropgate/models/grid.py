@@ -48,7 +48,8 @@ class GridMap:
 
 def fit_grid_map(points: DataFrame) -> GridMap | None:
     """Fit to rows of the four coordinates, which are read once or twice per pass."""
-    quartiles = points.agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75]) for c in _COORDINATES]).first()
+    summaries = [F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in _COORDINATES]
+    quartiles = points.agg(*summaries).first()
     if quartiles[0] is None:
         return None
     origin = (quartiles[0][1], quartiles[1][1])
@@ -87,7 +88,7 @@ def impute_grid(raw: DataFrame, area: Box = SERVICE_AREA) -> DataFrame:
         listings.stated_northing(),
     ]
     coordinates = F.struct(*[value.alias(name) for value, name in zip(stated, _COORDINATES)])
-    parsed = raw.select("row_id", is_held_out().alias("held_out"), computed_once(coordinates).alias("at"))
+    parsed = raw.withColumn("held_out", is_held_out()).withColumn("at", computed_once(coordinates))
     rows = parsed.select("row_id", "held_out", "at.*")
     rows = rows.where(area.contains(F.col("latitude"), F.col("longitude")))
     rows = rows.withColumn("labelled", F.isnotnull("easting") & F.isnotnull("northing"))

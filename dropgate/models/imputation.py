@@ -91,7 +91,7 @@ def impute_guest_limit(raw: DataFrame) -> DataFrame:
     types = _commonest_types(rows.where(_is_training()))
     bedrooms = F.coalesce(_plausible_limit("bedroom_limit"), F.lit(0))
     kind = F.when(_stated_type().isin(types), _stated_type()).otherwise("")
-    rows = rows.select("row_id", "held_out", "label", kind.alias("kind"), bedrooms.alias("bedrooms"))
+    rows = rows.withColumns({"kind": kind, "bedrooms": bedrooms})
     tally = rows.where(_is_training()).groupBy("kind", "bedrooms", "label").count()
     tally = materialize(tally, "guest-tally")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropgate.feeds import listings
-from dropgate.functions.text import blank_to_null, record_digest
+from dropgate.functions.text import is_blank, record_digest
 from dropgate.operators.duplicates import FILE
 from dropgate.operators.ordered import with_running_total
 from dropgate.reports.audits import SERVICE_AREA
@@ -43,7 +43,8 @@ def unusual_files(raw: DataFrame, threshold: float = 4) -> DataFrame:
     norms = deviations.groupBy("signal", "has_history").agg(
         (_MAD_TO_DEVIATION * F.percentile_approx("deviation", 0.5)).alias("spread")
     )
-    noise = 1 / F.when(is_size, F.col("expected")).otherwise(F.col("n_rows"))
+    # A file that is cut short is judged by the size it should have had, if that is known.
+    noise = 1 / F.when(is_size & F.col("has_history"), F.col("expected")).otherwise(F.col("n_rows"))
     score = F.col("deviation") / F.sqrt(F.greatest("spread", F.lit(_MIN_SPREAD)) ** 2 + noise)
     # Two rows per signal are broadcast.
     scored = deviations.join(F.broadcast(norms), ["signal", "has_history"])
@@ -59,16 +60,17 @@ def unusual_files(raw: DataFrame, threshold: float = 4) -> DataFrame:
 def _signals(raw: DataFrame) -> DataFrame:
     """One row per file and signal, with the ``observed`` value."""
     bedrooms, guests = map(listings.stated_limit, listings.LIMITS)
+    easting, northing = listings.stated_easting(), listings.stated_northing()
     is_nearby = SERVICE_AREA.contains(listings.stated_latitude(), listings.stated_longitude())
     traits = {
         "rejected": ~listings.SHIPPED.is_valid(),
-        **{f"no_{name}": blank_to_null(F.col(name)).isNull() for name in ("name", "address", "type")},
+        **{f"no_{name}": is_blank(F.col(name)) for name in ("name", "address", "type")},
         "no_bedroom_limit": bedrooms.isNull(),
         "no_guest_limit": guests.isNull(),
         "fewer_guests_than_bedrooms": guests < bedrooms,
         "no_expiration_date": listings.stated_expiration().isNull(),
         "no_nearby_location": ~F.coalesce(is_nearby, F.lit(False)),
-        "no_grid_position": listings.stated_easting().isNull() | listings.stated_northing().isNull(),
+        "no_grid_position": easting.isNull() | northing.isNull(),
     }
     described = raw.withColumns({"digest": record_digest(listings.SHIPPED.columns), **traits})
     records = described.groupBy(*FILE, "digest", *traits).count()

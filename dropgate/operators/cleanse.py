@@ -79,8 +79,9 @@ def cleaned_if_valid(feed: Feed, *names: str) -> list[Column]:
 def outcome_counts(feed: Feed, weight: Column) -> list[Column]:
     """Aggregates for tagged rows: ``n_pass``, and ``n_<name>`` for each rule's first reasons."""
     reasons = {"pass": None, **{rule.name: rule.reason for rule in feed.rules}}
+    first_reason = F.col("reject_reason")
     return [
-        F.sum(F.when(F.col("reject_reason").eqNullSafe(reason), weight).otherwise(0)).alias(f"n_{name}")
+        F.sum(F.when(first_reason.eqNullSafe(reason), weight).otherwise(0)).alias(f"n_{name}")
         for name, reason in reasons.items()
     ]
 

@@ -19,11 +19,11 @@ FAIL = "Fail"
 
 # Why a file is refused, in the order in which the checks run.
 BAD_FORMAT = "Invalid file format"
-TOO_LARGE = "File too large"
 BAD_ENCODING = "Invalid encoding"
 NO_DATA = "Empty file or no data rows"
 BAD_HEADER = "Header mismatch"
 NO_CONTENT = "Missing mandatory fields"
+_CHECK_ORDER = (BAD_FORMAT, BAD_ENCODING, NO_DATA, BAD_HEADER, NO_CONTENT)
 
 # Why a day is refused.
 NO_FILES = "No input files"
@@ -103,12 +103,9 @@ def _decoded_files(objects: DataFrame, feed: Feed) -> DataFrame:
 
 
 def file_verdicts(objects: DataFrame, feed: Feed) -> DataFrame:
-    """The batch files with ``status``, ``reason`` and ``dest_key``, plus ``text`` and ``header``."""
-    reason = (
-        F.when(~check_extension(F.col("object_key")), BAD_FORMAT)
-        .when(F.col("body").isNull(), TOO_LARGE)
-        .otherwise(content_reason(feed))
-    )
+    """The batch files with ``status``, ``reason``, ``dest_key``, ``text`` and ``header``."""
+    has_suffix = check_extension(F.col("object_key"))
+    reason = F.when(has_suffix, content_reason(feed)).otherwise(BAD_FORMAT)
     judged = _decoded_files(objects, feed).withColumn("reason", computed_once(reason))
     return route_files(judged.withColumn("status", status_of(F.col("reason").isNull())))
 
@@ -122,6 +119,20 @@ def ledger_rows(objects: DataFrame, feed: Feed) -> DataFrame:
     return file_verdicts(objects, feed).select(*LEDGER_COLUMNS)
 
 
+def merge_pieces(verdicts: DataFrame) -> DataFrame:
+    """From ledger rows of pieces to those of whole files: a file gets as far as its best piece.
+
+    ``has_blank_piece`` marks a file in which some piece alone has no usable record.
+    """
+    failed_check = F.array_position(F.lit(list(_CHECK_ORDER)), F.col("reason"))
+    progress = F.coalesce(failed_check, F.lit(len(_CHECK_ORDER) + 1))
+    files = verdicts.groupBy("object_key").agg(
+        F.max_by(F.struct(*LEDGER_COLUMNS), progress).alias("verdict"),
+        F.bool_or(F.col("reason").eqNullSafe(NO_CONTENT)).alias("has_blank_piece"),
+    )
+    return files.select("verdict.*", "has_blank_piece")
+
+
 def route_files(verdicts: DataFrame) -> DataFrame:
     """Add ``dest_key``: the pass or fail zone, the date folder and the base name."""
     zone = F.when(is_accepted(), keys.PASS_PREFIX).otherwise(keys.FAIL_PREFIX)
@@ -143,7 +154,6 @@ def file_check_matrix(objects: DataFrame, feed: Feed) -> DataFrame:
     countable = F.forall(F.lit(expected_names(feed.mandatory)), named_once)
     files = _decoded_files(objects, feed).select(
         "object_key",
-        "batch_date",
         check_extension(F.col("object_key")).alias("extension_ok"),
         check_encoding(F.col("text")).alias("encoding_ok"),
         check_header(header, feed).alias("header_ok"),

@@ -20,21 +20,23 @@ _SLACK = 3
 
 
 def group_by_folder(
-    rows: DataFrame, by: Sequence[str], n_rows: int, n_folders: int, keep_together: str | None = None
+    rows: DataFrame, by: Sequence[str], n_rows: int, n_folders: int, unit: str | None = None
 ) -> DataFrame:
     """Give each task an equal share of the rows, from as few folders as possible.
 
-    The sizes may be rough. A folder can be cut anywhere but between rows that agree in the column
-    ``keep_together``. ``rows`` is read once more to sample the range bounds.
+    The sizes may be rough. A folder is cut anywhere but between rows that agree in the column
+    ``unit``. ``rows`` is read once more to sample the range bounds.
     """
-    within_folder = keep_together or F.xxhash64(*rows.columns)
-    return rows.repartitionByRange(_tasks_for(rows, n_rows, n_folders), *by, within_folder)
+    # The hash gets a column of its own: as part of the partitioning, the planner would try every
+    # way to spell it, which takes minutes if several of the columns are the same constant.
+    keyed = rows.withColumn("_unit", F.col(unit) if unit else F.xxhash64(*rows.columns))
+    return keyed.repartitionByRange(_tasks_for(rows, n_rows, n_folders), *by, "_unit").drop("_unit")
 
 
 def is_grouped_enough(
     rows: DataFrame, n_rows: int, n_folders: int, n_tasks: int, n_files: int
 ) -> bool:
-    """Whether to write rows as they are, given the tasks that hold them and the files they'd make."""
+    """Whether rows held by ``n_tasks``, which would make ``n_files``, can be written as is."""
     intended = _tasks_for(rows, n_rows, n_folders)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return n_files <= _SLACK * (intended + n_folders) and _SLACK * n_tasks >= min(intended, cores)

@@ -37,8 +37,8 @@ def near_text_pairs(points: DataFrame, radius: int, max_edits: int) -> DataFrame
         anyone = F.array(F.lit(0).cast("bigint"))
         wanted = F.when(F.col("n_rows") > QUIET_VISITS, signatures).otherwise(anyone)
         own = [F.col(name).alias(f"{name}_{suffix}") for name in ("text", "x", "y")]
-        signed = rows.select(*_CELL, F.explode(wanted).alias("signature"), *own)
-        return signed.withColumn("meeting", F.xxhash64(*_CELL, "signature")).drop(*_CELL, "signature")
+        signed = rows.withColumn("signature", F.explode(wanted))
+        return signed.select(F.xxhash64(*_CELL, "signature").alias("meeting"), *own)
 
     text = F.col("text")
     visitors = side(visits, _sought_signatures(text, max_edits), "a")

@@ -1,8 +1,8 @@
 """From files to records, each file read by its own header.
 
-A file is one cell, so one task has to find its record ends. Everything after that works on blocks
-of records, which are shuffled once. That spreads a huge file over the cluster, and brings the
-small files of a day together so that they end up in few output files.
+A file is one cell, so one task has to find its record ends. Splitting fields and all that follows
+costs ten times as much, and works on blocks of records that are shuffled once, as plain text. That
+spreads a huge file over the cluster.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -42,37 +42,41 @@ def positions_in(header: Column, headers: tuple[str, ...]) -> Column:
     )
 
 
-def spread_blocks(files: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``block_number`` and ``block``; a file without text gets one null row."""
+def spread_blocks(files: DataFrame, together: str = "object_key") -> DataFrame:
+    """Replace ``text`` by ``block_number`` and ``block``; a file without text gets one null row.
+
+    Small files that agree in the column ``together`` go to the same task, as far as it has room.
+    """
     blocks = F.posexplode_outer(csv_text.split_blocks(F.col("text"), RECORDS_PER_BLOCK))
     cut = files.select("*", blocks.alias("block_number", "block")).drop("text")
-    return cut.hint("rebalance", "batch_date", "block_number")
+    return cut.hint("rebalance", together, "block_number")
 
 
-def explode_records(files: DataFrame) -> DataFrame:
-    """Replace ``text`` by one row per non-empty record, with its ``fields`` and ``block_number``."""
+def explode_records(files: DataFrame, together: str = "object_key") -> DataFrame:
+    """Replace ``text`` by one row per non-empty record, with ``fields`` and ``block_number``."""
     records = F.transform(csv_text.split_records(F.col("block")), csv_text.split_fields)
-    return spread_blocks(files).withColumn("fields", F.explode(records)).drop("block")
+    return spread_blocks(files, together).withColumn("fields", F.explode(records)).drop("block")
 
 
 def csv_records(objects: DataFrame) -> DataFrame:
     """Every record of every readable file, header included, neither padded nor cut."""
-    records = explode_records(readable_files(objects).select("object_key", "batch_date", "text"))
+    records = explode_records(readable_files(objects).select("object_key", "text"))
     return records.select("object_key", "fields", F.size("fields").alias("n_fields"))
 
 
-def data_records(files: DataFrame, feed: Feed, *carried: str) -> DataFrame:
+def data_records(
+    files: DataFrame, feed: Feed, *carried: str, together: str = "object_key"
+) -> DataFrame:
     """The data records of files with ``text`` and ``header``, with their columns' ``positions``."""
-    return explode_records(
-        files.select(
-            "object_key",
-            "batch_date",
-            "file_name",
-            *carried,
-            positions_in(F.col("header"), feed.headers).alias("positions"),
-            csv_text.after_header(F.col("text")).alias("text"),
-        )
+    data = files.select(
+        "object_key",
+        "batch_date",
+        "file_name",
+        *carried,
+        positions_in(F.col("header"), feed.headers).alias("positions"),
+        csv_text.after_header(F.col("text")).alias("text"),
     )
+    return explode_records(data, together)
 
 
 def with_named_values(records: DataFrame, feed: Feed) -> DataFrame:
@@ -84,7 +88,12 @@ def with_named_values(records: DataFrame, feed: Feed) -> DataFrame:
     return records.withColumns(values)
 
 
-def csv_scan(files: DataFrame, feed: Feed) -> DataFrame:
-    """The data of accepted files as one all-text table, with columns matched by name."""
-    rows = with_named_values(data_records(files, feed), feed)
-    return rows.select("object_key", "batch_date", "file_name", *feed.columns)
+def csv_scan(files: DataFrame, feed: Feed, by_day: bool = False) -> DataFrame:
+    """The data of accepted files as one all-text table, with columns matched by name.
+
+    With ``by_day`` the shuffle also gathers each day's rows, so that a write by day needs no other.
+    """
+    records = data_records(files, feed, together="batch_date" if by_day else "object_key")
+    return with_named_values(records, feed).select(
+        "object_key", "batch_date", "file_name", *feed.columns
+    )

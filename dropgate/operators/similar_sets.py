@@ -25,13 +25,14 @@ def similar_set_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs whose Jaccard similarity is at least ``min_similarity``, which should be 0.8 or more.
 
     ``members`` has an orderable ``set_id`` and a binary ``digest`` per member; repeats are fine.
-    Returns ``id_a``, the smaller id, ``id_b``, ``similarity``, and the exact ``size_a``, ``size_b``.
+    Returns ``id_a``, the smaller id, ``id_b``, ``similarity`` and exact ``size_a`` and ``size_b``.
     """
     sets = materialize(_summarize(members), "set-summaries")
     contents = materialize(
         sets.groupBy("content").agg(
             F.first("bands").alias("bands"),
             F.min("sketch").alias("sketch"),
+            F.first("size").alias("size"),
             F.count("*").alias("n_sets"),
         ),
         "set-contents",
@@ -41,7 +42,8 @@ def similar_set_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
         F.col("content").alias("content_b"),
         F.lit(1.0).alias("similarity"),
     )
-    close = _measure(_candidates(contents), contents).where(F.col("similarity") >= min_similarity)
+    candidates = materialize(_candidates(contents, min_similarity), "candidates")
+    close = _measure(candidates, contents).where(F.col("similarity") >= min_similarity)
     pairs = materialize(close.unionByName(identical), "content-pairs")
     return _expand(pairs, sets)
 
@@ -68,13 +70,21 @@ def _summarize(members: DataFrame) -> DataFrame:
     return signatures.join(sketches, "set_id")
 
 
-def _candidates(contents: DataFrame) -> DataFrame:
-    def side(suffix: str) -> DataFrame:
-        content = F.col("content").alias(f"content_{suffix}")
-        return contents.select(content, F.explode("bands").alias("band"))
-
-    sharing = join_tiled(side("a"), side("b"), ["band"]).drop("band")
-    return materialize(sharing.where(F.col("content_a") < F.col("content_b")).distinct(), "pairs")
+def _candidates(contents: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs that share a band, each only from its first, unless their sizes rule them out."""
+    # A tiny set is too far from any other even with one member more. Leaving these out keeps a
+    # member that every set has from filling a band with unrelated ones.
+    large_enough = contents.where(F.col("size") / (F.col("size") + 1) >= min_similarity)
+    banded = large_enough.select("*", F.posexplode("bands").alias("at", "band"))
+    earlier = F.slice("bands", 1, F.col("at")).alias("earlier")
+    sides = [banded.select("band", F.struct("content", "size", earlier).alias(s)) for s in "ab"]
+    size_ratio = F.least("a.size", "b.size") / F.greatest("a.size", "b.size")
+    return (
+        join_tiled(*sides, ["band"])
+        .where((F.col("a.content") < F.col("b.content")) & (size_ratio >= min_similarity))
+        .where(~F.arrays_overlap("a.earlier", "b.earlier"))
+        .select(F.col("a.content").alias("content_a"), F.col("b.content").alias("content_b"))
+    )
 
 
 def _measure(candidates: DataFrame, contents: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ class CleanseJob:
 
     @cached_property
     def _days(self) -> list[Row]:
-        """Per day its rows on each side and the tasks that hold them. Only rule columns are read."""
+        """Per day its rows on each side and the tasks that hold them, from the rules' columns."""
         tagged = self._tagged.withColumn("task", F.spark_partition_id())
         shares = tagged.groupBy("batch_date", "task").agg(
             F.count_if(F.isnull("reject_reason")).alias("n_pass"),

@@ -24,12 +24,14 @@ SCHEMA_MISMATCH = "Schema mismatch"
 INCOMPLETE_RECORD = "Incomplete record - missing fields"
 
 _SOURCE_FOLDERS = ("date_folder", "source")
+_ENDINGS = {"pass": "_pass.csv", "reject": "_fail.csv"}
 _COPIES_PER_STEP = 10_000
 
 
 def cleanse_distinct(raw: DataFrame, feed: Feed) -> DataFrame:
     """The cleaned rows of a raw table, keeping the first of each file's copies of a record."""
-    kept = collapse_copies(raw, feed.columns).drop("n_copies")
+    checked = cleanse.require_schema(cleanse.normalize_headers(raw), feed)
+    kept = collapse_copies(checked, feed.columns).drop("n_copies")
     return cleanse.cleanse_batch(kept, feed).passed
 
 
@@ -92,39 +94,37 @@ def run_designed_intake(objects: DataFrame, root: str, feed: Feed, table: str) -
     spark = objects.sparkSession
     with staged(judge_records(objects, feed), "judged-records") as judged:
         report = materialize(_count_by_file(records.readable_files(objects), judged), "report")
-        origin = ["object_key", "batch_date", "file_name", "block_number"]
-        passed = cleanse.split_rows(judged).passed.select(*origin, *feed.cleaned())
-        write_per_source(passed, rejected_records(judged), report, root, feed)
+        write_per_source(judged, report, root, feed)
     schema = f"{outputs.pass_schema(feed)}, date_folder string, source string"
     register_table(spark, table, f"{root}/pass", schema, _SOURCE_FOLDERS, "csv", CSV_READ_OPTIONS)
     return report
 
 
-def write_per_source(
-    passed: DataFrame, rejected: DataFrame, report: DataFrame, root: str, feed: Feed
-) -> None:
+def write_per_source(judged: DataFrame, report: DataFrame, root: str, feed: Feed) -> None:
     """Replace the two folders of each file in ``report``; a side without rows gets a header.
 
-    A folder holds one file, unless the input file had several blocks of records and is shared
-    between tasks. A rejected record may not fit the feed's columns, so it is also written whole,
-    as JSON.
+    A folder holds one file, unless its input had several blocks of records and tasks shared them.
+    A rejected record may not fit the feed's columns, so it is also written whole, as JSON.
     """
-    whole = rejected.withColumn("whole_record", F.to_json("fields"))
-    reject_headers = {"whole_record": "Whole Record", **outputs.reject_headers(feed)}
-    totals = report.agg(F.count("*"), F.sum("n_pass"), F.sum("n_reject")).fillna(0)
-    n_files, n_pass, n_reject = totals.first()
-    sides = [
-        ("pass", "pass", passed, n_pass, outputs.pass_headers(feed)),
-        ("reject", "fail", whole, n_reject, reject_headers),
-    ]
-    for side, ending, rows, n_rows, headers in sides:
-        folders = [keys.date_folder(F.col("batch_date")).alias("date_folder"), source_folder(ending)]
-        named = [rows[name].alias(text) for name, text in title_case_headers(headers).items()]
-        placed = rows.select(*folders, "block_number", *named)
-        grouped = group_by_folder(placed, _SOURCE_FOLDERS, n_rows, n_files, "block_number")
-        without_rows = report.where(F.col(f"n_{side}") == 0).select(*folders)
-        emptied = group_by_folder(without_rows, _SOURCE_FOLDERS, n_files, n_files)
-        replace_csv_folders(grouped.drop("block_number"), f"{root}/{side}", _SOURCE_FOLDERS, emptied)
+    origin = ["object_key", "batch_date", "file_name", "block_number"]
+    passed = cleanse.split_rows(judged).passed.select(*origin, *feed.cleaned())
+    rejected = rejected_records(judged).withColumn("whole_record", F.to_json("fields"))
+    reject_headers = {**outputs.reject_headers(feed), "whole_record": "Whole Record"}
+    _write_side(passed, outputs.pass_headers(feed), report, root, "pass")
+    _write_side(rejected, reject_headers, report, root, "reject")
+
+
+def _write_side(
+    rows: DataFrame, headers: Mapping[str, str], report: DataFrame, root: str, side: str
+) -> None:
+    size = F.col(f"n_{side}")
+    n_files, n_rows = report.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    folders = [keys.date_folder(F.col("batch_date")).alias("date_folder"), source_folder(side)]
+    named = [rows[name].alias(text) for name, text in title_case_headers(headers).items()]
+    placed = rows.select(*folders, "block_number", *named)
+    grouped = group_by_folder(placed, _SOURCE_FOLDERS, n_rows, n_files, "block_number")
+    emptied = group_by_folder(report.where(size == 0).select(*folders), _SOURCE_FOLDERS, 0, n_files)
+    replace_csv_folders(grouped.drop("block_number"), f"{root}/{side}", _SOURCE_FOLDERS, emptied)
 
 
 def title_case_headers(headers: Mapping[str, str]) -> dict[str, str]:
@@ -135,28 +135,29 @@ def title_case_headers(headers: Mapping[str, str]) -> dict[str, str]:
     }
 
 
-def output_name(ending: str) -> Column:
-    """The file's base name with ``_<ending>`` before the suffix."""
-    return F.concat(keys.source_lineage(F.col("file_name")), F.lit(f"_{ending}{keys.CSV_SUFFIX}"))
+def output_name(side: str) -> Column:
+    """The file's base name with ``_pass`` or ``_fail`` before the suffix."""
+    return F.concat(keys.source_lineage(F.col("file_name")), F.lit(_ENDINGS[side]))
 
 
-def source_folder(ending: str) -> Column:
+def source_folder(side: str) -> Column:
     """A folder name that any file system takes, and that differs for files of equal base name."""
-    readable = F.right(F.regexp_replace(output_name(ending), r"[^\w.-]", "_"), F.lit(150))
+    readable = F.right(F.regexp_replace(output_name(side), r"[^\w.-]", "_"), F.lit(150))
     return F.concat_ws("-", F.left(F.sha2("object_key", 256), F.lit(20)), readable).alias("source")
 
 
 def _count_by_file(files: DataFrame, judged: DataFrame) -> DataFrame:
-    counts = judged.groupBy("object_key").agg(
-        F.sum("n_copies").alias("n_records"),
-        F.count_if(F.isnull("reject_reason")).alias("n_pass"),
-        F.sum(F.col("n_copies") - 1).alias("n_duplicate"),
-    )
-    counted = files.select("object_key", "batch_date", "file_name").join(counts, "object_key", "left")
-    return counted.fillna(0).withColumns(
-        {
-            "pass_name": output_name("pass"),
-            "fail_name": output_name("fail"),
-            "n_reject": F.col("n_records") - F.col("n_pass"),
-        }
+    file = ["object_key", "batch_date", "file_name"]
+    # A row of no weight keeps each file without records in the report.
+    each_file = files.select(*file, F.lit(0).alias("n_copies"))
+    rows = judged.unionByName(each_file, allowMissingColumns=True)
+    is_record = F.col("n_copies") > 0
+    n_records, n_pass = F.sum("n_copies"), F.count_if(is_record & F.isnull("reject_reason"))
+    return rows.groupBy(*file).agg(
+        output_name("pass").alias("pass_name"),
+        output_name("reject").alias("fail_name"),
+        n_records.alias("n_records"),
+        n_pass.alias("n_pass"),
+        (n_records - n_pass).alias("n_reject"),
+        (n_records - F.count_if(is_record)).alias("n_duplicate"),
     )

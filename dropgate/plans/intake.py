@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from dropgate.feeds import Feed
 from dropgate.feeds.listings import SHIPPED
 from dropgate.operators import gate
+from dropgate.operators.cleanse import has_rows
 from dropgate.operators.inventory import select_batch
 from dropgate.operators.manifests import manifest_diff, parse_manifest
 from dropgate.operators.records import csv_scan
 from dropgate.plans.cleansing import CleanseJob, RowCounts
 from dropgate.sources.folders import read_parquet_folders, replace_parquet_folders
-from dropgate.sources.landing import copy_objects, read_landing_zone
+from dropgate.sources.landing import read_landing_zone
+from dropgate.sources.objects import copy_objects
 from dropgate.sources.outputs import CsvOutputs
 from dropgate.sources.scratch import materialize, staged
 
@@ -50,14 +52,18 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def write_ledger(objects: DataFrame, root: str, feed: Feed = SHIPPED) -> DataFrame:
     """Gate every file, replace the ledger of the days concerned, and return these verdicts."""
-    verdicts = materialize(gate.ledger_rows(objects, feed), "verdicts")
-    replace_parquet_folders(verdicts.hint("rebalance", "batch_date"), f"{root}/ledger")
+    verdicts = gate.ledger_rows(objects, feed)
+    if _is_cut(objects):
+        verdicts = gate.merge_pieces(verdicts)
+    verdicts = materialize(verdicts, "verdicts")
+    by_day = verdicts.select(*gate.LEDGER_COLUMNS).hint("rebalance", "batch_date")
+    replace_parquet_folders(by_day, f"{root}/ledger")
     return verdicts
 
 
-def rebuild_days(accepted: DataFrame, root: str, feed: Feed = SHIPPED) -> dict[date, RowCounts]:
+def rebuild_days(accepted: DataFrame, n_days: int, root: str, feed: Feed) -> dict[date, RowCounts]:
     """Replace the outputs of the days of these accepted files, parsing each file once."""
-    with staged(csv_scan(accepted, feed), "raw-rows") as raw:
+    with staged(csv_scan(accepted, feed, by_day=n_days > 1), "raw-rows") as raw:
         return CleanseJob(raw, intake_outputs(root, feed)).run()
 
 
@@ -77,7 +83,7 @@ def run_intake(
     counts = {}
     if any(day.n_accepted for day in days):
         _warn_about_manifest(verdicts.where(gate.is_accepted()), manifest)
-        counts = rebuild_days(gate.accepted_files(objects, feed), root, feed)
+        counts = rebuild_days(_accepted(objects, verdicts, feed), len(days), root, feed)
     return [
         DayOutcome(
             day.batch_date,
@@ -117,7 +123,8 @@ def gated_pipeline(
     outcome = run_daily_intake(read_landing_zone(spark, root, day), root, day, feed, manifest)
     if copy_files and outcome.n_files:
         verdicts = read_ledger(spark, root).where(F.col("batch_date") == day)
-        copy_objects(verdicts.groupBy("dest_key").agg(F.max("object_key").alias("object_key")), root)
+        routes = verdicts.groupBy("dest_key").agg(F.max("object_key").alias("object_key"))
+        copy_objects(routes, root)
     return outcome
 
 
@@ -128,10 +135,32 @@ def stored_outcomes(spark: SparkSession, root: str, feed: Feed = SHIPPED) -> Dat
     days = days.select("batch_date", "status", "n_files", "n_accepted")
     sides = {"n_pass": outputs.read_pass(spark), "n_reject": outputs.read_rejects(spark)}
     for name, rows in sides.items():
-        days = days.join(rows.groupBy("batch_date").agg(F.count("*").alias(name)), "batch_date", "left")
+        counts = rows.groupBy("batch_date").agg(F.count("*").alias(name))
+        days = days.join(counts, "batch_date", "left")
     return days.fillna(0, list(sides))
 
 
+def _is_cut(objects: DataFrame) -> bool:
+    return "piece_start" in objects.columns
+
+
+def _accepted(objects: DataFrame, verdicts: DataFrame, feed: Feed) -> DataFrame:
+    """The content of the accepted files.
+
+    Gating again is cheaper than shuffling bodies to join them with the ledger. The join is needed
+    only for the rare piece that would be refused on its own although its file is accepted.
+    """
+    judged = gate.file_verdicts(objects, feed)
+    accepted = judged.where(gate.is_accepted())
+    if _is_cut(objects):
+        disputed = verdicts.where(gate.is_accepted() & F.col("has_blank_piece"))
+        if has_rows(disputed):
+            blank = judged.where(F.col("reason") == gate.NO_CONTENT)
+            keys = materialize(disputed.select("object_key"), "disputed-files")
+            return accepted.unionByName(blank.join(keys, "object_key", "left_semi"))
+    return accepted
+
+
 def _warn_about_manifest(accepted: DataFrame, manifest: str | None) -> None:
     """Without an announced manifest, check the gate's own: a comma in a name would split it."""
     announced = F.col("file_name") if manifest is None else F.lit(manifest)

@@ -36,6 +36,7 @@ def with_neighboring_dates(rows: DataFrame, raw: DataFrame, spread_by: str) -> D
 
 def current_rows(raw: DataFrame) -> DataFrame:
     """The rows of each sender's latest file."""
-    latest = file_sizes(raw).groupBy("file_name").agg(F.max(F.struct("batch_date", "n_rows")).alias("file"))
+    last_file = F.max(F.struct("batch_date", "n_rows")).alias("file")
+    latest = file_sizes(raw).groupBy("file_name").agg(last_file)
     files = materialize(latest.select("file_name", "file.*"), "latest-files")
     return join_salted(raw, files.select(*FILE), FILE, "row_id", "left_semi", sizes=files)

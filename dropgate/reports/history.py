@@ -71,6 +71,7 @@ def delivery_changes(raw: DataFrame) -> DataFrame:
     )
     state, old_state = F.col("state"), F.col("old_state")
     differing = [F.when(~state[name].eqNullSafe(old_state[name]), name) for name in compared]
+    changed_columns = F.array_compact(F.array(*differing))
 
     def change(kind: str, day: Column, since: Column, columns: Column) -> Column:
         return F.struct(
@@ -78,7 +79,7 @@ def delivery_changes(raw: DataFrame) -> DataFrame:
         )
 
     arrival = F.when(~F.col("was_listed"), change("added", this_file, before, F.array())).when(
-        state != old_state, change("changed", this_file, before, F.array_compact(F.array(*differing)))
+        state != old_state, change("changed", this_file, before, changed_columns)
     )
     departure = F.when(~F.col("stays_listed"), change("removed", after, this_file, F.array()))
     changes = placed.select(*_LISTING, F.inline(F.array(arrival, departure)))

@@ -34,7 +34,8 @@ def header_drift(objects: DataFrame, feed: Feed) -> DataFrame:
     """The deliveries at which a sender changed its columns or their order."""
     has_header = gate.is_accepted() | F.col("reason").isin(gate.BAD_HEADER, gate.NO_CONTENT)
     files = gate.file_verdicts(objects, feed).where(has_header)
-    layouts = materialize(files.select("object_key", "file_name", "batch_date", "header"), "layouts")
+    layouts = files.select("object_key", "file_name", "batch_date", "header")
+    layouts = materialize(layouts, "layouts")
     ordered = with_previous(
         layouts, ["file_name"], ["batch_date", "object_key"], ["object_key", "header"]
     )
@@ -70,7 +71,8 @@ def resent_files(objects: DataFrame) -> DataFrame:
     """The files that repeat an earlier upload byte for byte. Only digests are shuffled."""
     uploads = file_inventory(objects).where(F.col("size_bytes") > 0)
     digest = bytes_digest(F.col("body")).alias("digest")
-    files = materialize(uploads.select("object_key", "modified_at", "size_bytes", digest), "digests")
+    files = uploads.select("object_key", "modified_at", "size_bytes", digest)
+    files = materialize(files, "digests")
     groups = files.groupBy("digest").agg(
         F.min(F.struct("modified_at", "object_key"))["object_key"].alias("original_key"),
         F.count("*").alias("n_copies"),
@@ -137,7 +139,8 @@ def refused_senders(verdicts: DataFrame) -> DataFrame:
     files = with_running_total(verdicts, ["file_name"], order, passed.cast("bigint"), "n_passed")
     streaks = files.groupBy("file_name", "n_passed").agg(F.count("reason").alias("length"))
     lengths = streaks.groupBy("file_name").agg(
-        F.max("length").alias("longest_streak"), F.max_by("length", "n_passed").alias("current_streak")
+        F.max("length").alias("longest_streak"),
+        F.max_by("length", "n_passed").alias("current_streak"),
     )
     reasons = verdicts.groupBy("file_name", "reason").agg(
         F.count("*").alias("n"), F.max("batch_date").alias("last_date")

@@ -50,7 +50,8 @@ def sender_conflicts(raw: DataFrame) -> DataFrame:
         F.max("guest_limit").alias("max_guests"),
     )
     return addresses.where(
-        (F.col("min_bedrooms") < F.col("max_bedrooms")) | (F.col("min_guests") < F.col("max_guests"))
+        (F.col("min_bedrooms") < F.col("max_bedrooms"))
+        | (F.col("min_guests") < F.col("max_guests"))
     )
 
 

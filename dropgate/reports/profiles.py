@@ -23,7 +23,7 @@ def _cells(raw: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
 
 
 def column_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Nulls, blanks, distinct values, lengths and the commonest value of each column, in one scan."""
+    """Nulls, blanks, distinct values, lengths and the top value of each column, in one scan."""
     tally = _cells(raw, columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
     # One row of no weight per column keeps the columns of an empty table in the result.
     each_column = raw.sparkSession.range(1, numPartitions=1).select(

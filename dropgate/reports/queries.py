@@ -4,8 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dropgate.feeds.listings import LIMITS, SHIPPED
 from dropgate.operators.gate import ledger_rows
-from dropgate.reports import audits, history, landing, permits, places, profiles, rejects
-from dropgate.reports import senders, storage
+from dropgate.reports import (
+    audits,
+    history,
+    landing,
+    permits,
+    places,
+    profiles,
+    rejects,
+    senders,
+    storage,
+)
 from dropgate.sources.commits import Commits
 from dropgate.sources.scratch import materialize, scratch_folder
 from dropgate.sources.tables import drop_files, job_runs, raw_listings, zone_objects

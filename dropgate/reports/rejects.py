@@ -49,7 +49,9 @@ def reject_trend(raw: DataFrame) -> DataFrame:
     n_reject = F.col("n_reject")
     worst = F.min(F.when(n_reject > 0, F.struct(-n_reject, "file_name")))["file_name"]
     days = files.groupBy("batch_date").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum(n_reject).alias("n_reject"), worst.alias("worst_file")
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(n_reject).alias("n_reject"),
+        worst.alias("worst_file"),
     )
     week_before = Window.orderBy(F.unix_date("batch_date")).rangeBetween(-7, -1)
     prior_rate = F.sum(n_reject).over(week_before) / F.sum("n_rows").over(week_before)

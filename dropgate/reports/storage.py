@@ -41,7 +41,8 @@ def manifest_reconciliation(runs: DataFrame, objects: DataFrame) -> DataFrame:
         _stored_csv(objects)
         .withColumn("depth", F.explode(F.lit(depths).cast("array<int>")))
         .where(depth <= keys.depth_of(key))
-        .select("bucket", keys.folder_at(key, depth).alias("folder"), "file_name", "modified_at")
+        .groupBy("bucket", keys.folder_at(key, depth).alias("folder"), "file_name")
+        .agg(F.min("modified_at").alias("modified_at"))
     )
     in_folder = join_tiled(starts, names, ["bucket", "folder"])
     actual = in_folder.where(F.col("modified_at") <= F.col("started_at"))
@@ -53,7 +54,7 @@ def manifest_reconciliation(runs: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def manifest_differences(runs: DataFrame, objects: DataFrame) -> DataFrame:
-    """Over all runs of a folder: files announced but never stored, or stored but never announced."""
+    """Over all runs of a folder: the files that were only ever announced, or only ever stored."""
     announced = parse_manifest(runs.where(F.col("validated_prefix") == keys.PASS_PREFIX))
     return manifest_diff(announced, _passed_csv(objects), ["bucket", "date_folder"])
 
@@ -77,7 +78,7 @@ def stale_folders(runs: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def load_completeness(objects: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per accepted file: is it in storage, are its rows in the raw table, or only one of the two?"""
+    """Per accepted file, whether it is in storage, has rows in the raw table, or both."""
     file = ["date_folder", "file_name"]
     stored = _passed_csv(objects).where(~F.col("is_nested")).groupBy(*file)
     stored = stored.agg(F.count("*").alias("n_objects"), F.sum("size_bytes").alias("size_bytes"))

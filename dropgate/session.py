@@ -21,6 +21,8 @@ SETTINGS = {
 }
 
 LOCAL_SETTINGS = {
+    # On one machine all tasks share this heap, and the default is 1 GB.
+    "spark.driver.memory": "4g",
     # A small input should still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
@@ -33,5 +35,6 @@ def build_session(
     builder = SparkSession.builder.appName("dropgate")
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
-        builder = builder.config(map={**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": local_cores})
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

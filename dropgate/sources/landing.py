@@ -1,72 +1,58 @@
 """The landing zone on real storage, read as rows of ``object_key``, ``modified_at`` and ``body``.
 
-Spark's file sources skip empty files and names that start with ``_`` or ``.``, yet senders drop
-such files and are owed a verdict on them. So tasks list and fetch objects through Arrow's file
-systems, which take local paths and ``s3``, ``gs`` and ``hdfs`` addresses.
+A large CSV file comes as several rows, its pieces. Each is cut between records and starts with the
+file's header, so it reads like a small file, and no task has to hold or scan the whole. The batch
+jobs put the pieces' verdicts and counts together again.
 """
 
-import os
-from collections.abc import Iterable, Iterator
 from datetime import date
-from functools import partial
-from urllib.parse import urlparse
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dropgate.functions.keys import INPUT_PREFIX, input_folder
+from dropgate.functions import csv_text
+from dropgate.functions.keys import INPUT_PREFIX, input_folder, is_csv
+from dropgate.functions.text import BYTE_ORDER_MARK
 from dropgate.sources.hadoop import qualified, verbatim
+from dropgate.sources.objects import list_objects, read_ranges
 from dropgate.sources.scratch import materialize
 
-# A body is one cell, which Spark limits to 2 GB and copies a few times while parsing. A larger
-# file is read with a null body, and the gate refuses it by name.
-MAX_FILE_BYTES = 512 * 2**20
-
-_BYTES_PER_TASK = 128 * 2**20
-_BYTES_PER_BATCH = 16 * 2**20
-_COST_OF_OPENING = 2**20
-_ENTRIES_PER_BATCH = 10_000
-
-_ENTRY_SCHEMA = "object_key string, size_bytes bigint, modified_micros bigint"
-_ENTRY = pa.schema(
-    {"object_key": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64()}
-)
-_OBJECT_SCHEMA = "object_key string, modified_micros bigint, body binary"
-_OBJECT = pa.schema({"object_key": pa.string(), "modified_micros": pa.int64(), "body": pa.binary()})
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
+# A task holds about ten copies of a piece while it decodes and splits it.
+PIECE_BYTES = 8 * 2**20
 
-def list_objects(spark: SparkSession, root: str, prefix: str = INPUT_PREFIX) -> DataFrame:
-    """Key, size and time of every file under ``prefix``; each subfolder is walked by a task."""
-    address = _address(root)
-    start = spark.range(1, numPartitions=1).select(F.lit(prefix).alias("object_key"))
-    children = start.mapInArrow(partial(_open_folders, address, False), _ENTRY_SCHEMA)
-    spread = children.repartition(spark.sparkContext.defaultParallelism, "object_key")
-    return spread.mapInArrow(partial(_open_folders, address, True), _ENTRY_SCHEMA)
+_LINE_SEARCH_BYTES = 2**16
+_FILE = ("object_key", "modified_at", "size_bytes")
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_landing_zone(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
     """The objects under ``<root>/input``, or only those in the folder of ``day``.
 
     The listing is taken once, so every step of a run sees the same files even while more arrive.
+    If any file is cut, the rows also have a ``piece_start``. A large file without the CSV suffix
+    is refused for that alone, so only its first piece's worth of bytes is read.
     """
     prefix = input_folder(day) if day else INPUT_PREFIX
-    listing = materialize(list_objects(spark, root, prefix), "listing")
-    cost = listing.agg(F.sum(F.col("size_bytes") + _COST_OF_OPENING)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
-    fetch = partial(_fetch, _address(root), MAX_FILE_BYTES)
-    objects = listing.repartition(tasks, "object_key").mapInArrow(fetch, _OBJECT_SCHEMA)
-    modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
-    return objects.select("object_key", modified_at, "body")
+    files = materialize(list_objects(spark, root, prefix), "listing")
+    needs_cutting = is_csv(F.col("object_key")) & (F.col("size_bytes") > PIECE_BYTES)
+    whole = files.where(~needs_cutting).withColumns(
+        {"start": F.lit(0).cast("bigint"), "end": F.least("size_bytes", F.lit(PIECE_BYTES))}
+    )
+    large = files.where(needs_cutting)
+    if large.isEmpty():
+        return read_ranges(whole, root).select("object_key", "modified_at", "body")
+
+    pieces = materialize(_cut_between_records(_describe_chunks(large, root)), "pieces")
+    rows = read_ranges(pieces.unionByName(whole, allowMissingColumns=True), root)
+    body = F.concat(F.coalesce("header", F.lit(b"")), "body").alias("body")
+    return rows.select("object_key", "modified_at", body, F.col("start").alias("piece_start"))
 
 
 def stream_landing_zone(spark: SparkSession, root: str) -> DataFrame:
-    """The objects under ``<root>/input`` as a stream, each once.
+    """The objects under ``<root>/input`` as a stream, each once, whatever its age.
 
-    This is Spark's own file source, so hidden names are left to the daily run. Files may be of
-    any age, and a file that is rewritten under its old key doesn't arrive again.
+    This is Spark's own file source. It reads files whole, so it fails on one beyond 2 GB; it
+    doesn't see hidden names or empty files, nor a file that is rewritten under its old key.
     """
     files = (
         spark.readStream.format("binaryFile")
@@ -82,79 +68,73 @@ def stream_landing_zone(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def copy_objects(routes: DataFrame, root: str) -> None:
-    """Copy each ``object_key`` to its ``dest_key``. A repeated task copies the same bytes again."""
-    tasks = routes.sparkSession.sparkContext.defaultParallelism
-    spread = routes.select("object_key", "dest_key").repartition(tasks, "dest_key")
-    spread.foreachPartition(partial(_copy, _address(root)))
-
-
-def _address(root: str) -> str:
-    scheme = urlparse(root).scheme
-    if not scheme:
-        return os.path.abspath(root)
-    return "s3" + root.removeprefix(scheme) if scheme == "s3a" else root
-
-
-def _connect(address: str) -> tuple[fs.FileSystem, str]:
-    file_system, path = fs.FileSystem.from_uri(address)
-    return file_system, path.rstrip("/") + "/"
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
-
-
-def _open_folders(
-    address: str, recursive: bool, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder, a key ending in a slash, by what it holds."""
-    file_system, base = _connect(address)
-
-    def entries() -> Iterator[dict]:
-        for entry in _rows(batches):
-            if not entry["object_key"].endswith("/"):
-                yield entry
-                continue
-            folder = (base + entry["object_key"]).rstrip("/")
-            selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-            for info in file_system.get_file_info(selector):
-                key = info.path.removeprefix(base)
-                if info.is_file:
-                    micros = info.mtime_ns // 1000
-                    yield {"object_key": key, "size_bytes": info.size, "modified_micros": micros}
-                elif info.type == fs.FileType.Directory and not recursive:
-                    yield {"object_key": key + "/"}
-
-    pending = []
-    for entry in entries():
-        pending.append(entry)
-        if len(pending) == _ENTRIES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(pending, _ENTRY)
-            pending = []
-    yield pa.RecordBatch.from_pylist(pending, _ENTRY)
-
-
-def _fetch(
-    address: str, max_bytes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    file_system, base = _connect(address)
-    pending, pending_bytes = [], 0
-    for entry in _rows(batches):
-        if entry["size_bytes"] <= max_bytes:
-            with file_system.open_input_file(base + entry["object_key"]) as source:
-                entry["body"] = source.read()
-            pending_bytes += len(entry["body"])
-        pending.append(entry)
-        if pending_bytes >= _BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(pending, _OBJECT)
-            pending, pending_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(pending, _OBJECT)
-
-
-def _copy(address: str, routes: Iterable[Row]) -> None:
-    file_system, base = _connect(address)
-    for route in routes:
-        file_system.create_dir((base + route.dest_key).rpartition("/")[0])
-        file_system.copy_file(base + route.object_key, base + route.dest_key)
+def _in_file() -> WindowSpec:
+    """A window with one small row per piece: 131,072 for a file of a terabyte."""
+    return Window.partitionBy("object_key").orderBy("start")
+
+
+def _until_next_start(ranges: DataFrame) -> DataFrame:
+    inside = ranges.where(F.col("start") < F.col("size_bytes"))
+    return inside.withColumn("end", F.coalesce(F.lead("start").over(_in_file()), "size_bytes"))
+
+
+def _describe_chunks(files: DataFrame, root: str) -> DataFrame:
+    """Cut the files at line ends, and read each chunk both as if inside quotes and as if not."""
+    start = F.col("start")
+    offsets = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(PIECE_BYTES))
+    probe_end = F.least(start + min(_LINE_SEARCH_BYTES, PIECE_BYTES), "size_bytes")
+    probes = files.withColumn("start", F.explode(offsets)).withColumn("end", probe_end)
+    line_end = F.nullif(F.instr(F.decode("body", "ISO-8859-1"), "\n"), F.lit(0))
+    line_start = F.when(start == 0, start).otherwise(start + line_end).alias("start")
+    starts = materialize(read_ranges(probes, root).select(*_FILE, line_start), "line-starts")
+
+    bytes_as_text = F.col("body").cast("string")
+    text = F.when(start == 0, csv_text.drop_byte_order_mark(bytes_as_text)).otherwise(bytes_as_text)
+    chunks = read_ranges(_until_next_start(starts), root).withColumn("text", text)
+    as_if_quoted = F.concat(F.lit('"'), "text")
+    described = chunks.select(
+        *_FILE,
+        "start",
+        "end",
+        F.is_valid_utf8(bytes_as_text).alias("is_utf8"),
+        F.when(start == 0, csv_text.through_first_record(F.col("text"))).alias("header"),
+        csv_text.ends_in_quotes(F.col("text")).alias("opens_quotes"),
+        csv_text.ends_in_quotes(as_if_quoted).alias("stays_in_quotes"),
+        (F.octet_length(csv_text.through_first_record(as_if_quoted)) - 1).alias("quoted_rest"),
+    )
+    return materialize(described, "chunks")
+
+
+def _ends_in_quotes() -> Column:
+    """Whether a chunk really ends inside a quoted field.
+
+    A chunk keeps the state in which it starts, flips it, or ends the same way from both. So the
+    state is that after the last chunk of the third kind, flipped as often as it was since.
+    """
+    opens, stays = F.col("opens_quotes"), F.col("stays_in_quotes")
+    is_flipped = F.count_if(opens & ~stays).over(_in_file()) % 2 == 1
+    settled = F.last(F.when(opens == stays, opens != is_flipped), True).over(_in_file())
+    return F.coalesce(settled, F.lit(False)) != is_flipped
+
+
+def _cut_between_records(chunks: DataFrame) -> DataFrame:
+    """The byte ranges of the pieces, with the ``header`` to put before all but the first.
+
+    Of a file that isn't UTF-8 only the first chunk that shows it is passed on.
+    """
+    start, whole_file = F.col("start"), Window.partitionBy("object_key")
+    chunks = chunks.withColumns(
+        {
+            "first_bad": F.min(F.when(~F.col("is_utf8"), start)).over(whole_file),
+            "header": F.max("header").over(whole_file),
+            "ends_in_quotes": _ends_in_quotes(),
+        }
+    )
+    starts_in_quotes = F.lag("ends_in_quotes", default=False).over(_in_file())
+    record_start = F.when(~starts_in_quotes, start).otherwise(start + F.col("quoted_rest"))
+    can_be_cut = F.isnull("first_bad") & (F.isnotnull("header") | (start == 0))
+    cuts = chunks.where(can_be_cut).withColumn("start", record_start)
+    header = F.when(start > 0, F.concat(F.lit(BYTE_ORDER_MARK), "header")).cast("binary")
+    pieces = _until_next_start(cuts.select(*_FILE, "start", header.alias("header")).distinct())
+    unreadable = chunks.where(start == F.col("first_bad")).select(*_FILE, "start", "end")
+    return pieces.unionByName(unreadable, allowMissingColumns=True)

@@ -36,7 +36,7 @@ class IncrementalIntake(StreamJob):
         return self._checkpointed(objects).foreachBatch(self.process)
 
     def process(self, objects: DataFrame, batch_id: int) -> None:
-        content = [F.when(gate.is_accepted(), F.col(name)).alias(name) for name in ("header", "text")]
+        content = [F.when(gate.is_accepted(), F.col(c)).alias(c) for c in ("header", "text")]
         verdicts = gate.file_verdicts(objects, self.feed).select(*content, *gate.LEDGER_COLUMNS)
         by_day = verdicts.hint("rebalance", "batch_date")
         arrived = self._gated.commit(by_day, batch_id, partition_by=["batch_date"])
@@ -44,7 +44,7 @@ class IncrementalIntake(StreamJob):
         if days:
             touched = F.col("batch_date").isin([day.batch_date for day in days])
             accepted = self._gated.everything().where(touched & gate.is_accepted())
-            rebuild_days(accepted, self.root, self.feed)
+            rebuild_days(accepted, len(days), self.root, self.feed)
 
     def ledger(self) -> DataFrame:
         return self._gated.everything().select(*gate.LEDGER_COLUMNS)

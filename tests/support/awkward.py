@@ -29,7 +29,7 @@ POOLS = {
         *["1 Elm St", " 1 ELM ST ", "1 elm st.", "2 elm st", "1 elm", "11 elm ct", "1 élm st", "7"],
         *["🌿 st", "柳 st", "9 oak ave", "9 oak av", "", "  ", "\t", NO_BREAK_SPACE, None, None],
     ],
-    "type": ["hotel", "Hotel", " hotel ", "guest HOUSE", "", " ", "Default Value - B&B", None, None],
+    "type": ["hotel", "Hotel", " hotel ", "a HUT", "", " ", "Default Value - B&B", None, None],
     "bedroom_limit": _LIMITS * 5 + _BAD_LIMITS,
     "guest_limit": _LIMITS * 5 + _BAD_LIMITS,
     "expiration_date": [
@@ -86,7 +86,8 @@ def raw_listings(random: Random) -> list[dict]:
             chosen = random.choices(records + records[:1] * 100, k=random.choice([1, 9, 10, 40]))
             rows += [{**origin, **record, **emptied} for record in chosen]
     only_rejects = {"batch_date": date(2026, 1, 20), "name": None, "address": None}
-    only_valid = {"batch_date": date(2026, 1, 5), "name": "a", "bedroom_limit": "1", "guest_limit": "1"}
+    limits = {"bedroom_limit": "1", "guest_limit": "1"}
+    only_valid = {"batch_date": date(2026, 1, 5), "name": "a", **limits}
     only_repairable = {**only_valid, "batch_date": date(2026, 1, 6), "guest_limit": "+1"}
     rows += [{**rows[0], **change} for change in (only_rejects, only_valid, only_repairable)]
     ids = random.sample(range(-len(rows), len(rows)), len(rows))
@@ -103,7 +104,8 @@ def _body(random: Random) -> str:
     writer = csv.writer(text, lineterminator=line_end, quoting=random.choice([0, 0, csv.QUOTE_ALL]))
     for _ in range(random.choice([1, 3, 25])):
         values = list(_values(random).values())
-        fields = [*[values[at] for at in order], "surplus"][: random.choice([9] * 8 + [0, 1, 5, 10])]
+        width = random.choice([9] * 8 + [0, 1, 5, 10])
+        fields = [*[values[at] for at in order], "surplus"][:width]
         writer.writerows([fields] * random.choice([1, 1, 1, 3]))
     return random.choice([text.getvalue(), text.getvalue().rstrip("\r\n")])
 
@@ -143,7 +145,7 @@ def drop_files(random: Random) -> list[tuple]:
         subfolder = random.choice(["", "", "a/", "a/b/", f"upload {len(bodies)}/"])
         name = random.choice([*SENDERS, *SENDERS, ".csv", "notes.txt", "UPPER.CSV"])
         bodies.setdefault(f"input/{random.choice(DAYS):%d%m%Y}/{subfolder}{name}", body)
-    misfiled = ["input/31022026/", "input/01010000/", "input/1022026/", "input/", "other/01022026/", ""]
+    misfiled = ["input/31022026/", "input/01010000/", "input/1022026/", "input/", "x/01022026/", ""]
     bodies |= {f"{folder}hot.csv": GOOD_FILE.encode() for folder in misfiled}
     bodies |= {"input/15012026/": b"", "input/01022026/a/": b"x", "input/16012026/bad.csv": b""}
     bodies |= {"input/17012026/rejects.csv": f"{HEADER}\nx,,,two\n".encode()}
@@ -156,7 +158,7 @@ def _folder(random: Random, day: date) -> str:
 
 
 def zone_objects(random: Random) -> list[tuple]:
-    objects = {("north", "loose.csv"): DAYS[0], ("north", "validated-files/pass/loose.csv"): DAYS[0]}
+    objects = {("north", key): DAYS[0] for key in ("loose.csv", "validated-files/pass/loose.csv")}
     for _ in range(250):
         day, zone = random.choice(DAYS), random.choice(["pass"] * 4 + ["fail"])
         name = random.choice(["", "", "", "sub/"]) + random.choice([*SENDERS, "a.txt", "A.CSV", ""])
@@ -170,7 +172,7 @@ def zone_objects(random: Random) -> list[tuple]:
 
 def job_runs(random: Random) -> list[tuple]:
     prefixes = ["validated-files/pass/"] * 6 + ["validated-files/fail/", "validated-files/", ""]
-    names = [*SENDERS, " hot.csv\t", f"{NO_BREAK_SPACE}Hot.csv", "", " ", "never.csv", "sub/hot.csv"]
+    names = [*SENDERS, " hot.csv\t", f"{NO_BREAK_SPACE}Hot.csv", "", " ", "no.csv", "sub/hot.csv"]
     runs = []
     for run_id in range(60):
         day, prefix = random.choice(DAYS), random.choice(prefixes)

@@ -90,7 +90,8 @@ def evaluate(spark, texts, *expressions):
 def test_rows_come_out_as_worked_out_by_hand(spark, feed):
     outcomes = row_outcomes(listings(spark, *[change for change, _, _ in ROWS]), feed)
     for (change, shipped, strict), row in zip(ROWS, sorted(outcomes.collect()), strict=True):
-        expected = {"reject_reason": None, **(shipped if feed is SHIPPED or strict is SAME else strict)}
+        values = shipped if feed is SHIPPED or strict is SAME else strict
+        expected = {"reject_reason": None, **values}
         assert {name: row[name] for name in expected} == expected, change
 
 

@@ -30,7 +30,8 @@ def assert_frequent_values(found, counts_by_column):
     assert len(estimates) == len(found)
     for column, counts in counts_by_column.items():
         total = counts.total()
-        assert all((column, value) in estimates for value, n in counts.items() if 1_000 * n >= total)
+        frequent = {(column, value) for value, count in counts.items() if 1_000 * count >= total}
+        assert frequent <= estimates.keys()
     for (column, value), row in estimates.items():
         count, total = counts_by_column[column][value], counts_by_column[column].total()
         assert row.n_values == total
@@ -88,7 +89,8 @@ def test_distinct_addresses(spark, data_dir):
     found = queries.approx_distinct_addresses(spark, data_dir).collect()
     assert {row.batch_date: row.n_rows for row in found} == {d: len(k) for d, k in keys.items()}
     for row in found:
-        for span, estimate in ((1, row.distinct_day), (7, row.distinct_week), (9_999, row.distinct_total)):
+        estimates = {1: row.distinct_day, 7: row.distinct_week, 9_999: row.distinct_total}
+        for span, estimate in estimates.items():
             days = [day for day in keys if 0 <= (row.batch_date - day).days < span]
             exact = len({key for day in days for key in keys[day]})
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
@@ -120,7 +122,8 @@ def test_similar_files(spark, data_dir):
     for pair, row in found.items():
         assert row.similarity == pytest.approx(similarity[pair])
         assert row.similarity >= 0.8
-        assert (row.n_records_a, row.n_records_b) == (len(records[pair[:2]]), len(records[pair[2:]]))
+        assert row.n_records_a == len(records[pair[:2]])
+        assert row.n_records_b == len(records[pair[2:]])
 
 
 def test_the_review_sample_has_exact_sizes_and_unchanged_rows(spark, data_dir):
@@ -132,7 +135,7 @@ def test_the_review_sample_has_exact_sizes_and_unchanged_rows(spark, data_dir):
     assert Counter(row[1:3] for row in sample) == {key: min(n, 20) for key, n in sizes.items()}
     for row in sample:
         assert row.stratum_size == sizes[row[1:3]]
-        assert all(row[name] == rejected[row.row_id][name] for name in ["file_name", *SHIPPED.columns])
+        assert list(row[4:]) == [rejected[row.row_id][c] for c in ["file_name", *SHIPPED.columns]]
 
 
 def test_the_review_sample_depends_on_the_seed_and_not_on_the_split(spark, awkward_dir):
@@ -145,6 +148,7 @@ def test_the_review_sample_depends_on_the_seed_and_not_on_the_split(spark, awkwa
 
 def test_the_review_sample_favors_no_position(spark):
     days = [DAY + timedelta(days=number) for number in range(400)]
-    raw = listings(spark, *[{"batch_date": day, "guest_limit": "x"} for day in days for _ in range(5)])
-    positions = Counter(row.row_id % 5 for row in rejects.reject_review_sample(raw, size=2).collect())
+    rows = [{"batch_date": day, "guest_limit": "x"} for day in days for _ in range(5)]
+    sample = rejects.reject_review_sample(listings(spark, *rows), size=2)
+    positions = Counter(row.row_id % 5 for row in sample.collect())
     assert all(abs(positions[position] - 160) < 40 for position in range(5))

@@ -68,7 +68,8 @@ def test_each_file_is_read_by_its_own_header(spark):
 
 
 def test_only_real_date_folders_make_a_batch(spark):
-    misfiled = ["input/31022026/a", "input/1022026/a", "input/010220266/a", "x/input/01022026/a", "a"]
+    misfiled = ["input/31022026/a", "input/1022026/a", "input/010220266/a", "xinput/01022026/a"]
+    misfiled += ["input/01022026", "a"]
     keys = ["input/29022024/x/a", "input/01022026/a", "input/02022026/", *misfiled]
     objects = landing_zone(spark, dict.fromkeys(keys, b""))
     assert dict(file_inventory(objects).select("object_key", "batch_date").collect()) == {

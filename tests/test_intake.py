@@ -4,17 +4,19 @@ import csv
 import json
 import logging
 from datetime import UTC, date, datetime
+from random import Random
 
 import pytest
 
 from dropgate import cli
 from dropgate.feeds.listings import designed
 from dropgate.plans import intake
-from dropgate.plans.designed import run_designed_intake
+from dropgate.plans.designed import judge_records, run_designed_intake
 from dropgate.plans.intake import DayOutcome
 from dropgate.sources import landing
 from dropgate.sources.tables import drop_files
 from dropgate.streaming.files import incremental_ingest
+from tests.support import awkward
 from tests.support.tables import (
     DAY,
     GOOD_FILE,
@@ -111,10 +113,44 @@ def test_a_backfill_equals_the_daily_run(spark, awkward_dir, tmp_path):
     outcomes = intake.run_intake(objects, at_once)
     assert intake.run_daily_intake(objects, alone, DAY) in outcomes
     for read in ("read_pass", "read_rejects"):
-        all_days, one_day = (getattr(intake.intake_outputs(r), read)(spark) for r in (at_once, alone))
+        all_days = getattr(intake.intake_outputs(at_once), read)(spark)
+        one_day = getattr(intake.intake_outputs(alone), read)(spark)
         assert_same_rows(all_days.where(all_days.batch_date == DAY), one_day)
 
 
+@pytest.mark.parametrize("piece_bytes", [23, 90, 400])
+def test_large_files_read_in_pieces_give_what_they_give_whole(
+    spark, root, tmp_path, monkeypatch, piece_bytes
+):
+    random = Random(piece_bytes)
+    quote_heavy = ["".join(random.choices('aé,""\n\n\r', k=900)) for _ in range(25)]
+    contents = [
+        *[body for _, _, body in awkward.drop_files(random)],
+        *[awkward.BOM + GOOD_FILE.replace("Name", '"Name"') + records for records in quote_heavy],
+        HEADER + "\n,,hotel" * 300 + f"\n{RECORD}",
+        HEADER + "\n,,hotel" * 300,
+        f'"{GOOD_FILE * 9}',
+        (GOOD_FILE * 30).encode() + b"\xff\n" + GOOD_FILE.encode() * 3,
+    ]
+    bodies = {f"01022026/{number}.csv": body for number, body in enumerate(contents)}
+    bodies["01022026/large.txt"] = GOOD_FILE * 30
+    drop(root, bodies)
+    whole = landing_zone(spark, {f"input/{key}": body for key, body in bodies.items()})
+    monkeypatch.setattr(landing, "PIECE_BYTES", piece_bytes)
+    pieces = landing.read_landing_zone(spark, str(root))
+    assert pieces.count() > 2 * len(bodies)
+
+    results = []
+    for objects, folder in ((pieces, str(tmp_path / "cut")), (whole, str(tmp_path / "whole"))):
+        intake.run_intake(objects, folder)
+        outputs = intake.intake_outputs(folder)
+        ledger = intake.read_ledger(spark, folder).drop("modified_at")
+        strict = judge_records(objects, DESIGNED).drop("block_number")
+        results.append([ledger, outputs.read_pass(spark), outputs.read_rejects(spark), strict])
+    for from_pieces, from_whole in zip(*results):
+        assert_same_rows(from_pieces, from_whole)
+
+
 def test_a_late_file_rebuilds_its_own_day_and_no_other(spark, root):
     drop(root, {"01022026/a é+%20.csv": GOOD_FILE, "02022026/b.csv": GOOD_FILE})
     incremental_ingest(spark, str(root))

@@ -114,7 +114,8 @@ def test_a_replay_can_be_stopped_and_repeated(spark, tables, monkeypatch):
 def test_recovered_files_are_stored_as_utf8_and_pass_the_gate(spark, tmp_path):
     # The wrongly encoded and cut-off files are made up for the test.
     text = GOOD_FILE.replace("oak", "café").replace("\n", "\r\n")
-    bodies = {"a": text.encode("latin-1"), "b": text.encode("utf-16"), "c": text.encode("utf-16")[:-1]}
+    wide = text.encode("utf-16")
+    bodies = {"a": text.encode("latin-1"), "b": wide, "c": wide[:-1]}
     objects = landing_zone(spark, {f"input/01022026/{n}.csv": body for n, body in bodies.items()})
     recovery.recode_refused_files(objects, str(tmp_path), SHIPPED)
 

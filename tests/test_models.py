@@ -135,7 +135,8 @@ def test_the_grid_fit_ignores_a_third_of_wrong_pairs_and_any_number_of_copies(sp
 
 def test_columns_are_recognized_in_held_out_files(spark, sample_dir):
     statement = """WITH {{gate}}
-        SELECT object_key, header FROM verdicts WHERE reason IS NULL AND octet_length(body) % 5 = 0"""
+        SELECT object_key, header FROM verdicts
+        WHERE reason IS NULL AND octet_length(body) % 5 = 0"""
     headers = run_sql(with_shared_steps(statement), sample_dir).to_pylist()
     expected = {
         (file["object_key"], position): name.replace(" ", "_")
@@ -149,7 +150,7 @@ def test_columns_are_recognized_in_held_out_files(spark, sample_dir):
 
 def test_columns_are_judged_by_values_and_not_by_header_or_order(spark, sample_dir):
     records = [
-        '531200,9,a@example.org,"(29.91, -90.02)",Guest House,4,,Oak Inn,3671000,12 Elm St,1/2/2027',
+        '531200,9,a@example.org,"(29.9, -90.02)",Guest House,4,,Oak Inn,3671000,1 Elm St,1/2/2027',
         '528300.5,5,b@example.org,"(29.95, -90.1)",Motel,2,,Fig Lodge,3684500.5,7 Oak Ave,3/4/2026',
     ]
     # The addresses in the unknown column are made up.
@@ -177,7 +178,7 @@ def test_planted_faults_rank_first_and_habits_do_not(spark):
     random = Random(4)
     faults = {
         ("s1", 5): ("no_guest_limit", lambda rows: [{**row, "guest_limit": None} for row in rows]),
-        ("s2", 3): ("no_nearby_location", lambda rows: [{**row, "location": "(0, 0)"} for row in rows]),
+        ("s2", 3): ("no_nearby_location", lambda rows: [{**r, "location": "(0, 0)"} for r in rows]),
         ("s3", 4): ("rows", lambda rows: rows[:4]),
         ("s4", 2): ("repeated", lambda rows: rows * 2),
     }

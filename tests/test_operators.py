@@ -1,6 +1,5 @@
 """The general operators, against brute force."""
 
-from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -31,7 +30,8 @@ def rows_per_task(rows):
 def test_a_salted_join_equals_the_plain_one(spark, how):
     rows = skewed(spark, 400)
     lookup = spark.range(15).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    assert_same_rows(skew.join_salted(rows, lookup, ["key"], "id", how), rows.join(lookup, "key", how))
+    salted = skew.join_salted(rows, lookup, ["key"], "id", how)
+    assert_same_rows(salted, rows.join(lookup, "key", how))
 
 
 @pytest.mark.usefixtures("everything_is_hot")
@@ -42,7 +42,7 @@ def test_a_tiled_join_equals_the_plain_one(spark):
 
 @pytest.mark.usefixtures("everything_is_hot")
 def test_a_hot_key_is_shared_between_tasks(spark):
-    rows = spark.range(2_000).withColumn("key", F.when(F.col("id") >= 0, 7).otherwise(8).cast("bigint"))
+    rows = spark.range(2_000).selectExpr("id", "if(id >= 0, 7L, 8L) AS key")
     lookup = frame(spark, "key bigint", [(7,), (8,)])
     assert max(rows_per_task(rows.join(lookup, "key"))) == 2_000
     assert max(rows_per_task(skew.join_salted(rows, lookup, ["key"], "id"))) < 800
@@ -55,9 +55,11 @@ def test_split_windows_equal_plain_ones(spark):
     rows = skewed(spark, 500).dropna().withColumn("value", F.col("id") * 7 % 5)
     in_order = Window.partitionBy("key").orderBy("id")
     by_value = Window.partitionBy("key").orderBy(F.desc("value"))
+    lagged = with_previous(rows, ["key"], ["id"], ["id"])
+    summed = with_running_total(rows, ["key"], ["id"], F.col("value"), "x")
     pairs = [
-        (with_previous(rows, ["key"], ["id"], ["id"]).withColumn("x", F.col("previous.id")), F.lag("id").over(in_order)),
-        (with_running_total(rows, ["key"], ["id"], F.col("value"), "x"), F.sum("value").over(in_order)),
+        (lagged.withColumn("x", F.col("previous.id")), F.lag("id").over(in_order)),
+        (summed, F.sum("value").over(in_order)),
         (with_rank_by_count(rows, ["key"], "value", "id", "x"), F.rank().over(by_value)),
     ]
     for split, plain in pairs:
@@ -125,9 +127,11 @@ def test_near_texts_are_exactly_those_that_all_pairs_would_give(spark, monkeypat
 @pytest.mark.usefixtures("everything_is_hot")
 def test_similar_sets_small_and_large(spark):
     ranges = [(0, 100), (0, 100), (0, 100), (5, 100), (40, 140), (500, 501), (500, 501), (501, 502)]
+    ranges += [(600, 604), (600, 605), (700, 703), (700, 704)]
     ranges += [(10_000, 40_000), (10_000, 40_000), (11_000, 41_000), (20_000, 50_000)]
     sets = [set(range(*bounds)) for bounds in ranges]
-    members = frame(spark, "set_id int, start int, end int", [(n, *r) for n, r in enumerate(ranges)])
+    numbered = [(number, *bounds) for number, bounds in enumerate(ranges)]
+    members = frame(spark, "set_id int, start int, end int", numbered)
     members = members.select("set_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("n"))
     twice = members.union(members.where("n % 3 = 0"))
     found = similar_set_pairs(twice.withColumn("digest", F.col("n").cast("string")), 0.8).collect()
@@ -136,7 +140,7 @@ def test_similar_sets_small_and_large(spark):
         (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
         for a, b in combinations(range(len(sets)), 2)
     }
-    assert Counter(pair[:2] for pair in found) == Counter(p for p, s in similarity.items() if s >= 0.8)
+    assert sorted(pair[:2] for pair in found) == [p for p, s in similarity.items() if s >= 0.8]
     for a, b, estimate, size_a, size_b in found:
         assert (size_a, size_b) == (len(sets[a]), len(sets[b]))
         is_exact = size_a < 4_096 or similarity[a, b] == 1

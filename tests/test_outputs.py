@@ -1,6 +1,7 @@
 """What the cleansing job leaves in its output folders."""
 
 import csv
+import time
 from datetime import date, timedelta
 
 import pytest
@@ -45,11 +46,13 @@ def test_files_have_the_declared_headers_and_untouched_values(spark, tmp_path):
         "Name,Address,Type,Bedroom Limit,Guest Limit,Expiration Date,"
         "Loc_Latitude,Loc_Longitude,GIS_Easting,GIS_Northing,Data_Lineage_ID"
     }
-    assert records == ["Oak Inn,1 elm st,hotel,2,4,2025-12-25,29.9,-90.1,3680000,530000,good".split(",")]
+    cleaned = "Oak Inn,1 elm st,hotel,2,4,2025-12-25,29.9,-90.1,3680000,530000,good"
+    assert records == [cleaned.split(",")]
 
     headers, [record] = read_with_python(tmp_path / "reject" / "date_folder=01022026")
     assert headers == {f"{HEADER},Reject_Reason"}
-    assert (record[0], record[4], record[9]) == (' say "hi",\nthen go\\ ', " 3", "Invalid Guest Limit")
+    assert record[0] == ' say "hi",\nthen go\\ '
+    assert (record[4], record[9]) == (" 3", "Invalid Guest Limit")
 
 
 def assert_round_trip(spark, raw, outputs):
@@ -139,6 +142,14 @@ def test_scattered_days_are_gathered_and_a_hot_day_is_split(spark, tmp_path, mon
     assert max(sizes) < 1_500
 
 
+def test_constant_columns_do_not_stall_the_planner(spark, tmp_path):
+    raw = many_rows(spark, 1_000, 50, F.col("row_id") % 9).distinct()
+    constant = raw.withColumns({name: F.lit("same") for name in SHIPPED.columns})
+    started = time.monotonic()
+    layout.group_by_folder(constant, ["batch_date"], 1_000, 9).write.parquet(str(tmp_path / "out"))
+    assert time.monotonic() - started < 30
+
+
 def test_rows_in_date_order_are_written_by_the_tasks_that_read_them(spark, tmp_path):
     raw = many_rows(spark, 600, 6, F.col("row_id") / 200)
     CleanseJob(raw, CsvOutputs(str(tmp_path), SHIPPED)).write_pass()
