@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropgate.feeds import listings
+from dropgate.feeds.listings import SHIPPED, stated_easting, stated_limit, stated_northing
 from dropgate.functions.text import comparison_key
 from dropgate.models.classifier import TokenClassifier, token
 from dropgate.sources.scratch import materialize
@@ -32,12 +32,12 @@ def _stated_type() -> Column:
 
 
 def _plausible_limit(column: str) -> Column:
-    limit = listings.stated_limit(column)
+    limit = stated_limit(column)
     return F.when(limit.between(1, MAX_LIMIT), limit)
 
 
 def _valid_rows(raw: DataFrame, label: Column) -> DataFrame:
-    valid = raw.where(listings.SHIPPED.is_valid())
+    valid = raw.where(SHIPPED.is_valid())
     return valid.withColumns({"held_out": is_held_out(), "label": label})
 
 
@@ -46,22 +46,31 @@ def _commonest_types(training: DataFrame) -> list[str]:
     return [row.type for row in counts.orderBy(F.desc("count"), "type").limit(MAX_TYPES).collect()]
 
 
-def _type_tokens() -> Column:
-    bedrooms, guests = _plausible_limit("bedroom_limit"), _plausible_limit("guest_limit")
+def _with_clues(rows: DataFrame) -> DataFrame:
+    """Add what a type is predicted from: ``name`` aside, the limits and the ``neighborhood``."""
+    cell = [F.floor(axis / _NEIGHBORHOOD_SIZE) for axis in (stated_easting(), stated_northing())]
+    return rows.withColumns(
+        {
+            "bedrooms": _plausible_limit("bedroom_limit"),
+            "guests": _plausible_limit("guest_limit"),
+            "neighborhood": token("place", *cell),
+        }
+    )
+
+
+def _with_tokens(clues: DataFrame) -> DataFrame:
+    bedrooms, guests = F.col("bedrooms"), F.col("guests")
     words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"[\p{L}&]+"), 0)
     size = F.floor(2 * F.log2(bedrooms))
     described = F.array(
-        token("last word", F.try_element_at(words, F.lit(-1))),
+        token("last word", F.try_element_at("words", F.lit(-1))),
         token("size", size),
         token("crowding", size, F.floor(4 * F.log2(guests / bedrooms))),
         F.when(bedrooms.isNull(), token("guests", F.floor(2 * F.log2(guests)))),
-        token(
-            "place",
-            F.floor(listings.stated_easting() / _NEIGHBORHOOD_SIZE),
-            F.floor(listings.stated_northing() / _NEIGHBORHOOD_SIZE),
-        ),
+        "neighborhood",
     )
-    return F.concat(F.array_compact(described), words)
+    tokens = F.concat(F.array_compact(described), "words")
+    return clues.withColumn("words", words).withColumn("tokens", tokens)
 
 
 def impute_type(raw: DataFrame) -> DataFrame:
@@ -74,9 +83,9 @@ def impute_type(raw: DataFrame) -> DataFrame:
         nothing = F.lit(None).cast("string").alias("predicted_type")
         return targets.select("row_id", "held_out", "label", nothing)
     # A listing recurs in every snapshot, and should teach as much as one that was sent once.
-    seen_once = training.select("label", "name", *listings.LIMITS, "x", "y").distinct()
-    examples = seen_once.select("label", _type_tokens().alias("tokens"), F.lit(1).alias("weight"))
-    described = targets.select("row_id", "held_out", "label", _type_tokens().alias("tokens"))
+    clues = _with_clues(training).select("name", "label", "bedrooms", "guests", "neighborhood")
+    examples = _with_tokens(clues.distinct()).withColumn("weight", F.lit(1))
+    described = _with_tokens(_with_clues(targets)).select("row_id", "held_out", "label", "tokens")
     return TokenClassifier.fit(examples, types).predict(described, "predicted_type")
 
 
@@ -90,7 +99,8 @@ def impute_guest_limit(raw: DataFrame) -> DataFrame:
     rows = _valid_rows(raw, _plausible_limit("guest_limit"))
     types = _commonest_types(rows.where(_is_training()))
     bedrooms = F.coalesce(_plausible_limit("bedroom_limit"), F.lit(0))
-    kind = F.when(_stated_type().isin(types), _stated_type()).otherwise("")
+    is_common = F.array_contains(F.lit(types).cast("array<string>"), _stated_type())
+    kind = F.when(is_common, _stated_type()).otherwise("")
     rows = rows.withColumns({"kind": kind, "bedrooms": bedrooms})
     tally = rows.where(_is_training()).groupBy("kind", "bedrooms", "label").count()
     tally = materialize(tally, "guest-tally")

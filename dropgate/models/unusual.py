@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropgate.feeds import listings
-from dropgate.functions.text import is_blank, record_digest
-from dropgate.operators.duplicates import FILE
+from dropgate.functions.text import is_blank
+from dropgate.operators.duplicates import FILE, count_copies
 from dropgate.operators.ordered import with_running_total
 from dropgate.reports.audits import SERVICE_AREA
 from dropgate.sources.scratch import materialize
@@ -72,9 +72,8 @@ def _signals(raw: DataFrame) -> DataFrame:
         "no_nearby_location": ~F.coalesce(is_nearby, F.lit(False)),
         "no_grid_position": easting.isNull() | northing.isNull(),
     }
-    described = raw.withColumns({"digest": record_digest(listings.SHIPPED.columns), **traits})
-    records = described.groupBy(*FILE, "digest", *traits).count()
-    count = F.col("count")
+    records = count_copies(raw, listings.SHIPPED.columns, **traits)
+    count = F.col("n_copies")
     shares = {name: F.sum(F.when(F.col(name), count).otherwise(0)) for name in traits}
     shares["repeated"] = F.sum(count - 1)
     files = records.groupBy(*FILE).agg(

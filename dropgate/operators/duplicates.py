@@ -6,7 +6,7 @@ group of a billion copies to one row per task before anything is shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropgate.functions.text import record_digest
@@ -26,6 +26,12 @@ def collapse_copies(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def count_copies(raw: DataFrame, columns: Sequence[str], **derived: Column) -> DataFrame:
+    """Like ``collapse_copies``, but only a digest and what is ``derived`` from a record travel."""
+    described = raw.withColumns({"digest": record_digest(columns), **derived})
+    return described.groupBy("digest", *FILE, *derived).agg(F.count("*").alias("n_copies"))
+
+
 def reject_duplicates(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every copy but the one with the smallest ``row_id``, each pointing to that kept row."""
     record = ["digest", *FILE]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropgate.operators.skew import join_salted, join_tiled
-from dropgate.sources.scratch import materialize
+from dropgate.sources.scratch import materialize, staged
 
 # A pair with similarity s becomes a candidate with probability 1 - (1 - s^6)^15: 99.9% at 0.85,
 # 99% at 0.8 and 1% at 0.3.
@@ -27,7 +27,7 @@ def similar_set_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
     ``members`` has an orderable ``set_id`` and a binary ``digest`` per member; repeats are fine.
     Returns ``id_a``, the smaller id, ``id_b``, ``similarity`` and exact ``size_a`` and ``size_b``.
     """
-    sets = materialize(_summarize(members), "set-summaries")
+    sets = _summarize(members)
     contents = materialize(
         sets.groupBy("content").agg(
             F.first("bands").alias("bands"),
@@ -49,25 +49,29 @@ def similar_set_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _summarize(members: DataFrame) -> DataFrame:
-    """Per set its ``size``, a fingerprint of its ``content``, its ``bands`` and its ``sketch``."""
-    distinct = members.select("set_id", "digest").distinct()
-    hashes = [F.xxhash64(F.lit(seed), "digest").alias(f"hash_{seed}") for seed in range(2)]
-    hashed = distinct.select("set_id", *hashes)
+    """Per set its ``size``, a fingerprint of its ``content``, its ``bands`` and its ``sketch``.
+
+    Bands and sketch ignore repeats, so they are taken from rows that lie together by set. After a
+    ``distinct`` these would be scattered, and each would become a wide partial aggregate.
+    """
+    halves = [F.xxhash64(F.lit(name), "digest").alias(name) for name in ("high", "low")]
 
     def band(index: int) -> Column:
         seeds = range(index * HASHES_PER_BAND, (index + 1) * HASHES_PER_BAND)
-        return F.xxhash64(*[F.min(F.xxhash64(F.lit(seed), "hash_0")) for seed in seeds])
-
-    # Two aggregates over one shuffle: a sketch among them would take the minimums out of codegen.
-    signatures = hashed.groupBy("set_id").agg(
-        F.count("*").alias("size"),
-        F.array(F.count("*"), F.bit_xor("hash_0"), F.bit_xor("hash_1")).alias("content"),
-        F.array(*map(band, range(BANDS))).alias("bands"),
-    )
-    sketches = hashed.groupBy("set_id").agg(
-        F.theta_sketch_agg("hash_1", F.lit(_SKETCH_BITS)).alias("sketch")
-    )
-    return signatures.join(sketches, "set_id")
+        return F.xxhash64(*[F.min(F.xxhash64(F.lit(seed), "high")) for seed in seeds])
+
+    by_set = members.select("set_id", *halves).hint("rebalance", "set_id")
+    with staged(by_set, "set-members") as hashed:
+        distinct = hashed.distinct()
+        sizes = distinct.groupBy("set_id").agg(
+            F.count("*").alias("size"),
+            F.array(F.bit_xor("high"), F.bit_xor("low"), F.count("*")).alias("content"),
+        )
+        # Apart from the sketch, which would take these minimums out of generated code.
+        bands = hashed.groupBy("set_id").agg(F.array(*map(band, range(BANDS))).alias("bands"))
+        sketch = F.theta_sketch_agg("low", F.lit(_SKETCH_BITS)).alias("sketch")
+        sketches = hashed.groupBy("set_id").agg(sketch)
+        return materialize(sizes.join(bands, "set_id").join(sketches, "set_id"), "set-summaries")
 
 
 def _candidates(contents: DataFrame, min_similarity: float) -> DataFrame:

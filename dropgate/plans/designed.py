@@ -9,11 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dropgate.feeds import Feed, Rule
+from dropgate.feeds.feed import Feed, Rule, first_broken
 from dropgate.feeds.rules import rule_field_count
 from dropgate.functions import keys
 from dropgate.operators import cleanse, gate, records
-from dropgate.operators.duplicates import DUPLICATE, collapse_copies
+from dropgate.operators.duplicates import DUPLICATE, collapse_copies, count_copies
 from dropgate.operators.layout import group_by_folder
 from dropgate.sources import outputs
 from dropgate.sources.catalog import register_table
@@ -37,7 +37,7 @@ def cleanse_distinct(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def run_status(raw: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     """``status_by_day`` for a table of raw rows."""
-    tagged = cleanse.tag_rejects(collapse_copies(raw, columns), rules)
+    tagged = count_copies(raw, columns, reject_reason=first_broken(rules))
     n_pass = F.isnull("reject_reason").cast("int")
     return status_by_day(tagged.withColumns({"n_records": F.col("n_copies"), "n_pass": n_pass}))
 

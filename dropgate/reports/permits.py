@@ -15,9 +15,13 @@ def _total(limit: Column) -> Column:
 
 
 def permit_expiry(raw: DataFrame) -> DataFrame:
-    """Per sender its currently listed permits by how soon they end; unreadable dates stay apart."""
-    permits = current_rows(raw).where(SHIPPED.is_valid()).select(
-        "file_name",
+    """Per sender its currently listed permits by how soon they end; unreadable dates stay apart.
+
+    Every file is summed up first, so picking each sender's latest needs no join with its rows.
+    """
+    permits = raw.select(
+        *FILE,
+        SHIPPED.is_valid().alias("is_valid"),
         listings.stated_expiration().alias("expiration"),
         listings.stated_limit("guest_limit").alias("guests"),
         latest_batch_date(raw).alias("today"),
@@ -29,11 +33,14 @@ def permit_expiry(raw: DataFrame) -> DataFrame:
         .when(days_left > 30, "later")
         .otherwise("unknown")
     )
-    return permits.groupBy("file_name", status.alias("status")).agg(
+    files = permits.groupBy(*FILE, "is_valid", status.alias("status")).agg(
         F.count("*").alias("n_listings"),
         _total(F.col("guests")).alias("total_guests"),
         F.min("expiration").alias("earliest_expiration"),
     )
+    dated = files.withColumn("latest", F.max("batch_date").over(Window.partitionBy("file_name")))
+    current = dated.where(F.col("is_valid") & (F.col("batch_date") == F.col("latest")))
+    return current.drop("batch_date", "is_valid", "latest")
 
 
 def sender_conflicts(raw: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from dropgate.feeds import listings
 from dropgate.feeds.feed import first_broken
 from dropgate.feeds.listings import DESIGNED_RULES, SHIPPED
-from dropgate.functions.text import record_digest
 from dropgate.operators.cleanse import outcome_counts, split_rows, tag_rejects
-from dropgate.operators.duplicates import DUPLICATE, FILE
+from dropgate.operators.duplicates import DUPLICATE, FILE, count_copies
 from dropgate.operators.gate import PASS
 from dropgate.operators.ordered import with_rank_by_count
 from dropgate.sources.scratch import materialize
@@ -27,7 +26,7 @@ def rule_violations(raw: DataFrame) -> DataFrame:
 
 def file_scorecard(raw: DataFrame) -> DataFrame:
     """Per file its passes, rejects by reason, repeated records and rank by rejects in its day."""
-    records = _distinct_records(raw, reject_reason=SHIPPED.reject_reason())
+    records = count_copies(raw, SHIPPED.columns, reject_reason=SHIPPED.reject_reason())
     copies = F.col("n_copies")
     files = records.groupBy(*FILE).agg(
         F.sum(copies).alias("n_rows"),
@@ -104,8 +103,9 @@ def reject_review_sample(raw: DataFrame, size: int = 20, seed: int = 0) -> DataF
 
 def preset_comparison(raw: DataFrame) -> DataFrame:
     """How many of each sender's rows would move between outcomes under the stricter preset."""
-    records = _distinct_records(
+    records = count_copies(
         raw,
+        SHIPPED.columns,
         shipped_outcome=F.coalesce(SHIPPED.reject_reason(), F.lit(PASS)),
         first_copy=F.coalesce(first_broken(DESIGNED_RULES), F.lit(PASS)),
     )
@@ -119,12 +119,6 @@ def preset_comparison(raw: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_records(raw: DataFrame, **derived: Column) -> DataFrame:
-    """One narrow row per file and distinct record, with ``n_copies`` and the derived columns."""
-    described = raw.withColumns({"digest": record_digest(SHIPPED.columns), **derived})
-    return described.groupBy(*FILE, "digest", *derived).agg(F.count("*").alias("n_copies"))
-
-
 def _first_of_each(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
 ) -> DataFrame:

@@ -56,21 +56,22 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
-def everything_is_hot(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+@pytest.fixture(scope="class")
+def everything_is_hot(spark: SparkSession) -> Iterator[None]:
     """Make a handful of rows take the paths that hot keys and huge files take on a cluster."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(skew, "TILE_SIDE", 2)
-    monkeypatch.setattr(records, "RECORDS_PER_BLOCK", 4)
-    monkeypatch.setattr(near_texts, "QUIET_VISITS", 3)
     with_settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    yield from _temporarily(spark, with_settings)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "ROWS_PER_SALT", 3)
+        patch.setattr(skew, "TILE_SIDE", 2)
+        patch.setattr(records, "RECORDS_PER_BLOCK", 4)
+        patch.setattr(near_texts, "QUIET_VISITS", 3)
+        yield from _temporarily(spark, with_settings)
 
 
-@pytest.fixture
+@pytest.fixture(scope="class")
 def unusual_session(spark: SparkSession) -> Iterator[None]:
     """Session settings that results must not depend on."""
     with_settings = {

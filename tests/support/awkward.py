@@ -29,7 +29,10 @@ POOLS = {
         *["1 Elm St", " 1 ELM ST ", "1 elm st.", "2 elm st", "1 elm", "11 elm ct", "1 élm st", "7"],
         *["🌿 st", "柳 st", "9 oak ave", "9 oak av", "", "  ", "\t", NO_BREAK_SPACE, None, None],
     ],
-    "type": ["hotel", "Hotel", " hotel ", "a HUT", "", " ", "Default Value - B&B", None, None],
+    "type": [
+        *["hotel", "Hotel", " hotel ", "guest HOUSE"],
+        *["", " ", "Default Value - B&B", None, None],
+    ],
     "bedroom_limit": _LIMITS * 5 + _BAD_LIMITS,
     "guest_limit": _LIMITS * 5 + _BAD_LIMITS,
     "expiration_date": [

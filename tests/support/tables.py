@@ -94,18 +94,22 @@ def _comparable(value: object) -> object:
     return value
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """The rows as tuples, each with the number of times it occurs."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return Counter(zip(*[map(_comparable, column.to_pylist()) for column in table.columns]))
+    columns = _as_arrow(rows).columns
+    return Counter(zip(*[map(_comparable, column.to_pylist()) for column in columns]))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    names = expected.columns if isinstance(expected, DataFrame) else expected.column_names
-    assert actual.columns == names
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
+    assert actual.column_names == expected.column_names
     found, wanted = bag(actual), bag(expected)
     surplus, lacking = list(found - wanted)[:3], list(wanted - found)[:3]
-    assert (surplus, lacking) == ([], [])
+    assert not surplus and not lacking, f"Not expected: {surplus}. Not found: {lacking}."
 
 
 def files_under(folder: Path) -> dict[str, bytes]:
