@@ -27,6 +27,13 @@ def _hashed(rows: DataFrame) -> DataFrame:
     return hasher.transform(rows)
 
 
+def _without_tokens(examples: DataFrame, weights: list[int]) -> DataFrame:
+    """An example for each class index, since the learner numbers only the classes that it sees."""
+    one_row = examples.sparkSession.range(1, numPartitions=1)
+    each_class = one_row.select(F.posexplode(F.lit(weights)).alias("class_index", "weight"))
+    return each_class.withColumn("tokens", F.array().cast("array<string>"))
+
+
 @dataclass(frozen=True)
 class TokenClassifier:
     classes: Sequence[str]
@@ -47,13 +54,12 @@ class TokenClassifier:
         learner.setParams(rawPredictionCol="", probabilityCol="")
         # The learner reads its input more than once.
         with staged(indexed.where(F.col("class_index") >= 0), "examples") as known:
-            # It numbers only the classes that it sees, so each gets a row without tokens.
-            total = known.agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("total"))
-            average = F.floor(F.col("total") / len(classes))
-            weights = [F.lit(1)] * len(classes) + [average + 2] * bool(fallback)
-            blank = total.select(F.posexplode(F.array(*weights)).alias("class_index", "weight"))
-            rows = known.unionByName(blank.withColumn("tokens", F.array().cast("array<string>")))
-            return cls([*classes, fallback] if fallback else classes, learner.fit(_hashed(rows)))
+            weights = [1] * len(classes)
+            if fallback:
+                total = known.agg(F.sum("weight")).first()[0] or 0
+                weights.append(total // len(classes) + 2)
+            model = learner.fit(_hashed(known.unionByName(_without_tokens(known, weights))))
+        return cls([*classes, fallback] if fallback else classes, model)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace ``tokens`` by the likeliest class, under ``name``."""

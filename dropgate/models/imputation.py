@@ -74,7 +74,11 @@ def _with_tokens(clues: DataFrame) -> DataFrame:
 
 
 def impute_type(raw: DataFrame) -> DataFrame:
-    """Predict the type of held-out and untyped rows from their name, limits and neighborhood."""
+    """Predict the type of held-out and untyped rows from their name, limits and neighborhood.
+
+    ``label`` is the stated type in lower case, so held-out rows can be scored. The prediction is
+    null only if there is nothing to learn from.
+    """
     rows = _valid_rows(raw, _stated_type())
     training = rows.where(_is_training())
     targets = rows.where(~_is_training())

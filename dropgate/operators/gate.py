@@ -11,8 +11,10 @@ from dropgate.feeds import Feed
 from dropgate.functions import csv_text, keys
 from dropgate.functions.arrays import computed_once
 from dropgate.functions.text import is_blank
+from dropgate.operators.cleanse import has_rows
 from dropgate.operators.inventory import batch_files
 from dropgate.operators.records import expected_names, header_names, positions_in, spread_blocks
+from dropgate.sources.scratch import materialize
 
 PASS = "Pass"
 FAIL = "Fail"
@@ -133,6 +135,20 @@ def merge_pieces(verdicts: DataFrame) -> DataFrame:
     return files.select("verdict.*", "has_blank_piece")
 
 
+def accepted_pieces(pieces: DataFrame, files: DataFrame) -> DataFrame:
+    """The judged ``pieces`` of the accepted ``files``, which come from ``merge_pieces``.
+
+    A join is needed only for the rare piece that would be refused although its file is accepted.
+    """
+    accepted = pieces.where(is_accepted())
+    disputed = files.where(is_accepted() & F.col("has_blank_piece")).select("object_key")
+    if not has_rows(disputed):
+        return accepted
+    blank = pieces.where(F.col("reason") == NO_CONTENT)
+    disputed = materialize(disputed, "disputed-files")
+    return accepted.unionByName(blank.join(disputed, "object_key", "left_semi"))
+
+
 def route_files(verdicts: DataFrame) -> DataFrame:
     """Add ``dest_key``: the pass or fail zone, the date folder and the base name."""
     zone = F.when(is_accepted(), keys.PASS_PREFIX).otherwise(keys.FAIL_PREFIX)

@@ -25,7 +25,6 @@ INCOMPLETE_RECORD = "Incomplete record - missing fields"
 
 _SOURCE_FOLDERS = ("date_folder", "source")
 _ENDINGS = {"pass": "_pass.csv", "reject": "_fail.csv"}
-_COPIES_PER_STEP = 10_000
 
 
 def cleanse_distinct(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -77,16 +76,25 @@ def judge_records(objects: DataFrame, feed: Feed) -> DataFrame:
 def rejected_records(judged: DataFrame) -> DataFrame:
     """One row per rejected record: each surplus copy, and the kept one if it has a reason.
 
-    Copies are brought back in steps, so that no array grows with their number.
+    Copies are brought back a block at a time. A record with more than one block of them has its
+    blocks dealt out to all tasks first; no other record is shuffled again.
     """
-    first = F.when(F.isnull("reject_reason"), 1).otherwise(0)
-    last = F.col("n_copies") - 1
-    starts = F.when(first <= last, F.sequence(first, last, F.lit(_COPIES_PER_STEP)))
-    steps = judged.withColumn("start", F.explode(starts))
-    numbers = F.sequence("start", F.least(F.col("start") + _COPIES_PER_STEP - 1, last))
-    reason = F.when(F.col("copy") == 0, F.col("reject_reason")).otherwise(DUPLICATE)
-    copies = steps.withColumn("copy", F.explode(numbers)).withColumn("reject_reason", reason)
-    return copies.drop("n_copies", "start", "copy")
+    block = records.RECORDS_PER_BLOCK
+    first, last = F.when(F.isnull("reject_reason"), 1).otherwise(0), F.col("n_copies") - 1
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(block)))
+    blocks = judged.withColumn("start", F.explode(starts))
+    is_hot = F.col("n_copies") > block
+    tasks = judged.sparkSession.sparkContext.defaultParallelism
+    dealt = blocks.where(is_hot).repartition(tasks, "object_key", "start")
+    numbers = F.sequence("start", F.least(F.col("start") + block - 1, last))
+    copies = blocks.where(~is_hot).unionByName(dealt).withColumn("copy", F.explode(numbers))
+    is_kept_copy = F.col("copy") == 0
+    return copies.withColumns(
+        {
+            "reject_reason": F.when(is_kept_copy, F.col("reject_reason")).otherwise(DUPLICATE),
+            "block_number": F.col("block_number") + F.floor(F.col("start") / block),
+        }
+    ).drop("n_copies", "start", "copy")
 
 
 def run_designed_intake(objects: DataFrame, root: str, feed: Feed, table: str) -> DataFrame:

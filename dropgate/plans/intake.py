@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from dropgate.feeds import Feed
 from dropgate.feeds.listings import SHIPPED
 from dropgate.operators import gate
-from dropgate.operators.cleanse import has_rows
 from dropgate.operators.inventory import select_batch
 from dropgate.operators.manifests import manifest_diff, parse_manifest
 from dropgate.operators.records import csv_scan
@@ -83,7 +82,12 @@ def run_intake(
     counts = {}
     if any(day.n_accepted for day in days):
         _warn_about_manifest(verdicts.where(gate.is_accepted()), manifest)
-        counts = rebuild_days(_accepted(objects, verdicts, feed), len(days), root, feed)
+        # Gating again is cheaper than shuffling the bodies to join them with the ledger.
+        judged = gate.file_verdicts(objects, feed)
+        accepted = judged.where(gate.is_accepted())
+        if _is_cut(objects):
+            accepted = gate.accepted_pieces(judged, verdicts)
+        counts = rebuild_days(accepted, len(days), root, feed)
     return [
         DayOutcome(
             day.batch_date,
@@ -144,27 +148,12 @@ def _is_cut(objects: DataFrame) -> bool:
     return "piece_start" in objects.columns
 
 
-def _accepted(objects: DataFrame, verdicts: DataFrame, feed: Feed) -> DataFrame:
-    """The content of the accepted files.
-
-    Gating again is cheaper than shuffling bodies to join them with the ledger. The join is needed
-    only for the rare piece that would be refused on its own although its file is accepted.
-    """
-    judged = gate.file_verdicts(objects, feed)
-    accepted = judged.where(gate.is_accepted())
-    if _is_cut(objects):
-        disputed = verdicts.where(gate.is_accepted() & F.col("has_blank_piece"))
-        if has_rows(disputed):
-            blank = judged.where(F.col("reason") == gate.NO_CONTENT)
-            keys = materialize(disputed.select("object_key"), "disputed-files")
-            return accepted.unionByName(blank.join(keys, "object_key", "left_semi"))
-    return accepted
-
-
 def _warn_about_manifest(accepted: DataFrame, manifest: str | None) -> None:
     """Without an announced manifest, check the gate's own: a comma in a name would split it."""
-    announced = F.col("file_name") if manifest is None else F.lit(manifest)
-    expected = parse_manifest(accepted.select("batch_date", announced.alias("files")).distinct())
-    differences = manifest_diff(expected, accepted, ["batch_date"])
+    if manifest is None:
+        announced = accepted.select("batch_date", F.col("file_name").alias("files"))
+    else:
+        announced = accepted.select("batch_date").distinct().withColumn("files", F.lit(manifest))
+    differences = manifest_diff(parse_manifest(announced), accepted, ["batch_date"])
     for side in differences.groupBy("side").agg(F.count("*"), F.min("file_name")).collect():
         log.warning("Manifest differs from the accepted files: %s: %d, such as %r", *side)

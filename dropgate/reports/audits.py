@@ -32,7 +32,11 @@ _GLOBE = Box(-90, 90, -180, 180)
 
 
 def default_fill_audit(raw: DataFrame) -> DataFrame:
-    """Per sender and published column, how many values are defaults and for which of two causes."""
+    """Per sender and published column, how many values are defaults and for which of two causes.
+
+    ``n_missing`` counts valid rows whose source was null, and ``n_unreadable`` those whose source
+    cleaning couldn't use. A stated value that happens to equal the default counts as neither.
+    """
     sources = {
         "address": ("address", F.col("address")),
         "type": ("type", F.col("type")),
@@ -70,7 +74,12 @@ def _both_readings(raw: DataFrame) -> DataFrame:
 
 
 def ambiguous_dates(raw: DataFrame) -> DataFrame:
-    """Per file, the order that its unambiguous dates show, and how many are read against it."""
+    """Per file, the order that its unambiguous dates show, and how many are read against it.
+
+    A date like 25/12 is real in only one order and so is evidence; 03/04 is ambiguous. The fixed
+    formats read that one month first before a 12-hour clock and day first otherwise, and
+    ``n_misread`` counts where this goes against the file's ``likely_order``.
+    """
     by_day, by_month = F.col("by_day"), F.col("by_month")
     is_ambiguous = by_day != by_month
     files = _both_readings(raw).groupBy(*FILE)
@@ -110,7 +119,13 @@ def date_corrections(raw: DataFrame) -> DataFrame:
 
 
 def coordinate_audit(raw: DataFrame, area: Box = SERVICE_AREA) -> DataFrame:
-    """The published rows whose latitude and longitude can't be right, with the likely cause."""
+    """The published rows whose latitude and longitude can't be right, with the likely cause.
+
+    Cleaning has no range check. The ``problem`` is the first that applies: ``half_default`` if only
+    one part was readable, ``swapped`` if the point lies in ``area`` with its parts exchanged,
+    ``out_of_range`` if it isn't on the globe, else ``far``. Rows in which both parts defaulted are
+    left to ``default_fill_audit``.
+    """
     position = F.array(listings.stated_latitude(), listings.stated_longitude())
     stated = raw.where(SHIPPED.is_valid()).withColumn("position", computed_once(position))
     latitude, longitude = F.col("position")[0], F.col("position")[1]

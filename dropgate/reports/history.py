@@ -29,6 +29,9 @@ def _observations(rows: DataFrame, *values: Column | str) -> DataFrame:
 def listing_history(raw: DataFrame) -> DataFrame:
     """The versions of each sender's listings: one per run of equal type, limits and expiration.
 
+    Of a file's valid rows for an address the last one counts. A version holds from ``valid_from``
+    up to the next version's first day, ``valid_to``, which is null for the current one.
+
     Absence from a file ends nothing, and a return to earlier values is a new version.
     """
     values = SHIPPED.cleaned("type", *LIMITS, "expiration_date")
@@ -56,6 +59,9 @@ def listing_history(raw: DataFrame) -> DataFrame:
 def delivery_changes(raw: DataFrame) -> DataFrame:
     """The listings added, removed and changed in each file since the sender's one before.
 
+    Of a file's rows for an address the last one counts, valid or not, and raw values are compared.
+    A sender's first file gives no changes.
+
     A listing's timeline shows all three, so the snapshots needn't be joined to each other.
     """
     compared = [name for name in SHIPPED.columns if name != "address"]
@@ -94,7 +100,11 @@ def delivery_changes(raw: DataFrame) -> DataFrame:
 
 
 def reject_resolution(raw: DataFrame) -> DataFrame:
-    """For each rejected row, when its sender next delivered that address in a valid row."""
+    """For each rejected row, when its sender next delivered that address in a valid row.
+
+    The fix is the first such row of a later day. ``days_open`` runs up to it, or without a fix up
+    to the table's last date. Rejects without an address can't be followed and are left out.
+    """
     rows = with_address_key(raw).withColumn("is_valid", SHIPPED.is_valid())
     listing_day = [*_LISTING, "batch_date"]
     days = rows.groupBy(*listing_day).agg(

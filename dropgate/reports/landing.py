@@ -18,7 +18,11 @@ from dropgate.sources.scratch import materialize
 
 
 def header_diagnosis(objects: DataFrame, feed: Feed) -> DataFrame:
-    """For each file refused for its header: the names that are missing, unknown or repeated."""
+    """For each file refused for its header: the names that are missing, unknown or repeated.
+
+    Names are shown as they compare: stripped, in lower case and with spaces for underscores. An
+    empty first line is a header without names.
+    """
     refused = gate.file_verdicts(objects, feed).where(F.col("reason") == gate.BAD_HEADER)
     names, expected = F.col("names"), F.lit(sorted(expected_names(feed.headers)))
     return refused.withColumn("names", F.sort_array("header")).select(
@@ -31,7 +35,11 @@ def header_diagnosis(objects: DataFrame, feed: Feed) -> DataFrame:
 
 
 def header_drift(objects: DataFrame, feed: Feed) -> DataFrame:
-    """The deliveries at which a sender changed its columns or their order."""
+    """The deliveries at which a sender changed its columns or their order.
+
+    Files of one base name are ordered by day and key, and each is compared with the one before.
+    Case, padding, quoting and byte-order marks are no change.
+    """
     has_header = gate.is_accepted() | F.col("reason").isin(gate.BAD_HEADER, gate.NO_CONTENT)
     files = gate.file_verdicts(objects, feed).where(has_header)
     layouts = files.select("object_key", "file_name", "batch_date", "header")
@@ -68,7 +76,11 @@ def route_collisions(objects: DataFrame, feed: Feed) -> DataFrame:
 
 
 def resent_files(objects: DataFrame) -> DataFrame:
-    """The files that repeat an earlier upload byte for byte. Only digests are shuffled."""
+    """The files that repeat an earlier upload byte for byte. Only digests are shuffled.
+
+    They would load the same rows again. The original is the earliest upload, in whatever folder;
+    ``n_copies`` includes it. Empty files are ignored.
+    """
     uploads = file_inventory(objects).where(F.col("size_bytes") > 0)
     digest = bytes_digest(F.col("body")).alias("digest")
     files = uploads.select("object_key", "modified_at", "size_bytes", digest)
@@ -113,7 +125,11 @@ def ragged_files(objects: DataFrame, feed: Feed) -> DataFrame:
 
 
 def late_files(objects: DataFrame, feed: Feed) -> DataFrame:
-    """Per day what a run on that very day would have missed, and whether it needs rebuilding."""
+    """Per day what a run on that very day would have missed, and whether it needs rebuilding.
+
+    A file is late if it arrived after its folder's date in UTC. Only late files that the gate
+    accepts change a day's outputs.
+    """
     delay = F.datediff(utc_date(F.col("modified_at")), "batch_date")
     is_missed = (delay > 0) & gate.is_accepted()
     missed_records = F.when(is_missed, csv_text.count_data_records(F.col("text"))).otherwise(0)

@@ -44,7 +44,11 @@ def permit_expiry(raw: DataFrame) -> DataFrame:
 
 
 def sender_conflicts(raw: DataFrame) -> DataFrame:
-    """The addresses that senders currently list with different bedroom or guest limits."""
+    """The addresses that senders currently list with different bedroom or guest limits.
+
+    Each sender speaks through the last valid row for the address in its latest file. Limits compare
+    as numbers, and one that isn't stated contradicts nothing.
+    """
     rows = listings.with_address_key(current_rows(raw).where(SHIPPED.is_valid()))
     claims = rows.groupBy("address_key", "file_name").agg(
         *[F.max_by(listings.stated_limit(name), "row_id").alias(name) for name in LIMITS]

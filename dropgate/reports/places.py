@@ -45,7 +45,12 @@ def listing_density(raw: DataFrame, cell_size: int = 1_000) -> DataFrame:
 
 
 def similar_addresses(raw: DataFrame, radius: int = 25, max_edits: int = 2) -> DataFrame:
-    """All pairs of nearly identical addresses whose latest points are close: likely typos."""
+    """All pairs of nearly identical addresses whose latest points are close: likely typos.
+
+    Addresses compare in lower case without outer spaces. A pair is within ``max_edits`` insertions,
+    deletions or substitutions, and within ``radius`` grid units in a straight line. No pair is
+    missed.
+    """
     addresses = (
         _with_point(raw)
         .where(_is_on_grid())

@@ -23,7 +23,11 @@ def _cells(raw: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
 
 
 def column_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Nulls, blanks, distinct values, lengths and the top value of each column, in one scan."""
+    """Nulls, blanks, distinct values, lengths and the top value of each column, in one scan.
+
+    All figures are exact. Blank means empty or only white space, lengths are in code points, and a
+    tie for the top value goes to the smallest.
+    """
     tally = _cells(raw, columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
     # One row of no weight per column keeps the columns of an empty table in the result.
     each_column = raw.sparkSession.range(1, numPartitions=1).select(
@@ -52,7 +56,11 @@ def column_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def value_patterns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The shapes in which senders write each column, with counts and the smallest example."""
+    """The shapes in which senders write each column, with counts and the smallest example.
+
+    ``03/04/2025 10:30 PM`` has the shape ``9/9/9 9:9 a``. A common shape that no parser covers is a
+    format worth adding.
+    """
     cells = _cells(raw, columns, "file_name").where(F.isnotnull("value"))
     per_sender = cells.groupBy(
         "column_name", value_pattern(F.col("value")).alias("pattern"), "file_name"
@@ -89,7 +97,11 @@ def frequent_values(raw: DataFrame, columns: Sequence[str], min_share: float = 0
 
 
 def approx_value_quantiles(raw: DataFrame) -> DataFrame:
-    """Each day's 1st, 50th and 99th percentile of the limits and grid values that senders state."""
+    """Each day's 1st, 50th and 99th percentile of the limits and grid values that senders state.
+
+    They help to choose plausible ranges and to notice shifts. Only valid rows count, and defaults
+    never do. Each estimate is one of the day's values and is off by at most 0.1% in rank.
+    """
     measures = {
         **{name: listings.stated_limit(name) for name in listings.LIMITS},
         "gis_easting": listings.stated_easting(),
@@ -122,7 +134,11 @@ def write_address_summaries(raw: DataFrame, path: str) -> None:
 
 
 def approx_distinct_addresses(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct addresses of each day, of its last week and of all time, from the summaries."""
+    """The distinct addresses of each day, of its last week and of all time, from the summaries.
+
+    A week is the day and the six before it. Estimates are within about 2%. The windows run over one
+    sketch per day.
+    """
     days = read_parquet_folders(spark, path, "n_rows bigint, sketch binary, batch_date date")
     by_day = Window.orderBy(F.unix_date("batch_date"))
 

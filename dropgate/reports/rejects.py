@@ -16,7 +16,11 @@ from dropgate.sources.scratch import materialize
 
 
 def rule_violations(raw: DataFrame) -> DataFrame:
-    """Rows and files per day and combination of broken rules, also those a first reason hides."""
+    """Rows and files per day and combination of broken rules, also those a first reason hides.
+
+    Each rule is a flag of its own, so a sender can learn of all its faults at once. The combination
+    without any flag is included, and a day's rows add up to its raw rows.
+    """
     flags = {rule.name: rule.broken() for rule in SHIPPED.rules}
     per_file = raw.withColumns(flags).groupBy(*FILE, *flags).count()
     return per_file.groupBy("batch_date", *flags).agg(
@@ -25,7 +29,11 @@ def rule_violations(raw: DataFrame) -> DataFrame:
 
 
 def file_scorecard(raw: DataFrame) -> DataFrame:
-    """Per file its passes, rejects by reason, repeated records and rank by rejects in its day."""
+    """Per file its passes, rejects by reason, repeated records and rank by rejects in its day.
+
+    A row counts under its first broken rule. ``n_repeats`` counts the rows that equal another in
+    all values, valid or not. Files with equally many rejects share a rank.
+    """
     records = count_copies(raw, SHIPPED.columns, reject_reason=SHIPPED.reject_reason())
     copies = F.col("n_copies")
     files = records.groupBy(*FILE).agg(
@@ -41,7 +49,12 @@ def file_scorecard(raw: DataFrame) -> DataFrame:
 
 
 def reject_trend(raw: DataFrame) -> DataFrame:
-    """Each day's reject rate beside that of the seven days before, and its worst sender."""
+    """Each day's reject rate beside that of the seven days before, and its worst sender.
+
+    ``prior_week_rate`` pools the rows of those calendar days and is null if they have none.
+    ``worst_file`` has most rejects, ties going to the smallest name. The window runs over one row
+    per day.
+    """
     files = raw.groupBy(*FILE).agg(
         F.count("*").alias("n_rows"), F.count(SHIPPED.reject_reason()).alias("n_reject")
     )
@@ -65,7 +78,11 @@ def reject_trend(raw: DataFrame) -> DataFrame:
 
 
 def top_rejected_values(raw: DataFrame, top: int = 5) -> DataFrame:
-    """The limit values that cost each sender most rows, per reject reason."""
+    """The limit values that cost each sender most rows, per reject reason.
+
+    Values compare exactly, padding included, since that is often the fault. Ties go to the smaller
+    value, and the dates say whether a fault is still being sent.
+    """
     reason = F.col("reject_reason")
     bad_value = F.when(reason == listings.BAD_BEDROOM, F.col("bedroom_limit")).when(
         reason == listings.BAD_GUEST, F.col("guest_limit")
@@ -102,7 +119,12 @@ def reject_review_sample(raw: DataFrame, size: int = 20, seed: int = 0) -> DataF
 
 
 def preset_comparison(raw: DataFrame) -> DataFrame:
-    """How many of each sender's rows would move between outcomes under the stricter preset."""
+    """How many of each sender's rows would move between outcomes under the stricter preset.
+
+    One row per sender and pair of outcomes, each ``Pass`` or a reject reason. Under the stricter
+    preset all but one of a file's copies of a record are duplicates, whatever else is wrong with
+    them.
+    """
     records = count_copies(
         raw,
         SHIPPED.columns,

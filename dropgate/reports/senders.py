@@ -13,7 +13,11 @@ from dropgate.reports.deliveries import file_sizes, latest_batch_date, sender_ti
 
 
 def overdue_senders(raw: DataFrame, patience: float = 2) -> DataFrame:
-    """Each sender's rhythm; overdue when silent for more than ``patience`` median gaps."""
+    """Each sender's rhythm; overdue when silent for more than ``patience`` median gaps.
+
+    Gaps are the days between its delivery dates, and silence is counted up to the table's last
+    date. A sender with a single delivery has no rhythm and is never overdue.
+    """
     senders = raw.groupBy("file_name").agg(F.sort_array(F.collect_set("batch_date")).alias("days"))
     days = F.col("days")
     later_days = F.slice(days, 2, F.size(days))
@@ -31,7 +35,11 @@ def overdue_senders(raw: DataFrame, patience: float = 2) -> DataFrame:
 
 
 def volume_anomalies(raw: DataFrame, history: int = 5, min_history: int = 3) -> DataFrame:
-    """Each file's size against the median of the sender's last files: cut off, or doubled?"""
+    """Each file's size against the median of the sender's last files: cut off, or doubled?
+
+    A file is ``low`` below half of ``usual_rows`` and ``high`` above one and a half times. Files
+    with fewer than ``min_history`` earlier ones aren't judged.
+    """
     recent = F.collect_list("n_rows").over(sender_timeline().rowsBetween(-history, -1))
     files = file_sizes(raw).withColumn("recent", F.sort_array(recent))
     usual = files.where(F.size("recent") >= min_history).select(
@@ -43,7 +51,11 @@ def volume_anomalies(raw: DataFrame, history: int = 5, min_history: int = 3) ->
 
 
 def null_rate_drift(raw: DataFrame, columns: Sequence[str], min_rows: int = 10) -> DataFrame:
-    """The columns whose share of nulls moved by a half or more since the sender's last file."""
+    """The columns whose share of nulls moved by a half or more since the sender's last file.
+
+    Defaults would hide such a column in the published rows. Blank text isn't null, and a pair of
+    files is skipped if either has fewer than ``min_rows`` rows.
+    """
     files = raw.groupBy(*FILE).agg(
         F.count("*").alias("n_rows"),
         F.array(*[F.count_if(F.isnull(name)) for name in columns]).alias("nulls"),
@@ -71,7 +83,12 @@ def null_rate_drift(raw: DataFrame, columns: Sequence[str], min_rows: int = 10)
 
 
 def similar_files(raw: DataFrame, columns: Sequence[str], min_similarity: float = 0.8) -> DataFrame:
-    """Pairs of files with nearly the same set of records, whoever sent them."""
+    """Pairs of files with nearly the same set of records, whoever sent them.
+
+    The similarity is the number of distinct records in both over the number in either. File ``a``
+    is the earlier, then the one with the smaller name. Identical files are always paired; of the
+    others under 1% are missed at a similarity of 0.8, and 0.1% at 0.85.
+    """
     members = raw.select(F.struct(*FILE).alias("set_id"), record_digest(columns).alias("digest"))
     return similar_set_pairs(members, min_similarity).select(
         *[F.col(f"id_{side}")[name].alias(f"{name}_{side}") for side in "ab" for name in FILE],

@@ -54,7 +54,11 @@ def manifest_reconciliation(runs: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def manifest_differences(runs: DataFrame, objects: DataFrame) -> DataFrame:
-    """Over all runs of a folder: the files that were only ever announced, or only ever stored."""
+    """Over all runs of a folder: the files that were only ever announced, or only ever stored.
+
+    Only the pass zone counts, at any depth. Unlike ``manifest_reconciliation`` this ignores times,
+    so a file that was merely late for one run is no difference.
+    """
     announced = parse_manifest(runs.where(F.col("validated_prefix") == keys.PASS_PREFIX))
     return manifest_diff(announced, _passed_csv(objects), ["bucket", "date_folder"])
 
@@ -78,7 +82,11 @@ def stale_folders(runs: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def load_completeness(objects: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per accepted file, whether it is in storage, has rows in the raw table, or both."""
+    """Per accepted file, whether it is in storage, has rows in the raw table, or both.
+
+    Only CSV files directly in a pass folder count as stored, summed over all buckets. The
+    ``status`` is ``ok``, ``not_loaded`` or ``not_stored``.
+    """
     file = ["date_folder", "file_name"]
     stored = _passed_csv(objects).where(~F.col("is_nested")).groupBy(*file)
     stored = stored.agg(F.count("*").alias("n_objects"), F.sum("size_bytes").alias("size_bytes"))

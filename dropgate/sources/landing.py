@@ -1,8 +1,8 @@
 """The landing zone on real storage, read as rows of ``object_key``, ``modified_at`` and ``body``.
 
 A large CSV file comes as several rows, its pieces. Each is cut between records and starts with the
-file's header, so it reads like a small file, and no task has to hold or scan the whole. The batch
-jobs put the pieces' verdicts and counts together again.
+file's header, so it reads like a small file, and no task has to hold or scan the whole. The jobs
+put the pieces' verdicts and counts together again.
 """
 
 from datetime import date
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from dropgate.functions import csv_text
 from dropgate.functions.keys import INPUT_PREFIX, input_folder, is_csv
 from dropgate.functions.text import BYTE_ORDER_MARK
-from dropgate.sources.hadoop import qualified, verbatim
+from dropgate.sources.folders import read_parquet_folders
+from dropgate.sources.hadoop import verbatim
 from dropgate.sources.objects import list_objects, read_ranges
 from dropgate.sources.scratch import materialize
 
@@ -22,18 +23,36 @@ PIECE_BYTES = 8 * 2**20
 
 _LINE_SEARCH_BYTES = 2**16
 _FILE = ("object_key", "modified_at", "size_bytes")
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_SCHEMA = "object_key string, modified_at timestamp, size_bytes bigint"
 
 
 def read_landing_zone(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
     """The objects under ``<root>/input``, or only those in the folder of ``day``.
 
     The listing is taken once, so every step of a run sees the same files even while more arrive.
-    If any file is cut, the rows also have a ``piece_start``. A large file without the CSV suffix
-    is refused for that alone, so only its first piece's worth of bytes is read.
     """
     prefix = input_folder(day) if day else INPUT_PREFIX
-    files = materialize(list_objects(spark, root, prefix), "listing")
+    return read_files(materialize(list_objects(spark, root, prefix), "listing"), root)
+
+
+def stream_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Add the files that are new under ``<root>/input`` to a log, and return that as a stream.
+
+    The rows are those of a listing, for ``read_files``. A file arrives once, whatever its age, and
+    not again if it is rewritten under its old key.
+    """
+    log = f"{root}/arrivals"
+    known = read_parquet_folders(spark, log, _LISTING_SCHEMA)
+    new = list_objects(spark, root, INPUT_PREFIX).join(known, "object_key", "left_anti")
+    new.hint("rebalance").write.mode("append").parquet(log)
+    return spark.readStream.schema(_LISTING_SCHEMA).parquet(verbatim(log))
+
+
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """From a stored listing to the objects. If any file is cut, the rows have a ``piece_start``.
+
+    A large file without the CSV suffix is refused for that alone, so only its start is read.
+    """
     needs_cutting = is_csv(F.col("object_key")) & (F.col("size_bytes") > PIECE_BYTES)
     whole = files.where(~needs_cutting).withColumns(
         {"start": F.lit(0).cast("bigint"), "end": F.least("size_bytes", F.lit(PIECE_BYTES))}
@@ -48,26 +67,6 @@ def read_landing_zone(spark: SparkSession, root: str, day: date | None = None) -
     return rows.select("object_key", "modified_at", body, F.col("start").alias("piece_start"))
 
 
-def stream_landing_zone(spark: SparkSession, root: str) -> DataFrame:
-    """The objects under ``<root>/input`` as a stream, each once, whatever its age.
-
-    This is Spark's own file source. It reads files whole, so it fails on one beyond 2 GB; it
-    doesn't see hidden names or empty files, nor a file that is rewritten under its old key.
-    """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup="true", maxFileAge="36500d")
-        .load(f"{verbatim(root)}/{INPUT_PREFIX}")
-    )
-    key_start = len(qualified(spark, root).rstrip("/")) + 2
-    return files.select(
-        F.substr("path", F.lit(key_start)).alias("object_key"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("body"),
-    )
-
-
 def _in_file() -> WindowSpec:
     """A window with one small row per piece: 131,072 for a file of a terabyte."""
     return Window.partitionBy("object_key").orderBy("start")

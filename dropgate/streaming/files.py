@@ -9,7 +9,7 @@ from dropgate.feeds.listings import SHIPPED
 from dropgate.operators import gate
 from dropgate.plans.intake import intake_outputs, rebuild_days
 from dropgate.sources.commits import Commits
-from dropgate.sources.landing import stream_landing_zone
+from dropgate.sources.landing import read_files, stream_arrivals
 from dropgate.streaming.running import StreamJob, drain
 
 _GATED_SCHEMA = f"header array<string>, text string, {gate.LEDGER_SCHEMA}"
@@ -22,8 +22,8 @@ _STATUS_SCHEMA = (
 class IncrementalIntake(StreamJob):
     """Gate each arriving file once, and rebuild only the days that got an accepted one.
 
-    Accepted text is kept with the verdicts, by day, and a day is always rebuilt from all of it.
-    Its outputs therefore equal those of the daily run, whenever and however often a batch runs.
+    The text is kept with the verdicts, by day, and a day is always rebuilt from all of it. Its
+    outputs therefore equal those of the daily run, whenever and however often a batch runs.
     """
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed = SHIPPED) -> None:
@@ -32,22 +32,31 @@ class IncrementalIntake(StreamJob):
         self.outputs = intake_outputs(root, feed)
         self._gated = Commits(spark, f"{root}/gated", _GATED_SCHEMA)
 
-    def writer(self, objects: DataFrame) -> DataStreamWriter:
-        return self._checkpointed(objects).foreachBatch(self.process)
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        """``arrivals`` are objects with their ``body``, or a listing of files under the root."""
+        return self._checkpointed(arrivals).foreachBatch(self._process)
 
-    def process(self, objects: DataFrame, batch_id: int) -> None:
-        content = [F.when(gate.is_accepted(), F.col(c)).alias(c) for c in ("header", "text")]
+    def _process(self, arrivals: DataFrame, batch_id: int) -> None:
+        is_listing = "body" not in arrivals.columns
+        objects = read_files(arrivals, self.root) if is_listing else arrivals
+        # A piece without a usable record may still belong to an accepted file.
+        is_needed = gate.is_accepted() | (F.col("reason") == gate.NO_CONTENT)
+        content = [F.when(is_needed, F.col(name)).alias(name) for name in ("header", "text")]
         verdicts = gate.file_verdicts(objects, self.feed).select(*content, *gate.LEDGER_COLUMNS)
         by_day = verdicts.hint("rebalance", "batch_date")
         arrived = self._gated.commit(by_day, batch_id, partition_by=["batch_date"])
+
         days = arrived.where(gate.is_accepted()).select("batch_date").distinct().collect()
         if days:
-            touched = F.col("batch_date").isin([day.batch_date for day in days])
-            accepted = self._gated.everything().where(touched & gate.is_accepted())
+            is_touched = F.col("batch_date").isin([day.batch_date for day in days])
+            stored = self._gated.everything().where(is_touched)
+            accepted = stored.where(gate.is_accepted())
+            if is_listing:
+                accepted = gate.accepted_pieces(stored, gate.merge_pieces(stored))
             rebuild_days(accepted, len(days), self.root, self.feed)
 
     def ledger(self) -> DataFrame:
-        return self._gated.everything().select(*gate.LEDGER_COLUMNS)
+        return gate.merge_pieces(self._gated.everything()).select(*gate.LEDGER_COLUMNS)
 
     def status(self) -> DataFrame:
         return gate.count_verdicts(self.ledger())
@@ -56,7 +65,7 @@ class IncrementalIntake(StreamJob):
 def incremental_ingest(spark: SparkSession, root: str, feed: Feed = SHIPPED) -> IncrementalIntake:
     """Take in the files that have landed under ``<root>/input`` since the last call."""
     job = IncrementalIntake(spark, root, feed)
-    drain(job.writer(stream_landing_zone(spark, root)))
+    drain(job.writer(stream_arrivals(spark, root)))
     return job
 
 

@@ -37,9 +37,9 @@ class StreamCleanse(StreamJob):
         self.rejected = Commits(spark, f"{root}/reject", f"{_ORIGIN}, {reject_schema(feed)}")
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return self._checkpointed(raw).foreachBatch(self.process)
+        return self._checkpointed(raw).foreachBatch(self._process)
 
-    def process(self, raw: DataFrame, batch_id: int) -> None:
+    def _process(self, raw: DataFrame, batch_id: int) -> None:
         passed, rejected = cleanse_batch(raw, self.feed)
         self.passed.commit(passed, batch_id)
         self.rejected.commit(rejected, batch_id)

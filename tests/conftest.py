@@ -32,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         local_cores=4,
         settings={
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[4, 2]",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.maxMetadataStringLength": "1000",

@@ -2,12 +2,14 @@
 
 import csv
 import io
+from itertools import product
 
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dropgate.functions import csv_text
+from tests.support.awkward import BOM
 from tests.support.tables import frame
 
 fields = st.text('ab ,"\n\r\\é🌿', max_size=6)
@@ -45,6 +47,21 @@ def test_any_text_reads_as_in_python(spark, texts):
     assert parse(spark, texts) == [python_reads(text) for text in texts]
 
 
+def test_utf8_is_judged_as_in_python(spark):
+    edges = bytes.fromhex("00 41 7f 80 8f 90 9f a0 bb bf c0 c1 c2 df e0 ed ef f0 f4 f5 ff")
+    bodies = [bytes(chosen) for length in range(5) for chosen in product(edges, repeat=length)]
+
+    def python_decodes(body):
+        try:
+            return body.decode().removeprefix(BOM)
+        except UnicodeDecodeError:
+            return None
+
+    rows = frame(spark, "body binary", [(body,) for body in bodies])
+    found = rows.select("body", csv_text.decode_utf8(F.col("body")).alias("text")).toArrow()
+    assert found["text"].to_pylist() == list(map(python_decodes, found["body"].to_pylist()))
+
+
 def test_fields_and_records_of_any_size(spark):
     long_field, many_quotes = "x,\n" * 400_000, '"' * 400_000
     wide_record = ",".join(["a"] * 100_000)

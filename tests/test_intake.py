@@ -158,14 +158,27 @@ def test_a_late_file_rebuilds_its_own_day_and_no_other(spark, root):
     incremental_ingest(spark, str(root))
     assert files_under(root / "output") == before
 
-    drop(root, {"01022026/late/c.csv": GOOD_FILE, "02022026/refused.txt": GOOD_FILE})
+    drop(root, {"01022026/late/_c.csv": GOOD_FILE, "02022026/empty.csv": b""})
     job = incremental_ingest(spark, str(root))
     after = files_under(root / "output")
-    assert sources(spark, root) == ["a é+%20", "b", "c"]
+    assert sources(spark, root) == ["_c", "a é+%20", "b"]
     assert {name for name in before if name in after} == {n for n in before if "02022026" in n}
     assert job.ledger().count() == 4
 
 
+def test_a_large_file_arrives_in_pieces_and_counts_once(spark, root, monkeypatch):
+    monkeypatch.setattr(landing, "PIECE_BYTES", 100)
+    assert incremental_ingest(spark, str(root)).ledger().isEmpty()
+    without_content = HEADER + "\n,,hotel" * 50
+    drop(root, {"01022026/a.csv": f"{without_content}\n{RECORD}"})
+    drop(root, {"01022026/b.csv": without_content})
+    job = incremental_ingest(spark, str(root))
+    verdicts = job.ledger().select("file_name", "reason")
+    assert sorted(verdicts.collect()) == [("a.csv", None), ("b.csv", "Missing mandatory fields")]
+    assert job.outputs.read_pass(spark).count() == 1
+    assert job.outputs.read_rejects(spark).count() == 50
+
+
 def read_folder(folder):
     [text] = [body.decode() for body in files_under(folder).values()]
     return list(csv.DictReader(text.splitlines()))

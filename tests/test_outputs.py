@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from dropgate.feeds.listings import SHIPPED
@@ -124,6 +125,20 @@ def test_a_write_that_fails_leaves_the_old_rows(spark, tmp_path):
     assert files_under(tmp_path) == before
 
 
+@BOTH_KINDS
+def test_tasks_that_fail_halfway_lose_and_double_nothing(spark, awkward_dir, tmp_path, kind):
+    def fail_first_attempts(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor is gone")
+
+    raw = raw_listings(spark, awkward_dir).repartition(4, "batch_date")
+    assert_round_trip(
+        spark, raw.mapInArrow(fail_first_attempts, raw.schema), kind(str(tmp_path), SHIPPED)
+    )
+
+
 def many_rows(spark, n_rows, n_tasks, day_number):
     template = listings(spark, {}).drop("row_id", "batch_date").first().asDict()
     rows = spark.range(n_rows, numPartitions=n_tasks).withColumnRenamed("id", "row_id")

@@ -3,10 +3,10 @@
 import pytest
 
 from dropgate.feeds.listings import SHIPPED
-from dropgate.operators import gate
+from dropgate.operators import gate, records
 from dropgate.operators.cleanse import cleanse_batch
 from dropgate.operators.inventory import latest_batch, select_batch
-from dropgate.operators.records import csv_scan
+from dropgate.plans.designed import judge_records, rejected_records
 from dropgate.queries import QUERIES
 from dropgate.sources.tables import drop_files, raw_listings
 from tests.support.tables import DAY, plan_of
@@ -25,11 +25,22 @@ def test_the_gate_needs_no_shuffle_and_reads_only_the_days_folder(spark, sample_
 
 
 def test_a_scan_decodes_each_file_once_and_shuffles_once(spark, sample_dir):
-    plan = plan_of(csv_scan(gate.accepted_files(drop_files(spark, sample_dir), SHIPPED), SHIPPED))
+    accepted = gate.accepted_files(drop_files(spark, sample_dir), SHIPPED)
+    plan = plan_of(records.csv_scan(accepted, SHIPPED))
     assert plan.count("isValid") == 1
     assert plan.count("Exchange") == 1
 
 
+def test_hot_and_other_copies_come_from_one_scan_of_the_files(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(records, "RECORDS_PER_BLOCK", 1)
+    rejected = rejected_records(judge_records(drop_files(spark, sample_dir), SHIPPED))
+    rows = rejected.select("object_key", "fields", "reject_reason")
+    rows.collect()
+    final_plan = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert "Union" in final_plan
+    assert final_plan.count("FileScan") == 1
+
+
 def test_finding_the_latest_day_reads_no_bodies(spark, sample_dir):
     without_bodies = drop_files(spark, sample_dir).selectExpr(
         "object_key", "CAST(raise_error('a body was read') AS BINARY) AS body"
