@@ -9,6 +9,7 @@ within the edit limit always share one, so no pair is lost.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dropgate.functions.arrays import computed_once
 from dropgate.operators.skew import join_salted
 from dropgate.sources.scratch import materialize
 
@@ -45,17 +46,20 @@ def near_text_pairs(points: DataFrame, radius: int, max_edits: int) -> DataFrame
     residents = side(visits.where("is_home"), _own_signatures(text, max_edits), "b")
     across, along = (F.col(f"{axis}_a").cast("double") - F.col(f"{axis}_b") for axis in "xy")
     squared_distance = across * across + along * along
-    return (
-        visitors.join(residents, "meeting")
-        .where((squared_distance <= radius * radius) & (F.col("text_a") < F.col("text_b")))
-        .select(
-            "text_a",
-            "text_b",
-            F.levenshtein("text_a", "text_b", max_edits).alias("edit_distance"),
-            F.sqrt(squared_distance).alias("distance"),
-        )
-        .where(F.col("edit_distance") >= 0)
-        .distinct()
+    met = visitors.join(residents, "meeting")
+    nearby = met.where((squared_distance <= radius * radius) & (F.col("text_a") < F.col("text_b")))
+    edits = F.levenshtein("text_a", "text_b", max_edits)
+    # Short texts are compared at once, so that few pairs are shuffled. Long ones are costly to
+    # compare, so they wait until each pair occurs once and the pairs are spread over all tasks.
+    length_a, length_b = F.length("text_a"), F.length("text_b")
+    may_be_near = F.when(length_a <= SHORT_TEXT, edits >= 0).otherwise(
+        F.abs(length_a - length_b) <= max_edits
+    )
+    distance = F.sqrt(squared_distance).alias("distance")
+    pairs = nearby.where(may_be_near).select("text_a", "text_b", distance).distinct()
+    measured = pairs.withColumn("edit_distance", computed_once(edits))
+    return measured.where(F.col("edit_distance") >= 0).select(
+        "text_a", "text_b", "edit_distance", "distance"
     )
 
 

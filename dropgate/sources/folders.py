@@ -60,11 +60,15 @@ def read_csv_folders(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def replace_parquet_folders(
     rows: DataFrame, path: str, by: str = "batch_date", emptied: Iterable[date] = ()
 ) -> None:
-    """Write Parquet, one folder per value of the date column ``by``, and empty those named."""
+    """Write Parquet, one folder per value of the date column ``by``, and empty those named.
+
+    Spark can write a file without rows only to a folder named outright, so each day that really
+    has something to lose takes a tiny job of its own.
+    """
     _replacing(rows, [by]).parquet(path)
-    for day in emptied:
-        no_rows = rows.drop(by).limit(0)
-        no_rows.write.mode("overwrite").parquet(f"{path}/{by}={day.isoformat()}")
+    for folder in (f"{path}/{by}={day.isoformat()}" for day in emptied):
+        if exists(rows.sparkSession, folder):
+            rows.drop(by).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def read_parquet_folders(spark: SparkSession, path: str, schema: str) -> DataFrame:

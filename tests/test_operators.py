@@ -124,6 +124,14 @@ def test_near_texts_are_exactly_those_that_all_pairs_would_give(spark, monkeypat
     assert sorted(near_texts.near_text_pairs(rows, 25, 2).collect()) == expected
 
 
+def test_very_long_texts_are_compared_whole(spark, monkeypatch):
+    monkeypatch.setattr(near_texts, "QUIET_VISITS", 0)
+    middle = "long street " * 400
+    texts = [f"a{middle}a", f"b{middle}b", f"c{middle}cc"]
+    rows = frame(spark, "text string, x int, y int", [(text, 1, 1) for text in texts])
+    assert near_texts.near_text_pairs(rows, 25, 2).collect() == [(texts[0], texts[1], 2, 0.0)]
+
+
 @pytest.mark.usefixtures("everything_is_hot")
 def test_similar_sets_small_and_large(spark):
     ranges = [(0, 100), (0, 100), (0, 100), (5, 100), (40, 140), (500, 501), (500, 501), (501, 502)]
