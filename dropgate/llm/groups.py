@@ -1,0 +1,19 @@
+"""From links between contents to the occurrence that stands for each connected group."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dropgate.llm.documents import stored
+
+
+def with_leaders(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Add ``leader``, the smallest ``first`` in each ``node``'s component, and store the result.
+
+    ``components`` has ``node`` and ``component`` for the linked nodes; the others lead themselves.
+    Both sides of each join are stored tables, which lets adaptive execution split a giant group.
+    """
+    linked = stored(components.select("node", "component").join(nodes, "node"), "linked")
+    leaders = stored(linked.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
+    led = linked.select("node", "component").join(leaders, "component").drop("component")
+    joined = nodes.join(led, "node", "left")
+    return stored(joined.withColumn("leader", F.coalesce("leader", "first")), "groups")
