@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dropgate.functions.arrays import computed_once
 from dropgate.llm import personal_names as names
 from dropgate.llm.documents import KEY, document_key, stored
 
@@ -88,8 +89,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 def _mentions(docs: DataFrame) -> DataFrame:
     """Per distinct document with a mention: the ``names`` it introduces and all its ``mentions``."""
-    # Exploding an array of one keeps the optimizer from evaluating the pattern once per use.
-    first_look = F.explode(F.array(F.regexp_extract_all("text", F.lit(MENTION), 0)))
+    first_look = computed_once(F.regexp_extract_all("text", F.lit(MENTION), 0))
     rows = docs.select(*document_key(), "text", first_look.alias("mentions")).where("size(mentions) > 0")
     people = F.filter("mentions", lambda mention: _kind(mention) == "name")
     words = F.flatten(F.transform(people, lambda person: F.split(_untitled(person), " ")))
@@ -191,6 +191,10 @@ def _random(place: Column | int) -> Column:
     return F.xxhash64("seed", F.lit(place))
 
 
+def _characters(value: Column) -> Column:
+    return F.regexp_extract_all(value, F.lit("(?s)."), 0)
+
+
 def _redrawn(value: Column, classes: tuple[str, ...]) -> Column:
     """``value`` with every letter and digit drawn anew from its class; other letters become Latin."""
 
@@ -199,7 +203,7 @@ def _redrawn(value: Column, classes: tuple[str, ...]) -> Column:
         members = F.coalesce(*own, F.when(character.rlike(r"[\p{L}\p{N}]"), _LOWER_CASE[0]), character)
         return F.substr(members, (F.pmod(_random(place), F.length(members)) + 1).cast("int"), F.lit(1))
 
-    return F.array_join(F.transform(F.regexp_extract_all(value, F.lit("(?s)."), 0), redraw), "")
+    return F.array_join(F.transform(_characters(value), redraw), "")
 
 
 def _card_number(digits: Column) -> Column:
@@ -261,6 +265,10 @@ def _edits(parts: DataFrame, surrogates: DataFrame) -> DataFrame:
     def female(style: names.NameStyle) -> Column:
         return F.regexp_replace(new, f"{style.family_endings[0]}$", style.family_endings[1])
 
+    def in_old_case(character: Column, place: Column) -> Column:
+        old = F.substr(value, place + 1, F.lit(1))
+        return F.when(old != F.lower(old), F.upper(character)).otherwise(character)
+
     # The new digits go where the old ones stood; the last takes any suffix along.
     gaps = F.split(value, r"\d")
     digits = F.regexp_extract_all(new, F.lit(r"\d(?:-.*)?"), 0)
@@ -268,7 +276,7 @@ def _edits(parts: DataFrame, surrogates: DataFrame) -> DataFrame:
     spelled = (
         F.when(F.isnull("entity"), value)
         .when(kind.isin("phone", "card", "ssn"), laid_out)
-        .when((kind == "email") & (value == F.upper(value)), F.upper(new))
+        .when(kind == "email", F.array_join(F.transform(_characters(new), in_old_case), ""))
         .when((kind == "name") & (value != F.col("entity")), _by_style(value, female))
         .otherwise(new)
     )

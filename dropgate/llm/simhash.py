@@ -10,7 +10,6 @@ from xxhash import xxh64_digest
 
 from dropgate.llm.batches import Batches, map_batches
 from dropgate.llm.documents import KEY, distinct_documents, document_key, stored
-from dropgate.llm.groups import with_leaders
 from dropgate.llm.trie_join import BITS, spanning_links
 from dropgate.operators.components import connected_components
 
@@ -61,7 +60,7 @@ def near_duplicates(
     identity = F.struct(*KEY, "doc_id")
     nodes = stored(prints.groupBy("node").agg(F.min(identity).alias("first")), "nodes")
     links = spanning_links(nodes.select("node"), max_distance, task_rows)
-    groups = with_leaders(nodes, connected_components(links))
+    groups = _with_leaders(nodes, connected_components(links))
     return prints.join(groups.select("node", "leader"), "node").select(
         "doc_id",
         F.col("node").alias("fingerprint"),
@@ -76,3 +75,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     firsts = near_duplicates(docs, shingle_words, max_distance).where("is_first").select(*KEY)
     kept = distinct_documents(docs).join(firsts.hint("shuffle_hash"), KEY, "left_semi")
     return kept.select("row.*")
+
+
+def _with_leaders(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Add ``leader``, the smallest ``first`` in each ``node``'s component, and store the result.
+
+    ``components`` has ``node`` and ``component`` for the linked nodes; the others lead themselves.
+    Both sides of each join are stored tables, which lets adaptive execution split a giant group.
+    """
+    linked = stored(components.select("node", "component").join(nodes, "node"), "linked")
+    leaders = stored(linked.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
+    led = linked.select("node", "component").join(leaders, "component").drop("component")
+    joined = nodes.join(led, "node", "left")
+    return stored(joined.withColumn("leader", F.coalesce("leader", "first")), "groups")
