@@ -15,7 +15,11 @@ from dropgate.sources.scratch import materialize
 KEY = ["order_id", "digest"]
 
 _LAST_ID = 2**63 - 1
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Hashes and texts hardly repeat, so a dictionary would be built only to be given up.
+    "parquet.enable.dictionary": "false",
+}
 
 
 def document_key(*also: str) -> list[Column]:
@@ -53,18 +57,23 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     Spark otherwise keeps shuffle files until a garbage collection finds them, so a job that
     shuffles its texts in several steps would need the disk for all of them together.
     """
-    with _releasing_shuffles(rows.sparkSession):
+    with _settings(rows.sparkSession, _WHILE_STORING):
         return materialize(rows, label)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _column(name: str) -> Column:
