@@ -11,13 +11,15 @@ from pyspark.sql import SparkSession
 
 from dropgate.feeds.accounts import ACCOUNTS
 from dropgate.feeds.listings import SHIPPED, designed
+from dropgate.functions.keys import PASS_PREFIX
 from dropgate.operators.gate import PASS
-from dropgate.plans import intake
+from dropgate.plans import gating, intake
 from dropgate.plans.archive import compact_outputs
 from dropgate.plans.designed import run_designed_intake, status_by_day
+from dropgate.plans.folder_job import run_folder_job
 from dropgate.queries import QUERIES
 from dropgate.session import build_session
-from dropgate.sources.landing import read_landing_zone
+from dropgate.sources.landing import landing_prefix, read_pieces
 from dropgate.streaming.files import incremental_ingest
 
 FEEDS = {"listings": SHIPPED, "accounts": ACCOUNTS}
@@ -50,10 +52,18 @@ def _parser() -> ArgumentParser:
     daily = job("daily", _daily, "gate, clean and write the files of one day")
     daily.add_argument("--date", type=date.fromisoformat, default=now.date(), help="default: today")
     daily.add_argument("--manifest", help="the expected file names, separated by commas")
-    daily.add_argument("--copy-files", action="store_true", help="fill the pass and fail zones")
+    backfill = job("backfill", _backfill, "take in every date folder at once")
+    incremental = job("incremental", _incremental, "take in what is new since the last call")
+    for command in (daily, backfill, incremental):
+        command.add_argument("--copy-files", action="store_true", help="also fill the two zones")
 
-    job("backfill", _backfill, "take in every date folder at once")
-    job("incremental", _incremental, "take in the files that are new since the last call")
+    gate = job("gate", _gate, "only gate: fill the zones, and write the ledger and the manifest")
+    gate.add_argument("--date", type=date.fromisoformat, help="default: all days")
+
+    folder = job("job", _folder_job, "only clean and write: take in a folder that is gated already")
+    folder.add_argument("date_folder", help="the folder's name, ddMMyyyy")
+    folder.add_argument("--prefix", default=PASS_PREFIX, help="the zone that holds the folder")
+    folder.add_argument("--manifest", help="the expected file names; default: the gate's manifest")
 
     strict = job("designed", _designed, "run the stricter listings job", has_feed=False)
     strict.add_argument("--date", type=date.fromisoformat, help="default: all days")
@@ -84,21 +94,39 @@ def _daily(spark: SparkSession, options: Namespace) -> int:
     outcome = intake.gated_pipeline(
         spark, options.root, options.date, FEEDS[options.feed], options.manifest, options.copy_files
     )
+    hand_over = {"date_folder": outcome.date_folder, "validated_prefix": outcome.validated_prefix}
+    return _report([asdict(outcome) | hand_over])
+
+
+def _gate(spark: SparkSession, options: Namespace) -> int:
+    pieces = read_pieces(spark, options.root, landing_prefix(options.date))
+    days = gating.run_gate(pieces, options.root, FEEDS[options.feed])
+    return _report(day.asDict() for day in days)
+
+
+def _folder_job(spark: SparkSession, options: Namespace) -> int:
+    manifest = options.manifest
+    if manifest is None:
+        manifest = gating.read_manifest(spark, options.root)
+    outcome = run_folder_job(
+        spark, options.root, options.prefix, options.date_folder, manifest, FEEDS[options.feed]
+    )
     return _report([asdict(outcome)])
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> int:
-    objects = read_landing_zone(spark, options.root)
-    return _report(map(asdict, intake.run_intake(objects, options.root, FEEDS[options.feed])))
+    pieces, feed = read_pieces(spark, options.root, landing_prefix()), FEEDS[options.feed]
+    outcomes = intake.run_intake(pieces, options.root, feed, copy_files=options.copy_files)
+    return _report(map(asdict, outcomes))
 
 
 def _incremental(spark: SparkSession, options: Namespace) -> int:
-    job = incremental_ingest(spark, options.root, FEEDS[options.feed])
+    job = incremental_ingest(spark, options.root, FEEDS[options.feed], options.copy_files)
     return _report(day.asDict() for day in sorted(job.status().collect()))
 
 
 def _designed(spark: SparkSession, options: Namespace) -> int:
-    objects = read_landing_zone(spark, options.root, options.date)
+    objects = read_pieces(spark, options.root, landing_prefix(options.date))
     feed = designed(options.run_at)
     files = run_designed_intake(objects, f"{options.root}/designed", feed, options.table)
     return _report(day.asDict() for day in sorted(status_by_day(files).collect()))

@@ -27,12 +27,14 @@ def column_name(header: str) -> str:
 class Rule:
     """A reason to reject a row, and the condition under which it applies. Null doesn't reject.
 
-    ``name`` is what reports call the rule in their column names.
+    ``name`` is what reports call the rule in their column names, and ``column`` the raw column at
+    fault, if the rule concerns only one.
     """
 
     name: str
     reason: str
     broken: Callable[[], Column]
+    column: str | None = None
 
 
 def first_broken(rules: Sequence[Rule]) -> Column:

@@ -21,7 +21,7 @@ def rule_any_present(name: str, reason: str, columns: Sequence[str], blank: bool
 
 def rule_digits(name: str, reason: str, column: str) -> Rule:
     """Reject any character outside 0-9. Null, empty text and digits of any length pass."""
-    return Rule(name, reason, lambda: has_non_digit(F.col(column)))
+    return Rule(name, reason, lambda: has_non_digit(F.col(column)), column)
 
 
 def rule_integers(name: str, reason: str, columns: Sequence[str]) -> Rule:
@@ -39,7 +39,7 @@ def rule_valid_date(name: str, reason: str, column: str, formats: Sequence[DateF
     def is_bad() -> Column:
         return ~is_blank(F.col(column)) & parse_date_multi(F.col(column), formats).isNull()
 
-    return Rule(name, reason, is_bad)
+    return Rule(name, reason, is_bad, column)
 
 
 def rule_field_count(name: str, reason: str, count: int) -> Rule:

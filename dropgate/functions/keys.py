@@ -9,6 +9,7 @@ from dropgate.functions.dates import FOLDER_DATE
 
 # The zones under a storage root. Each holds one ddMMyyyy folder per batch date.
 INPUT_PREFIX = "input/"
+ZONES_PREFIX = "validated-files/"
 PASS_PREFIX = "validated-files/pass/"
 FAIL_PREFIX = "validated-files/fail/"
 
@@ -28,9 +29,13 @@ def date_folder(day: Column) -> Column:
     return F.date_format(day, "ddMMyyyy")
 
 
+def folder_name(day: date) -> str:
+    return f"{day.day:02}{day.month:02}{day.year:04}"
+
+
 def input_folder(day: date) -> str:
     """The key prefix under which senders drop the files of one day."""
-    return f"{INPUT_PREFIX}{day.day:02}{day.month:02}{day.year:04}/"
+    return f"{INPUT_PREFIX}{folder_name(day)}/"
 
 
 def batch_date_of(key: Column) -> Column:

@@ -1,4 +1,7 @@
-"""Naive Bayes over text tokens. Training only adds up counts, so it is exactly repeatable."""
+"""Naive Bayes over text tokens, for a few classes that are known beforehand.
+
+Training only adds up counts, so it is exactly repeatable.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

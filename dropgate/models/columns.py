@@ -14,17 +14,19 @@ from dropgate.operators.records import explode_records, positions_in
 UNKNOWN = "unknown"
 
 
-def infer_columns(objects: DataFrame, feed: Feed) -> DataFrame:
+def infer_columns(objects: DataFrame, feed: Feed, with_held_out: bool = True) -> DataFrame:
     """Name each position of the files refused for their header, and of held-out accepted ones.
 
     Accepted files show what each column's values look like. Every value of a target then votes
     for a column, and a position takes the winner. Neither header text nor position is a feature.
+    The held-out files are never learned from, whether or not they are named.
     """
     verdicts = gate.file_verdicts(objects, feed)
     is_target = ~gate.is_accepted() | (F.col("size_bytes") % 5 == 0)
     files = verdicts.where(gate.is_accepted() | (F.col("reason") == gate.BAD_HEADER))
     held_out = gate.is_accepted().alias("held_out")
-    targets = files.where(is_target).select("object_key", held_out, "text")
+    named = files.where(is_target if with_held_out else ~gate.is_accepted())
+    targets = named.select("object_key", held_out, "text")
     first_record = csv_text.record_at(csv_text.skip_empty_lines(F.col("text")), 0)
     positions = targets.select(
         "object_key", "held_out", F.posexplode(csv_text.split_fields(first_record)).alias("at", "_")

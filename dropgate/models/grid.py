@@ -19,7 +19,6 @@ from dropgate.reports.audits import SERVICE_AREA, Box
 from dropgate.sources.scratch import materialize
 
 _COORDINATES = ("latitude", "longitude", "easting", "northing")
-_MAX_PASSES = 12
 # The fit has settled once a pass leaves more than this share of the median error.
 _SETTLED = 0.9
 # Points this many interquartile ranges beyond a quartile hardly count in the first pass.
@@ -58,13 +57,13 @@ def fit_grid_map(points: DataFrame) -> GridMap | None:
         inside &= F.col(name).between(low - _FENCE * (high - low), high + _FENCE * (high - low))
     grid_map = _least_squares(points, origin, F.when(inside, 1.0).otherwise(1e-12))
     last_error = float("inf")
-    for _ in range(_MAX_PASSES):
+    # A pass that doesn't end the loop lowers the error by a tenth, and the error has a floor.
+    while True:
         error = max(points.agg(F.percentile_approx(grid_map.error(), 0.5)).first()[0], _MIN_ERROR)
-        if error > _SETTLED * last_error:
-            break
+        if not error < _SETTLED * last_error:
+            return grid_map
         weight = (1 + (grid_map.error() / (_TOLERANCE * error)) ** 2) ** -2
         grid_map, last_error = _least_squares(points, origin, weight), error
-    return grid_map
 
 
 def _terms(origin: tuple[float, float]) -> list[Column]:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from dropgate.feeds.listings import SHIPPED, stated_easting, stated_limit, stated_northing
 from dropgate.functions.text import comparison_key
-from dropgate.models.classifier import TokenClassifier, token
+from dropgate.models.classifier import token
+from dropgate.models.open_classifier import predict_labels
+from dropgate.operators.skew import join_salted
 from dropgate.sources.scratch import materialize
 
-# Types are free text. The commonest are learned; rarer spellings would be noise as classes.
-MAX_TYPES = 32
 # A limit beyond this is taken for a typing error, not a label.
 MAX_LIMIT = 500
 # The rows that a type and bedroom count need before their own median is trusted.
@@ -41,11 +41,6 @@ def _valid_rows(raw: DataFrame, label: Column) -> DataFrame:
     return valid.withColumns({"held_out": is_held_out(), "label": label})
 
 
-def _commonest_types(training: DataFrame) -> list[str]:
-    counts = training.groupBy(_stated_type().alias("type")).count().where(F.isnotnull("type"))
-    return [row.type for row in counts.orderBy(F.desc("count"), "type").limit(MAX_TYPES).collect()]
-
-
 def _with_clues(rows: DataFrame) -> DataFrame:
     """Add what a type is predicted from: ``name`` aside, the limits and the ``neighborhood``."""
     cell = [F.floor(axis / _NEIGHBORHOOD_SIZE) for axis in (stated_easting(), stated_northing())]
@@ -82,15 +77,11 @@ def impute_type(raw: DataFrame) -> DataFrame:
     rows = _valid_rows(raw, _stated_type())
     training = rows.where(_is_training())
     targets = rows.where(~_is_training())
-    types = _commonest_types(training)
-    if not types:
-        nothing = F.lit(None).cast("string").alias("predicted_type")
-        return targets.select("row_id", "held_out", "label", nothing)
     # A listing recurs in every snapshot, and should teach as much as one that was sent once.
     clues = _with_clues(training).select("name", "label", "bedrooms", "guests", "neighborhood")
-    examples = _with_tokens(clues.distinct()).withColumn("weight", F.lit(1))
+    examples = _with_tokens(clues.distinct())
     described = _with_tokens(_with_clues(targets)).select("row_id", "held_out", "label", "tokens")
-    return TokenClassifier.fit(examples, types).predict(described, "predicted_type")
+    return predict_labels(examples, described, "predicted_type")
 
 
 def impute_guest_limit(raw: DataFrame) -> DataFrame:
@@ -101,10 +92,8 @@ def impute_guest_limit(raw: DataFrame) -> DataFrame:
     Medians minimize the absolute error and ignore the wild values that senders type.
     """
     rows = _valid_rows(raw, _plausible_limit("guest_limit"))
-    types = _commonest_types(rows.where(_is_training()))
     bedrooms = F.coalesce(_plausible_limit("bedroom_limit"), F.lit(0))
-    is_common = F.array_contains(F.lit(types).cast("array<string>"), _stated_type())
-    kind = F.when(is_common, _stated_type()).otherwise("")
+    kind = F.coalesce(_stated_type(), F.lit(""))
     rows = rows.withColumns({"kind": kind, "bedrooms": bedrooms})
     tally = rows.where(_is_training()).groupBy("kind", "bedrooms", "label").count()
     tally = materialize(tally, "guest-tally")
@@ -120,15 +109,18 @@ def impute_guest_limit(raw: DataFrame) -> DataFrame:
         median(F.try_divide(label, bedrooms), count * bedrooms).alias("per_bedroom"),
         median(label, count).alias("kind_median"),
     )
+    overall = tally.agg(median(F.try_divide(label, bedrooms), count * bedrooms)).scalar()
     estimate = F.coalesce(
         "cell_median",
-        F.when(bedrooms > 0, bedrooms * F.col("per_bedroom")),
+        F.when(bedrooms > 0, bedrooms * F.coalesce("per_bedroom", overall)),
         "kind_median",
         tally.agg(median(label, count)).scalar(),
     )
-    # At most (MAX_TYPES + 1) * (MAX_LIMIT + 1) rows are broadcast.
-    targets = rows.where(~_is_training()).join(F.broadcast(cells), ["kind", "bedrooms"], "left")
-    estimated = targets.join(F.broadcast(kinds), "kind", "left").withColumn("guests", estimate)
+    targets = rows.where(~_is_training()).select("row_id", "held_out", "label", "kind", "bedrooms")
+    kind_sizes = targets.groupBy("kind").agg(F.count("*").alias("n_rows"))
+    by_cell = join_salted(targets, cells, ["kind", "bedrooms"], "row_id", how="left")
+    by_kind = join_salted(by_cell, kinds, ["kind"], "row_id", "left", sizes=kind_sizes)
+    estimated = by_kind.withColumn("guests", estimate)
     guests = F.col("guests")
     bounded = F.when(guests < 1, 1).when(guests > MAX_LIMIT, MAX_LIMIT).otherwise(guests)
     return estimated.select("row_id", "held_out", "label", bounded.alias("predicted_guests"))

@@ -63,6 +63,26 @@ def cleanse_batch(raw: DataFrame, feed: Feed) -> Split:
     return Split(project_pass(valid, feed), project_rejects(invalid, feed))
 
 
+def both_sides(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Every row once, for storing: ``cleaned`` if it has no reason, and else ``as_sent``."""
+    tagged, is_valid = validate(raw, feed), F.isnull("reject_reason")
+    return tagged.select(
+        *_provenance(tagged),
+        "reject_reason",
+        F.when(is_valid, F.struct(*feed.cleaned())).alias("cleaned"),
+        F.when(~is_valid, F.struct(*feed.columns)).alias("as_sent"),
+    )
+
+
+def split_sides(rows: DataFrame) -> Split:
+    """From the rows of ``both_sides`` to those of ``cleanse_batch``."""
+    valid, invalid = split_rows(rows)
+    return Split(
+        valid.select(*_provenance(rows), "cleaned.*"),
+        invalid.select(*_provenance(rows), "as_sent.*", "reject_reason"),
+    )
+
+
 def row_outcomes(raw: DataFrame, feed: Feed) -> DataFrame:
     """Both sides in one table: every row with its reason, and its cleaned values if it has none."""
     tagged = validate(raw, feed)

@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropgate.functions.arrays import computed_once
-from dropgate.operators.skew import join_salted
+from dropgate.operators.skew import join_salted, join_tiled
 from dropgate.sources.scratch import materialize
 
 # A cell with more visits than this is crowded.
 QUIET_VISITS = 128
-# Up to this length signatures are deletions, which are selective but many; beyond it, segments.
+# Up to this length signatures are deletions, which are selective but many; beyond it, q-grams.
 SHORT_TEXT = 40
 
+_GRAM = 4
+_CHEAP_TEXT = 200
 _CELL = ["cell_x", "cell_y"]
+_POINT = ["text", "x", "y"]
 
 
 def near_text_pairs(points: DataFrame, radius: int, max_edits: int) -> DataFrame:
@@ -34,25 +37,29 @@ def near_text_pairs(points: DataFrame, radius: int, max_edits: int) -> DataFrame
     cells = materialize(cells.where(F.col("is_inhabited") & (F.col("n_rows") > 1)), "cells")
     visits = join_salted(visits, cells, _CELL, spread_by="text", sizes=cells)
 
-    def side(rows: DataFrame, signatures: Column, suffix: str) -> DataFrame:
-        anyone = F.array(F.lit(0).cast("bigint"))
-        wanted = F.when(F.col("n_rows") > QUIET_VISITS, signatures).otherwise(anyone)
-        own = [F.col(name).alias(f"{name}_{suffix}") for name in ("text", "x", "y")]
-        signed = rows.withColumn("signature", F.explode(wanted))
-        return signed.select(F.xxhash64(*_CELL, "signature").alias("meeting"), *own)
+    is_crowded, text = F.col("n_rows") > QUIET_VISITS, F.col("text")
+    anyone = F.array(F.lit(0).cast("bigint"))
+    is_short = F.length(text) <= SHORT_TEXT + max_edits
+    signatures = F.when(~is_crowded, anyone).when(is_short, _deletions(text, max_edits))
+    signed = _at_meetings(visits.withColumn("signature", F.explode(signatures)))
+    met = _side(signed, "a").join(_side(signed.where("is_home"), "b"), "meeting")
+
+    long_texts = visits.where(is_crowded & (F.length(text) > SHORT_TEXT - max_edits))
+    # Once stored, a running number is a stable and compact name for a visit.
+    long_texts = materialize(long_texts.withColumn("visit", F.monotonically_increasing_id()), "long")
+    if not long_texts.isEmpty():
+        rarest = materialize(_at_meetings(_rarest_grams(long_texts, max_edits)), "grams")
+        by_grams = join_tiled(_side(rarest, "a"), _side(rarest.where("is_home"), "b"), ["meeting"])
+        met = met.unionByName(by_grams)
 
-    text = F.col("text")
-    visitors = side(visits, _sought_signatures(text, max_edits), "a")
-    residents = side(visits.where("is_home"), _own_signatures(text, max_edits), "b")
     across, along = (F.col(f"{axis}_a").cast("double") - F.col(f"{axis}_b") for axis in "xy")
     squared_distance = across * across + along * along
-    met = visitors.join(residents, "meeting")
     nearby = met.where((squared_distance <= radius * radius) & (F.col("text_a") < F.col("text_b")))
     edits = F.levenshtein("text_a", "text_b", max_edits)
-    # Short texts are compared at once, so that few pairs are shuffled. Long ones are costly to
-    # compare, so they wait until each pair occurs once and the pairs are spread over all tasks.
+    # Most texts are compared at once, so that only matches are shuffled. Very long ones are costly
+    # to compare, so they wait until each pair occurs once and the pairs are spread over all tasks.
     length_a, length_b = F.length("text_a"), F.length("text_b")
-    may_be_near = F.when(length_a <= SHORT_TEXT, edits >= 0).otherwise(
+    may_be_near = F.when(length_a <= _CHEAP_TEXT, edits >= 0).otherwise(
         F.abs(length_a - length_b) <= max_edits
     )
     distance = F.sqrt(squared_distance).alias("distance")
@@ -63,6 +70,14 @@ def near_text_pairs(points: DataFrame, radius: int, max_edits: int) -> DataFrame
     )
 
 
+def _at_meetings(signed: DataFrame) -> DataFrame:
+    return signed.select(F.xxhash64(*_CELL, "signature").alias("meeting"), "is_home", *_POINT)
+
+
+def _side(rows: DataFrame, suffix: str) -> DataFrame:
+    return rows.select("meeting", *[F.col(name).alias(f"{name}_{suffix}") for name in _POINT])
+
+
 def _visits(points: DataFrame, radius: int) -> DataFrame:
     def cell(axis: str, shift: int) -> Column:
         return F.floor((F.col(axis).cast("bigint") + shift) / (2 * radius))
@@ -75,25 +90,27 @@ def _visits(points: DataFrame, radius: int) -> DataFrame:
     return visits.withColumn("is_home", is_home)
 
 
-def _own_signatures(text: Column, max_edits: int) -> Column:
-    segments = _segments(text, F.length(text), F.lit(0), max_edits)
-    return F.when(F.length(text) <= SHORT_TEXT, _deletions(text, max_edits)).otherwise(segments)
-
-
-def _sought_signatures(text: Column, max_edits: int) -> Column:
-    """Of every text within ``max_edits`` of this one, at least one own signature."""
-    length = F.length(text)
-    offsets = F.sequence(F.lit(-max_edits), F.lit(max_edits))
-
-    def for_length(change: Column) -> Column:
-        shifted = F.transform(offsets, lambda by: _segments(text, length + change, by, max_edits))
-        return F.flatten(shifted)
+def _rarest_grams(visits: DataFrame, max_edits: int) -> DataFrame:
+    """Sign each visit with the q-grams of its text that are rarest in its cell.
 
-    segments = F.array_distinct(F.flatten(F.transform(offsets, for_length)))
-    return F.concat(
-        F.when(length <= SHORT_TEXT + max_edits, _deletions(text, max_edits)).otherwise(F.array()),
-        F.when(length > SHORT_TEXT - max_edits, segments).otherwise(F.array()),
+    An edit destroys at most q grams, so of ``max_edits * q + 1`` a near text lacks not all. With
+    both texts taking their first ones in the same order, they take one in common. An ending that
+    everybody shares is thus never a signature.
+    """
+    q = max(1, min(_GRAM, (SHORT_TEXT - max_edits) // (max_edits + 1)))
+    text = F.col("text")
+    starts = F.sequence(F.lit(1), F.length(text) - q + 1)
+    grams = F.transform(starts, lambda at: F.xxhash64(*_CELL, F.substr(text, at, F.lit(q))))
+    held = materialize(visits.select("visit", F.explode(F.array_distinct(grams)).alias("gram")), "held")
+    counts = materialize(held.groupBy("gram").agg(F.count("*").alias("n_rows")), "gram-counts")
+    in_order = F.sort_array(F.collect_list(F.struct("n_rows", "gram")))
+    chosen = (
+        join_salted(held, counts, ["gram"], spread_by="visit", sizes=counts)
+        .groupBy("visit")
+        .agg(F.slice(in_order, 1, max_edits * q + 1).alias("rarest"))
     )
+    shared = F.filter("rarest", lambda gram: gram.n_rows > 1)["gram"]
+    return visits.join(chosen, "visit").withColumn("signature", F.explode(shared))
 
 
 def _deletions(text: Column, max_edits: int) -> Column:
@@ -108,17 +125,3 @@ def _deletions(text: Column, max_edits: int) -> Column:
     for _ in range(max_edits):
         variants = F.array_distinct(F.flatten(F.transform(variants, without_one)))
     return F.transform(variants, lambda variant: F.xxhash64(variant))
-
-
-def _segments(text: Column, length: Column, shift: Column, max_edits: int) -> Column:
-    """The pieces of ``text``, moved by ``shift``, that cut a text of ``length`` into equal parts.
-
-    With one part more than there are edits, some part survives them, moved by at most their number.
-    """
-    n_parts = max_edits + 1
-
-    def piece(part: int) -> Column:
-        start, end = (F.floor(length * bound / n_parts).cast("int") for bound in (part, part + 1))
-        return F.xxhash64(length, F.lit(part), F.substr(text, start + shift + 1, end - start))
-
-    return F.array(*map(piece, range(n_parts)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dropgate.operators import cleanse, layout
 from dropgate.sources.outputs import CsvOutputs, TableOutputs
+from dropgate.sources.parallel import side_by_side
 
 
 class RowCounts(NamedTuple):
@@ -24,8 +25,8 @@ class CleanseJob:
     as they do from the intake, are written without a shuffle.
 
     Args:
-        raw: Rows with ``batch_date`` and the feed's columns. They are scanned several times, which
-            for a columnar table costs less than caching them; stage anything dearer first.
+        raw: Rows with ``batch_date`` and the feed's columns, which each write scans; or a stored
+            table of ``cleanse.both_sides``, so that rows are checked and cleaned only once.
         outputs: Where to write. It also names the feed.
         on_empty: Whether a side without rows is cleared or keeps what an earlier run wrote.
     """
@@ -40,20 +41,23 @@ class CleanseJob:
             raise ValueError(f"on_empty must be 'clear' or 'skip', got {on_empty!r}")
         self._outputs = outputs
         self._clears = on_empty == "clear"
-        self._tagged = cleanse.validate(raw, outputs.feed)
+        if {"cleaned", "as_sent"} <= set(raw.columns):
+            self._tagged, self.sides = raw, cleanse.split_sides(raw)
+        else:
+            self._tagged = cleanse.validate(raw, outputs.feed)
+            self.sides = cleanse.cleanse_batch(raw, outputs.feed)
 
     def run(self) -> dict[date, RowCounts]:
-        self.write_pass()
-        self.write_rejects()
-        return {day.batch_date: RowCounts(day.n_pass, day.n_reject) for day in self._days}
+        counts = {day.batch_date: RowCounts(day.n_pass, day.n_reject) for day in self._days}
+        side_by_side(self._tagged.sparkSession, [self.write_pass, self.write_rejects])
+        return counts
 
     def write_pass(self) -> None:
-        valid = self._arranged(cleanse.split_rows(self._tagged).passed, "n_pass")
-        cleaned = cleanse.project_pass(valid, self._outputs.feed)
-        self._outputs.write_pass(cleaned, self._days_without("n_pass"))
+        passed = self._arranged(self.sides.passed, "n_pass")
+        self._outputs.write_pass(passed, self._days_without("n_pass"))
 
     def write_rejects(self) -> None:
-        rejected = self._arranged(cleanse.split_rows(self._tagged).rejected, "n_reject")
+        rejected = self._arranged(self.sides.rejected, "n_reject")
         self._outputs.write_rejects(rejected, self._days_without("n_reject"))
 
     @cached_property

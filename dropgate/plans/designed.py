@@ -18,6 +18,7 @@ from dropgate.operators.layout import group_by_folder
 from dropgate.sources import outputs
 from dropgate.sources.catalog import register_table
 from dropgate.sources.folders import CSV_READ_OPTIONS, replace_csv_folders
+from dropgate.sources.landing import Pieces
 from dropgate.sources.scratch import materialize, staged
 
 SCHEMA_MISMATCH = "Schema mismatch"
@@ -97,8 +98,9 @@ def rejected_records(judged: DataFrame) -> DataFrame:
     ).drop("n_copies", "start", "copy")
 
 
-def run_designed_intake(objects: DataFrame, root: str, feed: Feed, table: str) -> DataFrame:
+def run_designed_intake(files: DataFrame | Pieces, root: str, feed: Feed, table: str) -> DataFrame:
     """Write a pass and a fail output per readable file, register the pass side, report on each."""
+    objects = Pieces.of(files).rows
     spark = objects.sparkSession
     with staged(judge_records(objects, feed), "judged-records") as judged:
         report = materialize(_count_by_file(records.readable_files(objects), judged), "report")

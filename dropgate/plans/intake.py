@@ -1,36 +1,46 @@
 """The whole intake: gate the dropped files, then validate, clean and write the accepted ones.
 
-Under its root a run keeps ``ledger`` with the verdicts, and ``output/pass`` and ``output/reject``
-with the rows, all divided by day. Dropped files are never moved or removed, so a day can be
-rebuilt at any time.
+Beside what the gate keeps under its root, a run keeps ``output/pass`` and ``output/reject`` with
+the rows, divided by day. Dropped files are never moved or removed, so a day can be rebuilt at any
+time. Each file is read and judged once, and each row is checked and cleaned once.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dropgate.feeds import Feed
 from dropgate.feeds.listings import SHIPPED
+from dropgate.functions import keys
 from dropgate.operators import gate
+from dropgate.operators.cleanse import both_sides
 from dropgate.operators.inventory import select_batch
 from dropgate.operators.manifests import manifest_diff, parse_manifest
 from dropgate.operators.records import csv_scan
+from dropgate.plans import gating
 from dropgate.plans.cleansing import CleanseJob, RowCounts
-from dropgate.sources.folders import read_parquet_folders, replace_parquet_folders
-from dropgate.sources.landing import read_landing_zone
-from dropgate.sources.objects import copy_objects
+from dropgate.sources.landing import Pieces, landing_prefix, read_pieces
 from dropgate.sources.outputs import CsvOutputs
+from dropgate.sources.parallel import side_by_side
 from dropgate.sources.scratch import materialize, staged
 
 log = logging.getLogger(__name__)
 
+OUTCOME_SCHEMA = (
+    "batch_date date, status string, reason string, n_files bigint, n_accepted bigint, "
+    "n_pass bigint, n_reject bigint"
+)
+
 
 @dataclass(frozen=True)
 class DayOutcome:
-    """What a run did with one day. A day on which every row is rejected still passes."""
+    """What a run did with one day. A day on which every row is rejected still passes.
+
+    The day's accepted files are its rows in ``gating.read_manifest``.
+    """
 
     batch_date: date
     status: str
@@ -40,72 +50,90 @@ class DayOutcome:
     n_pass: int = 0
     n_reject: int = 0
 
+    @property
+    def date_folder(self) -> str:
+        return keys.folder_name(self.batch_date)
 
-def intake_outputs(root: str, feed: Feed = SHIPPED) -> CsvOutputs:
-    return CsvOutputs(f"{root}/output", feed)
-
+    @property
+    def validated_prefix(self) -> str:
+        return keys.PASS_PREFIX if self.status == gate.PASS else keys.FAIL_PREFIX
 
-def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return read_parquet_folders(spark, f"{root}/ledger", gate.LEDGER_SCHEMA)
 
+def intake_outputs(root: str, feed: Feed = SHIPPED) -> CsvOutputs:
+    return CsvOutputs(f"{root}/output", feed)
 
-def write_ledger(objects: DataFrame, root: str, feed: Feed = SHIPPED) -> DataFrame:
-    """Gate every file, replace the ledger of the days concerned, and return these verdicts."""
-    verdicts = gate.ledger_rows(objects, feed)
-    if _is_cut(objects):
-        verdicts = gate.merge_pieces(verdicts)
-    verdicts = materialize(verdicts, "verdicts")
-    by_day = verdicts.select(*gate.LEDGER_COLUMNS).hint("rebalance", "batch_date")
-    replace_parquet_folders(by_day, f"{root}/ledger")
-    return verdicts
 
+def rebuild_days(
+    accepted: DataFrame, n_days: int, root: str, feed: Feed, expected: DataFrame | None = None
+) -> dict[date, RowCounts]:
+    """Replace the outputs of the days of these accepted files, parsing each file once.
 
-def rebuild_days(accepted: DataFrame, n_days: int, root: str, feed: Feed) -> dict[date, RowCounts]:
-    """Replace the outputs of the days of these accepted files, parsing each file once."""
-    with staged(csv_scan(accepted, feed, by_day=n_days > 1), "raw-rows") as raw:
-        return CleanseJob(raw, intake_outputs(root, feed)).run()
+    Differences between the ``expected`` names and the files whose rows were read are logged.
+    """
+    with staged(both_sides(csv_scan(accepted, feed, by_day=n_days > 1), feed), "rows") as rows:
+        steps = [CleanseJob(rows, intake_outputs(root, feed)).run]
+        if expected is not None:
+            steps.append(lambda: warn_about_manifest(expected, rows))
+        return side_by_side(rows.sparkSession, steps)[0]
 
 
 def run_intake(
-    objects: DataFrame, root: str, feed: Feed = SHIPPED, manifest: str | None = None
+    objects: DataFrame | Pieces,
+    root: str,
+    feed: Feed = SHIPPED,
+    manifest: str | None = None,
+    copy_files: bool = False,
 ) -> list[DayOutcome]:
     """Take in every day that has a file in ``objects``, all in the same few Spark jobs.
 
-    A day without an accepted file writes no rows and doesn't hold up the others.
+    A day without an accepted file writes no rows, loses those of an earlier run, and doesn't hold
+    up the others.
 
     Args:
-        manifest: The comma-separated names that are expected, if announced separately.
-            Differences from the accepted files are logged and change nothing.
+        manifest: The comma-separated names that are expected, if announced separately; by default
+            the gate's own manifest. Differences are logged and change nothing.
+        copy_files: Also copy each file, which must lie under ``root``, to the pass or fail zone.
+            Of files that share a destination the last by key is copied; all are taken in.
     """
-    verdicts = write_ledger(objects, root, feed)
-    days = sorted(gate.count_verdicts(verdicts).collect())
-    counts = {}
-    if any(day.n_accepted for day in days):
-        _warn_about_manifest(verdicts.where(gate.is_accepted()), manifest)
-        # Gating again is cheaper than shuffling the bodies to join them with the ledger.
-        judged = gate.file_verdicts(objects, feed)
-        accepted = judged.where(gate.is_accepted())
-        if _is_cut(objects):
+    pieces = Pieces.of(objects)
+    spark = pieces.rows.sparkSession
+    with staged(gate.verdicts_with_content(pieces.rows, feed), "judged-files") as judged:
+        verdicts, accepted = judged, judged.where(gate.is_accepted())
+        if pieces.is_cut:
+            verdicts = materialize(gate.merge_pieces(judged), "verdicts")
             accepted = gate.accepted_pieces(judged, verdicts)
-        counts = rebuild_days(accepted, len(days), root, feed)
-    return [
-        DayOutcome(
-            day.batch_date,
-            day.status,
-            None if day.n_accepted else gate.NONE_PASSED,
-            day.n_files,
-            day.n_accepted,
-            *counts.get(day.batch_date, RowCounts(0, 0)),
-        )
-        for day in days
-    ]
+        days = gating.count_days(verdicts)
+        failed = [day.batch_date for day in days if not day.n_accepted]
+
+        def write_rows() -> dict[date, RowCounts]:
+            intake_outputs(root, feed).clear(spark, failed)
+            if len(failed) == len(days):
+                return {}
+            return rebuild_days(accepted, len(days), root, feed, _expected(verdicts, manifest))
+
+        steps = [
+            write_rows,
+            lambda: gating.write_ledger(verdicts, root),
+            lambda: gating.write_manifest(verdicts, days, root),
+        ]
+        if copy_files:
+            steps.append(lambda: gating.copy_to_zones(verdicts, root))
+        counts = side_by_side(spark, steps)[0]
+    return [_outcome(day, counts.get(day.batch_date, RowCounts(0, 0))) for day in days]
 
 
 def run_daily_intake(
-    objects: DataFrame, root: str, day: date, feed: Feed = SHIPPED, manifest: str | None = None
+    objects: DataFrame | Pieces,
+    root: str,
+    day: date,
+    feed: Feed = SHIPPED,
+    manifest: str | None = None,
+    copy_files: bool = False,
 ) -> DayOutcome:
     """``run_intake`` for the folder of one day."""
-    outcomes = run_intake(select_batch(objects, day), root, feed, manifest)
+    pieces = Pieces.of(objects)
+    batch = Pieces(select_batch(pieces.rows, day), pieces.is_cut)
+    outcomes = run_intake(batch, root, feed, manifest, copy_files)
     outcome = outcomes[0] if outcomes else DayOutcome(day, gate.FAIL, gate.NO_FILES)
     log.log(logging.WARNING if outcome.reason else logging.INFO, "%s", outcome)
     return outcome
@@ -119,23 +147,15 @@ def gated_pipeline(
     manifest: str | None = None,
     copy_files: bool = False,
 ) -> DayOutcome:
-    """The daily run on real storage: from ``<root>/input/<ddMMyyyy>`` to the day's outputs.
-
-    With ``copy_files``, each file is also copied to its place in the pass or fail zone. Of files
-    that share a destination the last by key is copied; the rows of all are taken in.
-    """
-    outcome = run_daily_intake(read_landing_zone(spark, root, day), root, day, feed, manifest)
-    if copy_files and outcome.n_files:
-        verdicts = read_ledger(spark, root).where(F.col("batch_date") == day)
-        routes = verdicts.groupBy("dest_key").agg(F.max("object_key").alias("object_key"))
-        copy_objects(routes, root)
-    return outcome
+    """The daily run on real storage: from ``<root>/input/<ddMMyyyy>`` to the day's outputs."""
+    pieces = read_pieces(spark, root, landing_prefix(day))
+    return run_daily_intake(pieces, root, day, feed, manifest, copy_files)
 
 
 def stored_outcomes(spark: SparkSession, root: str, feed: Feed = SHIPPED) -> DataFrame:
     """Each day's outcome, counted from the ledger and the output folders as they are now."""
     outputs = intake_outputs(root, feed)
-    days = gate.count_verdicts(read_ledger(spark, root))
+    days = gate.count_verdicts(gating.read_ledger(spark, root))
     days = days.select("batch_date", "status", "n_files", "n_accepted")
     sides = {"n_pass": outputs.read_pass(spark), "n_reject": outputs.read_rejects(spark)}
     for name, rows in sides.items():
@@ -144,16 +164,20 @@ def stored_outcomes(spark: SparkSession, root: str, feed: Feed = SHIPPED) -> Dat
     return days.fillna(0, list(sides))
 
 
-def _is_cut(objects: DataFrame) -> bool:
-    return "piece_start" in objects.columns
+def warn_about_manifest(expected: DataFrame, read: DataFrame) -> None:
+    """Log how the ``file_name`` values of the two differ within each ``batch_date``."""
+    differences = manifest_diff(expected, read, ["batch_date"])
+    for side in differences.groupBy("side").agg(F.count("*"), F.min("file_name")).collect():
+        log.warning("Manifest differs from the files that were read: %s: %d, such as %r", *side)
 
 
-def _warn_about_manifest(accepted: DataFrame, manifest: str | None) -> None:
-    """Without an announced manifest, check the gate's own: a comma in a name would split it."""
+def _expected(verdicts: DataFrame, manifest: str | None) -> DataFrame:
+    own = gating.manifest_rows(verdicts)
     if manifest is None:
-        announced = accepted.select("batch_date", F.col("file_name").alias("files"))
-    else:
-        announced = accepted.select("batch_date").distinct().withColumn("files", F.lit(manifest))
-    differences = manifest_diff(parse_manifest(announced), accepted, ["batch_date"])
-    for side in differences.groupBy("side").agg(F.count("*"), F.min("file_name")).collect():
-        log.warning("Manifest differs from the accepted files: %s: %d, such as %r", *side)
+        return own
+    return parse_manifest(own.select("batch_date").distinct().withColumn("files", F.lit(manifest)))
+
+
+def _outcome(day: Row, counts: RowCounts) -> DayOutcome:
+    reason = None if day.n_accepted else gate.NONE_PASSED
+    return DayOutcome(day.batch_date, day.status, reason, day.n_files, day.n_accepted, *counts)

@@ -10,15 +10,16 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dropgate.feeds.listings import DESIGNED_RULES, LIMITS, SHIPPED, designed
-from dropgate.operators.cleanse import cleanse_batch
+from dropgate.models.columns import infer_columns
+from dropgate.operators.cleanse import both_sides, cleanse_batch
 from dropgate.operators.inventory import latest_batch
-from dropgate.plans import archive, intake, publishing, recovery, registry
+from dropgate.plans import archive, feedback, gating, intake, publishing, recovery, registry, replay
 from dropgate.plans import designed as strict
 from dropgate.plans.cleansing import CleanseJob
 from dropgate.sources.commits import Commits
 from dropgate.sources.outputs import CsvOutputs, TableOutputs
-from dropgate.sources.scratch import scratch_folder
-from dropgate.sources.tables import drop_files, job_runs, raw_listings
+from dropgate.sources.scratch import materialize, scratch_folder
+from dropgate.sources.tables import drop_files, job_runs, raw_listings, small_table, zone_objects
 
 # Jobs never read the clock, so that a rerun gives the same rows; this is the run time by default.
 RUN_AT = datetime(2026, 2, 13, 2, tzinfo=UTC)
@@ -30,10 +31,25 @@ def _new_table_name(prefix: str) -> str:
 
 def file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dropped file's verdict and destination, as written to the ledger."""
-    verdicts = intake.write_ledger(drop_files(spark, data_dir), scratch_folder(spark, "gate"))
+    verdicts = gating.judge_files(drop_files(spark, data_dir))
+    gating.write_ledger(verdicts, scratch_folder(spark, "gate"))
     return verdicts.select("object_key", "batch_date", "status", "reason", "dest_key")
 
 
+def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gate's hand-over to the job as written: each accepted file, and where to read it."""
+    verdicts, root = gating.judge_files(drop_files(spark, data_dir)), scratch_folder(spark, "gate")
+    gating.write_manifest(verdicts, gating.count_days(verdicts), root)
+    return gating.read_manifest(spark, root)
+
+
+def fill_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the pass and fail zones hold once every dropped file is stored in one of them."""
+    objects, root = drop_files(spark, data_dir), scratch_folder(spark, "zones")
+    routes = gating.store_in_zones(objects, gating.judge_files(objects), root)
+    return gating.zone_contents(spark, root, routes)
+
+
 def daily_intake(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The pass output of the daily run for ``day``, by default the last one with a file."""
     objects, root = drop_files(spark, data_dir), scratch_folder(spark, "daily-intake")
@@ -44,16 +60,35 @@ def daily_intake(spark: SparkSession, data_dir: str, day: date | None = None) ->
 
 def intake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's outcome after taking in all date folders at once."""
-    root = scratch_folder(spark, "backfill")
-    intake.run_intake(drop_files(spark, data_dir), root)
-    return intake.stored_outcomes(spark, root)
+    outcomes = intake.run_intake(drop_files(spark, data_dir), scratch_folder(spark, "backfill"))
+    return small_table(spark, outcomes, intake.OUTCOME_SCHEMA).drop("reason")
 
 
 def cleanse_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned valid rows, after writing each day's pass and reject folders."""
-    raw = raw_listings(spark, data_dir)
-    CleanseJob(raw, CsvOutputs(scratch_folder(spark, "cleansed"), SHIPPED)).run()
-    return cleanse_batch(raw, SHIPPED).passed.drop("file_name", "landed_at")
+    rows = materialize(both_sides(raw_listings(spark, data_dir), SHIPPED), "rows")
+    job = CleanseJob(rows, CsvOutputs(scratch_folder(spark, "cleansed"), SHIPPED))
+    job.run()
+    return job.sides.passed.drop("file_name", "landed_at")
+
+
+def replay_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and date folder what its outputs hold after all logged runs are carried out."""
+    inputs = [table(spark, data_dir) for table in (job_runs, zone_objects, raw_listings)]
+    return replay.replay_job_runs(*inputs, scratch_folder(spark, "sites"), SHIPPED)
+
+
+def locate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rejected record of the accepted files with its line and field, as reported."""
+    path = scratch_folder(spark, "located-rejects")
+    return feedback.locate_rejects(drop_files(spark, data_dir), path, SHIPPED)
+
+
+def remapped_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows recovered from each file with a wrong header, by the columns its values suggest."""
+    objects = drop_files(spark, data_dir)
+    proposals = infer_columns(objects, SHIPPED, with_held_out=False)
+    return recovery.remap_refused_files(objects, proposals, scratch_folder(spark, "remap"), SHIPPED)
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Second chances: for rows rejected over formatting, and files refused over their encoding."""
+"""Second chances: for rows rejected over formatting, and files refused for encoding or header."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropgate.feeds import Feed
+from dropgate.feeds.feed import column_name
 from dropgate.functions import csv_text, encodings
 from dropgate.functions.numbers import repair_count
-from dropgate.operators import cleanse, gate
+from dropgate.operators import cleanse, gate, records
 from dropgate.operators.inventory import batch_files
 from dropgate.sources.commits import Commits
+from dropgate.sources.folders import replace_parquet_table
 from dropgate.sources.outputs import TableOutputs
-from dropgate.sources.scratch import materialize
+from dropgate.sources.scratch import materialize, staged
 from dropgate.sources.tables import SCHEMAS
 
 
@@ -86,3 +88,44 @@ def recode_refused_files(objects: DataFrame, path: str, feed: Feed) -> DataFrame
     recovered = results.where(gate.is_accepted()).select("object_key", "modified_at", "body")
     recoded_files(objects.sparkSession, path).commit(recovered)
     return results.drop("modified_at", "body")
+
+
+def remap_refused_files(objects: DataFrame, proposals: DataFrame, root: str, feed: Feed) -> DataFrame:
+    """Read the files refused for their header by a proposed mapping, and clean what that gives.
+
+    A file passes if its mapping has every mandatory column; each column then takes the first
+    position mapped to it. The tables ``pass`` and ``reject`` under ``root`` are replaced by the
+    rows of the passed files, each with its ``object_key``. The files themselves stay as they are.
+
+    Args:
+        proposals: ``object_key``, ``position`` and ``predicted_column``, as from ``infer_columns``.
+
+    Returns per refused file its ``mapping``, ``status`` and numbers of records.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("position", "predicted_column")))
+    mappings = proposals.groupBy("object_key").agg(in_order["predicted_column"].alias("mapping"))
+    refused = gate.file_verdicts(objects, feed).where(F.col("reason") == gate.BAD_HEADER)
+    mapped = (
+        refused.select("object_key", "batch_date", "file_name", "text")
+        .join(materialize(mappings, "mappings"), "object_key", "left")
+        .withColumn("mapping", F.coalesce("mapping", F.array()))
+    )
+    mandatory = F.lit([column_name(header) for header in feed.mandatory])
+    status = gate.status_of(F.size(F.array_except(mandatory, "mapping")) == 0)
+    header = F.transform("mapping", lambda name: F.replace(name, F.lit("_"), F.lit(" ")))
+    counted = mapped.withColumns(
+        {"status": status, "header": header, "n_records": csv_text.count_data_records(F.col("text"))}
+    )
+
+    with staged(counted, "remapped-files") as files:
+        raw = records.csv_scan(files.where(gate.is_accepted()), feed)
+        with staged(cleanse.both_sides(raw, feed), "remapped-rows") as rows:
+            for side, own in zip(("pass", "reject"), cleanse.split_sides(rows)):
+                replace_parquet_table(own, f"{root}/{side}")
+            counts = rows.groupBy("object_key").agg(
+                F.count_if(F.isnull("reject_reason")).alias("n_pass"),
+                F.count("reject_reason").alias("n_reject"),
+            )
+            described = files.select("object_key", "batch_date", "mapping", "status", "n_records")
+            report = described.join(counts, "object_key", "left").fillna(0, ["n_pass", "n_reject"])
+            return materialize(report, "report")

@@ -16,21 +16,23 @@ _SCHEMA = (
     "guest_limit int, expiration_date date, data_lineage_id string, first_seen date, "
     "last_seen date, landed_at timestamp"
 )
+_COLUMNS = [column.split()[0] for column in _SCHEMA.split(",")]
 
 
 class Registry:
     """An address's current row is its newest by batch date, then arrival, then ``row_id``.
 
     A merge takes the maximum in that order, so it gives the same registry however the rows are
-    cut into increments, in whatever order these come, and if one comes twice. Each merge writes a
-    new version that is visible only when complete, so a stop midway leaves the last one in force.
+    cut into increments, in whatever order these come, and if one comes twice. It therefore stores
+    only its own addresses, and reading combines the increments, which are compacted as they pile
+    up. An increment is visible only when complete, so a stop midway changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._versions = Commits(spark, path, _SCHEMA)
+        self.increments = Commits(spark, path, _SCHEMA)
 
     def read(self) -> DataFrame:
-        return self._versions.latest().drop("landed_at")
+        return _current(self.increments.everything()).select(*_COLUMNS).drop("landed_at")
 
     def merge(self, raw: DataFrame) -> None:
         """Insert or update the addresses of the valid rows in ``raw``."""
@@ -42,16 +44,15 @@ class Registry:
             F.col("batch_date").alias("last_seen"),
             "landed_at",
         )
-        merged = (
-            self._versions.latest()
-            .unionByName(increment)
-            .groupBy("address_key")
-            .agg(
-                F.max(F.struct(*_RECENCY, *_VALUES)).alias("current"),
-                F.min("first_seen").alias("first_seen"),
-            )
-        )
-        self._versions.commit(merged.select("address_key", "first_seen", "current.*"))
+        self.increments.append(_current(increment), merge=_current)
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy("address_key").agg(
+        F.max(F.struct(*_RECENCY, *_VALUES)).alias("current"),
+        F.min("first_seen").alias("first_seen"),
+    )
+    return merged.select("address_key", "first_seen", "current.*")
 
 
 def by_arrival(raw: DataFrame, n_increments: int) -> Iterator[DataFrame]:

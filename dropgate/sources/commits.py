@@ -1,11 +1,19 @@
-"""Tables written as numbered commits, for jobs that must survive being stopped and repeated."""
+"""Tables that grow by numbered increments, for jobs that must survive being stopped and repeated.
 
-from collections.abc import Sequence
+A stream uses its batch id as the number and reads its state ``before`` that id, so a replayed batch
+computes the same rows and adds nothing.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dropgate.sources.hadoop import exists, finished_folders, verbatim
 
-from dropgate.sources.hadoop import finished_folders, verbatim
+# This many commits are compacted into one folder, as many of those into one again, and so on.
+FAN_IN = 16
 
 _FOLDER_PREFIX = "commit="
 
@@ -14,10 +22,9 @@ _FOLDER_PREFIX = "commit="
 class Commits:
     """Parquet folders ``commit=0``, ``commit=1``, ... under one path.
 
-    A commit is visible only once it is complete, and never changes afterwards. Commits can be
-    increments, read together with ``everything``, or whole versions, read with ``latest``. A
-    stream uses its batch id as the number and reads its state ``before`` that id, so a replayed
-    batch computes the same rows and adds nothing.
+    A commit is visible only once it is complete, and never changes afterwards. Commits can be whole
+    versions, read with ``latest``, or increments, added with ``append`` and read together with
+    ``everything``. Nothing is ever deleted here; ``superseded`` names what may go.
     """
 
     spark: SparkSession
@@ -25,39 +32,120 @@ class Commits:
     schema: str
 
     def numbers(self, before: int | None = None) -> list[int]:
-        names = finished_folders(self.spark, self.path)
+        names = finished_folders(self.spark, self.path, f"{_FOLDER_PREFIX}*")
         found = sorted(int(name.removeprefix(_FOLDER_PREFIX)) for name in names)
         return [number for number in found if before is None or number < before]
 
-    def commit(
-        self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def has(self, number: int) -> bool:
+        return self._is_finished(self._folder(range(number, number + 1)))
+
+    def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Write ``rows`` under ``number``, by default the next one, and return them as stored."""
-        done = self.numbers()
-        if number is None:
-            number = done[-1] + 1 if done else 0
-        if number not in done:
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "static")
-                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .partitionBy(*partition_by)
-                .parquet(self._folder(number))
-            )
-        return self._read([number])
+        number = self._next() if number is None else number
+        self._write(lambda: rows, range(number, number + 1))
+        return self._read([range(number, number + 1)])
+
+    def append(
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
+    ) -> DataFrame:
+        """``commit`` an increment, and compact each run of them that it completes with ``merge``.
+
+        A row is rewritten once per power of ``FAN_IN``, and a reader opens about as few folders.
+        """
+        number = self._next() if number is None else number
+        stored = self.commit(rows, number)
+        size = FAN_IN
+        while (number + 1) % size == 0:
+            run = range(number + 1 - size, number + 1)
+            self._write(lambda: merge(self._read(self._cover(run))), run)
+            size *= FAN_IN
+        return stored
 
     def latest(self, before: int | None = None) -> DataFrame:
-        return self._read(self.numbers(before)[-1:])
+        if before and self.has(before - 1):
+            return self._read([range(before - 1, before)])
+        return self._read([range(number, number + 1) for number in self.numbers(before)[-1:]])
 
     def everything(self, before: int | None = None) -> DataFrame:
-        return self._read(self.numbers(before))
+        return self._read(self._cover(range(self._next() if before is None else before)))
+
+    def superseded(self) -> list[str]:
+        """The folders of increments that a compaction has replaced, for a retention rule."""
+        needed = self._cover(range(self._next()))
+        return [self._folder(run) for run in self._runs() if run not in needed]
+
+    def _runs(self) -> list[range]:
+        names = finished_folders(self.spark, f"{self.path}/compacted", "*")
+        compacted = [range(*map(int, name.split("-"))) for name in names]
+        return compacted + [range(number, number + 1) for number in self.numbers()]
+
+    def _next(self) -> int:
+        return max((run.stop for run in self._runs()), default=0)
+
+    def _cover(self, wanted: range) -> list[range]:
+        """The fewest stored runs that together hold the ``wanted`` commits."""
+        chosen, reached = [], wanted.start
+        for run in sorted(self._runs(), key=lambda run: (run.start, -run.stop)):
+            if run.start >= reached and run.stop <= wanted.stop:
+                chosen.append(run)
+                reached = run.stop
+        return chosen
+
+    def _folder(self, run: range) -> str:
+        name = f"{_FOLDER_PREFIX}{run.start}" if len(run) == 1 else f"compacted/{run.start}-{run.stop}"
+        return f"{self.path}/{name}"
+
+    def _is_finished(self, folder: str) -> bool:
+        return exists(self.spark, f"{folder}/_SUCCESS")
+
+    def _write(self, rows: Callable[[], DataFrame], run: range) -> None:
+        if not self._is_finished(self._folder(run)):
+            writer = rows().write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.mode("overwrite").parquet(self._folder(run))
+
+    def _read(self, runs: Sequence[range]) -> DataFrame:
+        folders = [verbatim(self._folder(run)) for run in runs]
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+
+@dataclass(frozen=True)
+class PartitionedLog:
+    """Increments stored by key first, as ``<by>=value/commit=number``.
+
+    A batch writes, lists and reads only the keys that it concerns, however long the history. Its
+    folders appear one by one, and writing the same number again replaces them.
+
+    Attributes:
+        schema: The columns. The last one is the key, a date or a small integer.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    @property
+    def by(self) -> str:
+        return self.schema.rpartition(",")[2].split()[0]
+
+    def put(self, rows: DataFrame, number: int) -> None:
+        numbered = rows.hint("rebalance", self.by).withColumn("commit", F.lit(number))
+        writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.by, "commit").parquet(self.path)
+
+    def add(self, rows: DataFrame) -> None:
+        """Add rows outside any batch. They count as earlier than all, and are added every time."""
+        numbered = rows.hint("rebalance", self.by).withColumn("commit", F.lit(-1))
+        numbered.write.mode("append").partitionBy(self.by, "commit").parquet(self.path)
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{_FOLDER_PREFIX}{number}"
+    def read(self, keys: Iterable | None = None, before: int | None = None) -> DataFrame:
+        wanted = [self.path] if keys is None else [f"{self.path}/{self.by}={key}" for key in keys]
+        folders = [verbatim(folder) for folder in wanted if exists(self.spark, folder)]
+        reader = self.spark.read.schema(f"{self.schema}, commit bigint")
+        rows = (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
+        return (rows if before is None else rows.where(F.col("commit") < before)).drop("commit")
 
-    def _read(self, numbers: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if not numbers:
-            return reader.parquet()
-        folders = [verbatim(self._folder(number)) for number in numbers]
-        return reader.option("basePath", self.path).parquet(*folders).drop("commit")
+    def keys_of(self, rows: DataFrame) -> list:
+        return [row[0] for row in rows.select(self.by).distinct().collect()]

@@ -51,6 +51,11 @@ def replace_csv_folders(
         _replacing(headers, by).options(header="false", **_CSV_DIALECT).csv(path)
 
 
+def replace_csv_folder(rows: DataFrame, path: str) -> None:
+    """Write headed CSV in the same dialect to exactly this folder; no rows leave a header."""
+    rows.write.mode("overwrite").options(header="true", **_CSV_DIALECT).csv(path)
+
+
 def read_csv_folders(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what ``replace_csv_folders`` wrote. ``schema`` also types the folder columns."""
     reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS)
@@ -71,6 +76,14 @@ def replace_parquet_folders(
             rows.drop(by).limit(0).write.mode("overwrite").parquet(folder)
 
 
+def replace_parquet_table(
+    rows: DataFrame, path: str, by: str = "batch_date", sorted_by: Sequence[str] = ()
+) -> None:
+    """Replace a whole table, with one folder per value of ``by``; a hot value is split."""
+    writer = rows.hint("rebalance", by).sortWithinPartitions(by, *sorted_by).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "static").partitionBy(by).parquet(path)
+
+
 def read_parquet_folders(spark: SparkSession, path: str, schema: str) -> DataFrame:
     reader = spark.read.schema(schema)
     return reader.parquet(verbatim(path)) if exists(spark, path) else reader.parquet()

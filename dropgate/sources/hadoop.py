@@ -29,8 +29,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders directly under ``parent`` whose write ran to its end."""
-    file_system, pattern = open_path(spark, f"{verbatim(parent)}/*/_SUCCESS")
+def finished_folders(spark: SparkSession, parent: str, names: str) -> list[str]:
+    """The folders directly under ``parent`` that match ``names`` and were written to the end."""
+    file_system, pattern = open_path(spark, f"{verbatim(parent)}/{names}/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     return [marker.getPath().getParent().getName() for marker in markers]

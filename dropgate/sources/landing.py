@@ -1,10 +1,11 @@
-"""The landing zone on real storage, read as rows of ``object_key``, ``modified_at`` and ``body``.
+"""Files on real storage, as rows of ``object_key``, ``modified_at`` and ``body``.
 
-A large CSV file comes as several rows, its pieces. Each is cut between records and starts with the
-file's header, so it reads like a small file, and no task has to hold or scan the whole. The jobs
-put the pieces' verdicts and counts together again.
+``read_objects`` and ``read_landing_zone`` give every file once and whole, like a stored table of
+files. The jobs that only need records take ``Pieces`` instead, in which a huge file is no burden.
+Either way ordinary files are read by Spark's own source.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -14,8 +15,8 @@ from dropgate.functions import csv_text
 from dropgate.functions.keys import INPUT_PREFIX, input_folder, is_csv
 from dropgate.functions.text import BYTE_ORDER_MARK
 from dropgate.sources.folders import read_parquet_folders
-from dropgate.sources.hadoop import verbatim
-from dropgate.sources.objects import list_objects, read_ranges
+from dropgate.sources.hadoop import exists, qualified, verbatim
+from dropgate.sources.objects import LISTING_SCHEMA, list_objects, read_ranges
 from dropgate.sources.scratch import materialize
 
 # A task holds about ten copies of a piece while it decodes and splits it.
@@ -23,48 +24,109 @@ PIECE_BYTES = 8 * 2**20
 
 _LINE_SEARCH_BYTES = 2**16
 _FILE = ("object_key", "modified_at", "size_bytes")
-_LISTING_SCHEMA = "object_key string, modified_at timestamp, size_bytes bigint"
+_OBJECT = ("object_key", "modified_at", "body")
+# Spark's file sources skip these names, and Hadoop can't open a name with a colon.
+_OVERLOOKED_NAME = r"/[_.]|\._COPYING_(/|\z)|:"
+
+
+@dataclass(frozen=True)
+class Pieces:
+    """Files prepared for reading their records. It is no DataFrame, as a row needn't be a file.
+
+    A large CSV file is several ``rows``. Each is cut between records and starts with the file's
+    header, so it reads like a small file. A large file that can only be refused comes with just
+    what shows that: nothing if it lacks the suffix, and one faulty stretch if it isn't UTF-8.
+    """
+
+    rows: DataFrame
+    is_cut: bool
+
+    @classmethod
+    def of(cls, files: "DataFrame | Pieces") -> "Pieces":
+        return files if isinstance(files, Pieces) else cls(files, is_cut=False)
+
+
+def landing_prefix(day: date | None = None) -> str:
+    return input_folder(day) if day else INPUT_PREFIX
 
 
 def read_landing_zone(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
-    """The objects under ``<root>/input``, or only those in the folder of ``day``.
+    """The objects under ``<root>/input``, or only those in the folder of ``day``."""
+    return read_objects(spark, root, landing_prefix(day))
+
 
-    The listing is taken once, so every step of a run sees the same files even while more arrive.
+def read_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """Every file under the folder ``prefix``, whole. One of over 2 GB fails the read.
+
+    The files are listed now, so every step of a run sees the same ones even while more arrive.
     """
-    prefix = input_folder(day) if day else INPUT_PREFIX
-    return read_files(materialize(list_objects(spark, root, prefix), "listing"), root)
+    listing = list_objects(spark, root, prefix)
+    return _ordinary_files(spark, root, prefix).unionByName(_whole(listing.where(_overlooked()), root))
+
+
+def read_pieces(spark: SparkSession, root: str, prefix: str) -> Pieces:
+    """The files of ``read_objects``, of any size, for reading their records."""
+    listing = list_objects(spark, root, prefix)
+    special = read_listed(listing.where(_overlooked() | (F.col("size_bytes") > PIECE_BYTES)), root)
+    ordinary = _ordinary_files(spark, root, prefix, max_bytes=PIECE_BYTES)
+    return Pieces(ordinary.unionByName(special.rows), special.is_cut)
+
+
+def read_listed(files: DataFrame, root: str) -> Pieces:
+    """Exactly the files of a stored listing, for reading their records."""
+    is_large = F.col("size_bytes") > PIECE_BYTES
+    needs_cutting = is_large & is_csv(F.col("object_key"))
+    unread = F.when(is_large, 0).otherwise(F.col("size_bytes"))
+    uncut = _whole(files.where(~needs_cutting).withColumn("size_bytes", unread), root)
+    large = files.where(needs_cutting)
+    if large.isEmpty():
+        return Pieces(uncut, is_cut=False)
+
+    ranges = materialize(_cut_between_records(_describe_chunks(large, root)), "pieces")
+    body = F.concat(F.coalesce("header", F.lit(b"")), "body")
+    pieces = read_ranges(ranges, root).withColumn("body", body).select(*_OBJECT)
+    return Pieces(uncut.unionByName(pieces), is_cut=True)
 
 
 def stream_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Add the files that are new under ``<root>/input`` to a log, and return that as a stream.
 
-    The rows are those of a listing, for ``read_files``. A file arrives once, whatever its age, and
-    not again if it is rewritten under its old key.
+    The rows are those of a listing, for ``read_listed``. A file arrives once, whatever its age,
+    and not again if it is rewritten under its old key.
     """
     log = f"{root}/arrivals"
-    known = read_parquet_folders(spark, log, _LISTING_SCHEMA)
+    known = read_parquet_folders(spark, log, LISTING_SCHEMA)
     new = list_objects(spark, root, INPUT_PREFIX).join(known, "object_key", "left_anti")
     new.hint("rebalance").write.mode("append").parquet(log)
-    return spark.readStream.schema(_LISTING_SCHEMA).parquet(verbatim(log))
-
-
-def read_files(files: DataFrame, root: str) -> DataFrame:
-    """From a stored listing to the objects. If any file is cut, the rows have a ``piece_start``.
-
-    A large file without the CSV suffix is refused for that alone, so only its start is read.
-    """
-    needs_cutting = is_csv(F.col("object_key")) & (F.col("size_bytes") > PIECE_BYTES)
-    whole = files.where(~needs_cutting).withColumns(
-        {"start": F.lit(0).cast("bigint"), "end": F.least("size_bytes", F.lit(PIECE_BYTES))}
+    return spark.readStream.schema(LISTING_SCHEMA).parquet(verbatim(log))
+
+
+def _overlooked() -> Column:
+    return (F.col("size_bytes") == 0) | F.col("object_key").rlike(_OVERLOOKED_NAME)
+
+
+def _ordinary_files(
+    spark: SparkSession, root: str, prefix: str, max_bytes: int | None = None
+) -> DataFrame:
+    """The files that aren't ``_overlooked``. Filters on ``_metadata`` apply before any is opened."""
+    folder = f"{root}/{prefix}"
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = reader.load(verbatim(folder) if exists(spark, folder) else [])
+    skipped = len(qualified(spark, root).rstrip("/")) + 1
+    # Unlike ``path``, this spelling is percent-encoded, but it leaves a plus sign as it is.
+    listed_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    size = F.col("_metadata.file_size")
+    wanted = (size > 0) & ~F.substr(listed_path, F.lit(skipped + 1)).rlike(_OVERLOOKED_NAME)
+    return files.where(wanted & (size <= max_bytes) if max_bytes else wanted).select(
+        F.substr("path", F.lit(skipped + 1)).alias("object_key"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").alias("body"),
     )
-    large = files.where(needs_cutting)
-    if large.isEmpty():
-        return read_ranges(whole, root).select("object_key", "modified_at", "body")
 
-    pieces = materialize(_cut_between_records(_describe_chunks(large, root)), "pieces")
-    rows = read_ranges(pieces.unionByName(whole, allowMissingColumns=True), root)
-    body = F.concat(F.coalesce("header", F.lit(b"")), "body").alias("body")
-    return rows.select("object_key", "modified_at", body, F.col("start").alias("piece_start"))
+
+def _whole(files: DataFrame, root: str) -> DataFrame:
+    ranges = files.withColumns({"start": F.lit(0).cast("bigint"), "end": F.col("size_bytes")})
+    return read_ranges(ranges, root).select(*_OBJECT)
 
 
 def _in_file() -> WindowSpec:
@@ -77,19 +139,28 @@ def _until_next_start(ranges: DataFrame) -> DataFrame:
     return inside.withColumn("end", F.coalesce(F.lead("start").over(_in_file()), "size_bytes"))
 
 
+def _find_line_starts(probes: DataFrame, root: str, n_bytes: int) -> DataFrame:
+    """Add ``line_start``: the first after ``start`` within ``n_bytes``, or null."""
+    start = F.col("start")
+    ranges = probes.select(*_FILE, start, F.least(start + n_bytes, "size_bytes").alias("end"))
+    line_end = F.regexp_instr(F.decode("body", "ISO-8859-1"), F.lit(r"\n|\r(?=[^\n])"))
+    line_start = F.when(start == 0, start).otherwise(start + F.nullif(line_end, F.lit(0)))
+    found = read_ranges(ranges, root).select(*_FILE, start, line_start.alias("line_start"))
+    return materialize(found, "line-starts")
+
+
 def _describe_chunks(files: DataFrame, root: str) -> DataFrame:
     """Cut the files at line ends, and read each chunk both as if inside quotes and as if not."""
     start = F.col("start")
     offsets = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(PIECE_BYTES))
-    probe_end = F.least(start + min(_LINE_SEARCH_BYTES, PIECE_BYTES), "size_bytes")
-    probes = files.withColumn("start", F.explode(offsets)).withColumn("end", probe_end)
-    line_end = F.nullif(F.instr(F.decode("body", "ISO-8859-1"), "\n"), F.lit(0))
-    line_start = F.when(start == 0, start).otherwise(start + line_end).alias("start")
-    starts = materialize(read_ranges(probes, root).select(*_FILE, line_start), "line-starts")
+    probes = files.withColumn("start", F.explode(offsets))
+    near = _find_line_starts(probes, root, min(_LINE_SEARCH_BYTES, PIECE_BYTES))
+    far = _find_line_starts(near.where("line_start IS NULL"), root, PIECE_BYTES + 1)
+    starts = near.unionByName(far).select(*_FILE, F.col("line_start").alias("start"))
 
     bytes_as_text = F.col("body").cast("string")
     text = F.when(start == 0, csv_text.drop_byte_order_mark(bytes_as_text)).otherwise(bytes_as_text)
-    chunks = read_ranges(_until_next_start(starts), root).withColumn("text", text)
+    chunks = read_ranges(_until_next_start(starts.distinct()), root).withColumn("text", text)
     as_if_quoted = F.concat(F.lit('"'), "text")
     described = chunks.select(
         *_FILE,
@@ -119,7 +190,7 @@ def _ends_in_quotes() -> Column:
 def _cut_between_records(chunks: DataFrame) -> DataFrame:
     """The byte ranges of the pieces, with the ``header`` to put before all but the first.
 
-    Of a file that isn't UTF-8 only the first chunk that shows it is passed on.
+    A file that isn't UTF-8 has no records, so only the first chunk that shows it is passed on.
     """
     start, whole_file = F.col("start"), Window.partitionBy("object_key")
     chunks = chunks.withColumns(

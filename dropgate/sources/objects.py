@@ -1,13 +1,17 @@
-"""Listing, reading and copying stored objects in tasks.
+"""What Spark's file sources can't do with stored objects, done in tasks.
 
-Spark's file sources skip empty files and names that start with ``_`` or ``.``, yet senders drop
-such files and are owed a verdict on them. So these steps go through Arrow's file systems, which
-take local paths and ``s3``, ``gs`` and ``hdfs`` addresses. Keys are relative to a ``root``.
+They skip empty files and names that start with ``_`` or ``.``, yet senders drop such files and are
+owed a verdict on them. Nor can they read part of a file, or write one under a given name. These
+steps go through Arrow's file systems, which take local paths and ``s3``, ``gs`` and ``hdfs``
+addresses. Keys are relative to a ``root``.
 """
 
 import os
+import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
+from itertools import islice
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -16,10 +20,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-_BYTES_PER_TASK = 128 * 2**20
+from dropgate.sources.scratch import materialize
+from dropgate.sources.shipping import ship_library
+
+LISTING_SCHEMA = "object_key string, modified_at timestamp, size_bytes bigint"
+
 _BYTES_PER_BATCH = 4 * 2**20
-_COST_OF_OPENING = 2**20
 _ENTRIES_PER_BATCH = 10_000
+# Files are written here and then renamed, so that no other folder ever holds half a file.
+_UNFINISHED = "unfinished/"
 
 _ENTRY_SCHEMA = "object_key string, size_bytes bigint, micros bigint"
 _ENTRY = pa.schema({"object_key": pa.string(), "size_bytes": pa.int64(), "micros": pa.int64()})
@@ -28,68 +37,85 @@ Batches = Iterable[pa.RecordBatch]
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """Key, size and time of every file under the folder ``prefix``; tasks walk its subfolders."""
-    address = _address(root)
-    top = spark.range(1, numPartitions=1).select(F.lit(prefix).alias("object_key"))
-    children = top.mapInArrow(partial(_open_folders, address, False), _ENTRY_SCHEMA)
-    spread = children.repartition(spark.sparkContext.defaultParallelism, "object_key")
-    files = spread.mapInArrow(partial(_open_folders, address, True), _ENTRY_SCHEMA)
-    return files.withColumn("modified_at", F.timestamp_micros("micros")).drop("micros")
+    """Key, time and size of every file under the folder ``prefix``, as a stored table.
+
+    The tree is walked level by level, with the folders of a level dealt out to all tasks.
+    """
+    ship_library(spark)
+    is_folder = F.col("object_key").endswith("/")
+    folders = spark.range(1, numPartitions=1).select(F.lit(prefix).alias("object_key"))
+    files = None
+    while True:
+        opened = folders.mapInArrow(partial(_open_folders, _address(root)), _ENTRY_SCHEMA)
+        level = materialize(opened, "listing")
+        files = level if files is None else files.unionByName(level)
+        if level.where(is_folder).isEmpty():
+            modified_at = F.timestamp_micros("micros").alias("modified_at")
+            return files.where(~is_folder).select("object_key", modified_at, "size_bytes")
+        folders = _spread(level.where(is_folder), "object_key")
 
 
 def read_ranges(ranges: DataFrame, root: str) -> DataFrame:
     """Add ``body``: the bytes of ``object_key`` from ``start`` up to ``end``."""
-    cost = F.col("end") - F.col("start") + _COST_OF_OPENING
-    total = ranges.agg(F.sum(cost)).first()[0] or 0
-    tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, total // _BYTES_PER_TASK)
     schema = StructType([*ranges.schema, StructField("body", BinaryType())])
-    spread = ranges.repartition(tasks, "object_key", "start")
-    return spread.mapInArrow(partial(_read, _address(root)), schema)
+    return _spread(ranges, "object_key", "start").mapInArrow(partial(_read, _address(root)), schema)
 
 
 def copy_objects(routes: DataFrame, root: str) -> None:
     """Copy each ``object_key`` to its ``dest_key``. A repeated task copies the same bytes again."""
-    tasks = routes.sparkSession.sparkContext.defaultParallelism
-    spread = routes.select("object_key", "dest_key").repartition(tasks, "dest_key")
+    spread = _spread(routes.select("object_key", "dest_key"), "dest_key")
     spread.foreachPartition(partial(_copy, _address(root)))
 
 
+def put_objects(objects: DataFrame, root: str) -> None:
+    """Store each ``body`` under its ``dest_key``, which must be unique, without a shuffle."""
+    ship_library(objects.sparkSession)
+    objects.select("dest_key", "body").foreachPartition(partial(_put, _address(root)))
+
+
+def connect(root: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for ``root``, and the path there with a final slash."""
+    file_system, path = fs.FileSystem.from_uri(_address(root))
+    return file_system, path.rstrip("/") + "/"
+
+
 def _address(root: str) -> str:
+    """Hadoop's spelling of a path, which is never percent-encoded, as Arrow takes it."""
     scheme = urlparse(root).scheme
+    if scheme == "file":
+        return "/" + root.removeprefix("file:").lstrip("/")
     if not scheme:
         return os.path.abspath(root)
     return "s3" + root.removeprefix(scheme) if scheme == "s3a" else root
 
 
-def _connect(address: str) -> tuple[fs.FileSystem, str]:
-    file_system, path = fs.FileSystem.from_uri(address)
-    return file_system, path.rstrip("/") + "/"
+def _spread(rows: DataFrame, *by: str) -> DataFrame:
+    """A row is small but stands for slow work, so the number of tasks is given, not adapted."""
+    ship_library(rows.sparkSession)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
-def _open_folders(address: str, recursive: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder, a key ending in a slash, by what it holds."""
-    file_system, base = _connect(address)
+def _open_folders(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """What each folder holds directly. A folder's key ends in a slash."""
+    file_system, base = connect(root)
 
     def contents(folder: str) -> Iterator[dict]:
-        path = (base + folder).rstrip("/")
-        selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
+        selector = fs.FileSelector((base + folder).rstrip("/"), allow_not_found=True)
         for info in file_system.get_file_info(selector):
             key = info.path.removeprefix(base)
             if info.is_file:
                 yield {"object_key": key, "size_bytes": info.size, "micros": info.mtime_ns // 1000}
-            elif info.type == fs.FileType.Directory and not recursive:
+            elif info.type == fs.FileType.Directory:
                 yield {"object_key": key + "/"}
 
-    for batch in batches:
-        entries = []
-        for entry in batch.to_pylist():
-            key = entry["object_key"]
-            entries.extend(contents(key) if key.endswith("/") else [entry])
-        yield from pa.Table.from_pylist(entries, _ENTRY).to_batches(_ENTRIES_PER_BATCH)
+    folders = (key for batch in batches for key in batch["object_key"].to_pylist())
+    entries = (entry for folder in folders for entry in contents(folder))
+    while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _ENTRY)
 
 
-def _read(address: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    file_system, base = _connect(address)
+def _read(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    file_system, base = connect(root)
     for batch in batches:
         ranges = batch.select(["object_key", "start", "end"]).to_pylist()
         bodies, n_bytes = [], 0
@@ -103,8 +129,27 @@ def _read(address: str, batches: Batches) -> Iterator[pa.RecordBatch]:
                 bodies, n_bytes = [], 0
 
 
-def _copy(address: str, routes: Iterable[Row]) -> None:
-    file_system, base = _connect(address)
+def _copy(root: str, routes: Iterable[Row]) -> None:
+    file_system, base = connect(root)
     for route in routes:
-        file_system.create_dir((base + route.dest_key).rpartition("/")[0])
-        file_system.copy_file(base + route.object_key, base + route.dest_key)
+        with _whole_or_not_at_all(file_system, base, route.dest_key) as path:
+            file_system.copy_file(base + route.object_key, path)
+
+
+def _put(root: str, objects: Iterable[Row]) -> None:
+    file_system, base = connect(root)
+    for stored in objects:
+        with (
+            _whole_or_not_at_all(file_system, base, stored.dest_key) as path,
+            file_system.open_output_stream(path, compression=None) as file,
+        ):
+            file.write(stored.body)
+
+
+@contextmanager
+def _whole_or_not_at_all(file_system: fs.FileSystem, base: str, key: str) -> Iterator[str]:
+    unfinished = base + _UNFINISHED + uuid.uuid4().hex
+    for path in (unfinished, base + key):
+        file_system.create_dir(path.rpartition("/")[0])
+    yield unfinished
+    file_system.move(unfinished, base + key)

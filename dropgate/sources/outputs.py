@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from dropgate.feeds import Feed
 from dropgate.functions.dates import FOLDER_DATE
-from dropgate.functions.keys import date_folder
+from dropgate.functions.keys import date_folder, folder_name
 from dropgate.sources import folders
+from dropgate.sources.hadoop import exists
 
 REASON_HEADER = "Reject_Reason"
 
@@ -47,6 +48,16 @@ class CsvOutputs:
     def write_rejects(self, rows: DataFrame, emptied: Sequence[date] = ()) -> None:
         self._write(rows, "reject", reject_headers(self.feed), emptied)
 
+    def clear(self, spark: SparkSession, days: Sequence[date]) -> None:
+        """Empty the folders that these days have, and make none for a day that has none."""
+        for side, schema, write in (
+            ("pass", pass_schema(self.feed), self.write_pass),
+            ("reject", reject_schema(self.feed), self.write_rejects),
+        ):
+            folder = f"{self.root}/{side}/date_folder="
+            if filled := [day for day in days if exists(spark, folder + folder_name(day))]:
+                write(spark.read.schema(f"batch_date date, {schema}").parquet(), filled)
+
     def read_pass(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "pass", pass_schema(self.feed))
 

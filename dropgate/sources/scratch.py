@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 
@@ -42,16 +42,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``materialize`` for the length of a ``with`` block, for tables too large to leave behind."""
     own_folder = scratch_folder(rows.sparkSession, label)
     try:
-        yield _write_and_read(rows, own_folder)
+        yield _write_and_read(rows, own_folder, partition_by)
     finally:
         file_system, path = open_path(rows.sparkSession, own_folder)
         file_system.delete(path, True)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(verbatim(folder))

@@ -4,10 +4,13 @@ import tempfile
 import zipfile
 from functools import cache
 from pathlib import Path
+from threading import Lock
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _PACKAGE = Path(__file__).resolve().parent.parent
+_ONE_AT_A_TIME = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -16,11 +19,12 @@ def ship_library(spark: SparkSession) -> None:
     A package that was itself loaded from an archive came with ``--py-files`` and is there already.
     """
     if _PACKAGE.is_dir():
-        _ship(spark.sparkContext)
+        with _ONE_AT_A_TIME:
+            _ship(spark.sparkContext)
 
 
 @cache
-def _ship(context) -> None:
+def _ship(context: SparkContext) -> None:
     # Executors fetch the archive through Spark, so it needs no shared folder.
     archive = Path(tempfile.mkdtemp(prefix="dropgate-")) / f"{_PACKAGE.name}-modules.zip"
     with zipfile.ZipFile(archive, "w") as modules:

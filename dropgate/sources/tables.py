@@ -1,6 +1,12 @@
 """The Parquet tables that describe an intake, each stored as ``<data_dir>/<name>.parquet``."""
 
+from collections.abc import Sequence
+from dataclasses import asdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "drop_files": "object_key string, modified_at timestamp, body binary",
@@ -22,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def small_table(spark: SparkSession, records: Sequence, schema: str) -> DataFrame:
+    """A few dataclass records as a table. Going through Arrow, it needs no Python worker."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist(list(map(asdict, records)), arrow_schema))
+
+
 def drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing zone: one row per stored object, with its bytes."""
     return read_table(spark, data_dir, "drop_files")

@@ -7,9 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from dropgate.feeds import Feed
 from dropgate.feeds.listings import SHIPPED
 from dropgate.operators import gate
+from dropgate.plans import gating
 from dropgate.plans.intake import intake_outputs, rebuild_days
-from dropgate.sources.commits import Commits
-from dropgate.sources.landing import read_files, stream_arrivals
+from dropgate.sources.commits import Commits, PartitionedLog
+from dropgate.sources.landing import read_listed, stream_arrivals
+from dropgate.sources.scratch import staged
 from dropgate.streaming.running import StreamJob, drain
 
 _GATED_SCHEMA = f"header array<string>, text string, {gate.LEDGER_SCHEMA}"
@@ -23,14 +25,18 @@ class IncrementalIntake(StreamJob):
     """Gate each arriving file once, and rebuild only the days that got an accepted one.
 
     The text is kept with the verdicts, by day, and a day is always rebuilt from all of it. Its
-    outputs therefore equal those of the daily run, whenever and however often a batch runs.
+    outputs therefore equal those of the daily run, whenever and however often a batch runs, and a
+    batch never looks at another day. With ``copy_files`` it also fills the pass and fail zones.
     """
 
-    def __init__(self, spark: SparkSession, root: str, feed: Feed = SHIPPED) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, feed: Feed = SHIPPED, copy_files: bool = False
+    ) -> None:
         super().__init__(spark, root)
         self.feed = feed
+        self.copy_files = copy_files
         self.outputs = intake_outputs(root, feed)
-        self._gated = Commits(spark, f"{root}/gated", _GATED_SCHEMA)
+        self._gated = PartitionedLog(spark, f"{root}/gated", _GATED_SCHEMA)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         """``arrivals`` are objects with their ``body``, or a listing of files under the root."""
@@ -38,33 +44,40 @@ class IncrementalIntake(StreamJob):
 
     def _process(self, arrivals: DataFrame, batch_id: int) -> None:
         is_listing = "body" not in arrivals.columns
-        objects = read_files(arrivals, self.root) if is_listing else arrivals
-        # A piece without a usable record may still belong to an accepted file.
-        is_needed = gate.is_accepted() | (F.col("reason") == gate.NO_CONTENT)
-        content = [F.when(is_needed, F.col(name)).alias(name) for name in ("header", "text")]
-        verdicts = gate.file_verdicts(objects, self.feed).select(*content, *gate.LEDGER_COLUMNS)
-        by_day = verdicts.hint("rebalance", "batch_date")
-        arrived = self._gated.commit(by_day, batch_id, partition_by=["batch_date"])
-
-        days = arrived.where(gate.is_accepted()).select("batch_date").distinct().collect()
+        objects = read_listed(arrivals, self.root).rows if is_listing else arrivals
+        with staged(gate.verdicts_with_content(objects, self.feed), "judged-files") as arrived:
+            self._gated.put(arrived, batch_id)
+            days = self._gated.keys_of(arrived.where(gate.is_accepted()))
+            if self.copy_files:
+                self._fill_zones(arrived, None if is_listing else objects)
         if days:
-            is_touched = F.col("batch_date").isin([day.batch_date for day in days])
-            stored = self._gated.everything().where(is_touched)
+            stored = self._gated.read(days)
             accepted = stored.where(gate.is_accepted())
             if is_listing:
                 accepted = gate.accepted_pieces(stored, gate.merge_pieces(stored))
             rebuild_days(accepted, len(days), self.root, self.feed)
 
+    def _fill_zones(self, arrived: DataFrame, objects: DataFrame | None) -> None:
+        """Store the new files that are the last by key of all that share their destination."""
+        known = gate.merge_pieces(self._gated.read(self._gated.keys_of(arrived)))
+        winners = gating.zone_routes(known).join(arrived, "object_key", "left_semi")
+        if objects is None:
+            gating.copy_to_zones(winners, self.root)
+        else:
+            gating.store_in_zones(objects, winners, self.root)
+
     def ledger(self) -> DataFrame:
-        return gate.merge_pieces(self._gated.everything()).select(*gate.LEDGER_COLUMNS)
+        return gate.merge_pieces(self._gated.read()).select(*gate.LEDGER_COLUMNS)
 
     def status(self) -> DataFrame:
         return gate.count_verdicts(self.ledger())
 
 
-def incremental_ingest(spark: SparkSession, root: str, feed: Feed = SHIPPED) -> IncrementalIntake:
+def incremental_ingest(
+    spark: SparkSession, root: str, feed: Feed = SHIPPED, copy_files: bool = False
+) -> IncrementalIntake:
     """Take in the files that have landed under ``<root>/input`` since the last call."""
-    job = IncrementalIntake(spark, root, feed)
+    job = IncrementalIntake(spark, root, feed, copy_files)
     drain(job.writer(stream_arrivals(spark, root)))
     return job
 
@@ -82,7 +95,7 @@ class BatchStatus(StreamJob):
         return self._checkpointed(gate.ledger_rows(objects, self.feed)).foreachBatch(self._process)
 
     def _process(self, verdicts: DataFrame, batch_id: int) -> None:
-        arrived = gate.count_verdicts(self._ledger.commit(verdicts, batch_id))
+        arrived = gate.count_verdicts(self._ledger.append(verdicts, batch_id))
         days = self._status.latest(before=batch_id).unionByName(arrived).groupBy("batch_date")
         current = days.agg(
             gate.status_of(F.sum("n_accepted") > 0).alias("status"),

@@ -1,8 +1,5 @@
 """Jobs on the stream of raw rows."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,8 +8,7 @@ from dropgate.feeds import Feed
 from dropgate.feeds.listings import SHIPPED
 from dropgate.functions.text import record_digest
 from dropgate.operators.cleanse import cleanse_batch
-from dropgate.sources.commits import Commits
-from dropgate.sources.folders import read_parquet_folders
+from dropgate.sources.commits import Commits, PartitionedLog
 from dropgate.sources.outputs import pass_schema, reject_schema
 from dropgate.streaming.running import StreamJob
 
@@ -26,8 +22,8 @@ _WINDOW_SCHEMA = (
 class StreamCleanse(StreamJob):
     """Append each row exactly once, cleaned to the pass table or raw to the quarantine.
 
-    Both tables get one commit per batch. After a stop between the two, the replayed batch finds
-    the first one done and adds only the second.
+    Both tables get one commit per batch, and are compacted as these pile up. After a stop between
+    the two, the replayed batch finds the first one done and adds only the second.
     """
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed = SHIPPED) -> None:
@@ -41,38 +37,40 @@ class StreamCleanse(StreamJob):
 
     def _process(self, raw: DataFrame, batch_id: int) -> None:
         passed, rejected = cleanse_batch(raw, self.feed)
-        self.passed.commit(passed, batch_id)
-        self.rejected.commit(rejected, batch_id)
+        self.passed.append(passed, batch_id)
+        self.rejected.append(rejected, batch_id)
 
 
 class NewRecords(StreamJob):
     """Pass on each record the first time that its sender delivers it, and never again.
 
-    The state holds 32 bytes of key per record ever seen; use the RocksDB state store for it.
+    The records passed on are also the job's memory. They are stored with their digests in
+    ``n_buckets`` folders by sender, so a batch reads only the digests of its own senders' buckets.
+    The number of buckets must stay the same for a root.
     """
 
-    def __init__(self, spark: SparkSession, root: str, feed: Feed = SHIPPED) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, feed: Feed = SHIPPED, n_buckets: int = 16
+    ) -> None:
         super().__init__(spark, root)
+        self.n_buckets = n_buckets
         self._columns = ["file_name", *feed.columns]
-        self._path = f"{root}/records"
+        values = ", ".join(f"`{name}` string" for name in self._columns)
+        schema = f"{values}, digest binary, sender_bucket int"
+        self._records = PartitionedLog(spark, f"{root}/records", schema)
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                table = pa.table(batch)
-                yield from table.group_by(table.column_names).aggregate([]).to_batches()
-
-        records = raw.select(*self._columns)
-        # Streaming deduplication has no partial step, so all copies of a record would go to one
-        # task. Dropping the copies inside each Arrow batch first takes that step's place.
-        thinned = records.mapInArrow(thin_out, records.schema)
-        keyed = thinned.withColumn("digest", record_digest(self._columns))
-        unseen = keyed.dropDuplicates(["digest"]).drop("digest")
-        return self._checkpointed(unseen).format("parquet").option("path", self._path)
+        return self._checkpointed(raw.select(*self._columns)).foreachBatch(self._process)
+
+    def _process(self, records: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(F.xxhash64("file_name"), F.lit(self.n_buckets)).cast("int")
+        bucketed = records.withColumn("sender_bucket", bucket)
+        seen = self._records.read(self._records.keys_of(bucketed), before=batch_id)
+        distinct = bucketed.distinct().withColumn("digest", record_digest(self._columns))
+        self._records.put(distinct.join(seen.select("digest"), "digest", "left_anti"), batch_id)
 
     def records(self) -> DataFrame:
-        schema = ", ".join(f"`{name}` string" for name in self._columns)
-        return read_parquet_folders(self.spark, self._path, schema)
+        return self._records.read().select(*self._columns)
 
 
 class RejectRate(StreamJob):
@@ -108,7 +106,7 @@ class RejectRate(StreamJob):
 
     def _store(self, windows: DataFrame, batch_id: int) -> None:
         # The state advances only when the batch is computed, so a replayed batch must be too.
-        if batch_id in self._windows.numbers():
+        if self._windows.has(batch_id):
             windows.write.format("noop").mode("append").save()
         self._windows.commit(windows, batch_id)
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dropgate.sources.hadoop import verbatim
+
 
 class StreamJob:
     """A job whose checkpoint and tables lie under ``root``, and so are kept or lost together."""
@@ -31,18 +33,20 @@ def replay(
 ) -> None:
     """Feed stored tables to a stream job, for example to fill a new job with history.
 
-    The rows arrive under ``folder`` in waves, in no particular order. The job is started for each
-    wave and stopped after it, as a scheduler would.
+    The rows are dealt into waves under ``folder`` in one pass, in no particular order. The job is
+    started once per wave, seeing one more each time, and stopped after it, as a scheduler would.
 
     Args:
         make_writer: Takes one stream per table, in the order of ``tables``.
         tables: Each table with the schema that its stream is declared to have.
     """
-    for wave in range(n_waves):
-        streams = []
-        for number, (table, schema) in enumerate(tables):
-            arrivals = f"{folder}/{number}"
-            in_wave = F.pmod(F.xxhash64(table.columns[0]), F.lit(n_waves)) == wave
-            table.where(in_wave).write.mode("append").parquet(arrivals)
-            streams.append(table.sparkSession.readStream.schema(schema).parquet(arrivals))
+    for number, (table, _) in enumerate(tables):
+        wave = F.pmod(F.xxhash64(table.columns[0]), F.lit(n_waves))
+        table.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/{number}")
+    for n_arrived in range(1, n_waves + 1):
+        arrived = "wave={" + ",".join(map(str, range(n_arrived))) + "}"
+        streams = [
+            table.sparkSession.readStream.schema(schema).parquet(f"{verbatim(folder)}/{number}/{arrived}")
+            for number, (table, schema) in enumerate(tables)
+        ]
         drain(make_writer(*streams))

@@ -1,31 +1,34 @@
 """Jobs on the streams of stored objects and of runs."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dropgate.functions import keys
+from dropgate.functions.dates import utc_date
 from dropgate.operators.cleanse import has_rows
 from dropgate.operators.manifests import parse_manifest
 from dropgate.operators.skew import join_salted
-from dropgate.sources.commits import Commits
+from dropgate.sources.commits import Commits, PartitionedLog
 from dropgate.streaming.running import StreamJob
 
 _BURST_SCHEMA = (
     "bucket string, first_at timestamp, last_at timestamp, n_files bigint, total_bytes bigint"
 )
-_ARRIVAL_SCHEMA = (
-    "run_id bigint, file_name string, started_at timestamp, bucket string, object_key string, "
-    "modified_at timestamp, size_bytes bigint"
+_OBJECT_SCHEMA = (
+    "bucket string, object_key string, modified_at timestamp, size_bytes bigint, day date"
 )
 _PENDING_SCHEMA = (
-    "run_id bigint, file_name string, started_at timestamp, bucket string, object_key string"
+    "run_id bigint, file_name string, started_at timestamp, bucket string, object_key string, "
+    "day date"
 )
 _OUTCOME_SCHEMA = (
-    "run_id bigint, file_name string, status string, modified_at timestamp, size_bytes bigint"
+    "run_id bigint, file_name string, status string, modified_at timestamp, size_bytes bigint, "
+    "day date"
 )
+_DAY = timedelta(days=1)
 _ANNOUNCEMENT = ["run_id", "file_name"]
 _OBJECT = ["bucket", "object_key"]
 
@@ -34,8 +37,8 @@ class UploadBursts(StreamJob):
     """Group each site's accepted files into bursts that end after ``quiet`` without a file.
 
     A session window would send all of a site's objects to one task. Instead, objects are first
-    counted per time slot of length ``quiet``, which no burst boundary can cross. The slots are then
-    merged with the stored bursts, so a late object can still join two of them.
+    counted per time slot of length ``quiet``, which no burst boundary can cross. A batch stores only
+    its own slots. They are merged on reading and compacting, so a late object can join two bursts.
     """
 
     def __init__(
@@ -43,7 +46,7 @@ class UploadBursts(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         self.quiet = quiet
-        self._bursts = Commits(spark, f"{root}/bursts", _BURST_SCHEMA)
+        self._spans = Commits(spark, f"{root}/spans", _BURST_SCHEMA)
 
     def writer(self, objects: DataFrame) -> DataStreamWriter:
         key = F.col("object_key")
@@ -58,24 +61,29 @@ class UploadBursts(StreamJob):
             F.count("*").alias("n_files"),
             F.sum("size_bytes").alias("total_bytes"),
         )
-        spans = slots.drop("window").unionByName(self._bursts.latest(before=batch_id))
-        self._bursts.commit(self._merge(spans), batch_id)
+        self._spans.append(slots.drop("window"), batch_id, merge=self._merge)
 
     def _merge(self, spans: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("bucket").orderBy("first_at", "last_at")
+        """Join the spans that are near enough, first within each day and then across days."""
+        by_day = self._merge_within(spans, "bucket", utc_date(F.col("first_at")))
+        return self._merge_within(by_day, "bucket")
+
+    def _merge_within(self, spans: DataFrame, *groups: str | Column) -> DataFrame:
+        grouped = spans.withColumn("group", F.struct(*groups))
+        in_order = Window.partitionBy("group").orderBy("first_at", "last_at")
         reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = spans.withColumn("starts_burst", F.col("first_at") > reached + self.quiet)
+        marked = grouped.withColumn("starts_burst", F.col("first_at") > reached + self.quiet)
         numbered = marked.withColumn("burst", F.count_if("starts_burst").over(in_order))
-        bursts = numbered.groupBy("bucket", "burst").agg(
+        bursts = numbered.groupBy("group", "bucket", "burst").agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("n_files").alias("n_files"),
             F.sum("total_bytes").alias("total_bytes"),
         )
-        return bursts.drop("burst")
+        return bursts.drop("group", "burst")
 
     def bursts(self) -> DataFrame:
-        return self._bursts.latest()
+        return self._merge(self._spans.everything())
 
 
 class ManifestMatch(StreamJob):
@@ -84,6 +92,7 @@ class ManifestMatch(StreamJob):
     An object matches if it was stored from ``earliest`` before the run's start to ``latest`` after
     it. Matches are written as soon as both sides have arrived. Since either side may arrive at any
     time, only the caller can know that a file won't come, and says so with ``close``.
+    Objects and outcomes are stored by day, and a batch opens only the days of the waiting runs.
     """
 
     def __init__(
@@ -96,10 +105,9 @@ class ManifestMatch(StreamJob):
         super().__init__(spark, root)
         self.earliest = earliest
         self.latest = latest
-        self._arrivals = Commits(spark, f"{root}/arrivals", _ARRIVAL_SCHEMA)
         self._pending = Commits(spark, f"{root}/pending", _PENDING_SCHEMA)
-        self._matched = Commits(spark, f"{root}/matched", _OUTCOME_SCHEMA)
-        self._missing = Commits(spark, f"{root}/missing", _OUTCOME_SCHEMA)
+        self._objects = PartitionedLog(spark, f"{root}/objects", _OBJECT_SCHEMA)
+        self._outcomes = PartitionedLog(spark, f"{root}/outcomes", _OUTCOME_SCHEMA)
 
     def writer(self, runs: DataFrame, objects: DataFrame) -> DataStreamWriter:
         key = F.concat("validated_prefix", "date_folder", F.lit("/"), "file_name")
@@ -110,26 +118,27 @@ class ManifestMatch(StreamJob):
         return self._checkpointed(both).foreachBatch(self._process)
 
     def _process(self, arrivals: DataFrame, batch_id: int) -> None:
+        objects = arrivals.where(F.isnull("run_id")).select(*_OBJECT, "modified_at", "size_bytes")
+        self._objects.put(objects.withColumn("day", utc_date(F.col("modified_at"))), batch_id)
         waiting = self._pending.latest(before=batch_id)
-        announced = self._arrivals.commit(arrivals, batch_id).where(F.isnotnull("run_id"))
+        announced = arrivals.where(F.isnotnull("run_id")).withColumn("day", utc_date(F.col("started_at")))
         candidates = waiting.unionByName(announced.select(waiting.columns)).distinct()
-        settled = self._matched.everything(before=batch_id).unionByName(self._missing.everything())
-        unsettled = candidates.join(settled, _ANNOUNCEMENT, "left_anti")
-        waiting = self._pending.commit(unsettled, batch_id)
-        self._matched.commit(self._match(waiting), batch_id)
+        days = self._outcomes.keys_of(candidates)
+        settled = self._outcomes.read(days, before=batch_id)
+        waiting = self._pending.commit(candidates.join(settled, _ANNOUNCEMENT, "left_anti"), batch_id)
+        self._outcomes.put(self._match(waiting, days), batch_id)
 
-    def _match(self, waiting: DataFrame) -> DataFrame:
-        """Of the stored objects, only those from the time span in question are joined."""
+    def _match(self, waiting: DataFrame, days: list[date]) -> DataFrame:
+        """Of the stored objects, only those from the days around the waiting runs are opened."""
         started_at, modified_at = F.col("started_at"), F.col("modified_at")
-        start = waiting.agg(F.min(started_at) - self.earliest).scalar()
-        end = waiting.agg(F.max(started_at) + self.latest).scalar()
-        objects = self._arrivals.everything().where(modified_at.between(start, end))
-        objects = objects.select(*_OBJECT, "modified_at", "size_bytes")
+        around = range(-self.earliest // _DAY, -(-self.latest // _DAY) + 1)
+        objects = self._objects.read({day + shift * _DAY for day in days for shift in around})
+        objects = objects.drop("day")
         pairs = join_salted(waiting, objects, _OBJECT, spread_by="run_id")
         in_time = modified_at.between(started_at - self.earliest, started_at + self.latest)
         status = F.when(modified_at <= started_at, "present").otherwise("late")
         return pairs.where(in_time).select(
-            *_ANNOUNCEMENT, status.alias("status"), "modified_at", "size_bytes"
+            *_ANNOUNCEMENT, status.alias("status"), "modified_at", "size_bytes", "day"
         )
 
     def close(self, complete_until: datetime | None = None) -> None:
@@ -139,11 +148,13 @@ class ManifestMatch(StreamJob):
             complete_until: Every object stored up to this time has arrived; names that a later
                 object could match keep waiting. By default the streams have ended for good.
         """
-        waiting = self._pending.latest().join(self.outcomes(), _ANNOUNCEMENT, "left_anti")
+        pending = self._pending.latest()
+        settled = self._outcomes.read(self._outcomes.keys_of(pending))
+        waiting = pending.join(settled, _ANNOUNCEMENT, "left_anti")
         if complete_until:
             waiting = waiting.where(F.col("started_at") + self.latest <= complete_until)
         if has_rows(waiting):
-            self._missing.commit(waiting.select(*_ANNOUNCEMENT, F.lit("missing").alias("status")))
+            self._outcomes.add(waiting.select(*_ANNOUNCEMENT, F.lit("missing").alias("status"), "day"))
 
     def outcomes(self) -> DataFrame:
-        return self._matched.everything().unionByName(self._missing.everything())
+        return self._outcomes.read().drop("day")

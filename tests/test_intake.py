@@ -3,16 +3,19 @@
 import csv
 import json
 import logging
+import os
 from datetime import UTC, date, datetime
 from random import Random
 
 import pytest
 
 from dropgate import cli
-from dropgate.feeds.listings import designed
-from dropgate.plans import intake
+from dropgate.feeds.listings import SHIPPED, designed
+from dropgate.operators import gate, inventory, records
+from dropgate.plans import gating, intake, recovery
 from dropgate.plans.designed import judge_records, run_designed_intake
 from dropgate.plans.intake import DayOutcome
+from dropgate.reports import landing as reports
 from dropgate.sources import landing
 from dropgate.sources.tables import drop_files
 from dropgate.streaming.files import incremental_ingest
@@ -21,11 +24,13 @@ from tests.support.tables import (
     DAY,
     GOOD_FILE,
     HEADER,
+    NOON,
     RECORD,
     as_bytes,
     assert_same_rows,
     files_under,
     landing_zone,
+    plan_of,
 )
 
 BAD_RECORD = RECORD.replace(",2,", ",two,")
@@ -87,7 +92,7 @@ def test_a_second_file_on_the_same_day_adds_its_rows_once(spark, root):
         drop(root, {f"01022026/{name}.csv": GOOD_FILE})
         intake.gated_pipeline(spark, str(root), DAY)
     assert sources(spark, root) == ["a", "b"]
-    assert intake.read_ledger(spark, str(root)).count() == 2
+    assert gating.read_ledger(spark, str(root)).count() == 2
 
 
 def test_a_day_without_an_accepted_file_writes_no_rows(spark, root):
@@ -137,20 +142,92 @@ def test_large_files_read_in_pieces_give_what_they_give_whole(
     drop(root, bodies)
     whole = landing_zone(spark, {f"input/{key}": body for key, body in bodies.items()})
     monkeypatch.setattr(landing, "PIECE_BYTES", piece_bytes)
-    pieces = landing.read_landing_zone(spark, str(root))
-    assert pieces.count() > 2 * len(bodies)
+    pieces = landing.read_pieces(spark, str(root), "input/")
+    assert pieces.rows.count() > 2 * len(bodies)
 
     results = []
     for objects, folder in ((pieces, str(tmp_path / "cut")), (whole, str(tmp_path / "whole"))):
         intake.run_intake(objects, folder)
         outputs = intake.intake_outputs(folder)
-        ledger = intake.read_ledger(spark, folder).drop("modified_at")
-        strict = judge_records(objects, DESIGNED).drop("block_number")
+        ledger = gating.read_ledger(spark, folder).drop("modified_at")
+        strict = judge_records(landing.Pieces.of(objects).rows, DESIGNED).drop("block_number")
         results.append([ledger, outputs.read_pass(spark), outputs.read_rejects(spark), strict])
     for from_pieces, from_whole in zip(*results):
         assert_same_rows(from_pieces, from_whole)
 
 
+def test_reports_see_each_stored_file_once_and_whole(spark, root, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "PIECE_BYTES", 100)
+    bodies = {
+        "01022026/large.csv": GOOD_FILE + f"{RECORD}\n" * 30,
+        "01022026/a+b %41: é.csv": GOOD_FILE + f"{RECORD}\n" * 30,
+        "01022026/_x=1/one.txt": "same start " * 30 + "1",
+        "01022026/two.txt._COPYING_": "same start " * 30 + "2",
+        "01022026/latin+%20.csv": (GOOD_FILE + f"café {RECORD}\n" * 30).encode("latin-1"),
+        "01022026/empty.csv": "",
+    }
+    drop(root, bodies)
+    for key in bodies:
+        os.utime(root / "input" / key, (NOON.timestamp(), NOON.timestamp()))
+    stored = landing.read_landing_zone(spark, str(root))
+    table = landing_zone(spark, {f"input/{key}": body for key, body in bodies.items()})
+    assert "binaryFile" in plan_of(stored)
+    for report in (
+        inventory.file_inventory,
+        records.csv_records,
+        reports.resent_files,
+        lambda objects: gate.file_check_matrix(objects, SHIPPED),
+        lambda objects: reports.late_files(objects, SHIPPED),
+        lambda objects: recovery.recode_refused_files(objects, str(tmp_path / "new"), SHIPPED),
+    ):
+        assert_same_rows(report(stored), report(table))
+    with pytest.raises(AttributeError):
+        inventory.file_inventory(landing.read_pieces(spark, str(root), "input/"))
+
+
+def test_files_with_cr_line_ends_or_long_lines_are_cut_too(spark, root, monkeypatch):
+    monkeypatch.setattr(landing, "PIECE_BYTES", 200)
+    monkeypatch.setattr(landing, "_LINE_SEARCH_BYTES", 4)
+    drop(root, {"01022026/a.csv": HEADER + f"\r{RECORD}" * 50})
+    pieces = landing.read_pieces(spark, str(root), "input/")
+    assert max(len(piece.body) for piece in pieces.rows.collect()) < 400
+    assert intake.run_intake(pieces, str(root))[0].n_pass == 50
+
+
+def test_a_day_that_fails_on_a_rerun_loses_its_rows(spark, root):
+    mixed = f"{GOOD_FILE}{BAD_RECORD}\n"
+    drop(root, {f"0{day}022026/a.csv": mixed for day in (1, 2, 3)})
+    intake.run_intake(landing.read_landing_zone(spark, str(root)), str(root))
+
+    def counts():
+        days = sorted(intake.stored_outcomes(spark, str(root)).collect())
+        return [(day.status, day.n_pass, day.n_reject) for day in days]
+
+    drop(root, {"01022026/a.csv": f"Wrong,Header\n{RECORD}"})
+    assert intake.gated_pipeline(spark, str(root), DAY).status == "Fail"
+    assert counts() == [("Fail", 0, 0), ("Pass", 1, 1), ("Pass", 1, 1)]
+
+    drop(root, {"02022026/a.csv": "", "04022026/a.txt": GOOD_FILE})
+    intake.run_intake(landing.read_landing_zone(spark, str(root)), str(root))
+    assert counts() == [("Fail", 0, 0), ("Fail", 0, 0), ("Pass", 1, 1), ("Fail", 0, 0)]
+    assert not list(root.glob("output/*/*04022026"))
+    assert gating.read_manifest(spark, str(root)).select("date_folder").collect() == [("03022026",)]
+
+
+def test_a_run_reads_each_body_once_and_raises_no_false_alarm(spark, tmp_path, caplog):
+    objects = landing_zone(spark, {"input/01022026/ a, b.csv": f"{GOOD_FILE}{BAD_RECORD}\n"})
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    with caplog.at_level(logging.WARNING, "dropgate"):
+        [outcome] = intake.run_intake(objects.mapInArrow(counting, objects.schema), str(tmp_path))
+    assert (reads.value, outcome.n_pass, outcome.n_reject, caplog.text) == (1, 1, 1, "")
+
+
 def test_a_late_file_rebuilds_its_own_day_and_no_other(spark, root):
     drop(root, {"01022026/a é+%20.csv": GOOD_FILE, "02022026/b.csv": GOOD_FILE})
     incremental_ingest(spark, str(root))
@@ -246,6 +323,29 @@ def test_jobs_from_the_command_line(root, capsys):
     assert run_command(capsys, "compact", root) == (0, [{"month": "2026-02-01", "n_rows": 1}])
 
 
+@pytest.mark.usefixtures("spark")
+def test_gate_and_job_as_separate_commands(root, capsys):
+    drop(root, {"01022026/a, b.csv": f"{GOOD_FILE}{BAD_RECORD}\n", "01022026/c.txt": GOOD_FILE})
+    code, [day] = run_command(capsys, "gate", root)
+    assert (code, day["n_accepted"], (root / "output").exists()) == (0, 1, False)
+    code, [day] = run_command(capsys, "job", root, "01022026")
+    assert (code, [day[n] for n in ("n_missing", "n_extra", "n_pass", "n_reject")]) == (0, [0, 0, 1, 1])
+    code, [day] = run_command(capsys, "job", root, "02022026", "--manifest", "a.csv")
+    assert (code, day["reason"]) == (1, "No CSV files found in validated folder.")
+
+
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("command", ["backfill", "incremental"])
+def test_every_kind_of_run_can_fill_the_zones(root, capsys, command):
+    last = f"{GOOD_FILE}{RECORD}\n"
+    for bodies in ({"01022026/z/a.csv": last, "02022026/.b": ""}, {"01022026/a.csv": GOOD_FILE}):
+        drop(root, bodies)
+        run_command(capsys, command, root, "--copy-files")
+    zones = root / "validated-files"
+    stored = {str(p.relative_to(zones)): p.read_text() for p in zones.rglob("*") if p.is_file()}
+    assert stored == {"pass/01022026/a.csv": last, "fail/02022026/.b": ""}
+
+
 def test_queries_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "column_profile" in capsys.readouterr().out

@@ -1,6 +1,8 @@
 """Jobs that change stored tables: each must be safe to stop halfway and to repeat."""
 
+import shutil
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +11,7 @@ from dropgate.operators.gate import ledger_rows
 from dropgate.plans import archive, publishing, recovery
 from dropgate.plans.cleansing import CleanseJob
 from dropgate.plans.registry import Registry, by_arrival
-from dropgate.sources import scratch
+from dropgate.sources import commits, scratch
 from dropgate.sources.commits import Commits
 from dropgate.sources.outputs import CsvOutputs, TableOutputs
 from dropgate.sources.tables import raw_listings
@@ -154,6 +156,33 @@ def test_the_registry_ignores_how_rows_are_cut_ordered_and_repeated(spark, awkwa
     assert_same_rows(piecemeal.read(), at_once.read())
 
 
+def test_a_small_merge_leaves_the_rest_of_the_registry_alone(spark, tmp_path):
+    registry = Registry(spark, str(tmp_path))
+    registry.merge(listings(spark, *[{"address": f"{number} elm st"} for number in range(50)]))
+    before = files_under(tmp_path)
+    registry.merge(listings(spark, {"address": "7 Elm St", "batch_date": NEXT_DAY}, first_id=50))
+    assert before.items() < files_under(tmp_path).items()
+    assert (registry.increments.latest().count(), registry.read().count()) == (1, 50)
+    [moved] = registry.read().where("row_id = 50").collect()
+    assert (moved.address_key, moved.first_seen, moved.last_seen) == ("7 elm st", DAY, NEXT_DAY)
+
+
+def test_increments_are_compacted_and_superseded_ones_are_not_needed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "FAN_IN", 2)
+    table = Commits(spark, str(tmp_path / "all"), "row_id bigint")
+    for number in (0, 1, 1, 2, 3, 4, 5, 6):
+        table.append(frame(spark, "row_id bigint", [(number,)]), number)
+    assert ids(table.everything(before=3)) == [0, 1, 2]
+    read = {name.split("/")[-2] for name in table.everything().inputFiles()}
+    assert read == {"0-4", "4-6", "commit=6"}
+
+    superseded = {Path(folder).name for folder in table.superseded()}
+    shutil.copytree(table.path, tmp_path / "kept", ignore=lambda _, names: superseded & {*names})
+    kept = Commits(spark, str(tmp_path / "kept"), "row_id bigint")
+    kept.append(frame(spark, "row_id bigint", [(7,)]))
+    assert (len(superseded), ids(kept.everything())) == (8, list(range(8)))
+
+
 def test_a_commit_counts_only_once_it_is_complete(spark, tmp_path):
     table = Commits(spark, str(tmp_path / "odd [name] *"), "row_id bigint")
     table.commit(frame(spark, "row_id bigint", [(1,)]))

@@ -204,3 +204,17 @@ def test_every_awkward_file_gets_a_finite_score_and_its_own_rank(spark, awkward_
     assert Counter((row.batch_date, row.file_name) for row in found) == bag(files)
     assert all(math.isfinite(row.score) for row in found)
     assert len({(row.batch_date, row.rank_in_day) for row in found}) == len(found)
+
+
+def test_every_type_is_learned_however_many_there_are(spark):
+    kinds = [one + two for one in "abcde" for two in "abcdefgh"]
+    rows = [
+        {"name": f"the {kind}", "type": kind, "address": "x" * length, "guest_limit": str(n + 1)}
+        for n, kind in enumerate(kinds)
+        for length in (1, 2, 5)
+    ]
+    raw = listings(spark, *rows)
+    types = impute_type(raw).select("label", "predicted_type")
+    assert sorted(types.collect()) == [(kind, kind) for kind in kinds]
+    guests = impute_guest_limit(raw).select("label", "predicted_guests")
+    assert sorted(guests.collect()) == [(n, n) for n in range(1, 41)]

@@ -124,6 +124,18 @@ def test_near_texts_are_exactly_those_that_all_pairs_would_give(spark, monkeypat
     assert sorted(near_texts.near_text_pairs(rows, 25, 2).collect()) == expected
 
 
+def test_a_common_ending_brings_no_texts_together(spark):
+    random = Random(6)
+    starts = {"".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=14)) for _ in range(3000)}
+    texts = [f"{start} street, new orleans, louisiana 70112" for start in starts]
+    rows = frame(spark, "text string, x int, y int", [(text, 1, 1) for text in texts])
+    visits = rows.selectExpr("*", "0 AS cell_x", "0 AS cell_y", "xxhash64(text) AS visit")
+    meetings = near_texts._rarest_grams(visits, 2).groupBy("signature").count().collect()
+    assert sum(meeting["count"] ** 2 for meeting in meetings) < len(texts)
+    twin = frame(spark, "text string, x int, y int", [(texts[0][1:] + "!", 1, 1)])
+    assert near_texts.near_text_pairs(rows.union(twin), 25, 2).count() == 1
+
+
 def test_very_long_texts_are_compared_whole(spark, monkeypatch):
     monkeypatch.setattr(near_texts, "QUIET_VISITS", 0)
     middle = "long street " * 400

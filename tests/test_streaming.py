@@ -12,7 +12,7 @@ from dropgate.streaming.files import BatchStatus, IncrementalIntake
 from dropgate.streaming.rows import NewRecords, RejectRate, StreamCleanse
 from dropgate.streaming.running import drain
 from dropgate.streaming.storage import ManifestMatch, UploadBursts
-from tests.support.tables import DAY, GOOD_FILE, NOON, frame, landing_zone, listings
+from tests.support.tables import DAY, GOOD_FILE, NOON, files_under, frame, landing_zone, listings
 
 BAD = {"guest_limit": "many"}
 PASS_ZONE = "validated-files/pass/"
@@ -106,6 +106,47 @@ def test_seen_records_are_remembered_across_restarts(spark, tmp_path):
     ]
 
 
+def spoil(folder):
+    """Overwrite stored files with made-up garbage, so that any job that opens one fails."""
+    spoilt = {name: b"garbage" for name in files_under(folder)}
+    for name, garbage in spoilt.items():
+        (folder / name).write_bytes(garbage)
+    assert spoilt
+    return lambda: spoilt.items() <= files_under(folder).items()
+
+
+def test_a_batch_neither_opens_nor_rewrites_other_days_and_senders(spark, tmp_path):
+    raw, files, runs, zone = (
+        Arrivals(spark, tmp_path / table, table)
+        for table in ("raw_listings", "drop_files", "job_runs", "zone_objects")
+    )
+    jobs = {
+        "records": (NewRecords(spark, str(tmp_path / "records")), raw),
+        "gated": (IncrementalIntake(spark, str(tmp_path / "gated")), files),
+        "spans": (UploadBursts(spark, str(tmp_path / "spans")), zone),
+        "objects": (ManifestMatch(spark, str(tmp_path / "objects")), runs, zone),
+    }
+
+    def arrive(month, sender):
+        at = NOON + timedelta(days=30 * month)
+        raw.add(listings(spark, {"file_name": sender}))
+        files.add(landing_zone(spark, {f"input/010{month}2026/a.csv": GOOD_FILE}))
+        runs.add(frame(spark, "job_runs", [(month, "site", PASS_ZONE, f"{month}", "a.csv", at)]))
+        zone.add(frame(spark, "zone_objects", [(f"{PASS_ZONE}{month}/a.csv", "site", 5, at)]))
+        for job, *sources in jobs.values():
+            drain(job.writer(*[source.stream for source in sources]))
+
+    arrive(1, "one.csv")
+    # A settled name leaves the waiting list with the batch after its own.
+    runs.add(frame(spark, "job_runs", []))
+    drain(jobs["objects"][0].writer(runs.stream, zone.stream))
+    folders = [*(tmp_path / table / table for table in jobs), tmp_path / "objects" / "outcomes"]
+    still_spoilt = [spoil(folder) for folder in folders]
+    arrive(2, "two.csv")
+    assert all(is_unchanged() for is_unchanged in still_spoilt)
+    assert all(set(files_under(folder).values()) > {b"garbage"} for folder in folders)
+
+
 def test_late_rows_still_move_the_reject_rate(spark, tmp_path):
     job, raw = RejectRate(spark, str(tmp_path)), Arrivals(spark, tmp_path / "in", "raw_listings")
     waves = [[BAD, *[{}] * 9, {"landed_at": NOON + timedelta(days=90)}], [BAD]]
