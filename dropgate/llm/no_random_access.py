@@ -20,6 +20,8 @@ from dropgate.llm.vectors import commonest_length, finite_vectors, matrix, searc
 
 # How much of each list has been read whenever the bounds are tested.
 CHECKPOINTS = (1 / 32, 1 / 8, 1 / 2, 7 / 8, 31 / 32, 1)
+# The bounds of this many queries are worked out together, which keeps them in the cache.
+_QUERIES_PER_STEP = 32
 # Two vectors with a squared length below this have an inner product that fits a long.
 _MAX_SQUARED_LENGTH = 2.0**62
 
@@ -83,33 +85,42 @@ def aggregate(
     slack = np.where(reach < 2.0**51, 0, reach * vectors.shape[1] * 2.0**-50)[:, None]
     running, kth = np.arange(len(queries)), max(len(vectors) - k, 0)
     for share, middle, radius in _read_lists(vectors):
-        estimate = weights[running] @ middle.T
-        estimate[barred[running]] = -np.inf
-        margin = np.abs(weights[running]) @ radius.T + slack[running]
-        kth_lower = np.partition(estimate - margin, kth, axis=1)[:, kth, None]
-        contenders = (estimate + margin >= kth_lower) & ~barred[running]
-        finished = (contenders.sum(axis=1) <= k) | (share == 1)
-        for query, qualified in zip(running[finished], contenders[finished]):
-            rows = np.flatnonzero(qualified)
-            scores = vectors[rows] @ queries[query]
-            best = np.argsort(-scores, kind="stable")[:k]
-            yield query, rows[best], scores[best], share
-        running = running[~finished]
-        if not len(running):
+        unfinished = []
+        for some in np.array_split(running, -(-len(running) // _QUERIES_PER_STEP) or 1):
+            estimate = weights[some] @ middle
+            np.copyto(estimate, -np.inf, where=barred[some])
+            margin = np.abs(weights[some]) @ radius
+            lower = estimate - margin
+            lower.partition(kth, axis=1)
+            estimate += margin
+            contenders = (estimate >= lower[:, kth, None] - 2 * slack[some]) & ~barred[some]
+            for query, qualified in zip(some, contenders):
+                if np.count_nonzero(qualified) > k and share < 1:
+                    unfinished.append(query)
+                    continue
+                rows = np.flatnonzero(qualified)
+                scores = vectors[rows] @ queries[query]
+                best = np.argsort(-scores, kind="stable")[:k]
+                yield query, rows[best], scores[best], share
+        running = np.array(unfinished, int)
+        if not unfinished:
             return
 
 
 def _read_lists(vectors: np.ndarray) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
-    """At each checkpoint, what is known of every component: its middle, give or take a radius."""
-    n_rows, dimensions = len(vectors), np.arange(vectors.shape[1])
-    list_rows = np.argsort(vectors, axis=0, kind="stable")
-    list_values = np.take_along_axis(vectors, list_rows, axis=0)
-    known, seen, depth = np.zeros(vectors.shape), np.zeros(vectors.shape, bool), 0
+    """At each checkpoint, what is known of every component: its middle, give or take a radius.
+
+    Both matrices have a row per list and a column per vector.
+    """
+    n_rows, lists = len(vectors), np.arange(vectors.shape[1])[:, None]
+    list_rows = np.argsort(vectors.T, axis=1)
+    list_values = np.take_along_axis(vectors.T, list_rows, axis=1)
+    known, seen, depth = np.zeros(list_rows.shape), np.zeros(list_rows.shape, bool), 0
     for share in CHECKPOINTS:
         deeper = int(np.ceil(share * n_rows / 2))
         for entries in (slice(depth, deeper), slice(n_rows - deeper, n_rows - depth)):
-            known[list_rows[entries], dimensions] = list_values[entries]
-            seen[list_rows[entries], dimensions] = True
+            known[lists, list_rows[:, entries]] = list_values[:, entries]
+            seen[lists, list_rows[:, entries]] = True
         depth = deeper
-        low, high = list_values[depth - 1], list_values[n_rows - depth]
+        low, high = list_values[:, depth - 1, None], list_values[:, n_rows - depth, None]
         yield share, np.where(seen, known, (low + high) / 2), np.where(seen, 0, (high - low) / 2)
