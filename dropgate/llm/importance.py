@@ -21,13 +21,9 @@ from dropgate.operators.ordered import with_running_total
 _BATCH_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _SPACE, _WORD, _PUNCTUATION = range(3)
-_BYTE_KINDS = np.array(
-    [
-        _SPACE if bytes([byte]).isspace() else _WORD if byte > 127 or chr(byte).isalnum() else _PUNCTUATION
-        for byte in range(256)
-    ],
-    np.uint8,
-)
+_BYTE_KINDS = np.full(256, _PUNCTUATION, np.uint8)
+_BYTE_KINDS[[byte for byte in range(256) if byte > 127 or chr(byte).isalnum()]] = _WORD
+_BYTE_KINDS[list(b" \t\n\v\f\r")] = _SPACE
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,7 +38,9 @@ def hashed_ngrams(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarr
 
     Texts are lower-cased. A token is a run of letters and digits, or a run of ASCII punctuation.
     """
-    spaced = pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string()).fill_null("")), "", " ")
+    spaced = pc.binary_join_element_wise(
+        pc.utf8_lower(texts.cast(pa.string()).fill_null("")), "", " "
+    )
     text_offsets = offsets_of(pc.binary_length(spaced).to_numpy())
     data = np.frombuffer(spaced.buffers()[2], np.uint8, text_offsets[-1])
     kinds = _BYTE_KINDS[data]
@@ -92,7 +90,9 @@ def fit_importance(
         seen = np.flatnonzero(raw)
         yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
-    parts = map_batches(texts.select("text", "is_target"), count, "bucket long, raw long, target long")
+    parts = map_batches(
+        texts.select("text", "is_target"), count, "bucket long, raw long, target long"
+    )
     totals = parts.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toArrow()
     buckets, *counts = (column.to_numpy() for column in totals.columns)
     raw, target = np.zeros((2, n_buckets))
@@ -141,7 +141,9 @@ def resample(
     descending = drawn.withColumn("descending", F.coalesce(-F.col("draw"), F.lit(float("inf"))))
     ranked = with_running_total(descending, [], ["descending", *KEY], F.lit(1), "rank")
     selected = F.col("rank") <= int(share * drawn.count() + 1e-9)
-    return ranked.select("doc_id", "n_ngrams", "log_weight", "draw", "rank", selected.alias("selected"))
+    return ranked.select(
+        "doc_id", "n_ngrams", "log_weight", "draw", "rank", selected.alias("selected")
+    )
 
 
 @lru_cache(maxsize=1)

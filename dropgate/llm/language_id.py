@@ -113,7 +113,9 @@ def fit_languages(
                 found[lang].append(profiler.ngrams(text.as_py()))
             for lang, parts in found.items():
                 ngrams, counts = np.unique(np.concatenate(parts), return_counts=True)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(ngrams)), "ngram": ngrams, "n": counts})
+                yield pa.record_batch(
+                    {"lang": pa.repeat(lang, len(ngrams)), "ngram": ngrams, "n": counts}
+                )
 
     def bundle_ngrams(batches: Batches) -> Batches:
         for batch in batches:
@@ -129,7 +131,9 @@ def fit_languages(
     # Whole weights add up exactly, so the model doesn't depend on the order of the sums.
     weights = counts.groupBy("lang", "ngram").agg(F.round(16 * F.sqrt(F.sum("n"))).alias("weight"))
     parts = map_batches(weights, bundle_ngrams, "lang string, part array<long>")
-    sums = parts.select("lang", F.posexplode("part")).groupBy("lang", "pos").agg(F.sum("col").alias("sum"))
+    sums = parts.select("lang", F.posexplode("part")).groupBy("lang", "pos").agg(
+        F.sum("col").alias("sum")
+    )
     limited = sums.limit(max_languages * profiler.dimensions + 1).toArrow()
     if len(limited) > max_languages * profiler.dimensions:
         raise ValueError(f"There are more than {max_languages} languages")
@@ -144,7 +148,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep_text: bool =
 
     Only the whole ``text`` is looked at. A text that is null or has no letter gets ``und`` with
     score 0, and so does every text if nothing was learned. A tie goes to the smaller language.
-    Each row is judged alone, repeated or not, and an empty table gives no rows. Nothing is shuffled.
+    Each row is judged alone, repeated or not, and an empty table gives no rows.
     """
     added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
     rows = docs.drop(*(field.name for field in added))
@@ -167,7 +171,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep_text: bool =
 def _kinds() -> np.ndarray:
     """For each code point, whether it is a letter, a combining mark or neither."""
     by_initial = {"L": _LETTER, "M": _MARK}
-    return np.array([by_initial.get(category(chr(point))[0], _GAP) for point in range(0x110000)], np.uint8)
+    return np.array(
+        [by_initial.get(category(chr(point))[0], _GAP) for point in range(0x110000)], np.uint8
+    )
 
 
 @lru_cache(maxsize=2)

@@ -73,7 +73,9 @@ def plan_mix(
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size")
     units = stored(docs.select(*document_key("source"), "doc_id", "source", size), "sizes")
-    totals = units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    totals = units.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("n")
+    )
     sources = stored(weights(stored(totals, "sources")), "weights")
     budget, most_docs = sources.agg(F.sum("source_size") * total_share, F.max("n")).first()
     ceiling = F.col("source_size").cast("double") * max_repeats
@@ -97,7 +99,10 @@ def plan_mix(
         flown = stored(_draw(pending, group_size // _FAN_IN, seed), "flight")
         decided.append(flown.where(~is_open))
         pending = flown.where(is_open).withColumns(
-            {"group": F.floor(F.col("group") / _FAN_IN), "n_groups": F.ceil(F.col("n_groups") / _FAN_IN)}
+            {
+                "group": F.floor(F.col("group") / _FAN_IN),
+                "n_groups": F.ceil(F.col("n_groups") / _FAN_IN),
+            }
         )
         n_groups = -(-n_groups // _FAN_IN)
     drawn = _draw(pending, group_size // _FAN_IN, seed)

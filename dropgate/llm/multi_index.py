@@ -68,7 +68,9 @@ class SubstringTables:
         words, retrieved = _as_words(code[None]), np.zeros(self._words.shape[1], bool)
         for flipped in range(self._bits + 1):
             buckets = ((code + self._tables)[:, None] ^ _flips(self._bits, flipped)).ravel()
-            retrieved[self._rows[concatenated_ranges(self._starts[buckets], self._sizes[buckets])]] = True
+            retrieved[
+                self._rows[concatenated_ranges(self._starts[buckets], self._sizes[buckets])]
+            ] = True
             rows = np.flatnonzero(retrieved)
             distances = np.bitwise_count(self._words.take(rows, axis=1) ^ words).sum(axis=0)
             radius = len(code) * (flipped + 1) - 1
@@ -107,7 +109,9 @@ class MultiIndex:
         usable = _directed(vectors)
         length, n_rows = commonest_length(usable)
         usable = usable.where(F.size("embedding") == length)
-        sample = usable.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(sample_rows).toArrow()
+        sample = usable.orderBy(
+            F.xxhash64(F.lit(seed), "vec_id"), "vec_id"
+        ).limit(sample_rows).toArrow()
         values = matrix(sample) if n_rows else np.empty((0, length))
         coder = Coder.fit(values, n_substrings, substring_bits, seed)
         return cls(coder, stored(_coded(usable, coder), "codes"), n_rows)
@@ -139,7 +143,9 @@ class MultiIndex:
                 rows = tables.nearest(code.astype(np.uint16), max(rerank, k) + 1)
                 rows = rows[ids[rows] != query_id]
                 # Unlike a matrix product, this sums each row alike, so that copies tie exactly.
-                cosines = (vectors[rows] * query).sum(axis=1) / (lengths[rows] * np.linalg.norm(query))
+                cosines = (vectors[rows] * query).sum(axis=1) / (
+                    lengths[rows] * np.linalg.norm(query)
+                )
                 best = np.argsort(-cosines, kind="stable")[:k]
                 found.append((np.full(len(best), query_id), ids[rows[best]], cosines[best]))
             return tuple(map(np.concatenate, zip(*found)))

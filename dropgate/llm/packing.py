@@ -102,7 +102,9 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
     ``capacity`` unless its length is a power of two, at which it can be batched as it is.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    joined = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
+    joined = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"), parts.alias("parts")
+    )
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
     padded = F.rpad(ids, capacity * _ID_BYTES, F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
     return joined.select(

@@ -10,7 +10,7 @@ class NameStyle(NamedTuple):
         letters: A pattern for the script's letters.
         family: Family names in their male form.
         family_endings: The last letters of a male family name, and what the female form has there.
-        syllables: With ``endings`` (female, male), what names are built from once the lists are taken.
+        syllables: With ``endings`` (female, male), what further names are built from.
     """
 
     letters: str
@@ -36,8 +36,8 @@ LATIN = NameStyle(
         "Robert Thomas William"
     ),
     family=(
-        "Alvarez Baker Becker Bennett Carter Dubois Fischer Fontaine Foster Herrera Hoffmann Keller "
-        "Lambert Mercier Molina Morgan Navarro Porter Romero Turner"
+        "Alvarez Baker Becker Bennett Carter Dubois Fischer Fontaine Foster Herrera Hoffmann "
+        "Keller Lambert Mercier Molina Morgan Navarro Porter Romero Turner"
     ),
     family_endings=("", ""),
     syllables="ba be da do fa fe ka ki la li ma mi na no ra ri sa se ta vi",

@@ -24,7 +24,8 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAME = r"\p{Lu}\p{Ll}++(?:[-']?\p{Lu}\p{Ll}++)?+"
 _GIVEN = "|".join(name for style in names.STYLES for name in f"{style.female} {style.male}".split())
 _TITLES = "|".join(f"{names.FEMALE_TITLES} {names.MALE_TITLES} {names.NEUTRAL_TITLES}".split())
-_SECRET_LABEL = r"(?i:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)[\"']? {0,3}[:=] {0,3}[\"']?"
+_SECRET_WORD = r"(?i:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)"
+_SECRET_LABEL = _SECRET_WORD + r"[\"']? {0,3}[:=] {0,3}[\"']?"
 _KEY_PREFIX = r"(?:AKIA|gh[pousr]_|sk-|xox[abp]-)"
 
 # The first pattern that matches at a place decides the kind.
@@ -45,7 +46,9 @@ MENTION = f"{_BEFORE}(?:{'|'.join(PATTERNS.values())}){_AFTER}"
 
 # Each character is replaced by one of its own class, and the first class that has it counts.
 _HEX_CLASSES = ("0123456789", "abcdef", "ABCDEF")
-_LOWER_CASE = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω")
+_LOWER_CASE = (
+    "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω"
+)
 _CLASSES = ("0123456789", *_LOWER_CASE, *map(str.upper, _LOWER_CASE))
 # Names come from the lists in the first draws. After the last, a format counts as used up.
 _LISTED_DRAWS = 2
@@ -81,16 +84,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     gaps = F.split("row.text", _pattern_with("names"))
     woven = F.zip_with(gaps, "edits.surrogate", lambda gap, new: F.concat_ws("", gap, new))
     text = F.when(F.isnull("edits"), F.col("row.text")).otherwise(F.array_join(woven, ""))
-    changed = F.transform(F.filter("edits", lambda edit: edit.changed), lambda e: e.dropFields("changed"))
+    changed = F.transform(
+        F.filter("edits", lambda edit: edit.changed), lambda e: e.dropFields("changed")
+    )
     none = F.array().cast("array<struct<kind:string,surrogate:string>>")
     row = F.col("row").withField("text", text).withField("replacements", F.coalesce(changed, none))
     return joined.select(row.alias("row")).select("row.*")
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """Per distinct document with a mention: the ``names`` it introduces and all its ``mentions``."""
+    """Per distinct document with a mention: the ``names`` it introduces and its ``mentions``."""
     first_look = computed_once(F.regexp_extract_all("text", F.lit(MENTION), 0))
-    rows = docs.select(*document_key(), "text", first_look.alias("mentions")).where("size(mentions) > 0")
+    rows = docs.select(*document_key(), "text", first_look.alias("mentions")).where(
+        "size(mentions) > 0"
+    )
     people = F.filter("mentions", lambda mention: _kind(mention) == "name")
     words = F.flatten(F.transform(people, lambda person: F.split(_untitled(person), " ")))
     named = rows.withColumn("names", F.array_join(F.array_distinct(words), "|"))
@@ -126,7 +133,9 @@ def _parts(found: DataFrame) -> DataFrame:
         "phone": r"^\+(?:[17]|\d{2,3}(?=\D)|\d\d)",
         "name": rf"^(?:{_TITLES})\.? ",
     }
-    prefixes = [F.when(kind == name, F.regexp_extract(mention, start, 0)) for name, start in kept.items()]
+    prefixes = [
+        F.when(kind == name, F.regexp_extract(mention, start, 0)) for name, start in kept.items()
+    ]
     rest = F.substr(mention, F.length("prefix") + 1)
     values = F.when(kind == "name", F.split(rest, " ")).otherwise(F.array(rest))
     split = (
@@ -136,14 +145,18 @@ def _parts(found: DataFrame) -> DataFrame:
     )
     digits = F.regexp_replace(value, r"\D", "")
     entity = (
-        F.when(kind == "card", F.when(F.expr("luhn_check(regexp_replace(value, '[ -]', ''))"), digits))
+        F.when(
+            kind == "card", F.when(F.expr("luhn_check(regexp_replace(value, '[ -]', ''))"), digits)
+        )
         .when(kind.isin("phone", "ssn"), digits)
         .when(kind == "email", F.lower(value))
         .when(kind == "name", _male_form(value))
         .otherwise(value)
     )
     prefix = F.when(F.col("part_no") == 0, F.col("prefix")).otherwise(" ").alias("prefix")
-    return split.select(*KEY, "names", "mention_no", "part_no", "kind", prefix, "value", entity.alias("entity"))
+    return split.select(
+        *KEY, "names", "mention_no", "part_no", "kind", prefix, "value", entity.alias("entity")
+    )
 
 
 def _surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -156,10 +169,16 @@ def _surrogates(entities: DataFrame, key: str) -> DataFrame:
     taken = waiting.select("kind", F.col("entity").alias("surrogate"))
     assigned = waiting.withColumn("surrogate", F.lit("")).limit(0)
     for first in range(0, _MAX_DRAWS, _DRAWS_PER_PASS):
-        draws = waiting.withColumn("draw", F.explode(F.lit(list(range(first, first + _DRAWS_PER_PASS)))))
+        draws = waiting.withColumn(
+            "draw", F.explode(F.lit(list(range(first, first + _DRAWS_PER_PASS))))
+        )
         free = _with_surrogate(draws, key).join(taken, ["kind", "surrogate"], "left_anti")
-        won = free.groupBy("kind", "surrogate").agg(F.min(F.struct("draw", "entity")).alias("winner"))
-        earliest = won.groupBy("kind", "winner.entity").agg(F.min_by("surrogate", "winner.draw").alias("surrogate"))
+        won = free.groupBy("kind", "surrogate").agg(
+            F.min(F.struct("draw", "entity")).alias("winner")
+        )
+        earliest = won.groupBy("kind", "winner.entity").agg(
+            F.min_by("surrogate", "winner.draw").alias("surrogate")
+        )
         new = stored(earliest, "surrogates")
         assigned, taken = assigned.unionByName(new), taken.unionByName(new.drop("entity"))
         waiting = stored(waiting.join(new, _ENTITY, "left_anti"), "entities")
@@ -171,10 +190,14 @@ def _surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _with_surrogate(draws: DataFrame, key: str) -> DataFrame:
-    """Add the ``seed`` of each entity's ``draw``, a keyed digest, and the ``surrogate`` it gives."""
-    inner = F.sha2(F.concat_ws("\x00", F.lit(key), "kind", F.col("draw").cast("string"), "entity"), 256)
+    """Add the ``seed`` of each entity's ``draw``, a keyed digest, and its ``surrogate``."""
+    inner = F.sha2(
+        F.concat_ws("\x00", F.lit(key), "kind", F.col("draw").cast("string"), "entity"), 256
+    )
     kind, entity = F.col("kind"), F.col("entity")
-    octets = [F.pmod(_random(place), F.lit(size)) + 1 for place, size in enumerate((223, 254, 254, 254))]
+    octets = [
+        F.pmod(_random(place), F.lit(size)) + 1 for place, size in enumerate((223, 254, 254, 254))
+    ]
     mailbox = _redrawn(F.regexp_extract(entity, r"^(.*)\.", 1), _CLASSES)
     surrogate = (
         F.when(kind == "name", _invented_name(entity))
@@ -184,7 +207,9 @@ def _with_surrogate(draws: DataFrame, key: str) -> DataFrame:
         .when(entity.rlike(r"^\p{XDigit}+$"), _redrawn(entity, _HEX_CLASSES))
         .otherwise(_redrawn(entity, _CLASSES))
     )
-    return draws.withColumn("seed", F.sha2(F.concat(F.lit(key), inner), 256)).withColumn("surrogate", surrogate)
+    return draws.withColumn("seed", F.sha2(F.concat(F.lit(key), inner), 256)).withColumn(
+        "surrogate", surrogate
+    )
 
 
 def _random(place: Column | int) -> Column:
@@ -196,12 +221,16 @@ def _characters(value: Column) -> Column:
 
 
 def _redrawn(value: Column, classes: tuple[str, ...]) -> Column:
-    """``value`` with every letter and digit drawn anew from its class; other letters become Latin."""
+    """``value`` with each letter and digit drawn anew from its class, by default Latin."""
 
     def redraw(character: Column, place: Column) -> Column:
         own = [F.when(F.contains(F.lit(members), character), members) for members in classes]
-        members = F.coalesce(*own, F.when(character.rlike(r"[\p{L}\p{N}]"), _LOWER_CASE[0]), character)
-        return F.substr(members, (F.pmod(_random(place), F.length(members)) + 1).cast("int"), F.lit(1))
+        members = F.coalesce(
+            *own, F.when(character.rlike(r"[\p{L}\p{N}]"), _LOWER_CASE[0]), character
+        )
+        return F.substr(
+            members, (F.pmod(_random(place), F.length(members)) + 1).cast("int"), F.lit(1)
+        )
 
     return F.array_join(F.transform(_characters(value), redraw), "")
 
@@ -211,13 +240,15 @@ def _card_number(digits: Column) -> Column:
     middle = _redrawn(F.substr(digits, F.lit(2), F.length(digits) - 2), _CLASSES)
     stem = F.concat(F.substring(digits, 1, 1), middle)
     completed = F.flatten(
-        F.transform(F.array(stem), lambda s: F.array(*(F.concat(s, F.lit(str(d))) for d in range(10))))
+        F.transform(
+            F.array(stem), lambda s: F.array(*(F.concat(s, F.lit(str(d))) for d in range(10)))
+        )
     )
     return F.get(F.filter(completed, lambda number: F.call_function("luhn_check", number)), 0)
 
 
 def _by_style(name: Column, build: Callable[[names.NameStyle], Column]) -> Column:
-    """``build`` for the script of the name's first letter; an unlisted script is treated as Latin."""
+    """``build`` for the script of the name's first letter; an unlisted one counts as Latin."""
     others = [F.when(name.rlike(f"^{style.letters}"), build(style)) for style in names.STYLES[1:]]
     return F.coalesce(*others, build(names.LATIN))
 
@@ -244,10 +275,14 @@ def _invented_name(name: Column) -> Column:
 
     def invent(style: names.NameStyle) -> Column:
         places = F.sequence(F.lit(0), (F.col("draw") / _DRAWS_PER_PASS).cast("int") + 1)
-        stem = F.initcap(F.array_join(F.transform(places, lambda place: pick(style.syllables, place)), ""))
+        stem = F.initcap(
+            F.array_join(F.transform(places, lambda place: pick(style.syllables, place)), "")
+        )
 
         def one_of(listed: str, ending: str) -> Column:
-            return F.when(F.col("draw") < _LISTED_DRAWS, pick(listed)).otherwise(F.concat(stem, F.lit(ending)))
+            return F.when(F.col("draw") < _LISTED_DRAWS, pick(listed)).otherwise(
+                F.concat(stem, F.lit(ending))
+            )
 
         return (
             F.when(name.isin(style.female.split()), one_of(style.female, style.endings[0]))
@@ -272,7 +307,9 @@ def _edits(parts: DataFrame, surrogates: DataFrame) -> DataFrame:
     # The new digits go where the old ones stood; the last takes any suffix along.
     gaps = F.split(value, r"\d")
     digits = F.regexp_extract_all(new, F.lit(r"\d(?:-.*)?"), 0)
-    laid_out = F.array_join(F.zip_with(gaps, digits, lambda gap, digit: F.concat_ws("", gap, digit)), "")
+    laid_out = F.array_join(
+        F.zip_with(gaps, digits, lambda gap, digit: F.concat_ws("", gap, digit)), ""
+    )
     spelled = (
         F.when(F.isnull("entity"), value)
         .when(kind.isin("phone", "card", "ssn"), laid_out)
@@ -284,8 +321,13 @@ def _edits(parts: DataFrame, surrogates: DataFrame) -> DataFrame:
     mentions = (
         parts.join(stored(surrogates, "surrogates"), _ENTITY, "left")
         .groupBy(*KEY, "names", "mention_no", "kind")
-        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), (F.count("entity") > 0).alias("changed"))
+        .agg(
+            F.sort_array(F.collect_list(piece)).alias("pieces"),
+            (F.count("entity") > 0).alias("changed"),
+        )
+    )
+    edit = F.struct(
+        "mention_no", "kind", F.array_join("pieces.text", "").alias("surrogate"), "changed"
     )
-    edit = F.struct("mention_no", "kind", F.array_join("pieces.text", "").alias("surrogate"), "changed")
     ordered = F.transform(F.sort_array(F.collect_list(edit)), lambda e: e.dropFields("mention_no"))
     return mentions.groupBy(*KEY, "names").agg(ordered.alias("edits"))

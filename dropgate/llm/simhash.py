@@ -70,7 +70,9 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Exactly one row of each group of ``near_duplicates``, with all its columns."""
     firsts = near_duplicates(docs, shingle_words, max_distance).where("is_first").select(*KEY)
     kept = distinct_documents(docs).join(firsts.hint("shuffle_hash"), KEY, "left_semi")

@@ -63,7 +63,9 @@ class Frame:
         block_size, escape_from, *lengths = header.tolist()
         if sum(lengths) != len(body):
             raise ValueError("A frame of token ids is cut short")
-        words, at, escapes, escapes_at, ids, offsets, nulls = np.split(body, np.cumsum(lengths[:-1]))
+        words, at, escapes, escapes_at, ids, offsets, nulls = np.split(
+            body, np.cumsum(lengths[:-1])
+        )
         coded = simple8b.CodedIds(words.view("<u8"), at, escapes.view("<u8"), escapes_at)
         doc_ids = pa.array(ids, mask=np.isin(np.arange(len(ids)), nulls))
         return cls(block_size, escape_from, coded, doc_ids, offsets)
@@ -121,7 +123,9 @@ def write_token_files(
     ordered = keyed.repartitionByRange(*KEY).sortWithinPartitions(*KEY).select("doc_id", "text")
     frames = stored(map_batches(ordered, write_shard, _FRAMES), "frames")
     indexed = with_running_total(frames, [], ["shard", "byte_offset"], F.col("n_tokens"), "end")
-    indexed.select(*frames.columns, (F.col("end") - F.col("n_tokens")).alias("start")).write.parquet(
+    indexed.select(
+        *frames.columns, (F.col("end") - F.col("n_tokens")).alias("start")
+    ).write.parquet(
         f"{folder}/frames"
     )
 

@@ -56,7 +56,10 @@ def spanning_links(prints: DataFrame, max_distance: int, task_rows: int = 100_00
     def join_below(pair: pa.Table) -> pa.Table:
         turned, depth, low, high = (pair[name][0].as_py() for name in _PAIR)
         paths = np.sort(pair["path"].to_numpy().view(np.uint64))
-        ends = [_turn_back(paths[side], turned) for side in _forest(paths, depth, low ^ high, max_distance)]
+        ends = [
+            _turn_back(paths[side], turned)
+            for side in _forest(paths, depth, low ^ high, max_distance)
+        ]
         return pa.table({"one": ends[0].view(np.int64), "other": ends[1].view(np.int64)})
 
     return map_groups(ready, _PAIR, join_below, "one long, other long")

@@ -41,7 +41,9 @@ def test_languages_are_told_by_the_whole_text(spark):
     rows = [(0, prose(random, 200, own), lang) for lang, own in alphabets.items() for _ in range(5)]
     model = fit_languages(documents(spark, [*rows, (1, "mnop", None), (2, "123", "digits")]))
     assert model.languages == ("one", "three", "two")
-    assert model.predict(prose(random, 30, "abcdefgh") + " " + prose(random, 300, "абвгдежз"))[0] == "three"
+    assert model.predict(
+        prose(random, 30, "abcdefgh") + " " + prose(random, 300, "абвгдежз")
+    )[0] == "three"
     assert model.predict(prose(random, 200, "αβγδεζηθ"))[1] < 0.1
     assert [model.predict(text) for text in (None, "", "12 ² ́!")] == [("und", 0.0)] * 3
     with pytest.raises(ValueError, match="more than 2"):
@@ -51,7 +53,9 @@ def test_languages_are_told_by_the_whole_text(spark):
 def test_languages_of_odd_and_no_documents(spark):
     docs = odd_documents(spark)
     rows = identify_languages(docs, fit_languages(docs)).collect()
-    assert [row.lang_pred for row in rows] == [*["en"] * 4, *["und"] * 3, "en", "tr", "en", "und", "en"]
+    assert [row.lang_pred for row in rows] == [
+        *["en"] * 4, *["und"] * 3, "en", "tr", "en", "und", "en"
+    ]
     assert all(0 <= row.score <= 1 and row["a.b c"] == "mine" for row in rows)
     untaught = fit_languages(documents(spark, []))
     assert {row.lang_pred for row in identify_languages(docs, untaught).collect()} == {"und"}
@@ -87,11 +91,15 @@ def test_a_draw_is_proportional_to_the_weights(spark):
 
 def test_resampling_odd_and_no_documents(spark):
     docs = odd_documents(spark)
-    model = importance.fit_importance(importance.labelled_target(docs, docs.select("doc_id").limit(2)))
+    model = importance.fit_importance(
+        importance.labelled_target(docs, docs.select("doc_id").limit(2))
+    )
     rows = sorted(importance.resample(docs, model, 0.5).collect(), key=lambda row: row.rank)
     assert [row.rank for row in rows] == list(range(1, len(odd_rows()) + 1))
     assert [row.selected for row in rows] == [True] * 6 + [False] * 6
-    assert [(row.doc_id, row.log_weight) for row in rows[-4:]] == [(n, None) for n in (3, 4, 5, None)]
+    assert [(row.doc_id, row.log_weight) for row in rows[-4:]] == [
+        (n, None) for n in (3, 4, 5, None)
+    ]
 
     empty = documents(spark, [])
     untaught = importance.fit_importance(importance.labelled_target(empty, empty.select("doc_id")))
@@ -104,6 +112,8 @@ def test_held_out_quality_of_the_sample(spark, sample_dir):
     is_held_out = held_out(F.col("doc_id"), folds=3)
     good = labels.where(~is_held_out & (F.col("quality") == 1)).select("doc_id")
     model = importance.fit_importance(importance.labelled_target(docs, good))
-    judged = importance.resample(docs, model, 0.85).join(labels.where(is_held_out), "doc_id").collect()
+    judged = importance.resample(docs, model, 0.85).join(
+        labels.where(is_held_out), "doc_id"
+    ).collect()
     good_ranks, bad_ranks = ([row.rank for row in judged if row.quality == q] for q in (1, 0))
     assert np.mean([good < bad for good in good_ranks for bad in bad_ranks]) > 0.85

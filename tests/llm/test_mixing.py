@@ -85,7 +85,11 @@ def test_an_empty_table(spark):
 
 def test_the_query_on_the_sample(spark, sample_dir):
     plan = queries.balanced_mix(spark, sample_dir)
-    assert_same_rows(plan.select("doc_id", "size", "source_size"), run_sql(SOURCE_SIZES_SQL, sample_dir))
+    assert_same_rows(
+        plan.select("doc_id", "size", "source_size"), run_sql(SOURCE_SIZES_SQL, sample_dir)
+    )
     sources = plan.groupBy("source", "source_size", "target").sum("taken").collect()
-    assert sum(s.target for s in sources) == pytest.approx(1.5 * sum(s.source_size for s in sources))
+    assert sum(s.target for s in sources) == pytest.approx(
+        1.5 * sum(s.source_size for s in sources)
+    )
     assert all(source[3] == pytest.approx(source.target, rel=0.05) for source in sources)

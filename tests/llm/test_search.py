@@ -87,7 +87,9 @@ def test_the_aggregation_is_exact_with_ties_signs_and_huge_numbers(spread):
         results = list(aggregate(rows, wanted, 5, barred))
         assert sorted(result[0] for result in results) == list(range(30))
         for query, found, scores, _ in results:
-            ranked = sorted((-int(rows[r] @ wanted[query]), r) for r in np.flatnonzero(~barred[query]))
+            ranked = sorted(
+                (-int(rows[r] @ wanted[query]), r) for r in np.flatnonzero(~barred[query])
+            )
             assert list(zip(-scores, found)) == ranked[:5]
 
 

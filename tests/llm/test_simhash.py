@@ -30,7 +30,9 @@ def test_fingerprints_follow_their_definition():
         assert fingerprint(text and text.encode(), 3) % 2**64 == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize(("distance", "task_rows"), [(3, 10_000), (3, 25), (0, 10_000), (6, 10_000)])
+@pytest.mark.parametrize(
+    ("distance", "task_rows"), [(3, 10_000), (3, 25), (0, 10_000), (6, 10_000)]
+)
 def test_the_trie_join_connects_what_all_pairs_connect(spark, distance, task_rows):
     random = Random(distance)
     values = [0, -1, -(2**63), *(random.getrandbits(64) - 2**63 for _ in range(150))]
@@ -41,7 +43,9 @@ def test_the_trie_join_connects_what_all_pairs_connect(spark, distance, task_row
     prints = {value: value for value in values}
     rows = frame(spark, "value bigint", [(value,) for value in prints])
     found = trie_join.spanning_links(rows, distance, task_rows).collect()
-    assert connected_groups(prints, found) == connected_groups(prints, links_within(prints, distance))
+    assert connected_groups(prints, found) == connected_groups(
+        prints, links_within(prints, distance)
+    )
 
 
 def test_odd_documents(spark):

@@ -38,7 +38,9 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(spark, plain_ids, mon
     for _ in range(5):
         texts = [None, "", *("".join(random.choices(parts, k=30)) for _ in range(300))]
         ids, offsets = encoder.encode(pa.array(texts))
-        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(plain_ids, texts))
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(
+            map(plain_ids, texts)
+        )
 
 
 def test_a_byte_level_vocabulary_sees_white_space(spark):
@@ -158,7 +160,9 @@ def test_the_queries_on_the_sample(spark, sample_dir, plain_ids):
     ids = {doc_id: np.array(plain_ids(text), "<u4") for doc_id, text in docs}
     starts = np.cumsum([0, *map(len, ids.values())]).tolist()
     assert sorted(queries.simple8b_tokens(spark, sample_dir).collect()) == [
-        (doc_id, start, len(own), zlib.crc32(own)) for (doc_id, own), start in zip(ids.items(), starts)
+        (doc_id, start, len(own), zlib.crc32(own)) for (doc_id, own), start in zip(
+            ids.items(), starts
+        )
     ]
     pieces = queries.first_fit_packing(spark, sample_dir).collect()
     assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start :][: p.length]) for p in pieces)
