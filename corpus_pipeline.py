@@ -42,12 +42,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cleaned = dedup_lines(docs.select(*COLUMNS))
     changed = F.size("removed_lines") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.where(~changed | _has_word("text")).withColumn("n_chars", n_chars).select(*COLUMNS)
+    return cleaned.where(
+        ~changed | _has_word("text")
+    ).withColumn("n_chars", n_chars).select(*COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group; wordless texts are one group."""
-    return drop_near_duplicates(docs.select(*COLUMNS), recipe.SHINGLE_WORDS, recipe.MAX_DIFFERING_BITS)
+    """Keep the smallest id of each SimHash group; the wordless texts are one group."""
+    return drop_near_duplicates(
+        docs.select(*COLUMNS), recipe.SHINGLE_WORDS, recipe.MAX_DIFFERING_BITS
+    )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
