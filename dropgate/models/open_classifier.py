@@ -18,7 +18,9 @@ def predict_labels(examples: DataFrame, rows: DataFrame, name: str) -> DataFrame
     if there is none. Ties go to the smaller label. Without examples the prediction is null.
     """
     tokens = F.explode(F.array_append(F.array_distinct("tokens"), F.lit(None))).alias("token")
-    counts = materialize(examples.select("label", tokens).groupBy("label", "token").count(), "counts")
+    counts = materialize(
+        examples.select("label", tokens).groupBy("label", "token").count(), "counts"
+    )
     # Each example has one null token, so those count the examples.
     is_example = F.isnull("token")
     labels = counts.groupBy("label").agg(
@@ -40,15 +42,23 @@ def predict_labels(examples: DataFrame, rows: DataFrame, name: str) -> DataFrame
         logarithm(1 + F.col("count") / _SMOOTHING).alias("if_seen"),
     )
     own_tokens = F.sort_array(F.array_distinct("tokens"))
-    keyed = materialize(rows.withColumn("tokens", own_tokens).withColumn("case", F.xxhash64("tokens")), "cases")
+    keyed = materialize(
+        rows.withColumn("tokens", own_tokens).withColumn("case", F.xxhash64("tokens")), "cases"
+    )
     asked = keyed.select("case", "tokens").distinct().select(
         "case", F.size("tokens").alias("size"), F.explode("tokens").alias("token")
     )
     scores = (
         join_tiled(asked, materialize(weights, "weights"), ["token"])
         .groupBy("case", "label")
-        .agg((F.max(F.col("prior") + F.col("size") * F.col("per_token")) + F.sum("if_seen")).alias("score"))
+        .agg(
+            (
+                F.max(F.col("prior") + F.col("size") * F.col("per_token")) + F.sum("if_seen")
+            ).alias("score")
+        )
+    )
+    winners = scores.groupBy("case").agg(
+        F.min(F.struct(-F.col("score"), "label"))["label"].alias(name)
     )
-    winners = scores.groupBy("case").agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias(name))
     predicted = join_salted(keyed.drop("tokens"), winners, ["case"], rows.columns[0], how="left")
     return predicted.withColumn(name, F.coalesce(name, commonest)).drop("case")

@@ -46,7 +46,9 @@ def near_text_pairs(points: DataFrame, radius: int, max_edits: int) -> DataFrame
 
     long_texts = visits.where(is_crowded & (F.length(text) > SHORT_TEXT - max_edits))
     # Once stored, a running number is a stable and compact name for a visit.
-    long_texts = materialize(long_texts.withColumn("visit", F.monotonically_increasing_id()), "long")
+    long_texts = materialize(
+        long_texts.withColumn("visit", F.monotonically_increasing_id()), "long"
+    )
     if not long_texts.isEmpty():
         rarest = materialize(_at_meetings(_rarest_grams(long_texts, max_edits)), "grams")
         by_grams = join_tiled(_side(rarest, "a"), _side(rarest.where("is_home"), "b"), ["meeting"])
@@ -101,7 +103,9 @@ def _rarest_grams(visits: DataFrame, max_edits: int) -> DataFrame:
     text = F.col("text")
     starts = F.sequence(F.lit(1), F.length(text) - q + 1)
     grams = F.transform(starts, lambda at: F.xxhash64(*_CELL, F.substr(text, at, F.lit(q))))
-    held = materialize(visits.select("visit", F.explode(F.array_distinct(grams)).alias("gram")), "held")
+    held = materialize(
+        visits.select("visit", F.explode(F.array_distinct(grams)).alias("gram")), "held"
+    )
     counts = materialize(held.groupBy("gram").agg(F.count("*").alias("n_rows")), "gram-counts")
     in_order = F.sort_array(F.collect_list(F.struct("n_rows", "gram")))
     chosen = (

@@ -42,9 +42,15 @@ def locate_rejects(objects: DataFrame, path: str, feed: Feed) -> DataFrame:
 def _judged_records(files: DataFrame, feed: Feed) -> DataFrame:
     """Every record, header and empty lines included, with how far it advances both counts."""
     positions = records.positions_in(F.col("header"), feed.headers).alias("positions")
-    blocks = records.spread_blocks(files.select("object_key", "batch_date", "file_name", positions, "text"))
-    written = blocks.select("*", F.posexplode(csv_text.split_blocks(F.col("block"), 1)).alias("at", "line"))
-    split = written.withColumn("fields", csv_text.split_fields(csv_text.record_at(F.col("line"), 0)))
+    blocks = records.spread_blocks(
+        files.select("object_key", "batch_date", "file_name", positions, "text")
+    )
+    written = blocks.select(
+        "*", F.posexplode(csv_text.split_blocks(F.col("block"), 1)).alias("at", "line")
+    )
+    split = written.withColumn(
+        "fields", csv_text.split_fields(csv_text.record_at(F.col("line"), 0))
+    )
     tagged = cleanse.tag_rejects(records.with_named_values(split, feed), feed.rules)
 
     is_record = F.size("fields") > 0
@@ -62,7 +68,10 @@ def _judged_records(files: DataFrame, feed: Feed) -> DataFrame:
 
 def _faulty_position(feed: Feed) -> Column:
     places = [
-        F.when(F.col("reject_reason") == rule.reason, F.col("positions")[feed.columns.index(rule.column)])
+        F.when(
+            F.col("reject_reason") == rule.reason,
+            F.col("positions")[feed.columns.index(rule.column)],
+        )
         for rule in feed.rules
         if rule.column
     ]

@@ -140,7 +140,9 @@ def _stored_files(
 
 def _check_folders(files: DataFrame, expected: DataFrame, days: Sequence[date]) -> dict:
     """Per day with a file, how many files it has and how many are missing, extra or misheaded."""
-    names = compare_names(expected.where(F.col("batch_date").isin(list(days))), files, ["batch_date"])
+    names = compare_names(
+        expected.where(F.col("batch_date").isin(list(days))), files, ["batch_date"]
+    )
     faults = files.where("NOT header_ok").select("batch_date", "header_ok")
     by_day = names.unionByName(faults, allowMissingColumns=True).groupBy("batch_date")
     counted = by_day.agg(
@@ -167,7 +169,9 @@ def _write_days(files: DataFrame, days: Sequence[date], root: str, feed: Feed) -
             (passed, outputs.pass_headers(feed), OUTPUT_PREFIX),
             (rejected, outputs.reject_headers(feed), REJECT_PREFIX),
         ]
-        side_by_side(rows.sparkSession, [partial(write, *side, day) for day in days for side in sides])
+        side_by_side(
+            rows.sparkSession, [partial(write, *side, day) for day in days for side in sides]
+        )
         counts = rows.groupBy("batch_date").agg(
             F.count_if(F.isnull("reject_reason")), F.count("reject_reason")
         )

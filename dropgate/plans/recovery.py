@@ -90,7 +90,9 @@ def recode_refused_files(objects: DataFrame, path: str, feed: Feed) -> DataFrame
     return results.drop("modified_at", "body")
 
 
-def remap_refused_files(objects: DataFrame, proposals: DataFrame, root: str, feed: Feed) -> DataFrame:
+def remap_refused_files(
+    objects: DataFrame, proposals: DataFrame, root: str, feed: Feed
+) -> DataFrame:
     """Read the files refused for their header by a proposed mapping, and clean what that gives.
 
     A file passes if its mapping has every mandatory column; each column then takes the first
@@ -114,7 +116,11 @@ def remap_refused_files(objects: DataFrame, proposals: DataFrame, root: str, fee
     status = gate.status_of(F.size(F.array_except(mandatory, "mapping")) == 0)
     header = F.transform("mapping", lambda name: F.replace(name, F.lit("_"), F.lit(" ")))
     counted = mapped.withColumns(
-        {"status": status, "header": header, "n_records": csv_text.count_data_records(F.col("text"))}
+        {
+            "status": status,
+            "header": header,
+            "n_records": csv_text.count_data_records(F.col("text")),
+        }
     )
 
     with staged(counted, "remapped-files") as files:

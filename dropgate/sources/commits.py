@@ -95,8 +95,9 @@ class Commits:
         return chosen
 
     def _folder(self, run: range) -> str:
-        name = f"{_FOLDER_PREFIX}{run.start}" if len(run) == 1 else f"compacted/{run.start}-{run.stop}"
-        return f"{self.path}/{name}"
+        if len(run) == 1:
+            return f"{self.path}/{_FOLDER_PREFIX}{run.start}"
+        return f"{self.path}/compacted/{run.start}-{run.stop}"
 
     def _is_finished(self, folder: str) -> bool:
         return exists(self.spark, f"{folder}/_SUCCESS")

@@ -61,7 +61,9 @@ def read_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     The files are listed now, so every step of a run sees the same ones even while more arrive.
     """
     listing = list_objects(spark, root, prefix)
-    return _ordinary_files(spark, root, prefix).unionByName(_whole(listing.where(_overlooked()), root))
+    return _ordinary_files(spark, root, prefix).unionByName(
+        _whole(listing.where(_overlooked()), root)
+    )
 
 
 def read_pieces(spark: SparkSession, root: str, prefix: str) -> Pieces:
@@ -108,7 +110,7 @@ def _overlooked() -> Column:
 def _ordinary_files(
     spark: SparkSession, root: str, prefix: str, max_bytes: int | None = None
 ) -> DataFrame:
-    """The files that aren't ``_overlooked``. Filters on ``_metadata`` apply before any is opened."""
+    """The files that aren't ``_overlooked``. Filters on ``_metadata`` open no file."""
     folder = f"{root}/{prefix}"
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     files = reader.load(verbatim(folder) if exists(spark, folder) else [])

@@ -46,7 +46,9 @@ def replay(
     for n_arrived in range(1, n_waves + 1):
         arrived = "wave={" + ",".join(map(str, range(n_arrived))) + "}"
         streams = [
-            table.sparkSession.readStream.schema(schema).parquet(f"{verbatim(folder)}/{number}/{arrived}")
+            table.sparkSession.readStream.schema(schema).parquet(
+                f"{verbatim(folder)}/{number}/{arrived}"
+            )
             for number, (table, schema) in enumerate(tables)
         ]
         drain(make_writer(*streams))

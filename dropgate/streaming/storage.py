@@ -37,8 +37,8 @@ class UploadBursts(StreamJob):
     """Group each site's accepted files into bursts that end after ``quiet`` without a file.
 
     A session window would send all of a site's objects to one task. Instead, objects are first
-    counted per time slot of length ``quiet``, which no burst boundary can cross. A batch stores only
-    its own slots. They are merged on reading and compacting, so a late object can join two bursts.
+    counted per time slot of length ``quiet``, which no burst boundary can cross. A batch stores
+    only its own slots. They are merged on reading, so a late object can still join two bursts.
     """
 
     def __init__(
@@ -121,11 +121,15 @@ class ManifestMatch(StreamJob):
         objects = arrivals.where(F.isnull("run_id")).select(*_OBJECT, "modified_at", "size_bytes")
         self._objects.put(objects.withColumn("day", utc_date(F.col("modified_at"))), batch_id)
         waiting = self._pending.latest(before=batch_id)
-        announced = arrivals.where(F.isnotnull("run_id")).withColumn("day", utc_date(F.col("started_at")))
+        announced = arrivals.where(F.isnotnull("run_id")).withColumn(
+            "day", utc_date(F.col("started_at"))
+        )
         candidates = waiting.unionByName(announced.select(waiting.columns)).distinct()
         days = self._outcomes.keys_of(candidates)
         settled = self._outcomes.read(days, before=batch_id)
-        waiting = self._pending.commit(candidates.join(settled, _ANNOUNCEMENT, "left_anti"), batch_id)
+        waiting = self._pending.commit(
+            candidates.join(settled, _ANNOUNCEMENT, "left_anti"), batch_id
+        )
         self._outcomes.put(self._match(waiting, days), batch_id)
 
     def _match(self, waiting: DataFrame, days: list[date]) -> DataFrame:
@@ -154,7 +158,9 @@ class ManifestMatch(StreamJob):
         if complete_until:
             waiting = waiting.where(F.col("started_at") + self.latest <= complete_until)
         if has_rows(waiting):
-            self._outcomes.add(waiting.select(*_ANNOUNCEMENT, F.lit("missing").alias("status"), "day"))
+            self._outcomes.add(
+                waiting.select(*_ANNOUNCEMENT, F.lit("missing").alias("status"), "day")
+            )
 
     def outcomes(self) -> DataFrame:
         return self._outcomes.read().drop("day")

@@ -41,7 +41,9 @@ def test_the_job_reads_every_stored_file_and_only_warns_about_the_manifest(spark
         outcome = folder_job.run_folder_job(
             spark, str(tmp_path), "elsewhere/", "01022026", " a.csv,,gone.csv, a.csv"
         )
-    assert outcome == FolderOutcome(DAY, "Pass", None, 3, n_missing=1, n_extra=2, n_pass=2, n_reject=1)
+    assert outcome == FolderOutcome(
+        DAY, "Pass", None, 3, n_missing=1, n_extra=2, n_pass=2, n_reject=1
+    )
     assert "1 missing, 2 extra" in caplog.text
     written = folder_job.read_output(spark, str(tmp_path)).select("batch_date", "data_lineage_id")
     assert sorted(written.collect()) == [(DAY, "_b"), (DAY, "a")]
@@ -94,8 +96,14 @@ def test_only_the_last_successful_run_of_a_site_and_date_counts(spark, tmp_path)
         (5, "site", "validated-files/fail/", "01022026", None, at(99)),
         (6, "site", PASS_ZONE, "1022026", None, at(99)),
     ]
-    rows = [{"file_name": "a.csv"}, {"file_name": "a.csv", "guest_limit": "-"}, {"file_name": "late.csv"}]
-    tables = frame(spark, "job_runs", runs), frame(spark, "zone_objects", objects), listings(spark, *rows)
+    rows = [
+        {"file_name": "a.csv"},
+        {"file_name": "a.csv", "guest_limit": "-"},
+        {"file_name": "late.csv"},
+    ]
+    tables = frame(spark, "job_runs", runs), frame(spark, "zone_objects", objects), listings(
+        spark, *rows
+    )
     for _ in range(2):
         report = replay.replay_job_runs(*tables, str(tmp_path), SHIPPED)
     assert sorted(report.collect()) == [
@@ -128,7 +136,11 @@ def test_refused_files_are_read_by_the_first_position_of_each_column(spark, tmp_
     proposals = frame(
         spark,
         "object_key string, position int, predicted_column string",
-        [(f"input/01022026/{n}.csv", *at) for n, own in mappings.items() for at in enumerate(own, 1)],
+        [
+            (f"input/01022026/{n}.csv", *at)
+            for n, own in mappings.items()
+            for at in enumerate(own, 1)
+        ],
     )
     for _ in range(2):
         report = recovery.remap_refused_files(objects, proposals, str(tmp_path), SHIPPED)

@@ -329,7 +329,9 @@ def test_gate_and_job_as_separate_commands(root, capsys):
     code, [day] = run_command(capsys, "gate", root)
     assert (code, day["n_accepted"], (root / "output").exists()) == (0, 1, False)
     code, [day] = run_command(capsys, "job", root, "01022026")
-    assert (code, [day[n] for n in ("n_missing", "n_extra", "n_pass", "n_reject")]) == (0, [0, 0, 1, 1])
+    assert (code, [day[n] for n in ("n_missing", "n_extra", "n_pass", "n_reject")]) == (
+        0, [0, 0, 1, 1]
+    )
     code, [day] = run_command(capsys, "job", root, "02022026", "--manifest", "a.csv")
     assert (code, day["reason"]) == (1, "No CSV files found in validated folder.")
 

@@ -6,7 +6,16 @@ from datetime import date, timedelta
 import pytest
 
 from dropgate.queries import QUERIES
-from tests.support.tables import DAY, GOOD_FILE, HEADER, LISTING, NOON, RECORD, as_bytes, write_tables
+from tests.support.tables import (
+    DAY,
+    GOOD_FILE,
+    HEADER,
+    LISTING,
+    NOON,
+    RECORD,
+    as_bytes,
+    write_tables,
+)
 
 PASS, FAIL = "validated-files/pass/", "validated-files/fail/"
 NAMES = HEADER.lower().split(",")
@@ -81,7 +90,9 @@ CASES = {
         [(row_id, DAY, SENDER, 0, 3, "Duplicate record") for row_id in (2, 4)],
     ),
     "designed_run_status": (
-        raw({}, {}, {"guest_limit": " +4 "}, *expiring("1/2/2025", " ", "30/02/2025"), on(1, **BAD)),
+        raw(
+            {}, {}, {"guest_limit": " +4 "}, *expiring("1/2/2025", " ", "30/02/2025"), on(1, **BAD)
+        ),
         [(DAY, "Pass", 6, 3, 3), (day(1), "Fail", 1, 0, 1)],
     ),
     "header_diagnosis": (
@@ -89,7 +100,10 @@ CASES = {
             (key("a.csv"), HEADER.replace("Name", "_name").replace("Y", " x") + f"\n{RECORD}"),
             (key("b.csv"), f"\n{GOOD_FILE}"),
         ),
-        [(key("a.csv"), 9, ["name", "y"], [" name"], ["x"]), (key("b.csv"), 0, sorted(NAMES), [], [])],
+        [
+            (key("a.csv"), 9, ["name", "y"], [" name"], ["x"]),
+            (key("b.csv"), 0, sorted(NAMES), [], []),
+        ],
     ),
     "header_drift": (
         files(
@@ -123,7 +137,10 @@ CASES = {
     ),
     "refused_senders": (
         files(
-            *[(key("a.csv", n), body) for n, body in enumerate(["x\n1", "", GOOD_FILE, "x\n1", ""])],
+            *[
+                (key("a.csv", n), body)
+                for n, body in enumerate(["x\n1", "", GOOD_FILE, "x\n1", ""])
+            ],
             (key("b.csv"), ""),
             (key("sub/b.csv"), GOOD_FILE, 1),
         ),
@@ -133,7 +150,9 @@ CASES = {
         ],
     ),
     "ragged_files": (
-        files((key("a.csv"), f"{GOOD_FILE}inn\n{RECORD},,lost\n{HEADER}"), (key("b.csv"), GOOD_FILE)),
+        files(
+            (key("a.csv"), f"{GOOD_FILE}inn\n{RECORD},,lost\n{HEADER}"), (key("b.csv"), GOOD_FILE)
+        ),
         [(key("a.csv"), DAY, 4, 1, 1, 1, 1)],
     ),
     "manifest_reconciliation": (
@@ -159,7 +178,9 @@ CASES = {
         [("site", "01022026", at(0), 1, 4, at(1)), ("other", "01022026", None, 1, 16, at(0))],
     ),
     "load_completeness": (
-        STORAGE | raw({"file_name": "a.csv"}, {"file_name": "a.csv", **BAD}, {"file_name": "b.csv"}),
+        STORAGE | raw(
+            {"file_name": "a.csv"}, {"file_name": "a.csv", **BAD}, {"file_name": "b.csv"}
+        ),
         [
             ("01022026", "a.csv", 2, 17, 2, "ok"),
             ("01022026", "b.csv", 0, 0, 1, "not_stored"),
@@ -184,13 +205,22 @@ CASES = {
     ),
     "reject_trend": (
         raw({}, {}, BAD, {"file_name": "B", **BAD}, on(7), on(15)),
-        [(DAY, 4, 2, 0.5, None, "B"), (day(7), 1, 0, 0.0, 0.5, None), (day(15), 1, 0, 0.0, None, None)],
+        [
+            (DAY, 4, 2, 0.5, None, "B"),
+            (day(7), 1, 0, 0.0, 0.5, None),
+            (day(15), 1, 0, 0.0, None, None),
+        ],
     ),
     "top_rejected_values": (
-        raw(*[{"guest_limit": text} for text in "fedcbA"], on(2, guest_limit="f"), {**NOBODY, **BAD}),
+        raw(
+            *[{"guest_limit": text} for text in "fedcbA"], on(2, guest_limit="f"), {**NOBODY, **BAD}
+        ),
         [
             (SENDER, "Invalid Guest Limit", 1, "f", 2, DAY, day(2)),
-            *[(SENDER, "Invalid Guest Limit", n, text, 1, DAY, DAY) for n, text in enumerate("Abcd", 2)],
+            *[
+                (SENDER, "Invalid Guest Limit", n, text, 1, DAY, DAY)
+                for n, text in enumerate("Abcd", 2)
+            ],
         ],
     ),
     "preset_comparison": (
@@ -243,7 +273,9 @@ CASES = {
         "column_name IN ('name', 'x')",
     ),
     "value_patterns": (
-        raw({"x": "12 ft"}, {"x": "012 M", "file_name": "b"}, {"x": "é-1.5"}, {"x": ""}, {"x": None}),
+        raw(
+            {"x": "12 ft"}, {"x": "012 M", "file_name": "b"}, {"x": "é-1.5"}, {"x": ""}, {"x": None}
+        ),
         [("x", "9 a", 2, 2, "012 M"), ("x", "é-9.9", 1, 1, "é-1.5"), ("x", "", 1, 1, "")],
         "column_name = 'x'",
     ),
@@ -290,10 +322,17 @@ CASES = {
     ),
     "reject_resolution": (
         raw(BAD, {}, on(2), on(2), on(2, **BAD), on(9, file_name="b")),
-        [(0, SENDER, DAY, "1 elm st", 2, day(2), 2), (4, SENDER, day(2), "1 elm st", None, None, 7)],
+        [
+            (0, SENDER, DAY, "1 elm st", 2, day(2), 2),
+            (4, SENDER, day(2), "1 elm st", None, None, 7),
+        ],
     ),
     "fill_from_history": (
-        raw({"type": None}, {"guest_limit": "6", "file_name": "b"}, on(1, type=None, guest_limit=None)),
+        raw(
+            {"type": None},
+            {"guest_limit": "6", "file_name": "b"},
+            on(1, type=None, guest_limit=None),
+        ),
         [(0, "1 elm st", "Default Value - B&B", 2, 4, 0), (2, "1 elm st", "hotel", 2, 6, 2)],
     ),
     "permit_expiry": (
