@@ -19,17 +19,14 @@ _ROWS_WORTH_A_TASK = 20_000
 _SLACK = 3
 
 
-def group_by_folder(
-    rows: DataFrame, by: Sequence[str], n_rows: int, n_folders: int, unit: str | None = None
-) -> DataFrame:
+def group_by_folder(rows: DataFrame, by: Sequence[str], n_rows: int, n_folders: int) -> DataFrame:
     """Give each task an equal share of the rows, from as few folders as possible.
 
-    The sizes may be rough. A folder is cut anywhere but between rows that agree in the column
-    ``unit``. ``rows`` is read once more to sample the range bounds.
+    The sizes may be rough. ``rows`` is read once more to sample the range bounds.
     """
     # The hash gets a column of its own: as part of the partitioning, the planner would try every
     # way to spell it, which takes minutes if several of the columns are the same constant.
-    keyed = rows.withColumn("_unit", F.col(unit) if unit else F.xxhash64(*rows.columns))
+    keyed = rows.withColumn("_unit", F.xxhash64(*rows.columns))
     return keyed.repartitionByRange(_tasks_for(rows, n_rows, n_folders), *by, "_unit").drop("_unit")
 
 

@@ -5,6 +5,7 @@ wrong header, then short and long records, then those that break one of the feed
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +15,22 @@ from dropgate.feeds.rules import rule_field_count
 from dropgate.functions import keys
 from dropgate.operators import cleanse, gate, records
 from dropgate.operators.duplicates import DUPLICATE, collapse_copies, count_copies
-from dropgate.operators.layout import group_by_folder
+from dropgate.operators.skew import join_salted
 from dropgate.sources import outputs
 from dropgate.sources.catalog import register_table
-from dropgate.sources.folders import CSV_READ_OPTIONS, replace_csv_folders
+from dropgate.sources.folders import CSV_READ_OPTIONS, csv_line, replace_csv_folders
 from dropgate.sources.landing import Pieces
+from dropgate.sources.objects import put_objects
+from dropgate.sources.parallel import side_by_side
 from dropgate.sources.scratch import materialize, staged
 
 SCHEMA_MISMATCH = "Schema mismatch"
 INCOMPLETE_RECORD = "Incomplete record - missing fields"
 
-_SOURCE_FOLDERS = ("date_folder", "source")
+# About 20 MB of CSV, which one task puts together.
+ROWS_PER_OUTPUT = 100_000
+
+_BY_DAY = ["date_folder"]
 _ENDINGS = {"pass": "_pass.csv", "reject": "_fail.csv"}
 
 
@@ -99,42 +105,66 @@ def rejected_records(judged: DataFrame) -> DataFrame:
 
 
 def run_designed_intake(files: DataFrame | Pieces, root: str, feed: Feed, table: str) -> DataFrame:
-    """Write a pass and a fail output per readable file, register the pass side, report on each."""
+    """Write a pass and a fail output per readable file, register the pass side, report on each.
+
+    The days of these files are replaced whole, and only they are added to the catalog.
+    """
     objects = Pieces.of(files).rows
-    spark = objects.sparkSession
     with staged(judge_records(objects, feed), "judged-records") as judged:
         report = materialize(_count_by_file(records.readable_files(objects), judged), "report")
         write_per_source(judged, report, root, feed)
-    schema = f"{outputs.pass_schema(feed)}, date_folder string, source string"
-    register_table(spark, table, f"{root}/pass", schema, _SOURCE_FOLDERS, "csv", CSV_READ_OPTIONS)
+    days = [(day.date_folder,) for day in _day_folders(report).collect()]
+    schema = f"{outputs.pass_schema(feed)}, date_folder string"
+    register_table(
+        objects.sparkSession, table, f"{root}/pass", schema, _BY_DAY, "csv", CSV_READ_OPTIONS, days
+    )
     return report
 
 
 def write_per_source(judged: DataFrame, report: DataFrame, root: str, feed: Feed) -> None:
-    """Replace the two folders of each file in ``report``; a side without rows gets a header.
+    """Replace the day folders of ``report`` by two CSV files per source, each with a header.
 
-    A folder holds one file, unless its input had several blocks of records and tasks shared them.
-    A rejected record may not fit the feed's columns, so it is also written whole, as JSON.
+    Tasks write the files under their final names, so no step handles them one after the other.
+    A side with over ``ROWS_PER_OUTPUT`` rows comes in numbered parts. A rejected record may not
+    fit the feed's columns, so it is also written whole, as JSON.
     """
-    origin = ["object_key", "batch_date", "file_name", "block_number"]
+    origin = ["object_key", "fields", "block_number"]
     passed = cleanse.split_rows(judged).passed.select(*origin, *feed.cleaned())
     rejected = rejected_records(judged).withColumn("whole_record", F.to_json("fields"))
     reject_headers = {**outputs.reject_headers(feed), "whole_record": "Whole Record"}
-    _write_side(passed, outputs.pass_headers(feed), report, root, "pass")
-    _write_side(rejected, reject_headers, report, root, "reject")
+    sides = [(passed, outputs.pass_headers(feed), "pass"), (rejected, reject_headers, "reject")]
+    side_by_side(report.sparkSession, [partial(_write_side, *side, report, root) for side in sides])
 
 
 def _write_side(
-    rows: DataFrame, headers: Mapping[str, str], report: DataFrame, root: str, side: str
+    rows: DataFrame, headers: Mapping[str, str], side: str, report: DataFrame, root: str
 ) -> None:
-    size = F.col(f"n_{side}")
-    n_files, n_rows = report.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
-    folders = [keys.date_folder(F.col("batch_date")).alias("date_folder"), source_folder(side)]
-    named = [rows[name].alias(text) for name, text in title_case_headers(headers).items()]
-    placed = rows.select(*folders, "block_number", *named)
-    grouped = group_by_folder(placed, _SOURCE_FOLDERS, n_rows, n_files, "block_number")
-    emptied = group_by_folder(report.where(size == 0).select(*folders), _SOURCE_FOLDERS, 0, n_files)
-    replace_csv_folders(grouped.drop("block_number"), f"{root}/{side}", _SOURCE_FOLDERS, emptied)
+    titles = title_case_headers(headers)
+    days = _day_folders(report)
+    no_rows = days.limit(0).withColumns({text: F.lit("") for text in titles.values()})
+    replace_csv_folders(no_rows, f"{root}/{side}", _BY_DAY, emptied=days)
+
+    n_rows = F.col(f"n_{side}").alias("n_rows")
+    n_parts = F.greatest(F.ceil(n_rows / ROWS_PER_OUTPUT), F.lit(1)).alias("n_parts")
+    sources = report.select("object_key", "batch_date", "file_name", n_rows, n_parts)
+    dealt = join_salted(
+        rows, sources.select("object_key", "n_parts"), ["object_key"], "block_number", sizes=sources
+    )
+    lines = dealt.groupBy(
+        "object_key", F.pmod(F.xxhash64("fields", "block_number"), "n_parts").alias("part")
+    ).agg(F.sort_array(F.collect_list(csv_line(titles))).alias("lines"))
+    parts = sources.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    header = csv_line([F.lit(text) for text in titles.values()])
+    body = F.concat(F.concat_ws("\n", header, "lines"), F.lit("\n")).cast("binary")
+    folder = F.concat(F.lit(f"{side}/date_folder="), keys.date_folder(F.col("batch_date")))
+    files = parts.join(lines, ["object_key", "part"], "left").select(
+        F.concat_ws("/", folder, _stored_name(side)).alias("dest_key"), body.alias("body")
+    )
+    put_objects(files, root)
+
+
+def _day_folders(report: DataFrame) -> DataFrame:
+    return report.select(keys.date_folder(F.col("batch_date")).alias("date_folder")).distinct()
 
 
 def title_case_headers(headers: Mapping[str, str]) -> dict[str, str]:
@@ -150,10 +180,11 @@ def output_name(side: str) -> Column:
     return F.concat(keys.source_lineage(F.col("file_name")), F.lit(_ENDINGS[side]))
 
 
-def source_folder(side: str) -> Column:
-    """A folder name that any file system takes, and that differs for files of equal base name."""
+def _stored_name(side: str) -> Column:
+    """A name that any file system takes, and that differs for parts and equal base names."""
     readable = F.right(F.regexp_replace(output_name(side), r"[^\w.-]", "_"), F.lit(150))
-    return F.concat_ws("-", F.left(F.sha2("object_key", 256), F.lit(20)), readable).alias("source")
+    part = F.when(F.col("n_parts") > 1, F.col("part").cast("string"))
+    return F.concat_ws("-", F.left(F.sha2("object_key", 256), F.lit(20)), part, readable)
 
 
 def _count_by_file(files: DataFrame, judged: DataFrame) -> DataFrame:

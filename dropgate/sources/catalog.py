@@ -11,6 +11,11 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition(columns: Sequence[str], values: Sequence[str]) -> str:
+    pairs = (f"{column} = {_literal(value)}" for column, value in zip(columns, values))
+    return f"PARTITION ({', '.join(pairs)})"
+
+
 def register_table(
     spark: SparkSession,
     name: str,
@@ -19,14 +24,19 @@ def register_table(
     partitioned_by: Sequence[str],
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
+    partitions: Sequence[Sequence[str]] | None = None,
 ) -> None:
     """Register ``path`` as an external table, or bring the registered table up to date.
 
     The table owns no data: dropping it leaves the files. A name that already stands for another
     location is an error, since queries would silently read the wrong rows.
+
+    Args:
+        partitions: The values of the folders that were just written. A known table then gets only
+            these added, and its other folders aren't walked.
     """
     location = qualified(spark, path)
-    if spark.catalog.tableExists(name):
+    if is_known := spark.catalog.tableExists(name):
         _require_location(spark, name, location)
     else:
         settings = ", ".join(f"{key} {_literal(value)}" for key, value in (options or {}).items())
@@ -35,7 +45,11 @@ def register_table(
             + (f"OPTIONS ({settings}) " if settings else "")
             + f"PARTITIONED BY ({', '.join(partitioned_by)}) LOCATION {_literal(location)}"
         )
-    spark.catalog.recoverPartitions(name)
+    if partitions is None or not is_known:
+        spark.catalog.recoverPartitions(name)
+    elif partitions:
+        added = " ".join(_partition(partitioned_by, values) for values in partitions)
+        spark.sql(f"ALTER TABLE IDENTIFIER({_literal(name)}) ADD IF NOT EXISTS {added}")
     spark.catalog.refreshTable(name)
 
 

@@ -8,7 +8,7 @@ callers also name the ones that have become empty, or stale rows would survive t
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from dropgate.sources.hadoop import exists, verbatim
@@ -56,6 +56,11 @@ def replace_csv_folder(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(header="true", **_CSV_DIALECT).csv(path)
 
 
+def csv_line(values: Iterable[Column | str]) -> Column:
+    """The values as one record in the same dialect, without its line end."""
+    return F.to_csv(F.struct(*values), _CSV_DIALECT)
+
+
 def read_csv_folders(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what ``replace_csv_folders`` wrote. ``schema`` also types the folder columns."""
     reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS)

@@ -256,9 +256,8 @@ def test_a_large_file_arrives_in_pieces_and_counts_once(spark, root, monkeypatch
     assert job.outputs.read_rejects(spark).count() == 50
 
 
-def read_folder(folder):
-    [text] = [body.decode() for body in files_under(folder).values()]
-    return list(csv.DictReader(text.splitlines()))
+def read_output(file):
+    return list(csv.DictReader(file.read_text().splitlines()))
 
 
 def test_the_designed_job_keeps_each_files_results_apart(spark, tmp_path):
@@ -279,8 +278,8 @@ def test_the_designed_job_keeps_each_files_results_apart(spark, tmp_path):
         ("c_pass.csv", 0, 0, 0),
     ]
 
-    passed = sorted(map(read_folder, tmp_path.glob("pass/*/source=*_pass.csv")), key=len)
-    failed = sorted(map(read_folder, tmp_path.glob("reject/*/source=*_fail.csv")), key=len)
+    passed = sorted(map(read_output, tmp_path.glob("pass/*/*_pass.csv")), key=len)
+    failed = sorted(map(read_output, tmp_path.glob("reject/*/*_fail.csv")), key=len)
     assert [list(map(len, side)) for side in (passed, failed)] == [[0, 0, 1, 1], [0, 0, 1, 3]]
     assert passed[-1][0]["Gis Easting"] == "3680000"
     assert passed[-1][0]["Data Lineage Id"] == "a é_20260213020000"
@@ -294,11 +293,22 @@ def test_the_designed_job_keeps_each_files_results_apart(spark, tmp_path):
     query = "SELECT address, expiration_date FROM strict_files WHERE date_folder = '01022026'"
     assert spark.sql(query).collect() == [("1 Elm St", date(2025, 12, 25))] * 2
 
+    later = landing_zone(spark, {f"input/0{n}022026/d.csv": GOOD_FILE for n in (1, 3)})
+    run_designed_intake(later, str(tmp_path), DESIGNED, "strict_files")
+    assert [name.name[-10:] for name in sorted(tmp_path.glob("pass/*/*_pass.csv"))] == [
+        f"{name}_pass.csv" for name in "dcd"
+    ]
+    days = spark.sql("SELECT date_folder FROM strict_files ORDER BY 1").collect()
+    assert days == [("01022026",), ("03022026",)]
+
 
-def test_the_designed_job_brings_back_any_number_of_copies(spark, tmp_path):
+def test_the_designed_job_brings_back_any_number_of_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dropgate.plans.designed.ROWS_PER_OUTPUT", 8000)
     objects = landing_zone(spark, {"input/01022026/a.csv": HEADER + f"\n{BAD_RECORD}" * 20_002})
     run_designed_intake(objects, str(tmp_path), DESIGNED, "strict_copies")
-    written = b"".join(files_under(tmp_path / "reject").values())
+    parts = [part.read_bytes() for part in tmp_path.glob("reject/*/*_fail.csv")]
+    written = b"".join(parts)
+    assert len(parts) == 3
     assert (written.count(b"Duplicate record"), written.count(b"Invalid Bedroom")) == (20_001, 1)
 
 
