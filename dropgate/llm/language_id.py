@@ -151,7 +151,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep_text: bool =
     Each row is judged alone, repeated or not, and an empty table gives no rows.
     """
     added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
-    rows = docs.drop(*(field.name for field in added))
+    own = docs.drop(*(field.name for field in added))
+    names = [name for name in own.columns if keep_text or name != "text"]
+    # Python workers can't be given every column name, so the other columns travel under numbers.
+    rows = own.toDF(*(name if name == "text" else f"c{n}" for n, name in enumerate(own.columns)))
     fields = [field for field in rows.schema if keep_text or field.name != "text"]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -164,7 +167,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep_text: bool =
                 .append_column("score", pa.array([score for _, score in results], pa.float64()))
             )
 
-    return map_batches(rows, predict, StructType(fields + added))
+    predicted = map_batches(rows, predict, StructType(fields + added))
+    return predicted.toDF(*names, *(field.name for field in added))
 
 
 @cache
