@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dropgate.functions import csv_text
-from dropgate.functions.keys import INPUT_PREFIX, input_folder, is_csv
+from dropgate.functions.keys import INPUT_PREFIX, base_name, input_folder, is_csv
 from dropgate.functions.text import BYTE_ORDER_MARK
 from dropgate.sources.folders import read_parquet_folders
 from dropgate.sources.hadoop import exists, qualified, verbatim
-from dropgate.sources.objects import LISTING_SCHEMA, list_objects, read_ranges
+from dropgate.sources.objects import LISTING_SCHEMA, MAX_NAME_BYTES, list_objects, read_ranges
 from dropgate.sources.scratch import materialize
 
 # A task holds about ten copies of a piece while it decodes and splits it.
@@ -104,7 +104,11 @@ def stream_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _overlooked() -> Column:
-    return (F.col("size_bytes") == 0) | F.col("object_key").rlike(_OVERLOOKED_NAME)
+    return (F.col("size_bytes") == 0) | _has_odd_name(F.col("object_key"))
+
+
+def _has_odd_name(key: Column) -> Column:
+    return key.rlike(_OVERLOOKED_NAME) | (F.octet_length(base_name(key)) > MAX_NAME_BYTES)
 
 
 def _ordinary_files(
@@ -118,7 +122,7 @@ def _ordinary_files(
     # Unlike ``path``, this spelling is percent-encoded, but it leaves a plus sign as it is.
     listed_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     size = F.col("_metadata.file_size")
-    wanted = (size > 0) & ~F.substr(listed_path, F.lit(skipped + 1)).rlike(_OVERLOOKED_NAME)
+    wanted = (size > 0) & ~_has_odd_name(F.substr(listed_path, F.lit(skipped + 1)))
     return files.where(wanted & (size <= max_bytes) if max_bytes else wanted).select(
         F.substr("path", F.lit(skipped + 1)).alias("object_key"),
         F.col("modificationTime").alias("modified_at"),

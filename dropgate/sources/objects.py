@@ -7,6 +7,7 @@ addresses. Keys are relative to a ``root``.
 """
 
 import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -29,6 +30,11 @@ _BYTES_PER_BATCH = 4 * 2**20
 _ENTRIES_PER_BATCH = 10_000
 # Files are written here and then renamed, so that no other folder ever holds half a file.
 _UNFINISHED = "unfinished/"
+# Disks take no longer names. There, such a name is continued over nested folders.
+MAX_NAME_BYTES = 255
+_CHARACTERS_PER_PART = 56
+_CONTINUED, _ENDED = "_continued_", "_ended_"
+_FOLDED_NAME = re.compile(rf"(?<=/)((?:{_CONTINUED}[^/]*/)+){_ENDED}([^/]*)\Z")
 
 _ENTRY_SCHEMA = "object_key string, size_bytes bigint, micros bigint"
 _ENTRY = pa.schema({"object_key": pa.string(), "size_bytes": pa.int64(), "micros": pa.int64()})
@@ -89,6 +95,22 @@ def _address(root: str) -> str:
     return "s3" + root.removeprefix(scheme) if scheme == "s3a" else root
 
 
+def _path(file_system: fs.FileSystem, base: str, key: str) -> str:
+    folder, slash, name = key.rpartition("/")
+    if file_system.type_name in ("local", "hdfs") and len(name.encode()) > MAX_NAME_BYTES:
+        starts = range(0, len(name), _CHARACTERS_PER_PART)
+        *first, last = (name[at : at + _CHARACTERS_PER_PART] for at in starts)
+        name = "".join(f"{_CONTINUED}{part}/" for part in first) + _ENDED + last
+    return base + folder + slash + name
+
+
+def _unfolded(key: str) -> str:
+    def name(folded: re.Match) -> str:
+        return "".join(part.removeprefix(_CONTINUED) for part in folded[1].split("/")) + folded[2]
+
+    return _FOLDED_NAME.sub(name, key)
+
+
 def _spread(rows: DataFrame, *by: str) -> DataFrame:
     """A row is small but stands for slow work, so the number of tasks is given, not adapted."""
     ship_library(rows.sparkSession)
@@ -102,7 +124,7 @@ def _open_folders(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     def contents(folder: str) -> Iterator[dict]:
         selector = fs.FileSelector((base + folder).rstrip("/"), allow_not_found=True)
         for info in file_system.get_file_info(selector):
-            key = info.path.removeprefix(base)
+            key = _unfolded(info.path.removeprefix(base))
             if info.is_file:
                 yield {"object_key": key, "size_bytes": info.size, "micros": info.mtime_ns // 1000}
             elif info.type == fs.FileType.Directory:
@@ -120,7 +142,8 @@ def _read(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
         ranges = batch.select(["object_key", "start", "end"]).to_pylist()
         bodies, n_bytes = [], 0
         for n_read, wanted in enumerate(ranges, 1):
-            with file_system.open_input_file(base + wanted["object_key"]) as source:
+            path = _path(file_system, base, wanted["object_key"])
+            with file_system.open_input_file(path) as source:
                 bodies.append(source.read_at(wanted["end"] - wanted["start"], wanted["start"]))
             n_bytes += len(bodies[-1])
             if n_bytes >= _BYTES_PER_BATCH or n_read == len(ranges):
@@ -133,7 +156,7 @@ def _copy(root: str, routes: Iterable[Row]) -> None:
     file_system, base = connect(root)
     for route in routes:
         with _whole_or_not_at_all(file_system, base, route.dest_key) as path:
-            file_system.copy_file(base + route.object_key, path)
+            file_system.copy_file(_path(file_system, base, route.object_key), path)
 
 
 def _put(root: str, objects: Iterable[Row]) -> None:
@@ -148,8 +171,8 @@ def _put(root: str, objects: Iterable[Row]) -> None:
 
 @contextmanager
 def _whole_or_not_at_all(file_system: fs.FileSystem, base: str, key: str) -> Iterator[str]:
-    unfinished = base + _UNFINISHED + uuid.uuid4().hex
-    for path in (unfinished, base + key):
+    unfinished, final = base + _UNFINISHED + uuid.uuid4().hex, _path(file_system, base, key)
+    for path in (unfinished, final):
         file_system.create_dir(path.rpartition("/")[0])
     yield unfinished
-    file_system.move(unfinished, base + key)
+    file_system.move(unfinished, final)
