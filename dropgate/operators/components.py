@@ -17,6 +17,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns ``node``, ``component`` (its smallest node) and ``size``, for nodes with a neighbor.
     """
+    return _label_stars(_nodes_of_stars(links))
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """``connected_components`` without ``size``. It needs no last join, and is a stored table."""
+    return _nodes_of_stars(links).select("node", F.col("smallest").alias("component"))
+
+
+def _nodes_of_stars(links: DataFrame) -> DataFrame:
+    """The ``_neighborhoods`` once every component is a star around its smallest node."""
     one, other = map(F.col, links.columns)
     ordered = links.where(one != other).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
@@ -26,15 +36,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         nodes = materialize(_neighborhoods(edges), "nodes")
         inner_nodes = nodes.where((F.col("smallest") < F.col("node")) & (F.col("n_rows") > 1))
         if inner_nodes.isEmpty():
-            return _label_stars(nodes)
+            return nodes
         edges = materialize(_large_star(edges, nodes), "edges")
-        edges = materialize(_small_star(edges), "edges")
+        edges = materialize(_small_star(edges, nodes), "edges")
 
 
 def _neighborhoods(edges: DataFrame) -> DataFrame:
-    """Per node its number of edges, and the smallest of itself and its neighbors."""
+    """Per node the smallest of itself and its neighbors, its edges, and those that lead down."""
     ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
-    return ends.groupBy("node").agg(F.min("low").alias("smallest"), F.count("*").alias("n_rows"))
+    return ends.groupBy("node").agg(
+        F.min("low").alias("smallest"),
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("low") < F.col("node")).alias("n_down"),
+    )
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -44,10 +58,14 @@ def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return joined.select("high", F.col("smallest").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Move each node and its smaller neighbors to the smallest of those."""
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Move each node and its smaller neighbors to the smallest of those.
+
+    A large-star step gives no node more edges down, so the counts from before it still bound them.
+    """
+    sizes = nodes.select(F.col("node").alias("high"), F.col("n_down").alias("n_rows"))
     highs = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    joined = join_salted(edges, highs, ["high"], spread_by="low")
+    joined = join_salted(edges, highs, ["high"], spread_by="low", sizes=sizes)
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 

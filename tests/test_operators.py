@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dropgate.operators import near_texts, skew
-from dropgate.operators.components import connected_components
+from dropgate.operators.components import component_labels, connected_components
 from dropgate.operators.ordered import with_previous, with_rank_by_count, with_running_total
 from dropgate.operators.similar_sets import similar_set_pairs
 from tests.support.tables import assert_same_rows, frame
@@ -81,6 +81,8 @@ def test_components_of_long_chains_stars_and_tangles(spark, monkeypatch):
             groups |= dict.fromkeys(joined, joined)
     found = connected_components(frame(spark, "a int, b int", links)).collect()
     assert sorted(found) == sorted((node, min(group), len(group)) for node, group in groups.items())
+    labels = component_labels(frame(spark, "a int, b int", links[-120:])).collect()
+    assert sorted(labels) == sorted(row[:2] for row in found if row.node >= 4_000)
 
 
 def edit_distance(one, other):
