@@ -77,8 +77,9 @@ def split_records(text: Column, keep_empty: bool = False) -> Column:
 
 
 def count_data_records(text: Column) -> Column:
-    """The number of non-empty records after the header."""
-    return F.size(split_records(after_header(text))).cast("bigint")
+    """The number of non-empty records after the header. Each is reduced to one character."""
+    records = skip_empty_lines(after_header(text))
+    return F.length(F.regexp_replace(records, rf"{_RECORD}[\r\n]*+", ".")).cast("bigint")
 
 
 def split_fields(record: Column) -> Column:

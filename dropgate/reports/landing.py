@@ -62,17 +62,21 @@ def header_drift(objects: DataFrame, feed: Feed) -> DataFrame:
 def route_collisions(objects: DataFrame, feed: Feed) -> DataFrame:
     """The destinations that several files share once subfolders are flattened.
 
-    More than one of ``n_bodies`` means that copying in key order would lose data.
+    More than one of ``n_bodies`` means that copying in key order would lose data. Bodies are read
+    once, and keys are gathered only for the destinations that a count shows to be shared.
     """
-    bodies = gate.file_verdicts(objects, feed).groupBy("dest_key", bytes_digest(F.col("body")))
+    digest = bytes_digest(F.col("body")).alias("digest")
+    routed = gate.file_verdicts(objects, feed).select("dest_key", "object_key", digest)
+    routed = materialize(routed, "routes")
+    shared = routed.groupBy("dest_key").count().where(F.col("count") > 1)
+    bodies = routed.join(shared, "dest_key", "left_semi").groupBy("dest_key", "digest")
     per_body = bodies.agg(F.collect_list("object_key").alias("object_keys"))
     destinations = per_body.groupBy("dest_key").agg(
         F.sum(F.size("object_keys")).alias("n_files"),
         F.sort_array(F.flatten(F.collect_list("object_keys"))).alias("object_keys"),
         F.count("*").alias("n_bodies"),
     )
-    shared = destinations.where(F.col("n_files") > 1)
-    return shared.withColumn("surviving_key", F.array_max("object_keys"))
+    return destinations.withColumn("surviving_key", F.array_max("object_keys"))
 
 
 def resent_files(objects: DataFrame) -> DataFrame:
