@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dropgate.operators.components import component_labels
 from dropgate.sources.scratch import materialize
 
 KEY = ["order_id", "digest"]
@@ -61,6 +62,12 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def stored_components(links: DataFrame) -> DataFrame:
+    """``component_labels``, with each of its steps written like a ``stored`` table."""
+    with _settings(links.sparkSession, _WHILE_STORING):
+        return component_labels(links)
+
+
 @contextmanager
 def _settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in changes}
