@@ -42,9 +42,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cleaned = dedup_lines(docs.select(*COLUMNS))
     changed = F.size("removed_lines") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.where(
-        ~changed | _has_word("text")
-    ).withColumn("n_chars", n_chars).select(*COLUMNS)
+    kept = cleaned.where(~changed | _has_word("text"))
+    return kept.withColumn("n_chars", n_chars).select(*COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
