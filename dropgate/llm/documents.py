@@ -5,13 +5,13 @@ Operators decide on narrow tables with that key, and join the decisions to the t
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropgate.operators.components import component_labels
-from dropgate.sources.scratch import materialize
+from dropgate.sources.scratch import materialize, staged
 
 KEY = ["order_id", "digest"]
 
@@ -62,6 +62,16 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``stored`` for the length of a ``with`` block, for tables too large to leave behind."""
+    compactly = _WHILE_STORING | {"spark.sql.parquet.compression.codec": "zstd"}
+    with ExitStack() as cleanup:
+        with _settings(rows.sparkSession, compactly):
+            table = cleanup.enter_context(staged(rows, label))
+        yield table
+
+
 def stored_components(links: DataFrame) -> DataFrame:
     """``component_labels``, with each of its steps written like a ``stored`` table."""
     with _settings(links.sparkSession, _WHILE_STORING):
