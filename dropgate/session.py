@@ -1,17 +1,24 @@
 """A Spark session with the settings that suit this library.
 
-Nothing else in the library changes session settings, so any other Spark 4.1 session works too.
+No operator changes session settings, and any other Spark 4.1 session works too. A whole job that
+is marked ``releasing_shuffles`` turns that one setting on while it runs, if its session lacks it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
+# Spark otherwise keeps shuffle files until a garbage collection finds them, so a job that shuffles
+# its input in several steps would need the disk for all of them together.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution sizes the output files and splits hot days.
     "spark.sql.adaptive.enabled": "true",
+    RELEASE_SHUFFLES: "true",
     # Recording a Python call site for each expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The records that a stream has seen outgrow the heap; RocksDB keeps them on disk.
@@ -38,3 +45,19 @@ def build_session(
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
         builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def releasing_shuffles(job: Callable) -> Callable:
+    """Let a function of a session run with ``RELEASE_SHUFFLES``, unless the session has its own."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options):
+        if spark.conf.get(RELEASE_SHUFFLES, None) is not None:
+            return job(spark, *arguments, **options)
+        spark.conf.set(RELEASE_SHUFFLES, "true")
+        try:
+            return job(spark, *arguments, **options)
+        finally:
+            spark.conf.unset(RELEASE_SHUFFLES)
+
+    return run

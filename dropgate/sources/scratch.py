@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dropgate.sources.hadoop import open_path, verbatim
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_WORKSPACE: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
 @cache
@@ -29,29 +31,67 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the cluster's shared folder that nobody has used before."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_WORKSPACE.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """The same rows, computed now and read from a scratch table from here on.
 
     This cuts lineage like a checkpoint, but the table is compressed, can be read by column, and
     tells the optimizer its true size, which is what makes an automatic broadcast safe.
+    ``options`` are those of the Parquet writer.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label), (), options)
 
 
 @contextmanager
-def staged(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+def staged(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), **options: str
+) -> Iterator[DataFrame]:
     """``materialize`` for the length of a ``with`` block, for tables too large to leave behind."""
-    own_folder = scratch_folder(rows.sparkSession, label)
+    with _own_folder(rows.sparkSession, label) as folder:
+        yield _write_and_read(rows, folder, partition_by, options)
+
+
+def result_of(
+    spark: SparkSession, job: Callable[[], DataFrame], label: str, **options: str
+) -> DataFrame:
+    """``materialize`` what ``job`` returns, and remove the scratch tables that it made on the way."""
+    return _run_in_workspace(spark, job, scratch_folder(spark, label), options)
+
+
+@contextmanager
+def staged_result_of(
+    spark: SparkSession, job: Callable[[], DataFrame], label: str, **options: str
+) -> Iterator[DataFrame]:
+    """``result_of`` for the length of a ``with`` block."""
+    with _own_folder(spark, label) as folder:
+        yield _run_in_workspace(spark, job, folder, options)
+
+
+def _run_in_workspace(
+    spark: SparkSession, job: Callable[[], DataFrame], folder: str, options: dict[str, str]
+) -> DataFrame:
+    with _own_folder(spark, "workspace") as workspace:
+        outer = _WORKSPACE.set(workspace)
+        try:
+            return _write_and_read(job(), folder, (), options)
+        finally:
+            _WORKSPACE.reset(outer)
+
+
+@contextmanager
+def _own_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    folder = scratch_folder(spark, label)
     try:
-        yield _write_and_read(rows, own_folder, partition_by)
+        yield folder
     finally:
-        file_system, path = open_path(rows.sparkSession, own_folder)
+        file_system, path = open_path(spark, folder)
         file_system.delete(path, True)
 
 
-def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+def _write_and_read(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], options: dict[str, str]
+) -> DataFrame:
+    rows.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(verbatim(folder))
