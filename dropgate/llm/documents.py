@@ -4,23 +4,18 @@ Ids may be null or repeated, so a document is known by its id together with a di
 Operators decide on narrow tables with that key, and join the decisions to the texts once.
 """
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dropgate.operators.components import component_labels
-from dropgate.sources.scratch import materialize, staged
+from dropgate.sources.scratch import materialize, result_of
 
 KEY = ["order_id", "digest"]
+# Hashes and texts hardly repeat, so a dictionary would be built only to be given up.
+PLAIN_PARQUET = {"parquet.enable.dictionary": "false"}
 
 _LAST_ID = 2**63 - 1
-_WHILE_STORING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Hashes and texts hardly repeat, so a dictionary would be built only to be given up.
-    "parquet.enable.dictionary": "false",
-}
 
 
 def document_key(*also: str) -> list[Column]:
@@ -53,44 +48,13 @@ def distinct_documents(docs: DataFrame, *also: str) -> DataFrame:
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """The rows as a table in the shared folder; the shuffles that made them are released at once.
+    """The rows as a table in the shared folder."""
+    return materialize(rows, label, **PLAIN_PARQUET)
 
-    Spark otherwise keeps shuffle files until a garbage collection finds them, so a job that
-    shuffles its texts in several steps would need the disk for all of them together.
-    """
-    with _settings(rows.sparkSession, _WHILE_STORING):
-        return materialize(rows, label)
-
-
-@contextmanager
-def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """``stored`` for the length of a ``with`` block, for tables too large to leave behind."""
-    compactly = _WHILE_STORING | {"spark.sql.parquet.compression.codec": "zstd"}
-    with ExitStack() as cleanup:
-        with _settings(rows.sparkSession, compactly):
-            table = cleanup.enter_context(staged(rows, label))
-        yield table
-
-
-def stored_components(links: DataFrame) -> DataFrame:
-    """``component_labels``, with each of its steps written like a ``stored`` table."""
-    with _settings(links.sparkSession, _WHILE_STORING):
-        return component_labels(links)
-
-
-@contextmanager
-def _settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+
+def stored_result(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """What ``job`` returns as a ``stored`` table, without the tables that it stored on the way."""
+    return result_of(spark, job, label, **PLAIN_PARQUET)
 
 
 def _column(name: str) -> Column:

@@ -14,28 +14,33 @@ from dropgate.llm.no_random_access import top_inner_products
 from dropgate.llm.pii import replace_personal_data
 from dropgate.llm.simhash import near_duplicates
 from dropgate.llm.token_files import read_token_files, write_token_files
+from dropgate.session import releasing_shuffles
 from dropgate.sources.scratch import scratch_folder
 from dropgate.sources.tables import read_table
 
 
+@releasing_shuffles
 def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
     plan = recipe.plan_source_mix(read_table(spark, data_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+@releasing_shuffles
 def hashed_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest rows by cosine that multi-index hashing finds for every fiftieth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
     return MultiIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
 
 
+@releasing_shuffles
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that occurred before, exactly or nearly."""
     cleaned = dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.withColumn("n_removed", F.size("removed_lines"))
 
 
+@releasing_shuffles
 def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's resemblance to those labelled as good, and whether the draw selects it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -44,6 +49,7 @@ def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.resample(docs, model, recipe.SELECTED_SHARE)
 
 
+@releasing_shuffles
 def simple8b_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
     folder = scratch_folder(spark, "tokens")
@@ -52,6 +58,7 @@ def simple8b_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+@releasing_shuffles
 def hypervector_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that hasn't seen the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
@@ -61,17 +68,20 @@ def hypervector_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out, "lang_pred", "score")
 
 
+@releasing_shuffles
 def exact_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest integer inner products for every hundredth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
     return top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024)
 
 
+@releasing_shuffles
 def first_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     return recipe.pack_sequences(read_table(spark, data_dir, "documents")).drop("ids")
 
 
+@releasing_shuffles
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among its near duplicates."""
     docs = read_table(spark, data_dir, "documents")
@@ -80,6 +90,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", in_hex, "component_id")
 
 
+@releasing_shuffles
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with surrogates in place of its personal data and secrets."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
