@@ -17,9 +17,19 @@ from pyspark.sql import functions as F
 
 from dropgate.llm.batches import Batches, concatenated_ranges, map_batches, offsets_of
 from dropgate.llm.documents import stored
-from dropgate.llm.vectors import commonest_length, finite_vectors, matrix, search_in_blocks
+from dropgate.llm.vectors import (
+    Found,
+    Search,
+    best_of_shards,
+    finite_vectors,
+    matrix,
+    search_shards,
+    top_places,
+)
 
 _ITERATIONS = 20
+# Each length of vector has its own rotation, and every task that encodes gets them all.
+MAX_LENGTHS = 64
 
 
 @dataclass(frozen=True, eq=False)
@@ -86,11 +96,11 @@ class SubstringTables:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """``rows`` is a stored table of ``vec_id``, ``embedding`` and ``code``."""
+    """``coders`` by length, and the stored table ``rows`` of ``vec_id``, ``embedding``, ``code``."""
 
-    coder: Coder
+    coders: dict[int, Coder]
+    substring_bits: int
     rows: DataFrame
-    n_rows: int
 
     @classmethod
     def build(
@@ -101,72 +111,85 @@ class MultiIndex:
         sample_rows: int = 4096,
         seed: int = 0,
     ) -> "MultiIndex":
-        """Index every usable row; the rotation is fitted on at most ``sample_rows`` of them.
+        """Index every usable row. Each length's rotation is fitted on at most ``sample_rows``.
 
-        A row takes no part if its id is null, or its vector is null, empty, zero, holds a null or
-        non-finite component, or hasn't the commonest length. An empty table gives an empty index.
+        A row takes no part if its id is null, or its vector is null, empty, zero, or holds a null
+        or non-finite component. More than ``MAX_LENGTHS`` different lengths are an error. An empty
+        table gives an empty index. Other columns are ignored, whatever their names.
         """
-        usable = _directed(vectors)
-        length, n_rows = commonest_length(usable)
-        usable = usable.where(F.size("embedding") == length)
-        sample = usable.orderBy(
-            F.xxhash64(F.lit(seed), "vec_id"), "vec_id"
-        ).limit(sample_rows).toArrow()
-        values = matrix(sample) if n_rows else np.empty((0, length))
-        coder = Coder.fit(values, n_substrings, substring_bits, seed)
-        return cls(coder, stored(_coded(usable, coder), "codes"), n_rows)
+        usable, length = _directed(vectors), F.size("embedding")
+        lengths = [row[0] for row in usable.select(length).distinct().take(MAX_LENGTHS + 1)]
+        if len(lengths) > MAX_LENGTHS:
+            raise ValueError(f"The vectors have more than {MAX_LENGTHS} different lengths")
+
+        def fit(own: int) -> Coder:
+            shuffled = usable.where(length == own).orderBy(F.xxhash64(F.lit(seed), "vec_id"))
+            sample = matrix(shuffled.limit(sample_rows).toArrow())
+            return Coder.fit(sample, n_substrings, substring_bits, seed)
+
+        coders = {own: fit(own) for own in lengths}
+        return cls(coders, substring_bits, stored(_coded(usable, coders), "codes"))
 
     def search(
         self,
         queries: DataFrame,
         k: int,
         rerank: int = 128,
-        shard_rows: int = 4096,
+        rerank_share: float = 1 / 32,
+        shard_rows: int | None = None,
         block_queries: int = 2048,
     ) -> DataFrame:
         """Each usable query's ``k`` nearest rows found, by cosine in double precision.
 
-        A query never finds rows with its own id. Ties go to the smaller id. Repeated rows are
-        separate candidates, and queries with the same id share one list. In each shard the radius
-        grows until it holds ``rerank`` rows, and all rows within it are reranked.
+        A query meets only vectors of its own length, and no row with its own id. Ties go to the
+        smaller id. Repeated rows are separate candidates, and queries with the same id share one
+        list. In each shard the radius grows until it holds ``rerank`` rows and ``rerank_share`` of
+        all, and every row within it is reranked.
 
         Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
         """
-        bits = self.coder.substring_bits
+        bits = self.substring_bits
 
-        def search_shard(block: pa.Table, shard: pa.Table) -> tuple[np.ndarray, ...]:
+        def open_shard(shard: pa.Table) -> Search:
             tables = SubstringTables(matrix(shard, "code").astype(np.uint16), bits)
             ids, vectors = shard["vec_id"].to_numpy(), _scaled(matrix(shard))
-            lengths, found = np.linalg.norm(vectors, axis=1), []
-            wanted = zip(block["vec_id"].to_numpy(), _scaled(matrix(block)), matrix(block, "code"))
-            for query_id, query, code in wanted:
-                rows = tables.nearest(code.astype(np.uint16), max(rerank, k) + 1)
-                rows = rows[ids[rows] != query_id]
-                # Unlike a matrix product, this sums each row alike, so that copies tie exactly.
-                cosines = (vectors[rows] * query).sum(axis=1) / (
-                    lengths[rows] * np.linalg.norm(query)
-                )
-                best = np.argsort(-cosines, kind="stable")[:k]
-                found.append((np.full(len(best), query_id), ids[rows[best]], cosines[best]))
-            return tuple(map(np.concatenate, zip(*found)))
-
-        usable = _directed(queries).where(F.size("embedding") == len(self.coder.center))
-        coded = stored(_coded(usable, self.coder), "queries")
-        return search_in_blocks(
-            coded, self.rows, self.n_rows, search_shard, "double", k, shard_rows, block_queries
+            norms = np.linalg.norm(vectors, axis=1)
+            at_least = max(rerank, k, int(rerank_share * len(shard))) + 1
+
+            def search(block: pa.RecordBatch) -> Found:
+                codes = matrix(block, "code").astype(np.uint16)
+                for own, query, code in zip(block["vec_id"].to_numpy(), _scaled(matrix(block)), codes):
+                    rows = tables.nearest(code, at_least)
+                    rows = rows[ids[rows] != own]
+                    # Unlike a matrix product, this sums each row alike, so copies tie exactly.
+                    products = (vectors[rows] * query).sum(axis=1)
+                    cosines = products / (norms[rows] * np.linalg.norm(query))
+                    best = top_places(cosines, k)
+                    yield np.full(len(best), own), ids[rows[best]], cosines[best]
+
+            return search
+
+        usable = _directed(queries).where(F.size("embedding").isin(list(self.coders)))
+        schema = "query_id long, vec_id long, score double"
+        found = search_shards(
+            _coded(usable, self.coders), self.rows, open_shard, schema, shard_rows, block_queries
         )
+        return best_of_shards(found, k)
 
 
 def _directed(vectors: DataFrame) -> DataFrame:
     return finite_vectors(vectors).where(F.exists("embedding", lambda x: x != 0))
 
 
-def _coded(vectors: DataFrame, coder: Coder) -> DataFrame:
+def _coded(vectors: DataFrame, coders: dict[int, Coder]) -> DataFrame:
     def encode(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            codes = coder.encode(matrix(batch)).astype(np.int32)
-            lists = pa.FixedSizeListArray.from_arrays(codes.ravel(), codes.shape[1])
-            yield batch.append_column("code", lists.cast(pa.list_(pa.int32())))
+        for batch in batches:
+            lengths = batch["embedding"].value_lengths().to_numpy()
+            for length in np.unique(lengths):
+                alike = batch.filter(lengths == length)
+                codes = coders[length].encode(matrix(alike)).astype(np.int32)
+                lists = pa.FixedSizeListArray.from_arrays(codes.ravel(), codes.shape[1])
+                yield alike.append_column("code", lists.cast(pa.list_(pa.int32())))
 
     schema = f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, code array<int>"
     return map_batches(vectors, encode, schema)

@@ -5,7 +5,7 @@ order, and from both ends, since a query may weigh a dimension up or down. A com
 lies between its list's two frontiers, which bounds every row's score from below and above. A query
 is finished once no row outside its best k can still qualify; only those k get their final score.
 
-The queries of a block share one reading of the lists.
+A shard's lists are sorted once, and the queries of a block share one reading of them.
 """
 
 from collections.abc import Iterator
@@ -13,25 +13,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from dropgate.llm import vectors as shared
 from dropgate.llm.documents import stored
-from dropgate.llm.vectors import commonest_length, finite_vectors, matrix, search_in_blocks
+from dropgate.llm.vectors import Found, Search
 
 # How much of each list has been read whenever the bounds are tested.
 CHECKPOINTS = (1 / 32, 1 / 8, 1 / 2, 7 / 8, 31 / 32, 1)
 # The bounds of this many queries are worked out together, which keeps them in the cache.
 _QUERIES_PER_STEP = 32
-# Two vectors with a squared length below this have an inner product that fits a long.
-_MAX_SQUARED_LENGTH = 2.0**62
-
-
-def quantized(vectors: DataFrame, scale: int) -> DataFrame:
-    """The usable rows with each component x as the integer floor(scale * x)."""
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = finite_vectors(vectors).where(squared < _MAX_SQUARED_LENGTH)
-    return usable.select("vec_id", F.transform(scaled, lambda x: F.floor(x)).alias("embedding"))
 
 
 def top_inner_products(
@@ -39,88 +29,107 @@ def top_inner_products(
     queries: DataFrame,
     k: int,
     scale: int = 1024,
-    shard_rows: int = 4096,
+    shard_rows: int | None = None,
     block_queries: int = 1024,
 ) -> DataFrame:
-    """Each query's ``k`` rows with the highest inner product of their ``quantized`` vectors.
+    """Each query's ``k`` rows with the highest inner product, each x taken as floor(scale * x).
 
-    A query never finds rows with its own id, and ties go to the smaller id. Repeated rows are
-    separate candidates, and queries with the same id share one list. A row or query takes no part
-    if its id is null, or its vector is null, empty, holds a null or non-finite component, hasn't
-    the rows' commonest length, or is so long that a score could overflow 64 bits. Zero vectors do
-    take part. An empty table gives no rows.
+    A query meets only vectors of its own length, and no row with its own id. Ties go to the smaller
+    id. Repeated rows are separate candidates, and queries with the same id share one list. A row or
+    query takes no part if its id or vector is null, or a component is null or not finite. Zero and
+    huge vectors do take part; only a score beyond 64 bits that is among a query's best is an error.
+    An empty table gives no rows. Other columns are ignored, whatever their names.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
 
-    def search_shard(block: pa.Table, shard: pa.Table) -> tuple[np.ndarray, ...]:
-        query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-        own = query_ids[:, None] == ids
-        found = [
-            (np.full(len(rows), query_ids[query]), ids[rows], scores)
-            for query, rows, scores, _ in aggregate(matrix(shard), matrix(block), k, own)
-        ]
-        return tuple(map(np.concatenate, zip(*found)))
-
-    rows = stored(quantized(vectors, scale), "quantized")
-    length, n_rows = commonest_length(rows)
-    fits = F.size("embedding") == length
-    wanted = stored(quantized(queries, scale).where(fits), "queries")
-    return search_in_blocks(
-        wanted, rows.where(fits), n_rows, search_shard, "long", k, shard_rows, block_queries
-    )
-
-
-def aggregate(
-    vectors: np.ndarray, queries: np.ndarray, k: int, barred: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, float]]:
-    """Per query its number, its best rows, their scores, and the share of the lists that it read.
-
-    Args:
-        barred: For each query and row, whether that row is no candidate.
-    """
-    weights = queries.astype(float)
-    # Bounds are doubles. They are exact unless the numbers are huge, and are then widened.
-    reach = np.abs(weights) @ np.abs(vectors).max(axis=0)
-    slack = np.where(reach < 2.0**51, 0, reach * vectors.shape[1] * 2.0**-50)[:, None]
-    running, kth = np.arange(len(queries)), max(len(vectors) - k, 0)
-    for share, middle, radius in _read_lists(vectors):
-        unfinished = []
-        for some in np.array_split(running, -(-len(running) // _QUERIES_PER_STEP) or 1):
-            estimate = weights[some] @ middle
-            np.copyto(estimate, -np.inf, where=barred[some])
-            margin = np.abs(weights[some]) @ radius
-            lower = estimate - margin
-            lower.partition(kth, axis=1)
-            estimate += margin
-            contenders = (estimate >= lower[:, kth, None] - 2 * slack[some]) & ~barred[some]
-            for query, qualified in zip(some, contenders):
-                if np.count_nonzero(qualified) > k and share < 1:
-                    unfinished.append(query)
-                    continue
-                rows = np.flatnonzero(qualified)
-                scores = vectors[rows] @ queries[query]
-                best = np.argsort(-scores, kind="stable")[:k]
-                yield query, rows[best], scores[best], share
-        running = np.array(unfinished, int)
-        if not unfinished:
-            return
-
-
-def _read_lists(vectors: np.ndarray) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
-    """At each checkpoint, what is known of every component: its middle, give or take a radius.
-
-    Both matrices have a row per list and a column per vector.
-    """
-    n_rows, lists = len(vectors), np.arange(vectors.shape[1])[:, None]
-    list_rows = np.argsort(vectors.T, axis=1)
-    list_values = np.take_along_axis(vectors.T, list_rows, axis=1)
-    known, seen, depth = np.zeros(list_rows.shape), np.zeros(list_rows.shape, bool), 0
-    for share in CHECKPOINTS:
-        deeper = int(np.ceil(share * n_rows / 2))
-        for entries in (slice(depth, deeper), slice(n_rows - deeper, n_rows - depth)):
-            known[lists, list_rows[:, entries]] = list_values[:, entries]
-            seen[lists, list_rows[:, entries]] = True
-        depth = deeper
-        low, high = list_values[:, depth - 1, None], list_values[:, n_rows - depth, None]
-        yield share, np.where(seen, known, (low + high) / 2), np.where(seen, 0, (high - low) / 2)
+    def open_shard(shard: pa.Table) -> Search:
+        ids, lists = shard["vec_id"].to_numpy(), SortedLists(shared.quantized(shard, scale))
+
+        def search(block: pa.RecordBatch) -> Found:
+            query_ids, weights = block["vec_id"].to_numpy(), shared.quantized(block, scale)
+            for query, rows, scores, _ in lists.aggregate(weights, k, query_ids[:, None] == ids):
+                yield np.full(len(rows), query_ids[query]), ids[rows], scores
+
+        return search
+
+    rows, wanted = stored(shared.finite_vectors(vectors), "vectors"), shared.finite_vectors(queries)
+    schema = "query_id long, vec_id long, score long"
+    found = shared.search_shards(wanted, rows, open_shard, schema, shard_rows, block_queries)
+    return shared.best_of_shards(found, k).withColumn("score", shared.checked_score("score"))
+
+
+class SortedLists:
+    """Whole-numbered vectors as one sorted list per dimension."""
+
+    def __init__(self, vectors: np.ndarray) -> None:
+        self._vectors = vectors
+        self._rows = np.argsort(vectors.T, axis=1).astype(np.int32)
+        self._values = np.take_along_axis(vectors.T, self._rows, axis=1)
+
+    def aggregate(
+        self, queries: np.ndarray, k: int, barred: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, float]]:
+        """Per query its number, its best rows, their scores, and the share of the lists it read.
+
+        Args:
+            barred: For each query and row, whether that row is no candidate.
+        """
+        weights, running = queries.astype(float), np.arange(len(queries))
+        with np.errstate(over="ignore"):
+            is_huge = (np.abs(weights) @ np.abs(self._values[:, [0, -1]])).max() >= 2.0**50
+        for share, middle, radius in self._read():
+            # Bounds are doubles. They are exact unless the numbers are huge, and are then widened.
+            if is_huge:
+                radius += (np.abs(middle) + radius) * len(middle) * 2.0**-50
+            unfinished = []
+            for some in np.array_split(running, -(-len(running) // _QUERIES_PER_STEP) or 1):
+                contenders = _contenders(weights[some], middle, radius, barred[some], k, is_huge)
+                for query, qualified in zip(some, contenders):
+                    if np.count_nonzero(qualified) > k and share < 1:
+                        unfinished.append(query)
+                        continue
+                    rows = np.flatnonzero(qualified)
+                    [scores] = shared.inner_products(queries[[query]], self._vectors[rows])
+                    best = shared.top_places(scores, k)
+                    yield query, rows[best], scores[best], share
+            running = np.array(unfinished, int)
+            if not unfinished:
+                return
+
+    def _read(self) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """At each checkpoint, what is known of every component: its middle, give or take a radius.
+
+        Both matrices have a row per list and a column per vector.
+        """
+        (n_lists, n_rows), depth = self._rows.shape, 0
+        lists = np.arange(n_lists)[:, None]
+        known, seen = np.zeros(self._rows.shape), np.zeros(self._rows.shape, bool)
+        for share in CHECKPOINTS:
+            deeper = int(np.ceil(share * n_rows / 2))
+            for entries in (slice(depth, deeper), slice(n_rows - deeper, n_rows - depth)):
+                known[lists, self._rows[:, entries]] = self._values[:, entries]
+                seen[lists, self._rows[:, entries]] = True
+            depth = deeper
+            low, high = self._values[:, depth - 1, None], self._values[:, n_rows - depth, None]
+            middle = np.where(seen, known, (low + high) / 2)
+            yield share, middle, np.where(seen, 0, (high - low) / 2)
+
+
+@np.errstate(over="ignore", invalid="ignore")
+def _contenders(
+    weights: np.ndarray,
+    middle: np.ndarray,
+    radius: np.ndarray,
+    barred: np.ndarray,
+    k: int,
+    is_huge: bool,
+) -> np.ndarray:
+    """For each query and row, whether its upper bound reaches the k-th best lower bound."""
+    estimate, margin = weights @ middle, np.abs(weights) @ radius
+    lower = estimate - margin
+    np.copyto(lower, -np.inf, where=barred | ~np.isfinite(lower) if is_huge else barred)
+    kth = max(lower.shape[1] - k, 0)
+    lower.partition(kth, axis=1)
+    estimate += margin
+    return ~((estimate < lower[:, kth, None]) | barred)

@@ -1,78 +1,134 @@
-"""What the vector searches share: usable rows, and a query set against all rows in blocks."""
+"""What the vector searches share: usable rows, exact scores, and a query set against all rows."""
 
-from collections.abc import Callable
-from math import ceil
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropgate.llm.batches import map_groups
+from dropgate.llm.batches import Batches, map_batches
 
-Search = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# Columns of results, each as an array; a search gives them for one query after the other.
+Found = Iterable[tuple[np.ndarray, ...]]
+Search = Callable[[pa.RecordBatch], Found]
 
+# The components in a shard: 32 MB as doubles, of which an index holds a few copies.
+SHARD_VALUES = 2**22
+# A table that would fit one shard is still cut into several, so that it keeps some cores busy.
+_FEWEST_SHARDS, _ROWS_WORTH_A_SHARD = 8, 4096
+_OUT_OF_RANGE = 2**63 - 1
 
-def finite_vectors(vectors: DataFrame) -> DataFrame:
+
+def finite_vectors(vectors: DataFrame, *carried: Column) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows with an id and only finite components."""
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    usable = F.isnotnull("vec_id") & (F.size("embedding") > 0) & finite
-    return vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding")
-
-
-def commonest_length(vectors: DataFrame) -> tuple[int, int]:
-    """The length that most embeddings have, the greater on a tie, and how many have it."""
-    counts = vectors.groupBy(F.size("embedding").alias("length")).count()
-    found = counts.orderBy(F.desc("count"), F.desc("length")).first()
-    return tuple(found) if found else (1, 0)
+    usable = vectors.where(F.isnotnull("vec_id") & finite)
+    return usable.select(F.col("vec_id").cast("long"), "embedding", *carried)
 
 
 def matrix(rows: pa.Table | pa.RecordBatch, column: str = "embedding") -> np.ndarray:
-    """A column of equally long lists as the rows of a matrix."""
+    """A column of equally long lists, at least one, as the rows of a matrix."""
     lists = rows[column].combine_chunks() if isinstance(rows, pa.Table) else rows[column]
-    return lists.flatten().to_numpy().reshape(len(rows), -1)
+    return lists.flatten().to_numpy().reshape(len(rows), len(lists[0]))
+
+
+def quantized(rows: pa.Table | pa.RecordBatch, scale: int) -> np.ndarray:
+    """The embeddings with each component x as floor(scale * x), which a double holds exactly."""
+    return np.floor(matrix(rows).astype(float) * scale)
+
+
+def inner_products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The exact products of whole-numbered vectors, a row per query, for ``checked_score``.
+
+    One that a long can't hold is given as the largest long, or its negative.
+    """
+    left, right = np.asarray(queries, float), np.asarray(rows, float).T
+    with np.errstate(over="ignore", invalid="ignore"):
+        is_exact = np.abs(left) @ np.abs(right) < 2.0**53
+        products = np.where(is_exact, left @ right, 0).astype(np.int64)
+    for query, row in zip(*np.nonzero(~is_exact)):
+        product = sum(int(a) * int(b) for a, b in zip(queries[query], rows[row]))
+        products[query, row] = max(-_OUT_OF_RANGE, min(_OUT_OF_RANGE, product))
+    return products
 
 
-def search_in_blocks(
+def checked_score(score: str) -> Column:
+    """One of the ``inner_products``, or an error if it didn't fit."""
+    too_large = F.raise_error("An inner product that is part of the result exceeds 64 bits")
+    return F.when(F.abs(score) == _OUT_OF_RANGE, too_large).otherwise(F.col(score))
+
+
+def top_places(scores: np.ndarray, k: int) -> np.ndarray:
+    """Where the ``k`` highest scores stand, highest first; of equal ones the earlier."""
+    least = np.partition(scores, -k)[-k] if len(scores) > k else scores
+    places = np.flatnonzero(scores >= least)
+    return places[np.argsort(-scores[places], kind="stable")[:k]]
+
+
+def search_shards(
     queries: DataFrame,
     rows: DataFrame,
-    n_rows: int,
-    search: Search,
-    score_type: str,
-    k: int,
-    shard_rows: int,
+    open_shard: Callable[[pa.Table], Search],
+    schema: str,
+    shard_rows: int | None,
     block_queries: int,
 ) -> DataFrame:
-    """Search every shard of ``rows`` for every block of ``queries``, and merge each query's best.
+    """Hold each shard of ``rows`` in a task, and stream all ``queries`` of its length past it.
+
+    A row is shuffled once and a query once per shard. Rows are dealt by a hash of their id, so
+    copies of one vector spread like any others. Vectors of different lengths never meet.
 
-    Both are dealt by a hash of their id, so copies of one vector spread like any other rows, and a
-    task holds one block and one shard. ``search`` gets both sorted by id, and returns query ids,
-    row ids and scores. The result has ``query_id``, ``rank``, ``vec_id`` and ``score``.
+    Args:
+        open_shard: Gets a shard sorted by id, builds its index, and returns how to search it with
+            a block of queries. What that finds has the columns of ``schema``.
+        shard_rows: The usual size of a shard; by default what ``SHARD_VALUES`` allows.
     """
-    n_shards = max(1, ceil(n_rows / shard_rows))
-    n_blocks = max(1, ceil(queries.count() / block_queries))
-
-    def dealt(table: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return (
-            table.withColumn("is_query", F.lit(own == "block"))
-            .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        )
-
-    def search_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("vec_id")
-        is_query = tile["is_query"].to_numpy()
-        block, shard = tile.filter(is_query), tile.filter(~is_query)
-        found = search(block, shard) if len(block) and len(shard) else ([], [], [])
-        types = pa.int64(), pa.int64(), pa.float64() if score_type == "double" else pa.int64()
-        return pa.table(list(map(pa.array, found, types)), ["query_id", "vec_id", "score"])
-
-    tiles = dealt(queries, "block", n_blocks, "shard", n_shards).unionByName(
-        dealt(rows, "shard", n_shards, "block", n_blocks)
+    names = [column.split()[0] for column in schema.split(",")]
+
+    def search(batches: Batches) -> Batches:
+        for _, runs in groupby(_runs(batches, "turn"), lambda run: run[0] // 2):
+            held, search_block = [], None
+            for turn, batch in runs:
+                if turn % 2 == 0:
+                    held.append(batch)
+                elif held:
+                    search_block = search_block or open_shard(pa.Table.from_batches(held))
+                    for start in range(0, len(batch), block_queries):
+                        if found := list(search_block(batch.slice(start, block_queries))):
+                            yield pa.record_batch(list(map(np.concatenate, zip(*found))), names)
+
+    length, n_rows = F.size("embedding"), F.count("*")
+    most = F.lit(shard_rows) if shard_rows else SHARD_VALUES / F.greatest("length", F.lit(16))
+    busy = F.least(F.lit(_FEWEST_SHARDS), F.ceil(n_rows / _ROWS_WORTH_A_SHARD))
+    by_length = rows.groupBy(length.alias("length")).agg(F.greatest(F.ceil(n_rows / most), busy))
+    # It takes n * n / 2 components to have n different lengths, so this list stays short.
+    shards = by_length.collect() or [(0, 1)]
+    counts = [F.lit(value).cast("long") for pair in shards for value in pair]
+    n_shards = F.try_element_at(F.create_map(*counts), length.cast("long"))
+
+    held = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), n_shards))
+    passing = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
+    first_turn = 2 * (F.shiftleft(length.cast("long"), 31) + F.col("shard"))
+    both = held.withColumn("turn", first_turn).unionByName(
+        passing.withColumn("turn", first_turn + 1), allowMissingColumns=True
     )
-    schema = f"query_id long, vec_id long, score {score_type}"
-    # A tile is little data but much work, so adaptive execution mustn't merge the partitions.
-    spread = tiles.repartition(2 * n_blocks * n_shards, "block", "shard")
-    found = map_groups(spread, ["block", "shard"], search_tile, schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    # A shard is little data but much work, so adaptive execution mustn't merge the partitions.
+    dealt = both.repartition(2 * sum(n for _, n in shards), F.shiftright("turn", 1))
+    return map_batches(dealt.sortWithinPartitions("turn", "vec_id"), search, schema)
+
+
+def best_of_shards(found: DataFrame, k: int, *also_by: str) -> DataFrame:
+    """Merge rows of ``query_id``, ``vec_id`` and ``score`` into each query's best, with ``rank``."""
+    lists = Window.partitionBy("query_id", *also_by).orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(lists).alias("rank")
+    return found.select("query_id", *also_by, rank, "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _runs(batches: Batches, column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batches cut wherever ``column`` changes, each with its value there."""
+    for batch in batches:
+        values, starts = np.unique(batch[column].to_numpy(), return_index=True)
+        for value, start, end in zip(values, starts, [*starts[1:], len(batch)]):
+            yield value, batch.slice(start, end - start)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from dropgate.llm import queries
 from dropgate.llm.multi_index import Coder, MultiIndex, SubstringTables
-from dropgate.llm.no_random_access import aggregate, top_inner_products
+from dropgate.llm.no_random_access import SortedLists, top_inner_products
 from dropgate.llm.sql import TOP_INNER_PRODUCTS_SQL
+from dropgate.llm.vectors import search_shards
 from dropgate.sources.tables import read_table
 from tests.support.tables import assert_same_rows, run_sql
 
@@ -84,7 +85,7 @@ def test_the_aggregation_is_exact_with_ties_signs_and_huge_numbers(spread):
     for n_rows in (1, 2, 7, 400):
         rows, wanted = (rng.integers(-spread, spread, (n, 4)) for n in (n_rows, 30))
         barred = rng.random((30, n_rows)) < 0.2
-        results = list(aggregate(rows, wanted, 5, barred))
+        results = list(SortedLists(rows).aggregate(wanted, 5, barred))
         assert sorted(result[0] for result in results) == list(range(30))
         for query, found, scores, _ in results:
             ranked = sorted(
@@ -96,16 +97,38 @@ def test_the_aggregation_is_exact_with_ties_signs_and_huge_numbers(spread):
 def test_reading_stops_once_outsiders_cannot_qualify():
     rows = np.random.default_rng(4).integers(-10, 10, (1000, 8))
     rows[[17, 400, 900]] += 500
-    [(_, found, _, share)] = aggregate(rows, np.ones((1, 8), int), 3, np.zeros((1, 1000), bool))
+    query, barred = np.ones((1, 8), int), np.zeros((1, 1000), bool)
+    [(_, found, _, share)] = SortedLists(rows).aggregate(query, 3, barred)
     assert (sorted(found), share) == ([17, 400, 900], 1 / 32)
 
 
 def test_scores_among_odd_and_no_vectors(spark):
-    rows = vectors(spark, ODD_VECTORS)
-    found = top_inner_products(rows, rows.where("vec_id = 0 OR vec_id > 4"), 9, shard_rows=2)
-    ranked = [(1, 2**21), (2, 2**21), (2, 2**21), (4, 0), (3, -1024)]
+    rows = vectors(spark, [*ODD_VECTORS, (12, [3e6, 0.0]), (13, [0.0, 1e300])])
+    wanted = rows.where("vec_id = 0 OR vec_id BETWEEN 5 AND 10")
+    found = top_inner_products(rows, wanted, 7, shard_rows=2)
+    ranked = [(12, 3_000_000 * 2**20), (1, 2**21), (2, 2**21), (2, 2**21), (4, 0), (13, 0), (3, -1024)]
     assert sorted(found.collect()) == [(0, rank, *row) for rank, row in enumerate(ranked, 1)]
     assert top_inner_products(rows.limit(0), rows.limit(0), 3).isEmpty()
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        top_inner_products(rows, wanted, 8).collect()
+
+
+def test_each_length_is_searched_apart(spark):
+    rows = vectors(spark, [(0, [1.0]), (1, [2.0]), *[(n, [1.0, n / 1]) for n in (2, 3, 4)]])
+    nearest, highest = MultiIndex.build(rows).search(rows, 1), top_inner_products(rows, rows, 1)
+    assert [row.vec_id for row in sorted(nearest.collect())] == [1, 0, 3, 4, 3]
+    assert [row.vec_id for row in sorted(highest.collect())] == [1, 0, 4, 4, 3]
+
+
+def test_a_shard_is_opened_once_and_sees_every_query_once(spark):
+    def open_shard(shard):
+        opening = np.random.default_rng().integers(2**62, size=1)
+        return lambda block: [(opening, np.array([len(shard)]), np.array([len(block)]))]
+
+    rows = vectors(spark, [(n, [1.0]) for n in range(300)]).select("vec_id", "embedding")
+    calls = search_shards(rows, rows, open_shard, "opening long, rows long, queries long", 100, 7)
+    shards = calls.groupBy("opening", "rows").sum("queries").collect()
+    assert [row[2] for row in shards] == [300] * 3 and sum(row.rows for row in shards) == 300
 
 
 def test_top_scores_of_the_sample_equal_their_sql(spark, sample_dir):
