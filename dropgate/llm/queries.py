@@ -1,18 +1,19 @@
 """Each operator over its whole table, with the settings of ``recipe``.
 
-A query takes a session and the folder that holds ``documents.parquet``, ``labels.parquet`` and
-``embeddings.parquet``.
+A query takes a session and the folder that holds ``documents.parquet``, ``labels.parquet``,
+``benchmark.parquet`` and ``embeddings.parquet``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropgate.llm import importance, language_id, recipe
+from dropgate.llm import importance, language_id, minhash, recipe
 from dropgate.llm.line_dedup import dedup_lines
 from dropgate.llm.multi_index import MultiIndex
 from dropgate.llm.no_random_access import top_inner_products
 from dropgate.llm.pii import replace_personal_data
 from dropgate.llm.simhash import near_duplicates
+from dropgate.llm.target_resampling import TargetModel, resample_to_target
 from dropgate.llm.token_files import read_token_files, write_token_files
 from dropgate.session import releasing_shuffles
 from dropgate.sources.scratch import scratch_folder
@@ -96,3 +97,18 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     replaced = replace_personal_data(docs, recipe.surrogate_key(spark))
     return replaced.withColumn("n_replaced", F.size("replacements"))
+
+
+@releasing_shuffles
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's resemblance to the benchmark's texts, and its rank if it is drawn."""
+    docs = read_table(spark, data_dir, "documents")
+    model = TargetModel.fit(read_table(spark, data_dir, "benchmark"), docs)
+    return resample_to_target(docs, model, percent=25, min_words=20, seed=7)
+
+
+@releasing_shuffles
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by four-word shingles, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return minhash.near_duplicates(docs, shingle_words=4, min_percent=80)
