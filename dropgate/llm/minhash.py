@@ -146,7 +146,8 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     counts = halves.groupBy("half").agg(F.count("*").alias("n_rows"))
     counts = stored(counts.where("n_rows > 1"), "halves")
     half, is_right = F.col("half"), F.col("half").bitwiseAND(1) == 1
-    shared = join_salted(halves, counts, ["half"], "node", sizes=counts).groupBy("node", "size").agg(
+    counted = join_salted(halves, counts, ["half"], "node", sizes=counts)
+    shared = counted.groupBy("node", "size").agg(
         F.collect_list(F.when(~is_right, half)).alias("lefts"),
         F.collect_list(F.when(is_right, half)).alias("rights"),
         (-F.sum("n_rows")).alias("remoteness"),
@@ -213,8 +214,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, contents: DataFrame, percent: i
         sizes = rows.groupBy("other").agg(F.count("*").alias("n_rows"))
         return join_salted(rows.join(values, "node"), others, ["other"], "node", sizes=sizes)
 
-    differing = " + ".join(f"bit_count(parity[{n}] ^ other_parity[{n}])" for n in range(PARITY_WORDS))
-    at_most = F.expr(f"(size + other_size - ({differing})) DIV 2")
+    differing = [f"bit_count(parity[{n}] ^ other_parity[{n}])" for n in range(PARITY_WORDS)]
+    at_most = F.expr(f"(size + other_size - {' - '.join(differing)}) DIV 2")
     plausible = with_both(pairs, sets.select("node", "size", "parity")).where(
         _is_enough(at_most, "size", "other_size", percent)
     )

@@ -96,7 +96,7 @@ class SubstringTables:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """``coders`` by length, and the stored table ``rows`` of ``vec_id``, ``embedding``, ``code``."""
+    """``coders`` by length, and the stored ``rows`` of ``vec_id``, ``embedding``, ``code``."""
 
     coders: dict[int, Coder]
     substring_bits: int
@@ -157,8 +157,8 @@ class MultiIndex:
             at_least = max(rerank, k, int(rerank_share * len(shard))) + 1
 
             def search(block: pa.RecordBatch) -> Found:
-                codes = matrix(block, "code").astype(np.uint16)
-                for own, query, code in zip(block["vec_id"].to_numpy(), _scaled(matrix(block)), codes):
+                wanted, codes = _scaled(matrix(block)), matrix(block, "code").astype(np.uint16)
+                for own, query, code in zip(block["vec_id"].to_numpy(), wanted, codes):
                     rows = tables.nearest(code, at_least)
                     rows = rows[ids[rows] != own]
                     # Unlike a matrix product, this sums each row alike, so copies tie exactly.

@@ -124,7 +124,8 @@ class TargetModel:
                 yield pa.record_batch(columns, ["doc_id", "n_words", "n_features", "weight"])
 
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        return map_batches(texts, weights, "doc_id long, n_words long, n_features long, weight long")
+        schema = "doc_id long, n_words long, n_features long, weight long"
+        return map_batches(texts, weights, schema)
 
 
 def resample_to_target(
@@ -133,9 +134,9 @@ def resample_to_target(
     """Draw ``percent`` of the rows with at least ``min_words``, rounded down, by Gumbel top-k.
 
     Texts are read whole, however long. A null or wordless text has no features and weight 0. The
-    noise depends only on the seed and the id, and a null id counts as empty text there. Equal scores
-    go to the smaller id, null last. Repeated rows count and are ranked one by one. An empty table
-    gives no rows. Other columns are ignored, whatever their names.
+    noise depends only on the seed and the id, and a null id counts as empty text there. Equal
+    scores go to the smaller id, null last. Repeated rows count and are ranked one by one. An empty
+    table gives no rows. Other columns are ignored, whatever their names.
 
     Returns per input row ``doc_id``, ``n_features``, ``weight``, ``score`` (with the noise),
     ``rank`` (from 1, or null if not drawn) and ``n_words``.

@@ -120,7 +120,7 @@ def search_shards(
 
 
 def best_of_shards(found: DataFrame, k: int, *also_by: str) -> DataFrame:
-    """Merge rows of ``query_id``, ``vec_id`` and ``score`` into each query's best, with ``rank``."""
+    """Merge rows of ``query_id``, ``vec_id`` and ``score`` into each query's best by ``rank``."""
     lists = Window.partitionBy("query_id", *also_by).orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(lists).alias("rank")
     return found.select("query_id", *also_by, rank, "vec_id", "score").where(F.col("rank") <= k)

@@ -17,7 +17,8 @@ def by_all_pairs(rows, is_anchor, mining):
     usable = [
         (vec_id, [floor(mining.scale * x) for x in vector], label)
         for vec_id, vector, label in rows
-        if None not in (vec_id, vector, label) and all(x is not None and isfinite(x) for x in vector)
+        if None not in (vec_id, vector, label)
+        if all(x is not None and isfinite(x) for x in vector)
     ]
     least, greatest = mining.window_percent
     triples = Counter()

@@ -14,7 +14,8 @@ from tests.llm.corpus import connected_groups, documents, odd_documents, prose
 
 def shingles_of(text, n_words=4):
     words = (text or "").encode().lower().split()
-    return {tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, 1))} - {()}
+    starts = range(max(len(words) - n_words + 1, 1))
+    return {tuple(words[at : at + n_words]) for at in starts} - {()}
 
 
 def by_all_pairs(docs):
@@ -23,11 +24,8 @@ def by_all_pairs(docs):
     for doc_id, shingles in sets.items():
         for shingle in shingles:
             holders[shingle].append(doc_id)
-    links = [
-        (a, b)
-        for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
-        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
-    ]
+    pairs = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     groups = connected_groups(sets, links)
     return sorted((n, len(sets[n]), groups[n], groups[n] == n) for n in sets)
 
@@ -39,7 +37,7 @@ def edited(random, text, n_edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("text", [None, " \t", "A", "a b c", "a A a a a a", "É é\xa0x a b\x0bc d e"])
+@pytest.mark.parametrize("text", [None, " \t", "A", "a b c", "a A a a a a", "É é\xa0x a b\x0bc d"])
 def test_a_set_has_one_hash_per_distinct_shingle(text):
     assert len(shingle_set(text and text.encode(), 4)) == len(shingles_of(text))
 

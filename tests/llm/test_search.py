@@ -106,7 +106,7 @@ def test_scores_among_odd_and_no_vectors(spark):
     rows = vectors(spark, [*ODD_VECTORS, (12, [3e6, 0.0]), (13, [0.0, 1e300])])
     wanted = rows.where("vec_id = 0 OR vec_id BETWEEN 5 AND 10")
     found = top_inner_products(rows, wanted, 7, shard_rows=2)
-    ranked = [(12, 3_000_000 * 2**20), (1, 2**21), (2, 2**21), (2, 2**21), (4, 0), (13, 0), (3, -1024)]
+    ranked = zip([12, 1, 2, 2, 4, 13, 3], [3_000_000 * 2**20, 2**21, 2**21, 2**21, 0, 0, -1024])
     assert sorted(found.collect()) == [(0, rank, *row) for rank, row in enumerate(ranked, 1)]
     assert top_inner_products(rows.limit(0), rows.limit(0), 3).isEmpty()
     with pytest.raises(Exception, match="exceeds 64 bits"):
