@@ -4,8 +4,9 @@ No gate runs first. Surplus copies of a record are rejected, then every record o
 wrong header, then short and long records, then those that break one of the feed's rules.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,23 +16,19 @@ from dropgate.feeds.rules import rule_field_count
 from dropgate.functions import keys
 from dropgate.operators import cleanse, gate, records
 from dropgate.operators.duplicates import DUPLICATE, collapse_copies, count_copies
-from dropgate.operators.skew import join_salted
 from dropgate.sources import outputs
 from dropgate.sources.catalog import register_table
-from dropgate.sources.folders import CSV_READ_OPTIONS, csv_line, replace_csv_folders
+from dropgate.sources.folders import csv_line
 from dropgate.sources.landing import Pieces
-from dropgate.sources.objects import put_objects
+from dropgate.sources.named_files import write_named_files
 from dropgate.sources.parallel import side_by_side
 from dropgate.sources.scratch import materialize, staged
+from dropgate.sources.versions import DayTable, DayVersions
 
 SCHEMA_MISMATCH = "Schema mismatch"
 INCOMPLETE_RECORD = "Incomplete record - missing fields"
 
-# About 20 MB of CSV, which one task puts together.
-ROWS_PER_OUTPUT = 100_000
-
-_BY_DAY = ["date_folder"]
-_ENDINGS = {"pass": "_pass.csv", "reject": "_fail.csv"}
+ENDINGS = {"pass": "_pass.csv", "reject": "_fail.csv"}
 
 
 def cleanse_distinct(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -65,7 +62,12 @@ def reject_schema_mismatch() -> Rule:
 
 def judge_records(objects: DataFrame, feed: Feed) -> DataFrame:
     """One row per file and distinct record, with ``n_copies`` and the kept copy's reason."""
-    files = gate.with_header(records.readable_files(objects), feed)
+    return judge_texts(records.readable_files(objects), feed)
+
+
+def judge_texts(files: DataFrame, feed: Feed) -> DataFrame:
+    """``judge_records`` for files that have their ``text``, ``batch_date`` and ``file_name``."""
+    files = gate.with_header(files, feed)
     files = files.withColumn("header_ok", gate.check_header(F.col("header"), feed))
     copies = records.data_records(files, feed, "header_ok")
     distinct = copies.groupBy(copies.drop("block_number").columns).agg(
@@ -77,7 +79,7 @@ def judge_records(objects: DataFrame, feed: Feed) -> DataFrame:
         *feed.rules,
     ]
     tagged = cleanse.tag_rejects(records.with_named_values(distinct, feed), rules)
-    return tagged.drop("header_ok", "positions")
+    return tagged.drop("header_ok")
 
 
 def rejected_records(judged: DataFrame) -> DataFrame:
@@ -104,67 +106,83 @@ def rejected_records(judged: DataFrame) -> DataFrame:
     ).drop("n_copies", "start", "copy")
 
 
-def run_designed_intake(files: DataFrame | Pieces, root: str, feed: Feed, table: str) -> DataFrame:
+def run_designed_intake(
+    files: DataFrame | Pieces, root: str, feed: Feed, table: str, days: Iterable[date] = ()
+) -> DataFrame:
     """Write a pass and a fail output per readable file, register the pass side, report on each.
 
-    The days of these files are replaced whole, and only they are added to the catalog.
+    All goes into a new version (see ``sources.versions``): the outputs under ``pass`` and
+    ``reject``, in the folders in which their files were dropped, and the typed pass rows under
+    ``table``. Only then do the days of these files switch to it, so a stop leaves them as they
+    were.
+
+    Args:
+        days: Days that are replaced even if they have no readable file.
     """
     objects = Pieces.of(files).rows
-    with staged(judge_records(objects, feed), "judged-records") as judged:
+    spark, versions = objects.sparkSession, DayVersions(objects.sparkSession, root)
+    version = versions.new_version()
+    published = DayTable("table", outputs.pass_schema(feed), "date_folder")
+    dropped_as = F.substr("object_key", F.lit(len(keys.INPUT_PREFIX) + 1))
+    dest_keys = {side: output_key(f"{side}/", dropped_as, side) for side in ENDINGS}
+
+    def write_files(judged: DataFrame) -> DataFrame:
         report = materialize(_count_by_file(records.readable_files(objects), judged), "report")
-        write_per_source(judged, report, root, feed)
-    days = [(day.date_folder,) for day in _day_folders(report).collect()]
-    schema = f"{outputs.pass_schema(feed)}, date_folder string"
-    register_table(
-        objects.sparkSession, table, f"{root}/pass", schema, _BY_DAY, "csv", CSV_READ_OPTIONS, days
-    )
+        write_per_source(judged, report, version, feed, dest_keys)
+        return report
+
+    def write_table(judged: DataFrame) -> None:
+        folder = keys.date_folder(F.col("batch_date")).alias(published.by)
+        passed = cleanse.split_rows(judged).passed.select("cleaned.*", folder)
+        writer = passed.hint("rebalance", published.by).write.partitionBy(published.by)
+        writer.parquet(f"{version}/{published.path}")
+
+    with staged(with_cleaned(judge_records(objects, feed), feed), "judged-records") as judged:
+        report, _ = side_by_side(spark, [lambda: write_files(judged), lambda: write_table(judged)])
+    written = [row.batch_date for row in report.select("batch_date").distinct().collect()]
+    versions.switch(version, [*written, *days])
+    register_table(table, versions, published)
     return report
 
 
-def write_per_source(judged: DataFrame, report: DataFrame, root: str, feed: Feed) -> None:
-    """Replace the day folders of ``report`` by two CSV files per source, each with a header.
-
-    Tasks write the files under their final names, so no step handles them one after the other.
-    A side with over ``ROWS_PER_OUTPUT`` rows comes in numbered parts. A rejected record may not
-    fit the feed's columns, so it is also written whole, as JSON.
-    """
-    origin = ["object_key", "fields", "block_number"]
-    passed = cleanse.split_rows(judged).passed.select(*origin, *feed.cleaned())
-    rejected = rejected_records(judged).withColumn("whole_record", F.to_json("fields"))
-    reject_headers = {**outputs.reject_headers(feed), "whole_record": "Whole Record"}
-    sides = [(passed, outputs.pass_headers(feed), "pass"), (rejected, reject_headers, "reject")]
-    side_by_side(report.sparkSession, [partial(_write_side, *side, report, root) for side in sides])
+def with_cleaned(judged: DataFrame, feed: Feed) -> DataFrame:
+    """Judged records for storing: the valid ones ``cleaned``, and raw values only as ``fields``."""
+    cleaned = F.when(F.isnull("reject_reason"), F.struct(*feed.cleaned()))
+    return judged.withColumn("cleaned", cleaned).drop(*feed.columns)
 
 
-def _write_side(
-    rows: DataFrame, headers: Mapping[str, str], side: str, report: DataFrame, root: str
+def write_per_source(
+    judged: DataFrame, sources: DataFrame, root: str, feed: Feed, dest_keys: Mapping[str, Column]
 ) -> None:
-    titles = title_case_headers(headers)
-    days = _day_folders(report)
-    no_rows = days.limit(0).withColumns({text: F.lit("") for text in titles.values()})
-    replace_csv_folders(no_rows, f"{root}/{side}", _BY_DAY, emptied=days)
-
-    n_rows = F.col(f"n_{side}").alias("n_rows")
-    n_parts = F.greatest(F.ceil(n_rows / ROWS_PER_OUTPUT), F.lit(1)).alias("n_parts")
-    sources = report.select("object_key", "batch_date", "file_name", n_rows, n_parts)
-    dealt = join_salted(
-        rows, sources.select("object_key", "n_parts"), ["object_key"], "block_number", sizes=sources
-    )
-    lines = dealt.groupBy(
-        "object_key", F.pmod(F.xxhash64("fields", "block_number"), "n_parts").alias("part")
-    ).agg(F.sort_array(F.collect_list(csv_line(titles))).alias("lines"))
-    parts = sources.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    header = csv_line([F.lit(text) for text in titles.values()])
-    body = F.concat(F.concat_ws("\n", header, "lines"), F.lit("\n")).cast("binary")
-    folder = F.concat(F.lit(f"{side}/date_folder="), keys.date_folder(F.col("batch_date")))
-    files = parts.join(lines, ["object_key", "part"], "left").select(
-        F.concat_ws("/", folder, _stored_name(side)).alias("dest_key"), body.alias("body")
-    )
-    put_objects(files, root)
+    """Store two CSV files for each row of ``sources``, of any size, and each with one header.
+
+    A rejected record may not fit the feed's columns, so it is also written whole, as JSON.
+
+    Args:
+        judged: The records of the sources, ``with_cleaned``.
+        dest_keys: For ``pass`` and ``reject``, the file's key as an expression of ``object_key``.
+    """
+    passed = cleanse.split_rows(judged).passed.select("object_key", "block_number", "cleaned.*")
+    rejected = records.with_named_values(rejected_records(judged.drop("cleaned")), feed)
+    sides = {
+        "pass": (passed, outputs.pass_headers(feed)),
+        "reject": (
+            rejected.withColumn("whole_record", F.to_json("fields")),
+            {**outputs.reject_headers(feed), "whole_record": "Whole Record"},
+        ),
+    }
 
+    def lines(rows: DataFrame, side: str, position: Column, values: Iterable) -> DataFrame:
+        line = F.concat(csv_line(values), F.lit("\n"))
+        columns = rows.select(dest_keys[side], position.cast("bigint"), line)
+        return columns.toDF("dest_key", "position", "line")
 
-def _day_folders(report: DataFrame) -> DataFrame:
-    return report.select(keys.date_folder(F.col("batch_date")).alias("date_folder")).distinct()
+    parts = []
+    for side, (rows, headers) in sides.items():
+        titles = title_case_headers(headers)
+        parts.append(lines(sources, side, F.lit(-1), map(F.lit, titles.values())))
+        parts.append(lines(rows, side, F.col("block_number"), titles))
+    write_named_files(reduce(DataFrame.union, parts), root)
 
 
 def title_case_headers(headers: Mapping[str, str]) -> dict[str, str]:
@@ -175,16 +193,9 @@ def title_case_headers(headers: Mapping[str, str]) -> dict[str, str]:
     }
 
 
-def output_name(side: str) -> Column:
-    """The file's base name with ``_pass`` or ``_fail`` before the suffix."""
-    return F.concat(keys.source_lineage(F.col("file_name")), F.lit(_ENDINGS[side]))
-
-
-def _stored_name(side: str) -> Column:
-    """A name that any file system takes, and that differs for parts and equal base names."""
-    readable = F.right(F.regexp_replace(output_name(side), r"[^\w.-]", "_"), F.lit(150))
-    part = F.when(F.col("n_parts") > 1, F.col("part").cast("string"))
-    return F.concat_ws("-", F.left(F.sha2("object_key", 256), F.lit(20)), part, readable)
+def output_key(prefix: str, path: Column, side: str) -> Column:
+    """A file's ``path`` under ``prefix``, with ``_pass`` or ``_fail`` before the suffix."""
+    return F.concat(F.lit(prefix), keys.source_lineage(path), F.lit(ENDINGS[side]))
 
 
 def _count_by_file(files: DataFrame, judged: DataFrame) -> DataFrame:
@@ -195,8 +206,8 @@ def _count_by_file(files: DataFrame, judged: DataFrame) -> DataFrame:
     is_record = F.col("n_copies") > 0
     n_records, n_pass = F.sum("n_copies"), F.count_if(is_record & F.isnull("reject_reason"))
     return rows.groupBy(*file).agg(
-        output_name("pass").alias("pass_name"),
-        output_name("reject").alias("fail_name"),
+        output_key("", F.col("file_name"), "pass").alias("pass_name"),
+        output_key("", F.col("file_name"), "reject").alias("fail_name"),
         n_records.alias("n_records"),
         n_pass.alias("n_pass"),
         (n_records - n_pass).alias("n_reject"),

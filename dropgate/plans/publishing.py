@@ -1,5 +1,9 @@
 """Publishing cleaned rows for SQL, and withdrawing them again by their lineage."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +14,10 @@ from dropgate.operators.skew import join_salted
 from dropgate.plans.cleansing import CleanseJob
 from dropgate.sources.catalog import register_table
 from dropgate.sources.folders import read_parquet_folders
+from dropgate.sources.hadoop import matching
 from dropgate.sources.outputs import TableOutputs
 from dropgate.sources.scratch import materialize
+from dropgate.sources.versions import DayTable, DayVersions
 
 _CAPACITY_BY_DAY_AND_TYPE = """
     SELECT batch_date,
@@ -25,10 +31,43 @@ _CAPACITY_BY_DAY_AND_TYPE = """
 """
 
 
-def publish_table(raw: DataFrame, tables: TableOutputs, name: str) -> None:
-    """Replace the days of ``raw`` in the typed pass table and register it as ``name``."""
-    CleanseJob(raw, tables).write_pass()
-    register_table(raw.sparkSession, name, tables.pass_path, tables.pass_schema, ["batch_date"])
+@dataclass(frozen=True)
+class PublishedTables(TableOutputs):
+    """``TableOutputs`` whose pass table is registered as ``name``, and changes by whole versions.
+
+    Every job that takes the plain tables takes these too, and queries never see it half done.
+    """
+
+    name: str
+
+    def write_pass(self, rows: DataFrame, emptied: Sequence[date] = ()) -> None:
+        versions = DayVersions(rows.sparkSession, self.root)
+        version = versions.new_version()
+        path = f"{version}/{self._table.path}"
+        self.pass_columns(rows).write.partitionBy("batch_date").parquet(path)
+        folders = matching(rows.sparkSession, path, "batch_date=*")
+        written = [date.fromisoformat(folder.partition("=")[2]) for folder in folders]
+        versions.switch(version, [*written, *emptied])
+        register_table(self.name, versions, self._table)
+
+    def append_pass(self, rows: DataFrame) -> None:
+        days = [row.batch_date for row in rows.select("batch_date").distinct().collect()]
+        published = DayVersions(rows.sparkSession, self.root).snapshot().read(self._table, days)
+        self.write_pass(published.unionByName(self.pass_columns(rows)))
+
+    def read_pass(self, spark: SparkSession) -> DataFrame:
+        return DayVersions(spark, self.root).snapshot().read(self._table)
+
+    @property
+    def _table(self) -> DayTable:
+        return DayTable("pass", self.pass_schema.rpartition(",")[0])
+
+
+def publish_table(raw: DataFrame, tables: TableOutputs, name: str) -> PublishedTables:
+    """Replace the days of ``raw`` in the typed pass table ``name``, each in one step."""
+    published = PublishedTables(tables.root, tables.feed, name)
+    CleanseJob(raw, published).write_pass()
+    return published
 
 
 def capacity_by_day_and_type(spark: SparkSession, name: str) -> DataFrame:

@@ -1,58 +1,70 @@
-"""Giving output folders a name in the catalog, so that SQL can query them."""
+"""Giving published days a name in the catalog, so that SQL can query them."""
 
-from collections.abc import Mapping, Sequence
+import uuid
 
 from pyspark.sql import SparkSession
 
 from dropgate.sources.hadoop import qualified
+from dropgate.sources.versions import DayTable, DayVersions
 
+# The last switch that the catalog has followed to its end.
+_FOLLOWED = "dropgate.switch"
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+def new_table_name(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex}"
 
-def _partition(columns: Sequence[str], values: Sequence[str]) -> str:
-    pairs = (f"{column} = {_literal(value)}" for column, value in zip(columns, values))
-    return f"PARTITION ({', '.join(pairs)})"
 
+def register_table(name: str, versions: DayVersions, table: DayTable) -> None:
+    """Register ``table`` as an external table, or bring the registered one up to date.
 
-def register_table(
-    spark: SparkSession,
-    name: str,
-    path: str,
-    schema: str,
-    partitioned_by: Sequence[str],
-    file_format: str = "parquet",
-    options: Mapping[str, str] | None = None,
-    partitions: Sequence[Sequence[str]] | None = None,
-) -> None:
-    """Register ``path`` as an external table, or bring the registered table up to date.
+    Each day is a partition that points at the folder of its current version. Only the days that
+    were switched since the last call are touched, each by one change of its location, so a query
+    sees a day's old rows or its new ones. After a stop, the next call catches up.
 
     The table owns no data: dropping it leaves the files. A name that already stands for another
     location is an error, since queries would silently read the wrong rows.
-
-    Args:
-        partitions: The values of the folders that were just written. A known table then gets only
-            these added, and its other folders aren't walked.
     """
-    location = qualified(spark, path)
-    if is_known := spark.catalog.tableExists(name):
-        _require_location(spark, name, location)
+    spark, snapshot = versions.spark, versions.snapshot()
+    root, identifier = qualified(spark, versions.root), f"IDENTIFIER({_literal(name)})"
+    if spark.catalog.tableExists(name):
+        _require_location(spark, name, f"{root}/catalog")
+        followed = int(dict(spark.sql(f"SHOW TBLPROPERTIES {identifier}").collect())[_FOLLOWED])
+        known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {identifier}").collect()}
     else:
-        settings = ", ".join(f"{key} {_literal(value)}" for key, value in (options or {}).items())
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER({_literal(name)}) ({schema}) USING {file_format} "
-            + (f"OPTIONS ({settings}) " if settings else "")
-            + f"PARTITIONED BY ({', '.join(partitioned_by)}) LOCATION {_literal(location)}"
-        )
-    if partitions is None or not is_known:
-        spark.catalog.recoverPartitions(name)
-    elif partitions:
-        added = " ".join(_partition(partitioned_by, values) for values in partitions)
-        spark.sql(f"ALTER TABLE IDENTIFIER({_literal(name)}) ADD IF NOT EXISTS {added}")
+        _create(spark, identifier, table, f"{root}/catalog")
+        followed, known = 0, set()
+
+    added = []
+    for day, current in snapshot.days.items():
+        if current.since > followed:
+            partition = f"PARTITION ({table.by} = {_literal(table.value(day))})"
+            folder = root + table.folder(current.version, day).removeprefix(versions.root)
+            if f"{table.by}={table.value(day)}" in known:
+                spark.sql(f"ALTER TABLE {identifier} {partition} SET LOCATION {_literal(folder)}")
+            else:
+                added.append(f"{partition} LOCATION {_literal(folder)}")
+    if added:
+        spark.sql(f"ALTER TABLE {identifier} ADD {' '.join(added)}")
+    spark.sql(f"ALTER TABLE {identifier} SET TBLPROPERTIES ('{_FOLLOWED}' = '{snapshot.number}')")
     spark.catalog.refreshTable(name)
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _create(spark: SparkSession, identifier: str, table: DayTable, location: str) -> None:
+    day = f"{table.by} {'date' if table.by == 'batch_date' else 'string'}"
+    options = ", ".join(f"{key} {_literal(value)}" for key, value in table.options.items())
+    spark.sql(
+        f"CREATE TABLE {identifier} ({table.schema}, {day}) USING {table.file_format} "
+        + (f"OPTIONS ({options}) " if options else "")
+        + f"PARTITIONED BY ({table.by}) LOCATION {_literal(location)} "
+        + f"TBLPROPERTIES ('{_FOLLOWED}' = '0')"
+    )
+
+
 def _require_location(spark: SparkSession, name: str, location: str) -> None:
     details = spark.sql(f"DESCRIBE TABLE EXTENDED IDENTIFIER({_literal(name)})").collect()
     found = [row.data_type for row in details if row.col_name == "Location"]

@@ -1,6 +1,9 @@
 """The few folder questions that the DataFrame API can't answer."""
 
 import re
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,3 +37,35 @@ def finished_folders(spark: SparkSession, parent: str, names: str) -> list[str]:
     file_system, pattern = open_path(spark, f"{verbatim(parent)}/{names}/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     return [marker.getPath().getParent().getName() for marker in markers]
+
+
+def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of ``paths`` that exist. All lie on one file system."""
+    if not paths:
+        return []
+    file_system, as_path = open_path(spark, paths[0])[0], spark._jvm.org.apache.hadoop.fs.Path
+    return [path for path in paths if file_system.exists(as_path(path))]
+
+
+def matching(spark: SparkSession, parent: str, pattern: str, last_only: bool = False) -> list[str]:
+    """The paths below ``parent`` that match ``pattern``, relative to it and in order."""
+    file_system, path = open_path(spark, f"{verbatim(parent)}/{pattern}")
+    found, depth = file_system.globStatus(path) or [], pattern.count("/") + 1
+    places = range(len(found))[-1:] if last_only else range(len(found))
+    return ["/".join(found[at].getPath().toString().split("/")[-depth:]) for at in places]
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    file_system, hadoop_path = open_path(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def create_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a file appear whole or not at all. One that exists is never replaced."""
+    file_system, final = open_path(spark, path)
+    unfinished = final.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(unfinished)) as stream:
+        stream.write(content)
+    if file_system.exists(final) or not file_system.rename(unfinished, final):
+        raise FileExistsError(f"Another writer has made {path}")

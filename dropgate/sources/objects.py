@@ -29,12 +29,14 @@ LISTING_SCHEMA = "object_key string, modified_at timestamp, size_bytes bigint"
 _BYTES_PER_BATCH = 4 * 2**20
 _ENTRIES_PER_BATCH = 10_000
 # Files are written here and then renamed, so that no other folder ever holds half a file.
-_UNFINISHED = "unfinished/"
-# Disks take no longer names. There, such a name is continued over nested folders.
+UNFINISHED = "unfinished/"
+# Disks take no longer names, nor these three. There, such a name is continued over nested folders,
+# so no key leads out of its root.
 MAX_NAME_BYTES = 255
+_RESERVED_NAMES = ("", ".", "..")
 _CHARACTERS_PER_PART = 56
 _CONTINUED, _ENDED = "_continued_", "_ended_"
-_FOLDED_NAME = re.compile(rf"(?<=/)((?:{_CONTINUED}[^/]*/)+){_ENDED}([^/]*)\Z")
+_FOLDED_NAME = re.compile(rf"(?<=/)((?:{_CONTINUED}[^/]*/)+){_ENDED}([^/]*)")
 
 _ENTRY_SCHEMA = "object_key string, size_bytes bigint, micros bigint"
 _ENTRY = pa.schema({"object_key": pa.string(), "size_bytes": pa.int64(), "micros": pa.int64()})
@@ -42,50 +44,51 @@ _ENTRY = pa.schema({"object_key": pa.string(), "size_bytes": pa.int64(), "micros
 Batches = Iterable[pa.RecordBatch]
 
 
-def list_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """Key, time and size of every file under the folder ``prefix``, as a stored table.
+def list_objects(spark: SparkSession, root: str, *prefixes: str) -> DataFrame:
+    """Key, time and size of every file under the folders ``prefixes``, as a stored table.
 
-    The tree is walked level by level, with the folders of a level dealt out to all tasks.
+    The trees are walked level by level, with the folders of a level dealt out to all tasks. No file
+    is opened.
     """
-    ship_library(spark)
     is_folder = F.col("object_key").endswith("/")
-    folders = spark.range(1, numPartitions=1).select(F.lit(prefix).alias("object_key"))
+    tops = F.explode(F.lit(sorted(set(prefixes))).cast("array<string>")).alias("object_key")
+    folders = spread(spark.range(1, numPartitions=1).select(tops), "object_key")
     files = None
     while True:
-        opened = folders.mapInArrow(partial(_open_folders, _address(root)), _ENTRY_SCHEMA)
+        opened = folders.mapInArrow(partial(_open_folders, address(root)), _ENTRY_SCHEMA)
         level = materialize(opened, "listing")
         files = level if files is None else files.unionByName(level)
         if level.where(is_folder).isEmpty():
             modified_at = F.timestamp_micros("micros").alias("modified_at")
             return files.where(~is_folder).select("object_key", modified_at, "size_bytes")
-        folders = _spread(level.where(is_folder), "object_key")
+        folders = spread(level.where(is_folder), "object_key")
 
 
 def read_ranges(ranges: DataFrame, root: str) -> DataFrame:
     """Add ``body``: the bytes of ``object_key`` from ``start`` up to ``end``."""
     schema = StructType([*ranges.schema, StructField("body", BinaryType())])
-    return _spread(ranges, "object_key", "start").mapInArrow(partial(_read, _address(root)), schema)
+    return spread(ranges, "object_key", "start").mapInArrow(partial(_read, address(root)), schema)
 
 
 def copy_objects(routes: DataFrame, root: str) -> None:
     """Copy each ``object_key`` to its ``dest_key``. A repeated task copies the same bytes again."""
-    spread = _spread(routes.select("object_key", "dest_key"), "dest_key")
-    spread.foreachPartition(partial(_copy, _address(root)))
+    dealt = spread(routes.select("object_key", "dest_key"), "dest_key")
+    dealt.foreachPartition(partial(_copy, address(root)))
 
 
 def put_objects(objects: DataFrame, root: str) -> None:
     """Store each ``body`` under its ``dest_key``, which must be unique, without a shuffle."""
     ship_library(objects.sparkSession)
-    objects.select("dest_key", "body").foreachPartition(partial(_put, _address(root)))
+    objects.select("dest_key", "body").foreachPartition(partial(_put, address(root)))
 
 
 def connect(root: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for ``root``, and the path there with a final slash."""
-    file_system, path = fs.FileSystem.from_uri(_address(root))
+    file_system, path = fs.FileSystem.from_uri(address(root))
     return file_system, path.rstrip("/") + "/"
 
 
-def _address(root: str) -> str:
+def address(root: str) -> str:
     """Hadoop's spelling of a path, which is never percent-encoded, as Arrow takes it."""
     scheme = urlparse(root).scheme
     if scheme == "file":
@@ -95,13 +98,20 @@ def _address(root: str) -> str:
     return "s3" + root.removeprefix(scheme) if scheme == "s3a" else root
 
 
-def _path(file_system: fs.FileSystem, base: str, key: str) -> str:
-    folder, slash, name = key.rpartition("/")
-    if file_system.type_name in ("local", "hdfs") and len(name.encode()) > MAX_NAME_BYTES:
-        starts = range(0, len(name), _CHARACTERS_PER_PART)
-        *first, last = (name[at : at + _CHARACTERS_PER_PART] for at in starts)
-        name = "".join(f"{_CONTINUED}{part}/" for part in first) + _ENDED + last
-    return base + folder + slash + name
+def object_path(file_system: fs.FileSystem, base: str, key: str) -> str:
+    """Where the file with that key lies."""
+    on_disk = file_system.type_name in ("local", "hdfs")
+    return base + ("/".join(map(_folded, key.split("/"))) if on_disk else key)
+
+
+def _folded(name: str) -> str:
+    if name in _RESERVED_NAMES:
+        return f"{_CONTINUED}/{_ENDED}{name}"
+    if len(name.encode()) <= MAX_NAME_BYTES:
+        return name
+    starts = range(0, len(name), _CHARACTERS_PER_PART)
+    *first, last = (name[at : at + _CHARACTERS_PER_PART] for at in starts)
+    return "".join(f"{_CONTINUED}{part}/" for part in first) + _ENDED + last
 
 
 def _unfolded(key: str) -> str:
@@ -111,7 +121,7 @@ def _unfolded(key: str) -> str:
     return _FOLDED_NAME.sub(name, key)
 
 
-def _spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame, *by: str) -> DataFrame:
     """A row is small but stands for slow work, so the number of tasks is given, not adapted."""
     ship_library(rows.sparkSession)
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
@@ -124,11 +134,12 @@ def _open_folders(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     def contents(folder: str) -> Iterator[dict]:
         selector = fs.FileSelector((base + folder).rstrip("/"), allow_not_found=True)
         for info in file_system.get_file_info(selector):
-            key = _unfolded(info.path.removeprefix(base))
+            path = info.path.removeprefix(base)
             if info.is_file:
-                yield {"object_key": key, "size_bytes": info.size, "micros": info.mtime_ns // 1000}
+                micros = info.mtime_ns // 1000
+                yield {"object_key": _unfolded(path), "size_bytes": info.size, "micros": micros}
             elif info.type == fs.FileType.Directory:
-                yield {"object_key": key + "/"}
+                yield {"object_key": path + "/"}
 
     folders = (key for batch in batches for key in batch["object_key"].to_pylist())
     entries = (entry for folder in folders for entry in contents(folder))
@@ -142,7 +153,7 @@ def _read(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
         ranges = batch.select(["object_key", "start", "end"]).to_pylist()
         bodies, n_bytes = [], 0
         for n_read, wanted in enumerate(ranges, 1):
-            path = _path(file_system, base, wanted["object_key"])
+            path = object_path(file_system, base, wanted["object_key"])
             with file_system.open_input_file(path) as source:
                 bodies.append(source.read_at(wanted["end"] - wanted["start"], wanted["start"]))
             n_bytes += len(bodies[-1])
@@ -155,23 +166,23 @@ def _read(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 def _copy(root: str, routes: Iterable[Row]) -> None:
     file_system, base = connect(root)
     for route in routes:
-        with _whole_or_not_at_all(file_system, base, route.dest_key) as path:
-            file_system.copy_file(_path(file_system, base, route.object_key), path)
+        with whole_or_not_at_all(file_system, base, route.dest_key) as path:
+            file_system.copy_file(object_path(file_system, base, route.object_key), path)
 
 
 def _put(root: str, objects: Iterable[Row]) -> None:
     file_system, base = connect(root)
     for stored in objects:
         with (
-            _whole_or_not_at_all(file_system, base, stored.dest_key) as path,
+            whole_or_not_at_all(file_system, base, stored.dest_key) as path,
             file_system.open_output_stream(path, compression=None) as file,
         ):
             file.write(stored.body)
 
 
 @contextmanager
-def _whole_or_not_at_all(file_system: fs.FileSystem, base: str, key: str) -> Iterator[str]:
-    unfinished, final = base + _UNFINISHED + uuid.uuid4().hex, _path(file_system, base, key)
+def whole_or_not_at_all(file_system: fs.FileSystem, base: str, key: str) -> Iterator[str]:
+    unfinished, final = base + UNFINISHED + uuid.uuid4().hex, object_path(file_system, base, key)
     for path in (unfinished, final):
         file_system.create_dir(path.rpartition("/")[0])
     yield unfinished

@@ -31,7 +31,18 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the cluster's shared folder that nobody has used before."""
-    return f"{_WORKSPACE.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return _fresh(_stem(spark, label))
+
+
+@contextmanager
+def own_folder(spark: SparkSession, stem: str) -> Iterator[str]:
+    """A new folder whose path starts with ``stem``, for the length of a ``with`` block."""
+    folder = _fresh(stem)
+    try:
+        yield folder
+    finally:
+        file_system, path = open_path(spark, folder)
+        file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
@@ -49,14 +60,14 @@ def staged(
     rows: DataFrame, label: str, partition_by: Sequence[str] = (), **options: str
 ) -> Iterator[DataFrame]:
     """``materialize`` for the length of a ``with`` block, for tables too large to leave behind."""
-    with _own_folder(rows.sparkSession, label) as folder:
+    with own_folder(rows.sparkSession, _stem(rows.sparkSession, label)) as folder:
         yield _write_and_read(rows, folder, partition_by, options)
 
 
 def result_of(
     spark: SparkSession, job: Callable[[], DataFrame], label: str, **options: str
 ) -> DataFrame:
-    """``materialize`` what ``job`` returns, and remove the scratch tables that it made on the way."""
+    """``materialize`` what ``job`` returns, and remove the scratch tables it made on the way."""
     return _run_in_workspace(spark, job, scratch_folder(spark, label), options)
 
 
@@ -65,14 +76,14 @@ def staged_result_of(
     spark: SparkSession, job: Callable[[], DataFrame], label: str, **options: str
 ) -> Iterator[DataFrame]:
     """``result_of`` for the length of a ``with`` block."""
-    with _own_folder(spark, label) as folder:
+    with own_folder(spark, _stem(spark, label)) as folder:
         yield _run_in_workspace(spark, job, folder, options)
 
 
 def _run_in_workspace(
     spark: SparkSession, job: Callable[[], DataFrame], folder: str, options: dict[str, str]
 ) -> DataFrame:
-    with _own_folder(spark, "workspace") as workspace:
+    with own_folder(spark, _stem(spark, "workspace")) as workspace:
         outer = _WORKSPACE.set(workspace)
         try:
             return _write_and_read(job(), folder, (), options)
@@ -80,14 +91,12 @@ def _run_in_workspace(
             _WORKSPACE.reset(outer)
 
 
-@contextmanager
-def _own_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    folder = scratch_folder(spark, label)
-    try:
-        yield folder
-    finally:
-        file_system, path = open_path(spark, folder)
-        file_system.delete(path, True)
+def _stem(spark: SparkSession, label: str) -> str:
+    return f"{_WORKSPACE.get() or _shared_folder(spark)}/{label}"
+
+
+def _fresh(stem: str) -> str:
+    return f"{stem}-{uuid.uuid4().hex}"
 
 
 def _write_and_read(
