@@ -121,14 +121,14 @@ def ledger_rows(objects: DataFrame, feed: Feed) -> DataFrame:
     return file_verdicts(objects, feed).select(*LEDGER_COLUMNS)
 
 
-def verdicts_with_content(objects: DataFrame, feed: Feed) -> DataFrame:
+def verdicts_with_content(objects: DataFrame, feed: Feed, *carried: str) -> DataFrame:
     """Ledger rows with the ``header`` and ``text`` that reading records may need, else null.
 
     A piece without a usable record may still belong to an accepted file.
     """
     is_needed = is_accepted() | (F.col("reason") == NO_CONTENT)
     content = [F.when(is_needed, F.col(name)).alias(name) for name in ("header", "text")]
-    return file_verdicts(objects, feed).select(*content, *LEDGER_COLUMNS)
+    return file_verdicts(objects, feed).select(*carried, *content, *LEDGER_COLUMNS)
 
 
 def merge_pieces(verdicts: DataFrame) -> DataFrame:

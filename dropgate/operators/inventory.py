@@ -1,6 +1,8 @@
 """What lies in the landing zone, judged by keys alone."""
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +11,17 @@ from dropgate.functions import keys
 
 
 def file_inventory(objects: DataFrame) -> DataFrame:
-    """Describe every object but the folder markers. Misfiled ones have no ``batch_date``."""
+    """Describe every object but the folder markers. Misfiled ones have no ``batch_date``.
+
+    ``objects`` have their ``body``, or are a listing with ``size_bytes``, which opens no file.
+    """
     key = F.col("object_key")
+    size = F.col("size_bytes") if "size_bytes" in objects.columns else F.octet_length("body")
     return objects.where(~key.endswith("/")).withColumns(
         {
             "file_name": keys.base_name(key),
             "batch_date": keys.batch_date_of(key),
-            "size_bytes": F.octet_length("body").cast("bigint"),
+            "size_bytes": size.cast("bigint"),
             "is_csv": keys.is_csv(key),
             "is_nested": keys.depth_of(key) > 2,
         }
@@ -28,9 +34,13 @@ def batch_files(objects: DataFrame) -> DataFrame:
     return file_inventory(dropped).where(F.col("batch_date").isNotNull())
 
 
-def select_batch(objects: DataFrame, day: date) -> DataFrame:
-    """Only the objects in one day's folder. The key prefix is pushed down to the scan."""
-    return objects.where(F.col("object_key").startswith(keys.input_folder(day)))
+def select_batch(objects: DataFrame, *days: date) -> DataFrame:
+    """Only the objects in the folders of ``days``. The key prefixes are pushed down to the scan."""
+    tests = [F.col("object_key").startswith(keys.input_folder(day)) for day in days]
+    # Joined two by two, the tests of even years of days make a shallow expression.
+    while len(tests) > 1:
+        tests = [reduce(or_, tests[at : at + 2]) for at in range(0, len(tests), 2)]
+    return objects.where(tests[0] if tests else F.lit(False))
 
 
 def latest_batch(objects: DataFrame) -> date | None:

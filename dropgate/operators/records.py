@@ -1,8 +1,8 @@
 """From files to records, each file read by its own header.
 
-A file is one cell, so one task has to find its record ends. Splitting fields and all that follows
-costs ten times as much, and works on blocks of records that are shuffled once, as plain text. That
-spreads a huge file over the cluster.
+A file in a table is one cell, so one task has to find its record ends; a stored file comes in
+``Pieces``. Splitting fields and all that follows costs ten times as much, and works on blocks of
+records that are shuffled once, as plain text. That spreads a huge file over the cluster.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from dropgate.functions import csv_text
 from dropgate.functions.arrays import computed_once
 from dropgate.functions.text import header_key
 from dropgate.operators.inventory import batch_files
+from dropgate.sources.landing import Pieces
 
 RECORDS_PER_BLOCK = 2_000
 
@@ -58,9 +59,12 @@ def explode_records(files: DataFrame, together: str = "object_key") -> DataFrame
     return spread_blocks(files, together).withColumn("fields", F.explode(records)).drop("block")
 
 
-def csv_records(objects: DataFrame) -> DataFrame:
-    """Every record of every readable file, header included, neither padded nor cut."""
-    records = explode_records(readable_files(objects).select("object_key", "text"))
+def csv_records(objects: DataFrame | Pieces) -> DataFrame:
+    """Every record of every readable file, its header included once, neither padded nor cut."""
+    pieces, text = Pieces.of(objects), F.col("text")
+    if pieces.is_cut:
+        text = F.when(F.col("repeats_header"), csv_text.after_header(text)).otherwise(text)
+    records = explode_records(readable_files(pieces.rows).select("object_key", text.alias("text")))
     return records.select("object_key", "fields", F.size("fields").alias("n_fields"))
 
 

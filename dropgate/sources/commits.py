@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropgate.sources.hadoop import exists, finished_folders, verbatim
+from dropgate.sources.hadoop import existing, exists, finished_folders, matching, verbatim
 
 # This many commits are compacted into one folder, as many of those into one again, and so on.
 FAN_IN = 16
@@ -143,10 +143,24 @@ class PartitionedLog:
 
     def read(self, keys: Iterable | None = None, before: int | None = None) -> DataFrame:
         wanted = [self.path] if keys is None else [f"{self.path}/{self.by}={key}" for key in keys]
-        folders = [verbatim(folder) for folder in wanted if exists(self.spark, folder)]
-        reader = self.spark.read.schema(f"{self.schema}, commit bigint")
-        rows = (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
+        rows = self._read(existing(self.spark, wanted))
         return (rows if before is None else rows.where(F.col("commit") < before)).drop("commit")
 
+    def read_commit(self, number: int, keys: Iterable | None = None) -> DataFrame:
+        """The rows that were ``put`` under that number."""
+        keys = self.keys_at(number) if keys is None else keys
+        folders = [f"{self.path}/{self.by}={key}/commit={number}" for key in keys]
+        return self._read(existing(self.spark, folders)).drop("commit")
+
+    def keys_at(self, number: int) -> list[str]:
+        """The keys that have rows under that number, as their folders spell them."""
+        folders = matching(self.spark, self.path, f"{self.by}=*/commit={number}")
+        return [folder.partition("/")[0].partition("=")[2] for folder in folders]
+
     def keys_of(self, rows: DataFrame) -> list:
         return [row[0] for row in rows.select(self.by).distinct().collect()]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, commit bigint")
+        based = reader.option("basePath", self.path) if folders else reader
+        return based.parquet(*map(verbatim, folders))

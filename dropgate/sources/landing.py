@@ -1,8 +1,9 @@
 """Files on real storage, as rows of ``object_key``, ``modified_at`` and ``body``.
 
 ``read_objects`` and ``read_landing_zone`` give every file once and whole, like a stored table of
-files. The jobs that only need records take ``Pieces`` instead, in which a huge file is no burden.
-Either way ordinary files are read by Spark's own source.
+files, and ``stream_files`` gives them as they land. These read ordinary files with Spark's own
+source. The batch jobs take ``Pieces`` instead, which come from a single listing and in which a huge
+file is no burden.
 """
 
 from dataclasses import dataclass
@@ -12,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dropgate.functions import csv_text
-from dropgate.functions.keys import INPUT_PREFIX, base_name, input_folder, is_csv
+from dropgate.functions.keys import INPUT_PREFIX, folder_name, input_folder, is_csv
 from dropgate.functions.text import BYTE_ORDER_MARK
 from dropgate.sources.folders import read_parquet_folders
-from dropgate.sources.hadoop import exists, qualified, verbatim
+from dropgate.sources.hadoop import existing, exists, qualified, verbatim
 from dropgate.sources.objects import LISTING_SCHEMA, MAX_NAME_BYTES, list_objects, read_ranges
 from dropgate.sources.scratch import materialize
 
@@ -25,8 +26,9 @@ PIECE_BYTES = 8 * 2**20
 _LINE_SEARCH_BYTES = 2**16
 _FILE = ("object_key", "modified_at", "size_bytes")
 _OBJECT = ("object_key", "modified_at", "body")
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark's file sources skip these names, and Hadoop can't open a name with a colon.
-_OVERLOOKED_NAME = r"/[_.]|\._COPYING_(/|\z)|:"
+_OVERLOOKED_NAME = r"/[_./]|\._COPYING_(/|\z)|:"
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,9 @@ class Pieces:
     """Files prepared for reading their records. It is no DataFrame, as a row needn't be a file.
 
     A large CSV file is several ``rows``. Each is cut between records and starts with the file's
-    header, so it reads like a small file. A large file that can only be refused comes with just
-    what shows that: nothing if it lacks the suffix, and one faulty stretch if it isn't UTF-8.
+    header, so it reads like a small file; ``repeats_header`` marks all but the first. A large file
+    that can only be refused comes with just what shows that: nothing if it lacks the suffix, and
+    one faulty stretch if it isn't UTF-8.
     """
 
     rows: DataFrame
@@ -46,32 +49,36 @@ class Pieces:
         return files if isinstance(files, Pieces) else cls(files, is_cut=False)
 
 
-def landing_prefix(day: date | None = None) -> str:
-    return input_folder(day) if day else INPUT_PREFIX
+def landing_prefixes(*days: date) -> list[str]:
+    """The drop folders of these days, or without a day the whole landing zone."""
+    return [input_folder(day) for day in days] or [INPUT_PREFIX]
 
 
-def read_landing_zone(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
-    """The objects under ``<root>/input``, or only those in the folder of ``day``."""
-    return read_objects(spark, root, landing_prefix(day))
+def list_landing_zone(spark: SparkSession, root: str, *days: date) -> DataFrame:
+    """Key, time and size of the files under ``<root>/input``, or in the folders of ``days``."""
+    return list_objects(spark, root, *landing_prefixes(*days))
 
 
-def read_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """Every file under the folder ``prefix``, whole. One of over 2 GB fails the read.
+def read_landing_zone(spark: SparkSession, root: str, *days: date) -> DataFrame:
+    """The files of ``list_landing_zone`` with their bytes."""
+    return read_objects(spark, root, *landing_prefixes(*days))
+
+
+def read_objects(spark: SparkSession, root: str, *prefixes: str) -> DataFrame:
+    """Every file under the folders ``prefixes``, whole. One of over 2 GB fails the read.
 
     The files are listed now, so every step of a run sees the same ones even while more arrive.
     """
-    listing = list_objects(spark, root, prefix)
-    return _ordinary_files(spark, root, prefix).unionByName(
-        _whole(listing.where(_overlooked()), root)
-    )
+    folders = existing(spark, [f"{root}/{prefix}" for prefix in set(prefixes)])
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    ordinary = _ordinary_files(reader.load(list(map(verbatim, folders))), root)
+    overlooked = list_objects(spark, root, *prefixes).where(_overlooked())
+    return ordinary.unionByName(_whole(overlooked, root))
 
 
-def read_pieces(spark: SparkSession, root: str, prefix: str) -> Pieces:
-    """The files of ``read_objects``, of any size, for reading their records."""
-    listing = list_objects(spark, root, prefix)
-    special = read_listed(listing.where(_overlooked() | (F.col("size_bytes") > PIECE_BYTES)), root)
-    ordinary = _ordinary_files(spark, root, prefix, max_bytes=PIECE_BYTES)
-    return Pieces(ordinary.unionByName(special.rows), special.is_cut)
+def read_pieces(spark: SparkSession, root: str, *prefixes: str) -> Pieces:
+    """The files under the folders ``prefixes``, of any size, for reading their records."""
+    return read_listed(list_objects(spark, root, *prefixes), root)
 
 
 def read_listed(files: DataFrame, root: str) -> Pieces:
@@ -86,20 +93,35 @@ def read_listed(files: DataFrame, root: str) -> Pieces:
 
     ranges = materialize(_cut_between_records(_describe_chunks(large, root)), "pieces")
     body = F.concat(F.coalesce("header", F.lit(b"")), "body")
-    pieces = read_ranges(ranges, root).withColumn("body", body).select(*_OBJECT)
-    return Pieces(uncut.unionByName(pieces), is_cut=True)
+    pieces = read_ranges(ranges, root).withColumn("body", body)
+    marked = pieces.select(*_OBJECT, F.isnotnull("header").alias("repeats_header"))
+    return Pieces(uncut.withColumn("repeats_header", F.lit(False)).unionByName(marked), is_cut=True)
+
 
+def stream_files(spark: SparkSession, root: str, *days: date) -> DataFrame:
+    """The ordinary files in the date folders, or in those of ``days``, as Spark's file stream.
+
+    A file arrives once, whatever its age, and not again if it is rewritten under its old key.
+    """
+    folders = "{" + ",".join(map(folder_name, days)) + "}" if days else "[0-9]*"
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    files = reader.options(recursiveFileLookup="true", maxFileAge="100000d").load(
+        f"{verbatim(root)}/{INPUT_PREFIX}{folders}"
+    )
+    return _ordinary_files(files, root, max_bytes=PIECE_BYTES)
 
-def stream_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """Add the files that are new under ``<root>/input`` to a log, and return that as a stream.
 
-    The rows are those of a listing, for ``read_listed``. A file arrives once, whatever its age,
-    and not again if it is rewritten under its old key.
+def stream_overlooked(spark: SparkSession, root: str, *days: date) -> DataFrame:
+    """The rest of ``stream_files``: hidden, empty and huge files, as rows for ``read_listed``.
+
+    They are found by listing the folders now, and only they are kept in a log.
     """
-    log = f"{root}/arrivals"
-    known = read_parquet_folders(spark, log, LISTING_SCHEMA)
-    new = list_objects(spark, root, INPUT_PREFIX).join(known, "object_key", "left_anti")
-    new.hint("rebalance").write.mode("append").parquet(log)
+    log = f"{root}/overlooked"
+    listing = list_landing_zone(spark, root, *days)
+    rest = listing.where(_overlooked() | (F.col("size_bytes") > PIECE_BYTES))
+    new = rest.join(read_parquet_folders(spark, log, LISTING_SCHEMA), "object_key", "left_anti")
+    if not exists(spark, log) or not new.isEmpty():
+        new.hint("rebalance").write.mode("append").parquet(log)
     return spark.readStream.schema(LISTING_SCHEMA).parquet(verbatim(log))
 
 
@@ -108,17 +130,13 @@ def _overlooked() -> Column:
 
 
 def _has_odd_name(key: Column) -> Column:
-    return key.rlike(_OVERLOOKED_NAME) | (F.octet_length(base_name(key)) > MAX_NAME_BYTES)
+    as_bytes = F.decode(key.cast("binary"), "ISO-8859-1")
+    return as_bytes.rlike(f"{_OVERLOOKED_NAME}|/[^/]{{{MAX_NAME_BYTES + 1}}}")
 
 
-def _ordinary_files(
-    spark: SparkSession, root: str, prefix: str, max_bytes: int | None = None
-) -> DataFrame:
-    """The files that aren't ``_overlooked``. Filters on ``_metadata`` open no file."""
-    folder = f"{root}/{prefix}"
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    files = reader.load(verbatim(folder) if exists(spark, folder) else [])
-    skipped = len(qualified(spark, root).rstrip("/")) + 1
+def _ordinary_files(files: DataFrame, root: str, max_bytes: int | None = None) -> DataFrame:
+    """The binary ``files`` that aren't ``_overlooked``. Filters on ``_metadata`` open no file."""
+    skipped = len(qualified(files.sparkSession, root).rstrip("/")) + 1
     # Unlike ``path``, this spelling is percent-encoded, but it leaves a plus sign as it is.
     listed_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     size = F.col("_metadata.file_size")

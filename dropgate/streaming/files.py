@@ -1,5 +1,8 @@
 """Jobs on the stream of arriving files."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,14 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from dropgate.feeds import Feed
 from dropgate.feeds.listings import SHIPPED
 from dropgate.operators import gate
+from dropgate.operators.inventory import batch_files
 from dropgate.plans import gating
 from dropgate.plans.intake import intake_outputs, rebuild_days
 from dropgate.sources.commits import Commits, PartitionedLog
-from dropgate.sources.landing import read_listed, stream_arrivals
-from dropgate.sources.scratch import staged
+from dropgate.sources.landing import read_listed, stream_files, stream_overlooked
+from dropgate.sources.scratch import materialize
 from dropgate.streaming.running import StreamJob, drain
 
-_GATED_SCHEMA = f"header array<string>, text string, {gate.LEDGER_SCHEMA}"
+_SECOND_CHECKPOINT = "checkpoint-overlooked"
+_GATED_SCHEMA = f"batch_no bigint, header array<string>, text string, {gate.LEDGER_SCHEMA}"
 _STATUS_SCHEMA = (
     "batch_date date, status string, n_files bigint, n_accepted bigint, "
     "first_accepted_at timestamp, last_arrival_at timestamp"
@@ -39,46 +44,78 @@ class IncrementalIntake(StreamJob):
         self._gated = PartitionedLog(spark, f"{root}/gated", _GATED_SCHEMA)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """``arrivals`` are objects with their ``body``, or a listing of files under the root."""
+        """For a stream of objects with their ``body``, such as ``stream_files``."""
         return self._checkpointed(arrivals).foreachBatch(self._process)
 
+    def overlooked_writer(self, listed: DataFrame) -> DataStreamWriter:
+        """For ``stream_overlooked``. It must not run at the same time as the ``writer``."""
+        return self._checkpointed(listed, _SECOND_CHECKPOINT).foreachBatch(self._process_listed)
+
+    # The two streams store their batches in one log, under even and under odd numbers.
     def _process(self, arrivals: DataFrame, batch_id: int) -> None:
-        is_listing = "body" not in arrivals.columns
-        objects = read_listed(arrivals, self.root).rows if is_listing else arrivals
-        with staged(gate.verdicts_with_content(objects, self.feed), "judged-files") as arrived:
-            self._gated.put(arrived, batch_id)
-            days = self._gated.keys_of(arrived.where(gate.is_accepted()))
-            if self.copy_files:
-                self._fill_zones(arrived, None if is_listing else objects)
-        if days:
-            stored = self._gated.read(days)
-            accepted = stored.where(gate.is_accepted())
-            if is_listing:
-                accepted = gate.accepted_pieces(stored, gate.merge_pieces(stored))
+        self._take_in(arrivals, 2 * batch_id, are_whole=True)
+
+    def _process_listed(self, listed: DataFrame, batch_id: int) -> None:
+        files, number = batch_files(listed), 2 * batch_id + 1
+        if days := self._gated.keys_of(files):
+            # A file that came in while it was ordinary may have been rewritten since.
+            known = self._gated.read(days).where(F.col("batch_no") != number)
+            new = materialize(files.join(known, "object_key", "left_anti"), "arrivals")
+            self._take_in(read_listed(new, self.root).rows, number, are_whole=False)
+
+    def _take_in(self, objects: DataFrame, number: int, are_whole: bool) -> None:
+        judged = gate.verdicts_with_content(objects, self.feed)
+        self._gated.put(judged.withColumn("batch_no", F.lit(number).cast("bigint")), number)
+        stored = self._gated.read(self._gated.keys_at(number))
+        is_new = F.col("batch_no") == number
+        if self.copy_files:
+            self._fill_zones(stored, stored.where(is_new), objects if are_whole else None)
+
+        by_day = stored.groupBy("batch_date").agg(
+            F.bool_or(is_new & gate.is_accepted()).alias("has_news"),
+            F.bool_or(F.col("batch_no") % 2 == 1).alias("may_be_cut"),
+        )
+        if days := by_day.where("has_news").collect():
+            pieces = stored.where(F.col("batch_date").isin([day.batch_date for day in days]))
+            accepted = pieces.where(gate.is_accepted())
+            if any(day.may_be_cut for day in days):
+                accepted = gate.accepted_pieces(pieces, gate.merge_pieces(pieces))
             rebuild_days(accepted, len(days), self.root, self.feed)
 
-    def _fill_zones(self, arrived: DataFrame, objects: DataFrame | None) -> None:
+    def _fill_zones(self, known: DataFrame, arrived: DataFrame, objects: DataFrame | None) -> None:
         """Store the new files that are the last by key of all that share their destination."""
-        known = gate.merge_pieces(self._gated.read(self._gated.keys_of(arrived)))
-        winners = gating.zone_routes(known).join(arrived, "object_key", "left_semi")
+        last = gating.zone_routes(gate.merge_pieces(known)).select("object_key")
+        winners = materialize(gate.merge_pieces(arrived).join(last, "object_key"), "routes")
         if objects is None:
             gating.copy_to_zones(winners, self.root)
         else:
             gating.store_in_zones(objects, winners, self.root)
 
-    def ledger(self) -> DataFrame:
-        return gate.merge_pieces(self._gated.read()).select(*gate.LEDGER_COLUMNS)
+    def ledger(self, days: Sequence[date] | None = None) -> DataFrame:
+        return gate.merge_pieces(self._gated.read(days)).select(*gate.LEDGER_COLUMNS)
 
-    def status(self) -> DataFrame:
-        return gate.count_verdicts(self.ledger())
+    def status(self, days: Sequence[date] | None = None) -> DataFrame:
+        return gate.count_verdicts(self.ledger(days))
 
 
 def incremental_ingest(
-    spark: SparkSession, root: str, feed: Feed = SHIPPED, copy_files: bool = False
+    spark: SparkSession,
+    root: str,
+    feed: Feed = SHIPPED,
+    copy_files: bool = False,
+    days: Sequence[date] = (),
 ) -> IncrementalIntake:
-    """Take in the files that have landed under ``<root>/input`` since the last call."""
+    """Take in the files that have landed under ``<root>/input`` since the last call.
+
+    Ordinary files come through Spark's file stream, and the few that it can't read follow.
+
+    Args:
+        days: Look only into these days' folders, so that a call doesn't list all history. Files in
+            other folders wait for a call that includes them.
+    """
     job = IncrementalIntake(spark, root, feed, copy_files)
-    drain(job.writer(stream_arrivals(spark, root)))
+    drain(job.writer(stream_files(spark, root, *days)))
+    drain(job.overlooked_writer(stream_overlooked(spark, root, *days)))
     return job
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from dropgate.feeds import Feed
 from dropgate.feeds.listings import SHIPPED
 from dropgate.functions.text import record_digest
+from dropgate.operators.bloom import probably_in
 from dropgate.operators.cleanse import cleanse_batch
 from dropgate.sources.commits import Commits, PartitionedLog
 from dropgate.sources.outputs import pass_schema, reject_schema
@@ -46,7 +47,8 @@ class NewRecords(StreamJob):
 
     The records passed on are also the job's memory. They are stored with their digests in
     ``n_buckets`` folders by sender, so a batch reads only the digests of its own senders' buckets.
-    The number of buckets must stay the same for a root.
+    A Bloom filter drops those that the batch lacks before any is shuffled. The number of buckets
+    must stay the same for a root.
     """
 
     def __init__(
@@ -66,8 +68,10 @@ class NewRecords(StreamJob):
         bucket = F.pmod(F.xxhash64("file_name"), F.lit(self.n_buckets)).cast("int")
         bucketed = records.withColumn("sender_bucket", bucket)
         seen = self._records.read(self._records.keys_of(bucketed), before=batch_id)
-        distinct = bucketed.distinct().withColumn("digest", record_digest(self._columns))
-        self._records.put(distinct.join(seen.select("digest"), "digest", "left_anti"), batch_id)
+        digest = record_digest(self._columns).alias("digest")
+        recalled = probably_in(seen.select("digest"), records.select(digest), "digest")
+        distinct = bucketed.distinct().select("*", digest)
+        self._records.put(distinct.join(recalled, "digest", "left_anti"), batch_id)
 
     def records(self) -> DataFrame:
         return self._records.read().select(*self._columns)

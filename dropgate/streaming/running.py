@@ -16,8 +16,8 @@ class StreamJob:
         self.spark = spark
         self.root = root
 
-    def _checkpointed(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
+    def _checkpointed(self, rows: DataFrame, folder: str = "checkpoint") -> DataStreamWriter:
+        return rows.writeStream.option("checkpointLocation", f"{self.root}/{folder}")
 
 
 def drain(writer: DataStreamWriter) -> None:
