@@ -43,6 +43,12 @@ def batch_date_of(key: Column) -> Column:
     return FOLDER_DATE.parse(F.regexp_extract(key, rf"\A{INPUT_PREFIX}(\d{{8}})/", 1))
 
 
+def zone_date_of(key: Column, prefix: str) -> Column:
+    """For a key under ``prefix``: the date of the folder it lies in directly, or null."""
+    rest = F.substr(key, F.lit(len(prefix) + 1))
+    return FOLDER_DATE.parse(F.regexp_extract(rest, r"\A(\d{8})/[^/]*\z", 1))
+
+
 def depth_of(key: Column) -> Column:
     """The number of slashes in the key."""
     return F.length(key) - F.length(F.replace(key, F.lit("/")))

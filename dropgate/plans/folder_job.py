@@ -1,7 +1,8 @@
 """The job as a step of its own, on folders that a gate has filled before.
 
 It trusts the folder and runs no gate: every CSV file stored directly in it is read, announced or
-not. Each date's rows replace two plainly named folders, which takes a small Spark job for each.
+not, unless the gate has since refused that file. No other folder is listed. Each date's rows
+replace two plainly named folders, which takes a small Spark job for each.
 """
 
 import logging
@@ -20,12 +21,14 @@ from dropgate.functions.dates import FOLDER_DATE
 from dropgate.operators import cleanse, gate
 from dropgate.operators.manifests import compare_names, parse_manifest
 from dropgate.operators.records import csv_scan
+from dropgate.plans.routing import Routes
 from dropgate.sources import outputs
 from dropgate.sources.folders import CSV_READ_OPTIONS, replace_csv_folder
 from dropgate.sources.hadoop import exists, verbatim
-from dropgate.sources.landing import read_pieces
+from dropgate.sources.landing import read_listed
+from dropgate.sources.objects import list_objects
 from dropgate.sources.parallel import side_by_side
-from dropgate.sources.scratch import staged
+from dropgate.sources.scratch import materialize, staged
 
 log = logging.getLogger(__name__)
 
@@ -89,14 +92,19 @@ def run_folder_jobs(
 
     A day fails, and nothing is written for it, if its folder has no CSV file or a file whose header
     isn't the feed's. Differences from the ``expected`` ``file_name`` values of its ``batch_date``
-    are counted and logged, and change nothing.
+    are counted and logged, and change nothing. A day that has only superseded copies left fails
+    too, and its outputs are cleared.
     """
     if not days:
         return []
-    with staged(_stored_files(spark, root, prefix, days, feed), "stored-files") as files:
+    listing = list_zone(spark, root, prefix, days)
+    day_of = keys.zone_date_of(F.col("object_key"), prefix)
+    spoilt = {row[0] for row in listing.where("is_superseded").select(day_of).distinct().collect()}
+    with staged(_current_files(listing, root, prefix, feed), "stored-files") as files:
         checks = _check_folders(files, expected, days)
         fit = [day for day in days if day in checks and not checks[day].n_misheaded]
-        counts = _write_days(files.where(F.col("batch_date").isin(fit)), fit, root, feed)
+        written = [*fit, *(spoilt - checks.keys())]
+        counts = _write_days(files.where(F.col("batch_date").isin(fit)), written, root, feed)
 
     def outcome(day: date) -> FolderOutcome:
         if day not in checks:
@@ -120,20 +128,35 @@ def read_output(spark: SparkSession, root: str, feed: Feed = SHIPPED) -> DataFra
     return rows.select(FOLDER_DATE.parse(folder).alias("batch_date"), "*")
 
 
-def _stored_files(
-    spark: SparkSession, root: str, prefix: str, days: Sequence[date], feed: Feed
-) -> DataFrame:
-    listed = f"{prefix}{keys.folder_name(days[0])}/" if len(days) == 1 else prefix
+def list_zone(spark: SparkSession, root: str, prefix: str, days: Sequence[date]) -> DataFrame:
+    """The CSV files directly in a zone's folders of ``days``, or else of all days.
+
+    ``is_superseded`` marks a copy whose file has since been sent to the other zone.
+    """
+    folders = [f"{prefix}{keys.folder_name(day)}/" for day in days] or [prefix]
     key = F.col("object_key")
-    folder = F.regexp_extract(F.substr(key, F.lit(len(prefix) + 1)), r"\A(\d{8})/[^/]*\z", 1)
-    files = read_pieces(spark, root, listed).rows.select(
+    listing = list_objects(spark, root, *folders)
+    files = listing.where(keys.is_csv(key) & keys.zone_date_of(key, prefix).isNotNull())
+    marks = Routes(spark, root).superseded(days or None).select("dest_key")
+    marked = files.join(marks, key == F.col("dest_key"), "left")
+    is_superseded = F.isnotnull("dest_key").alias("is_superseded")
+    return materialize(marked.select(*files.columns, is_superseded), "zone-files")
+
+
+def zone_files(objects: DataFrame, prefix: str) -> DataFrame:
+    """Objects of a zone as ``object_key``, ``batch_date``, ``file_name`` and ``text``."""
+    key = F.col("object_key")
+    return objects.select(
         key,
-        FOLDER_DATE.parse(folder).alias("batch_date"),
+        keys.zone_date_of(key, prefix).alias("batch_date"),
         keys.base_name(key).alias("file_name"),
         csv_text.decode_utf8(F.col("body")).alias("text"),
     )
-    wanted = files.where(keys.is_csv(key) & F.col("batch_date").isin(list(days)))
-    return gate.with_header(wanted, feed).withColumn(
+
+
+def _current_files(listing: DataFrame, root: str, prefix: str, feed: Feed) -> DataFrame:
+    files = zone_files(read_listed(listing.where("NOT is_superseded"), root).rows, prefix)
+    return gate.with_header(files, feed).withColumn(
         "header_ok", F.coalesce(gate.check_header(F.col("header"), feed), F.lit(False))
     )
 

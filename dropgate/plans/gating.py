@@ -1,26 +1,53 @@
 """The gate as a step of its own: the ledger, the manifest for the job, and the two zones.
 
-Under a root it keeps ``ledger`` and ``manifest``, both divided by day, and the zones
-``validated-files/pass`` and ``validated-files/fail``. Dropped files are never moved or removed.
+Under a root it keeps ``ledger``, ``manifest`` and ``verdicts``, all divided by day, and the zones
+``validated-files/pass`` and ``validated-files/fail`` with their ``routes``. Dropped files are never
+moved or removed.
 """
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropgate.feeds import Feed
 from dropgate.feeds.listings import SHIPPED
 from dropgate.functions import keys
 from dropgate.operators import gate
+from dropgate.plans.routing import Routes
 from dropgate.sources.folders import read_parquet_folders, replace_parquet_folders
 from dropgate.sources.landing import Pieces, read_objects
 from dropgate.sources.objects import copy_objects, put_objects
 from dropgate.sources.parallel import side_by_side
 from dropgate.sources.scratch import materialize
+from dropgate.sources.tables import small_table
 
 MANIFEST_SCHEMA = (
     "object_key string, date_folder string, validated_prefix string, file_name string, "
     "batch_date date"
 )
+DAY_VERDICT_SCHEMA = (
+    "status string, reason string, n_files bigint, n_accepted bigint, batch_date date"
+)
+
+
+@dataclass(frozen=True)
+class DayVerdict:
+    """The gate's answer for one day."""
+
+    batch_date: date
+    status: str
+    reason: str | None
+    n_files: int = 0
+    n_accepted: int = 0
+
+    @classmethod
+    def of(cls, day: date, n_files: int = 0, n_accepted: int = 0) -> "DayVerdict":
+        if n_accepted:
+            return cls(day, gate.PASS, None, n_files, n_accepted)
+        return cls(day, gate.FAIL, gate.NONE_PASSED if n_files else gate.NO_FILES, n_files)
 
 
 def judge_files(objects: DataFrame | Pieces, feed: Feed = SHIPPED) -> DataFrame:
@@ -30,14 +57,34 @@ def judge_files(objects: DataFrame | Pieces, feed: Feed = SHIPPED) -> DataFrame:
     return materialize(gate.merge_pieces(verdicts) if pieces.is_cut else verdicts, "verdicts")
 
 
-def count_days(verdicts: DataFrame) -> list[Row]:
-    return sorted(gate.count_verdicts(verdicts).collect())
+def count_days(verdicts: DataFrame, days: Iterable[date] = ()) -> list[DayVerdict]:
+    """A verdict for each day with a file, and for each of ``days`` even without one."""
+    counted = gate.count_verdicts(verdicts).select("batch_date", "n_files", "n_accepted")
+    counts = {**dict.fromkeys(days, ()), **{day: numbers for day, *numbers in counted.collect()}}
+    return [DayVerdict.of(day, *counts[day]) for day in sorted(counts)]
 
 
-def write_ledger(verdicts: DataFrame, root: str) -> None:
-    """Replace the ledger of the days of these verdicts."""
+def write_records(verdicts: DataFrame, days: Sequence[DayVerdict], root: str) -> None:
+    """Replace the ledger, the manifest and the verdicts of the ``count_days``."""
+    spark, emptied = verdicts.sparkSession, [day.batch_date for day in days if not day.n_files]
+    answers = small_table(spark, days, DAY_VERDICT_SCHEMA)
+    steps = [
+        lambda: write_ledger(verdicts, root, emptied),
+        lambda: write_manifest(verdicts, days, root),
+        lambda: replace_parquet_folders(answers, f"{root}/verdicts"),
+    ]
+    side_by_side(spark, steps)
+
+
+def read_day_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    rows = read_parquet_folders(spark, f"{root}/verdicts", DAY_VERDICT_SCHEMA)
+    return rows.select("batch_date", "status", "reason", "n_files", "n_accepted")
+
+
+def write_ledger(verdicts: DataFrame, root: str, emptied: Iterable[date] = ()) -> None:
+    """Replace the ledger of the days of these verdicts, and clear that of the ``emptied`` days."""
     by_day = verdicts.select(*gate.LEDGER_COLUMNS).hint("rebalance", "batch_date")
-    replace_parquet_folders(by_day, f"{root}/ledger")
+    replace_parquet_folders(by_day, f"{root}/ledger", emptied=emptied)
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +102,7 @@ def manifest_rows(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def write_manifest(verdicts: DataFrame, days: list[Row], root: str) -> None:
+def write_manifest(verdicts: DataFrame, days: Sequence[DayVerdict], root: str) -> None:
     """Replace the manifest of the ``count_days``; it becomes empty where no file passes."""
     failed = [day.batch_date for day in days if not day.n_accepted]
     by_day = manifest_rows(verdicts).hint("rebalance", "batch_date")
@@ -75,14 +122,19 @@ def zone_routes(verdicts: DataFrame) -> DataFrame:
 
 
 def copy_to_zones(verdicts: DataFrame, root: str) -> None:
-    """Fill the zones from the files under ``root``. A file appears whole or not at all."""
+    """Fill the zones from the files under ``root``. A file appears whole or not at all.
+
+    Putting the routes on record supersedes the copies that these files left in the other zone.
+    """
     copy_objects(zone_routes(verdicts), root)
+    Routes(verdicts.sparkSession, root).record(verdicts)
 
 
 def store_in_zones(objects: DataFrame, verdicts: DataFrame, root: str) -> DataFrame:
     """``copy_to_zones`` for files that are rows of a table. Returns their ``zone_routes``."""
     routes = materialize(zone_routes(verdicts), "routes")
     put_objects(objects.join(routes, "object_key"), root)
+    Routes(verdicts.sparkSession, root).record(verdicts)
     return routes
 
 
@@ -104,14 +156,16 @@ def zone_contents(spark: SparkSession, root: str, routes: DataFrame) -> DataFram
     )
 
 
-def run_gate(objects: DataFrame | Pieces, root: str, feed: Feed = SHIPPED) -> list[Row]:
+def run_gate(
+    objects: DataFrame | Pieces, root: str, feed: Feed = SHIPPED, days: Iterable[date] = ()
+) -> list[DayVerdict]:
     """Judge the files under ``root`` and fill the zones, then hand them over in the manifest.
 
-    Returns each day's status and counts.
+    Args:
+        days: Days that get a verdict even if they have no file.
     """
     verdicts = judge_files(objects, feed)
-    days = count_days(verdicts)
-    steps = [lambda: write_ledger(verdicts, root), lambda: copy_to_zones(verdicts, root)]
-    side_by_side(verdicts.sparkSession, steps)
-    write_manifest(verdicts, days, root)
-    return days
+    answers = count_days(verdicts, days)
+    copy_to_zones(verdicts, root)
+    write_records(verdicts, answers, root)
+    return answers

@@ -6,10 +6,11 @@ time. Each file is read and judged once, and each row is checked and cleaned onc
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropgate.feeds import Feed
@@ -22,7 +23,7 @@ from dropgate.operators.manifests import manifest_diff, parse_manifest
 from dropgate.operators.records import csv_scan
 from dropgate.plans import gating
 from dropgate.plans.cleansing import CleanseJob, RowCounts
-from dropgate.sources.landing import Pieces, landing_prefix, read_pieces
+from dropgate.sources.landing import Pieces, read_pieces
 from dropgate.sources.outputs import CsvOutputs
 from dropgate.sources.parallel import side_by_side
 from dropgate.sources.scratch import materialize, staged
@@ -36,17 +37,12 @@ OUTCOME_SCHEMA = (
 
 
 @dataclass(frozen=True)
-class DayOutcome:
+class DayOutcome(gating.DayVerdict):
     """What a run did with one day. A day on which every row is rejected still passes.
 
     The day's accepted files are its rows in ``gating.read_manifest``.
     """
 
-    batch_date: date
-    status: str
-    reason: str | None
-    n_files: int = 0
-    n_accepted: int = 0
     n_pass: int = 0
     n_reject: int = 0
 
@@ -83,6 +79,7 @@ def run_intake(
     feed: Feed = SHIPPED,
     manifest: str | None = None,
     copy_files: bool = False,
+    days: Sequence[date] = (),
 ) -> list[DayOutcome]:
     """Take in every day that has a file in ``objects``, all in the same few Spark jobs.
 
@@ -94,32 +91,31 @@ def run_intake(
             the gate's own manifest. Differences are logged and change nothing.
         copy_files: Also copy each file, which must lie under ``root``, to the pass or fail zone.
             Of files that share a destination the last by key is copied; all are taken in.
+        days: Take in exactly these days instead. One whose folder is empty or gone fails like any
+            other: that is its stored verdict, and it loses its rows, ledger and manifest.
     """
     pieces = Pieces.of(objects)
-    spark = pieces.rows.sparkSession
-    with staged(gate.verdicts_with_content(pieces.rows, feed), "judged-files") as judged:
+    files = select_batch(pieces.rows, *days) if days else pieces.rows
+    spark = files.sparkSession
+    with staged(gate.verdicts_with_content(files, feed), "judged-files") as judged:
         verdicts, accepted = judged, judged.where(gate.is_accepted())
         if pieces.is_cut:
             verdicts = materialize(gate.merge_pieces(judged), "verdicts")
             accepted = gate.accepted_pieces(judged, verdicts)
-        days = gating.count_days(verdicts)
-        failed = [day.batch_date for day in days if not day.n_accepted]
+        answers = gating.count_days(verdicts, days)
+        failed = [day.batch_date for day in answers if not day.n_accepted]
 
         def write_rows() -> dict[date, RowCounts]:
             intake_outputs(root, feed).clear(spark, failed)
-            if len(failed) == len(days):
+            if len(failed) == len(answers):
                 return {}
-            return rebuild_days(accepted, len(days), root, feed, _expected(verdicts, manifest))
+            return rebuild_days(accepted, len(answers), root, feed, _expected(verdicts, manifest))
 
-        steps = [
-            write_rows,
-            lambda: gating.write_ledger(verdicts, root),
-            lambda: gating.write_manifest(verdicts, days, root),
-        ]
+        steps = [write_rows, lambda: gating.write_records(verdicts, answers, root)]
         if copy_files:
             steps.append(lambda: gating.copy_to_zones(verdicts, root))
         counts = side_by_side(spark, steps)[0]
-    return [_outcome(day, counts.get(day.batch_date, RowCounts(0, 0))) for day in days]
+    return [DayOutcome(*astuple(day), *counts.get(day.batch_date, ())) for day in answers]
 
 
 def run_daily_intake(
@@ -131,10 +127,7 @@ def run_daily_intake(
     copy_files: bool = False,
 ) -> DayOutcome:
     """``run_intake`` for the folder of one day."""
-    pieces = Pieces.of(objects)
-    batch = Pieces(select_batch(pieces.rows, day), pieces.is_cut)
-    outcomes = run_intake(batch, root, feed, manifest, copy_files)
-    outcome = outcomes[0] if outcomes else DayOutcome(day, gate.FAIL, gate.NO_FILES)
+    [outcome] = run_intake(objects, root, feed, manifest, copy_files, [day])
     log.log(logging.WARNING if outcome.reason else logging.INFO, "%s", outcome)
     return outcome
 
@@ -148,15 +141,13 @@ def gated_pipeline(
     copy_files: bool = False,
 ) -> DayOutcome:
     """The daily run on real storage: from ``<root>/input/<ddMMyyyy>`` to the day's outputs."""
-    pieces = read_pieces(spark, root, landing_prefix(day))
+    pieces = read_pieces(spark, root, keys.input_folder(day))
     return run_daily_intake(pieces, root, day, feed, manifest, copy_files)
 
 
 def stored_outcomes(spark: SparkSession, root: str, feed: Feed = SHIPPED) -> DataFrame:
-    """Each day's outcome, counted from the ledger and the output folders as they are now."""
-    outputs = intake_outputs(root, feed)
-    days = gate.count_verdicts(gating.read_ledger(spark, root))
-    days = days.select("batch_date", "status", "n_files", "n_accepted")
+    """Each day's stored verdict, with the rows counted in its output folders as they are now."""
+    outputs, days = intake_outputs(root, feed), gating.read_day_verdicts(spark, root).drop("reason")
     sides = {"n_pass": outputs.read_pass(spark), "n_reject": outputs.read_rejects(spark)}
     for name, rows in sides.items():
         counts = rows.groupBy("batch_date").agg(F.count("*").alias(name))
@@ -176,8 +167,3 @@ def _expected(verdicts: DataFrame, manifest: str | None) -> DataFrame:
     if manifest is None:
         return own
     return parse_manifest(own.select("batch_date").distinct().withColumn("files", F.lit(manifest)))
-
-
-def _outcome(day: Row, counts: RowCounts) -> DayOutcome:
-    reason = None if day.n_accepted else gate.NONE_PASSED
-    return DayOutcome(day.batch_date, day.status, reason, day.n_files, day.n_accepted, *counts)

@@ -46,9 +46,13 @@ def replace_csv_folders(
     """
     _replacing(rows, by).options(header="true", **_CSV_DIALECT).csv(path)
     if emptied is not None:
-        names = [name for name in rows.columns if name not in by]
-        headers = emptied.select(*by, *[F.lit(name).alias(name) for name in names])
-        _replacing(headers, by).options(header="false", **_CSV_DIALECT).csv(path)
+        empty_csv_folders(emptied.select(*by), path, rows.drop(*by).columns)
+
+
+def empty_csv_folders(emptied: DataFrame, path: str, headers: Sequence[str]) -> None:
+    """Replace the folder of each row of ``emptied`` by a file that holds only the header."""
+    lines = emptied.select("*", *[F.lit(name).alias(name) for name in headers])
+    _replacing(lines, emptied.columns).options(header="false", **_CSV_DIALECT).csv(path)
 
 
 def replace_csv_folder(rows: DataFrame, path: str) -> None:

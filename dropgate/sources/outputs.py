@@ -48,15 +48,17 @@ class CsvOutputs:
     def write_rejects(self, rows: DataFrame, emptied: Sequence[date] = ()) -> None:
         self._write(rows, "reject", reject_headers(self.feed), emptied)
 
+    def write_headers(self, spark: SparkSession, days: Sequence[date]) -> None:
+        """Give these days folders on both sides that hold only the header."""
+        for side, headers in self._sides.items():
+            self._write_headers(spark, side, headers, days)
+
     def clear(self, spark: SparkSession, days: Sequence[date]) -> None:
         """Empty the folders that these days have, and make none for a day that has none."""
-        for side, schema, write in (
-            ("pass", pass_schema(self.feed), self.write_pass),
-            ("reject", reject_schema(self.feed), self.write_rejects),
-        ):
+        for side, headers in self._sides.items():
             folder = f"{self.root}/{side}/date_folder="
-            if filled := [day for day in days if exists(spark, folder + folder_name(day))]:
-                write(spark.read.schema(f"batch_date date, {schema}").parquet(), filled)
+            filled = [day for day in days if exists(spark, folder + folder_name(day))]
+            self._write_headers(spark, side, headers, filled)
 
     def read_pass(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "pass", pass_schema(self.feed))
@@ -69,11 +71,20 @@ class CsvOutputs:
     ) -> None:
         folder = date_folder(F.col("batch_date")).alias("date_folder")
         headed = rows.select(folder, *[rows[name].alias(text) for name, text in headers.items()])
-        empty_folders = None
-        if emptied:
-            days = F.explode(F.lit(list(emptied))).alias("batch_date")
-            empty_folders = rows.sparkSession.range(1, numPartitions=1).select(days).select(folder)
-        folders.replace_csv_folders(headed, f"{self.root}/{side}", ["date_folder"], empty_folders)
+        folders.replace_csv_folders(headed, f"{self.root}/{side}", ["date_folder"])
+        self._write_headers(rows.sparkSession, side, headers, emptied)
+
+    def _write_headers(
+        self, spark: SparkSession, side: str, headers: Mapping[str, str], days: Sequence[date]
+    ) -> None:
+        if days:
+            names = F.explode(F.lit(list(map(folder_name, days)))).alias("date_folder")
+            emptied = spark.range(1, numPartitions=1).select(names)
+            folders.empty_csv_folders(emptied, f"{self.root}/{side}", list(headers.values()))
+
+    @property
+    def _sides(self) -> dict[str, dict[str, str]]:
+        return {"pass": pass_headers(self.feed), "reject": reject_headers(self.feed)}
 
     def _read(self, spark: SparkSession, side: str, schema: str) -> DataFrame:
         rows = folders.read_csv_folders(

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "drop_files": "object_key string, modified_at timestamp, body binary",
+    "drop_versions": "version_id bigint, object_key string, modified_at timestamp, body binary",
     "raw_listings": (
         "row_id bigint, batch_date date, file_name string, landed_at timestamp, name string, "
         "address string, type string, bedroom_limit string, guest_limit string, "
@@ -39,6 +40,11 @@ def drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "drop_files")
 
 
+def drop_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log of a landing zone: one row per upload, or deletion if ``body`` is null."""
+    return read_table(spark, data_dir, "drop_versions")
+
+
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned records of accepted files. A sender delivers under one ``file_name``."""
     return read_table(spark, data_dir, "raw_listings")
