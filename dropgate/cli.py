@@ -7,20 +7,28 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dropgate.feeds.accounts import ACCOUNTS
 from dropgate.feeds.listings import SHIPPED, designed
 from dropgate.functions.keys import PASS_PREFIX
 from dropgate.operators.gate import PASS
+from dropgate.operators.inventory import file_inventory
+from dropgate.operators.records import csv_records
 from dropgate.plans import gating, intake
 from dropgate.plans.archive import compact_outputs
 from dropgate.plans.designed import run_designed_intake, status_by_day
+from dropgate.plans.draining import DropFolders
 from dropgate.plans.folder_job import run_folder_job
+from dropgate.plans.hand_back import hand_back, stored_outputs
+from dropgate.plans.routing import Routes
 from dropgate.queries import QUERIES
 from dropgate.session import build_session
-from dropgate.sources.landing import landing_prefix, read_pieces
+from dropgate.sources.landing import Pieces, landing_prefixes, list_landing_zone, read_pieces
+from dropgate.sources.tables import SCHEMAS
 from dropgate.streaming.files import incremental_ingest
+from dropgate.streaming.resubmissions import ResubmissionIntake
+from dropgate.streaming.running import drain
 
 FEEDS = {"listings": SHIPPED, "accounts": ACCOUNTS}
 
@@ -58,7 +66,10 @@ def _parser() -> ArgumentParser:
         command.add_argument("--copy-files", action="store_true", help="also fill the two zones")
 
     gate = job("gate", _gate, "only gate: fill the zones, and write the ledger and the manifest")
-    gate.add_argument("--date", type=date.fromisoformat, help="default: all days")
+
+    emptying = job("drain", _drain, "gate only what has arrived since the last run of these days")
+    emptying.add_argument("--date", type=date.fromisoformat, nargs="+", required=True)
+    emptying.add_argument("--run-no", type=int, required=True, help="the same one repeats a run")
 
     folder = job("job", _folder_job, "only clean and write: take in a folder that is gated already")
     folder.add_argument("date_folder", help="the folder's name, ddMMyyyy")
@@ -66,9 +77,24 @@ def _parser() -> ArgumentParser:
     folder.add_argument("--manifest", help="the expected file names; default: the gate's manifest")
 
     strict = job("designed", _designed, "run the stricter listings job", has_feed=False)
-    strict.add_argument("--date", type=date.fromisoformat, help="default: all days")
-    strict.add_argument("--run-at", type=datetime.fromisoformat, default=now, help="for lineage")
     strict.add_argument("--table", default="designed_listings", help="the catalog name to use")
+    named = job("hand-back", _hand_back, "write two named files per accepted one", has_feed=False)
+    for command in (strict, named):
+        command.add_argument("--run-at", type=datetime.fromisoformat, default=now)
+
+    changes = job("resubmissions", _resubmissions, "follow a log of uploads and deletions")
+    changes.add_argument("log", help="a folder of Parquet files with the columns of drop_versions")
+    changes.add_argument("--table", default="current_listings", help="the catalog name to use")
+
+    views = [
+        job("inventory", _inventory, "list the dropped files without opening one", has_feed=False),
+        job("records", _records, "read the dropped files as ragged records", has_feed=False),
+        job("superseded", _superseded, "list the copies that no longer count", has_feed=False),
+    ]
+    for command in (backfill, incremental, gate, strict, named, *views):
+        command.add_argument(
+            "--date", type=date.fromisoformat, nargs="+", default=[], help="default: all days"
+        )
 
     compact = job("compact", _compact, "gather the daily pass outputs into a monthly archive")
     compact.add_argument("--month", type=date.fromisoformat, help="any of its days; default: all")
@@ -77,8 +103,9 @@ def _parser() -> ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("tables", help="the folder that holds raw_listings.parquet and the others")
-    query.add_argument("--out", help="write Parquet to this new folder instead of showing rows")
     query.set_defaults(run=_query)
+    for command in (query, named, *views):
+        command.add_argument("--out", help="write the rows as Parquet to this new folder")
     return parser
 
 
@@ -90,6 +117,18 @@ def _report(days: Iterable[Mapping]) -> int:
     return 0 if PASS in statuses else 1
 
 
+def _show(rows: DataFrame, options: Namespace) -> int:
+    if options.out:
+        rows.write.parquet(options.out)
+    else:
+        rows.show(truncate=40)
+    return 0
+
+
+def _dropped(spark: SparkSession, options: Namespace) -> Pieces:
+    return read_pieces(spark, options.root, *landing_prefixes(*options.date))
+
+
 def _daily(spark: SparkSession, options: Namespace) -> int:
     outcome = intake.gated_pipeline(
         spark, options.root, options.date, FEEDS[options.feed], options.manifest, options.copy_files
@@ -99,9 +138,14 @@ def _daily(spark: SparkSession, options: Namespace) -> int:
 
 
 def _gate(spark: SparkSession, options: Namespace) -> int:
-    pieces = read_pieces(spark, options.root, landing_prefix(options.date))
-    days = gating.run_gate(pieces, options.root, FEEDS[options.feed])
-    return _report(day.asDict() for day in days)
+    files, feed = _dropped(spark, options), FEEDS[options.feed]
+    days = gating.run_gate(files, options.root, feed, options.date)
+    return _report(map(asdict, days))
+
+
+def _drain(spark: SparkSession, options: Namespace) -> int:
+    folders = DropFolders(spark, options.root, FEEDS[options.feed])
+    return _report(map(asdict, folders.drain(options.date, options.run_no)))
 
 
 def _folder_job(spark: SparkSession, options: Namespace) -> int:
@@ -115,23 +159,53 @@ def _folder_job(spark: SparkSession, options: Namespace) -> int:
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> int:
-    pieces, feed = read_pieces(spark, options.root, landing_prefix()), FEEDS[options.feed]
-    outcomes = intake.run_intake(pieces, options.root, feed, copy_files=options.copy_files)
+    outcomes = intake.run_intake(
+        _dropped(spark, options),
+        options.root,
+        FEEDS[options.feed],
+        copy_files=options.copy_files,
+        days=options.date,
+    )
     return _report(map(asdict, outcomes))
 
 
 def _incremental(spark: SparkSession, options: Namespace) -> int:
-    job = incremental_ingest(spark, options.root, FEEDS[options.feed], options.copy_files)
-    return _report(day.asDict() for day in sorted(job.status().collect()))
+    feed = FEEDS[options.feed]
+    job = incremental_ingest(spark, options.root, feed, options.copy_files, options.date)
+    return _report(day.asDict() for day in sorted(job.status(options.date or None).collect()))
+
+
+def _resubmissions(spark: SparkSession, options: Namespace) -> int:
+    job = ResubmissionIntake(spark, options.root, options.table, FEEDS[options.feed])
+    drain(job.writer(spark.readStream.schema(SCHEMAS["drop_versions"]).parquet(options.log)))
+    days = job.versions.snapshot().read(job.verdicts).orderBy("batch_date")
+    return _report(day.asDict() for day in days.collect())
 
 
 def _designed(spark: SparkSession, options: Namespace) -> int:
-    objects = read_pieces(spark, options.root, landing_prefix(options.date))
-    feed = designed(options.run_at)
-    files = run_designed_intake(objects, f"{options.root}/designed", feed, options.table)
+    root, feed = f"{options.root}/designed", designed(options.run_at)
+    files = run_designed_intake(_dropped(spark, options), root, feed, options.table, options.date)
     return _report(day.asDict() for day in sorted(status_by_day(files).collect()))
 
 
+def _hand_back(spark: SparkSession, options: Namespace) -> int:
+    feed = designed(options.run_at)
+    hand_back(spark, options.root, feed, options.date)
+    return _show(stored_outputs(spark, options.root, feed, "guest_limit", options.date), options)
+
+
+def _inventory(spark: SparkSession, options: Namespace) -> int:
+    return _show(file_inventory(list_landing_zone(spark, options.root, *options.date)), options)
+
+
+def _records(spark: SparkSession, options: Namespace) -> int:
+    return _show(csv_records(_dropped(spark, options)), options)
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> int:
+    return _show(Routes(spark, options.root).superseded(options.date or None), options)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> int:
     daily = intake.intake_outputs(options.root, FEEDS[options.feed])
     archive = compact_outputs(spark, daily, f"{options.root}/archive", options.month)
@@ -141,9 +215,4 @@ def _compact(spark: SparkSession, options: Namespace) -> int:
 
 
 def _query(spark: SparkSession, options: Namespace) -> int:
-    result = QUERIES[options.name](spark, options.tables)
-    if options.out:
-        result.write.parquet(options.out)
-    else:
-        result.show(truncate=40)
-    return 0
+    return _show(QUERIES[options.name](spark, options.tables), options)

@@ -4,7 +4,6 @@ Each run writes to a new folder in the cluster's shared folder. To choose where
 call the job itself.
 """
 
-import uuid
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from dropgate.feeds.listings import DESIGNED_RULES, LIMITS, SHIPPED, designed
 from dropgate.models.columns import infer_columns
 from dropgate.operators.cleanse import both_sides, cleanse_batch
+from dropgate.operators.gate import is_accepted
 from dropgate.operators.inventory import latest_batch
 from dropgate.plans import archive, feedback, gating, intake, publishing, recovery, registry, replay
 from dropgate.plans import designed as strict
 from dropgate.plans.cleansing import CleanseJob
+from dropgate.plans.hand_back import stored_outputs, write_outputs
+from dropgate.sources.catalog import new_table_name
 from dropgate.sources.commits import Commits
 from dropgate.sources.outputs import CsvOutputs, TableOutputs
 from dropgate.sources.scratch import materialize, scratch_folder
@@ -25,10 +27,6 @@ from dropgate.sources.tables import drop_files, job_runs, raw_listings, small_ta
 RUN_AT = datetime(2026, 2, 13, 2, tzinfo=UTC)
 
 
-def _new_table_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex}"
-
-
 def file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dropped file's verdict and destination, as written to the ledger."""
     verdicts = gating.judge_files(drop_files(spark, data_dir))
@@ -125,15 +123,26 @@ def designed_intake(spark: SparkSession, data_dir: str, run_at: datetime = RUN_A
         drop_files(spark, data_dir),
         scratch_folder(spark, "designed-intake"),
         designed(run_at),
-        _new_table_name("designed_listings"),
+        new_table_name("designed_listings"),
     )
     counts = ["n_records", "n_pass", "n_reject", "n_duplicate"]
     return report.select("object_key", "batch_date", "pass_name", "fail_name", *counts)
 
 
+def named_outputs(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """The two files that each sender gets back for an accepted file, as found in storage."""
+    objects, root = drop_files(spark, data_dir), scratch_folder(spark, "named-outputs")
+    routes = gating.zone_routes(gating.judge_files(objects).where(is_accepted()))
+    in_zone = objects.join(routes, "object_key").select("dest_key", "body")
+    sources, feed = routes.select("dest_key").toDF("object_key"), designed(run_at)
+    write_outputs(in_zone.toDF("object_key", "body"), sources, root, feed)
+    found = stored_outputs(spark, root, feed, "guest_limit")
+    return found.withColumnRenamed("total", "total_guests")
+
+
 def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capacity by day and type, answered in SQL from the freshly published table."""
-    name = _new_table_name("listings")
+    name = new_table_name("listings")
     tables = TableOutputs(scratch_folder(spark, "published"), SHIPPED)
     publishing.publish_table(raw_listings(spark, data_dir), tables, name)
     return publishing.capacity_by_day_and_type(spark, name)

@@ -17,7 +17,7 @@ from dropgate.reports import (
 )
 from dropgate.sources.commits import Commits
 from dropgate.sources.scratch import materialize, scratch_folder
-from dropgate.sources.tables import drop_files, job_runs, raw_listings, zone_objects
+from dropgate.sources.tables import drop_files, drop_versions, job_runs, raw_listings, zone_objects
 
 
 def header_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +71,11 @@ def stale_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.stale_folders(job_runs(spark, data_dir), zone_objects(spark, data_dir))
 
 
+def stale_zone_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies in a zone that their file's latest verdict no longer names."""
+    return storage.stale_zone_copies(drop_versions(spark, data_dir), SHIPPED)
+
+
 def load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored files against loaded ones."""
     return storage.load_completeness(zone_objects(spark, data_dir), raw_listings(spark, data_dir))

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropgate.feeds import Feed
 from dropgate.functions import keys
-from dropgate.operators.gate import status_of
+from dropgate.operators.gate import LEDGER_COLUMNS, file_verdicts, status_of
 from dropgate.operators.manifests import manifest_diff, manifest_summary, parse_manifest
 from dropgate.operators.skew import join_salted, join_tiled
+from dropgate.operators.zone_copies import stale_copies, with_stale_since
 from dropgate.reports.deliveries import file_sizes
+from dropgate.sources.scratch import materialize
 
 
 def _stored_csv(objects: DataFrame) -> DataFrame:
@@ -95,3 +98,22 @@ def load_completeness(objects: DataFrame, raw: DataFrame) -> DataFrame:
     )
     status = F.when(F.col("n_rows") == 0, "not_loaded").when(F.col("n_objects") == 0, "not_stored")
     return stored.join(loaded, file, "full").fillna(0).withColumn("status", status.otherwise("ok"))
+
+
+def stale_zone_copies(changes: DataFrame, feed: Feed) -> DataFrame:
+    """The copies that a history of uploads leaves in the wrong zone, and since when.
+
+    Each upload in ``changes`` is gated and replaces what lies at its destination, in the order of
+    ``modified_at`` and ``version_id``. Deletions change neither zones nor verdicts.
+    """
+    order = ["modified_at", "version_id"]
+    judged = file_verdicts(changes.where(F.isnotnull("body")), feed)
+    uploads = materialize(judged.select(*LEDGER_COLUMNS, "version_id", "size_bytes"), "uploads")
+    return with_stale_since(stale_copies(uploads, order), uploads, order).select(
+        "dest_key",
+        F.lower("status").alias("zone"),
+        *("batch_date", "object_key", "version_id", "size_bytes"),
+        F.col("latest.version_id").alias("latest_version_id"),
+        F.col("latest.reason").alias("latest_reason"),
+        "stale_since",
+    )

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropgate.sources import tables
+from dropgate.sources.catalog import new_table_name
 from dropgate.sources.scratch import scratch_folder
 from dropgate.streaming.files import BatchStatus, IncrementalIntake
+from dropgate.streaming.resubmissions import ResubmissionIntake
 from dropgate.streaming.rows import NewRecords, RejectRate, StreamCleanse
 from dropgate.streaming.running import StreamJob, replay
 from dropgate.streaming.storage import ManifestMatch, UploadBursts
@@ -15,9 +17,11 @@ from dropgate.streaming.storage import ManifestMatch, UploadBursts
 Job = TypeVar("Job", bound=StreamJob)
 
 
-def _replayed(job_type: type[Job], spark: SparkSession, data_dir: str, *names: str) -> Job:
+def _replayed(
+    job_type: type[Job], spark: SparkSession, data_dir: str, *names: str, **options: str
+) -> Job:
     root = scratch_folder(spark, job_type.__name__)
-    job = job_type(spark, root)
+    job = job_type(spark, root, **options)
     inputs = [(tables.read_table(spark, data_dir, name), tables.SCHEMAS[name]) for name in names]
     replay(job.writer, inputs, f"{root}/replay")
     return job
@@ -33,6 +37,13 @@ def incremental_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resubmission_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's verdict and published rows, once all uploads and deletions have arrived."""
+    table = new_table_name("current_listings")
+    job = _replayed(ResubmissionIntake, spark, data_dir, "drop_versions", table=table)
+    return job.outcomes("guest_limit").withColumnRenamed("total", "total_guests")
+
+
 def stream_batch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's status as kept current while its files land."""
     return _replayed(BatchStatus, spark, data_dir, "drop_files").status()

@@ -75,6 +75,12 @@ def everything_is_hot(spark: SparkSession) -> Iterator[None]:
         yield from _temporarily(spark, with_settings)
 
 
+@pytest.fixture
+def tiny_partitions(spark: SparkSession) -> Iterator[None]:
+    """Make adaptive execution cut a few thousand rows of one key into several tasks."""
+    yield from _temporarily(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+
+
 @pytest.fixture(scope="class")
 def unusual_session(spark: SparkSession) -> Iterator[None]:
     """Session settings that results must not depend on."""

@@ -156,6 +156,21 @@ def drop_files(random: Random) -> list[tuple]:
     return [(key, _instant(random, random.choice(DAYS)), body) for key, body in bodies.items()]
 
 
+def drop_versions(random: Random) -> list[tuple]:
+    files = drop_files(random)
+    hot = ["input/01022026/hot.csv", "input/01022026/a/hot.csv"]
+    keys = [key for key, _, _ in files[::2]] + hot * 9
+    bodies = [body for _, _, body in files] + [None] * 20
+    changes = [
+        (random.choice(keys), _instant(random, DAYS[0]), random.choice(bodies)) for _ in range(200)
+    ]
+    noon = datetime.combine(DAYS[0], time(12), UTC)
+    changes += [("input/19012026/gone.csv", noon, GOOD_FILE.encode())]
+    changes += [("input/19012026/gone.csv", noon + timedelta(hours=1), None)]
+    ids = random.sample(range(-len(changes), len(changes)), len(changes))
+    return [(version_id, *change) for version_id, change in zip(ids, changes)]
+
+
 def _folder(random: Random, day: date) -> str:
     return random.choice([f"{day:%d%m%Y}"] * 6 + [f"{day:%d%m%Y}".lstrip("0"), "soon", ""])
 
@@ -187,5 +202,5 @@ def job_runs(random: Random) -> list[tuple]:
 
 
 def all_tables(seed: int) -> dict[str, list]:
-    makers = (raw_listings, drop_files, zone_objects, job_runs)
+    makers = (raw_listings, drop_files, zone_objects, job_runs, drop_versions)
     return {make.__name__: make(Random(seed)) for make in makers}

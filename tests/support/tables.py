@@ -73,7 +73,7 @@ def as_bytes(body: str | bytes) -> bytes:
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping | tuple]]) -> str:
-    """Write all four input tables; those not given are empty."""
+    """Write all input tables; those not given are empty."""
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)

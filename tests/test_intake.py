@@ -5,6 +5,7 @@ import json
 import logging
 import os
 from datetime import UTC, date, datetime
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -18,15 +19,16 @@ from dropgate.plans.intake import DayOutcome
 from dropgate.reports import landing as reports
 from dropgate.sources import landing
 from dropgate.sources.tables import drop_files
+from dropgate.sources.versions import DayVersions
 from dropgate.streaming.files import incremental_ingest
 from tests.support import awkward
+from tests.support.files import drop
 from tests.support.tables import (
     DAY,
     GOOD_FILE,
     HEADER,
     NOON,
     RECORD,
-    as_bytes,
     assert_same_rows,
     files_under,
     landing_zone,
@@ -42,13 +44,6 @@ def root(tmp_path):
     return tmp_path / "site [a] 100%"
 
 
-def drop(root, bodies):
-    for key, body in bodies.items():
-        path = root / "input" / key
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(as_bytes(body))
-
-
 def sources(spark, root):
     rows = intake.intake_outputs(str(root)).read_pass(spark)
     return sorted(row.data_lineage_id for row in rows.collect())
@@ -144,6 +139,7 @@ def test_large_files_read_in_pieces_give_what_they_give_whole(
     monkeypatch.setattr(landing, "PIECE_BYTES", piece_bytes)
     pieces = landing.read_pieces(spark, str(root), "input/")
     assert pieces.rows.count() > 2 * len(bodies)
+    assert_same_rows(records.csv_records(pieces), records.csv_records(whole))
 
     results = []
     for objects, folder in ((pieces, str(tmp_path / "cut")), (whole, str(tmp_path / "whole"))):
@@ -260,6 +256,14 @@ def read_output(file):
     return list(csv.DictReader(file.read_text().splitlines()))
 
 
+def current_outputs(spark, root, side):
+    found = {}
+    for day, (version, _) in DayVersions(spark, str(root)).snapshot().days.items():
+        files = filter(Path.is_file, Path(version, side, f"{day:%d%m%Y}").rglob("*"))
+        found |= {str(file.relative_to(Path(version, side))): file for file in files}
+    return dict(sorted(found.items()))
+
+
 def test_the_designed_job_keeps_each_files_results_apart(spark, tmp_path):
     objects = landing_zone(
         spark,
@@ -278,8 +282,12 @@ def test_the_designed_job_keeps_each_files_results_apart(spark, tmp_path):
         ("c_pass.csv", 0, 0, 0),
     ]
 
-    passed = sorted(map(read_output, tmp_path.glob("pass/*/*_pass.csv")), key=len)
-    failed = sorted(map(read_output, tmp_path.glob("reject/*/*_fail.csv")), key=len)
+    stems = ["01022026/a é", "01022026/b", "01022026/retry/a é", "02022026/c"]
+    assert list(current_outputs(spark, tmp_path, "pass")) == [f"{stem}_pass.csv" for stem in stems]
+    passed, failed = (
+        sorted(map(read_output, current_outputs(spark, tmp_path, side).values()), key=len)
+        for side in ("pass", "reject")
+    )
     assert [list(map(len, side)) for side in (passed, failed)] == [[0, 0, 1, 1], [0, 0, 1, 3]]
     assert passed[-1][0]["Gis Easting"] == "3680000"
     assert passed[-1][0]["Data Lineage Id"] == "a é_20260213020000"
@@ -295,20 +303,16 @@ def test_the_designed_job_keeps_each_files_results_apart(spark, tmp_path):
 
     later = landing_zone(spark, {f"input/0{n}022026/d.csv": GOOD_FILE for n in (1, 3)})
     run_designed_intake(later, str(tmp_path), DESIGNED, "strict_files")
-    assert [name.name[-10:] for name in sorted(tmp_path.glob("pass/*/*_pass.csv"))] == [
-        f"{name}_pass.csv" for name in "dcd"
-    ]
+    stems = ["01022026/d", "02022026/c", "03022026/d"]
+    assert list(current_outputs(spark, tmp_path, "pass")) == [f"{stem}_pass.csv" for stem in stems]
     days = spark.sql("SELECT date_folder FROM strict_files ORDER BY 1").collect()
     assert days == [("01022026",), ("03022026",)]
 
 
-def test_the_designed_job_brings_back_any_number_of_copies(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("dropgate.plans.designed.ROWS_PER_OUTPUT", 8000)
+def test_the_designed_job_brings_back_any_number_of_copies(spark, tmp_path):
     objects = landing_zone(spark, {"input/01022026/a.csv": HEADER + f"\n{BAD_RECORD}" * 20_002})
     run_designed_intake(objects, str(tmp_path), DESIGNED, "strict_copies")
-    parts = [part.read_bytes() for part in tmp_path.glob("reject/*/*_fail.csv")]
-    written = b"".join(parts)
-    assert len(parts) == 3
+    [written] = [file.read_bytes() for file in current_outputs(spark, tmp_path, "reject").values()]
     assert (written.count(b"Duplicate record"), written.count(b"Invalid Bedroom")) == (20_001, 1)
 
 

@@ -8,10 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from dropgate.sources.commits import Commits
 from dropgate.sources.tables import SCHEMAS
+from dropgate.sources.versions import DayVersions
 from dropgate.streaming.files import BatchStatus, IncrementalIntake
+from dropgate.streaming.resubmissions import ResubmissionIntake
 from dropgate.streaming.rows import NewRecords, RejectRate, StreamCleanse
 from dropgate.streaming.running import drain
 from dropgate.streaming.storage import ManifestMatch, UploadBursts
+from tests.support.files import stopped_at
 from tests.support.tables import DAY, GOOD_FILE, NOON, files_under, frame, landing_zone, listings
 
 BAD = {"guest_limit": "many"}
@@ -91,6 +94,43 @@ def test_replayed_files_are_counted_and_taken_in_once(spark, tmp_path):
     assert intake.outputs.read_pass(spark).count() == 1
 
 
+def test_only_the_current_version_of_a_file_is_published(spark, tmp_path):
+    job = ResubmissionIntake(spark, str(tmp_path / "site"), "resubmitted")
+    log = Arrivals(spark, tmp_path / "in", "drop_versions")
+
+    def arrive(*changes):
+        rows = [
+            (version, f"input/0{day}022026/a.csv", minutes(at), name and upload_of(name))
+            for version, day, at, name in changes
+        ]
+        log.add(frame(spark, "drop_versions", rows))
+
+    def upload_of(name):
+        return GOOD_FILE.replace("oak inn", name).encode()
+
+    def names():
+        return sorted(row.name for row in spark.table("resubmitted").collect())
+
+    arrive((1, 1, 10, "First"), (2, 2, 10, "Other"), (2, 2, 10, "Other"))
+    drain(job.writer(log.stream))
+    other_day = job.versions.snapshot().days[DAY + timedelta(days=1)]
+
+    arrive((3, 1, 10, "Second"), (9, 2, 5, "Late"), (2, 2, 10, "Other"))
+    with stopped_at(DayVersions, "switch"):
+        drain(job.writer(log.stream))
+    assert names() == ["First", "Other"]
+    drain_twice(job, log)
+    assert names() == ["Other", "Second"]
+
+    for change in [(4, 1, 30, None), (5, 1, 20, "Before The Deletion")]:
+        arrive(change)
+        drain(job.writer(log.stream))
+    snapshot = job.versions.snapshot()
+    assert names() == ["Other"] and snapshot.days[DAY + timedelta(days=1)] == other_day
+    assert snapshot.read(job.verdicts, [DAY]).collect() == [("Fail", "No input files", 0, 0, DAY)]
+    assert [snapshot.read(table).count() for table in (job.ledger, job.manifest)] == [1, 1]
+
+
 def test_seen_records_are_remembered_across_restarts(spark, tmp_path):
     job, raw = NewRecords(spark, str(tmp_path)), Arrivals(spark, tmp_path / "in", "raw_listings")
     raw.add(listings(spark, {}, {}, {"type": None}))
