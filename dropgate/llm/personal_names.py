@@ -9,7 +9,7 @@ class NameStyle(NamedTuple):
     Attributes:
         letters: A pattern for the script's letters.
         family: Family names in their male form.
-        family_endings: The last letters of a male family name, and what the female form has there.
+        family_endings: The last letters of male family names, and what the female form has there.
         syllables: With ``endings`` (female, male), what further names are built from.
     """
 
@@ -17,7 +17,7 @@ class NameStyle(NamedTuple):
     female: str
     male: str
     family: str
-    family_endings: tuple[str, str]
+    family_endings: dict[str, str]
     syllables: str
     endings: tuple[str, str]
 
@@ -39,7 +39,7 @@ LATIN = NameStyle(
         "Alvarez Baker Becker Bennett Carter Dubois Fischer Fontaine Foster Herrera Hoffmann "
         "Keller Lambert Mercier Molina Morgan Navarro Porter Romero Turner"
     ),
-    family_endings=("", ""),
+    family_endings={},
     syllables="ba be da do fa fe ka ki la li ma mi na no ra ri sa se ta vi",
     endings=("na", "ron"),
 )
@@ -48,7 +48,7 @@ CYRILLIC = NameStyle(
     female="Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
     male="Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Пётр Сергей",
     family="Волков Зайцев Козлов Лебедев Морозов Новиков Орлов Соколов",
-    family_endings=("в", "ва"),
+    family_endings={"ов": "ова", "ев": "ева", "ёв": "ёва", "ин": "ина", "ын": "ына", "кий": "кая"},
     syllables="ба ве да до ка ки ла ли ма ми на но ра ри са се та ви",
     endings=("на", "слав"),
 )
@@ -57,7 +57,7 @@ GREEK = NameStyle(
     female="Άννα Βασιλική Δήμητρα Ειρήνη Ελένη Κατερίνα Μαρία Σοφία",
     male="Ανδρέας Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Πέτρος Χρήστος",
     family="Αλεξόπουλος Βλάχος Δημόπουλος Μακρόπουλος Νικολόπουλος Σταυρόπουλος",
-    family_endings=("ος", "ου"),
+    family_endings={"ος": "ου", "ης": "η", "ας": "α"},
     syllables="βα δε δο κα κι λα λι μα μι να νο ρα ρι τα",
     endings=("να", "νος"),
 )
@@ -66,3 +66,12 @@ STYLES = (LATIN, CYRILLIC, GREEK)
 FEMALE_TITLES = "Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа Κυρία"
 MALE_TITLES = "Mr Herr Monsieur Señor Sr Господин Κύριος"
 NEUTRAL_TITLES = "Dr Prof"
+# Given names that aren't listed count as female if they end like this.
+FEMALE_ENDING = "[aаяαη]$"
+
+# Words that are often capitalized and seldom names. The corpus adds all it has in lower case.
+ORDINARY_WORDS = (
+    "The This That These An And But If In On At To For From With When Then Later Dear Hello Hi "
+    "New North South East West Saint Street Avenue Road City County States University Press "
+    "Company Inc Ltd Foundation License Version Copyright"
+)

@@ -7,42 +7,46 @@ spaced or cased. A surrogate that is taken, or that is itself an entity of the c
 again, so different entities stay different and no real value comes back in another place.
 
 A mention is a stretch of text that a pattern finds. It consists of parts: literal text that stays,
-such as a title or ``token =``, and entities. Given and family names are separate entities, which is
-what keeps "Mary Smith", "Mrs Smith" and "Smith" the same person.
+such as ``token =``, and entities. Given and family names are separate entities, which is what keeps
+"Mary Smith", "Mrs Smith" and "Smith" the same person.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropgate.functions.arrays import computed_once
+from dropgate.llm import name_finding
 from dropgate.llm import personal_names as names
 from dropgate.llm.documents import KEY, document_key, stored
+from dropgate.operators.skew import join_salted
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_NAME = r"\p{Lu}\p{Ll}++(?:[-']?\p{Lu}\p{Ll}++)?+"
-_GIVEN = "|".join(name for style in names.STYLES for name in f"{style.female} {style.male}".split())
-_TITLES = "|".join(f"{names.FEMALE_TITLES} {names.MALE_TITLES} {names.NEUTRAL_TITLES}".split())
+_HEX = r"\p{XDigit}{1,4}+"
 _SECRET_WORD = r"(?i:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)"
-_SECRET_LABEL = _SECRET_WORD + r"[\"']? {0,3}[:=] {0,3}[\"']?"
+_SECRET_LABEL = _SECRET_WORD + r"[\"']? {0,3}[:=] {0,3}"
+# A quoted secret runs to its closing quote, and any other to white space or a separator.
+_SECRET = r"""(?:"(?:\\.|[^"\\\n]){4,}+|'(?:\\.|[^'\\\n]){4,}+|[^\s"',;]{8,}+)"""
 _KEY_PREFIX = r"(?:AKIA|gh[pousr]_|sk-|xox[abp]-)"
 
 # The first pattern that matches at a place decides the kind.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+",
-    "secret": rf"{_SECRET_LABEL}[A-Za-z0-9_/+-]{{8,}}+|{_KEY_PREFIX}[A-Za-z0-9_-]{{16,}}+",
+    "secret": rf"{_SECRET_LABEL}{_SECRET}|{_KEY_PREFIX}[A-Za-z0-9_-]{{16,}}+",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": (
+        rf"(?={_HEX}:)(?=[a-fA-F:]*+\d)"
+        rf"(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})"
+    ),
+    "iban": r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d[A-Z\d]{0,2})?",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "card": r"[2-6]\d{12,18}+|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}",
     "phone": (
-        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
+        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}"
     ),
-    "name": rf"(?=\p{{Lu}})(?:(?:{_TITLES})\.? (?:(?:{_GIVEN}) )?|(?:{_GIVEN}) ){_NAME}",
 }
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-MENTION = f"{_BEFORE}(?:{'|'.join(PATTERNS.values())}){_AFTER}"
+_FORMATTED = "|".join(PATTERNS.values())
 
 # Each character is replaced by one of its own class, and the first class that has it counts.
 _HEX_CLASSES = ("0123456789", "abcdef", "ABCDEF")
@@ -58,25 +62,26 @@ _ENTITY = ["kind", "entity"]
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with emails, phone, card and social security numbers, IPv4 addresses, secrets and
-    names in ``text`` replaced.
+    """``docs`` with emails, phone, card, account and social security numbers, IP addresses, secrets
+    and names in ``text`` replaced.
 
-    A card number must pass the Luhn check. A name is found after a title or from a listed given
-    name, and then also wherever its parts stand alone in that document. Whole texts are read, and
-    all else in them is unchanged. A null text stays null. Every row is returned, repeated ones and
-    those with a null id too, and an empty table gives no rows. Should a format run out of values,
-    the surrogate gets a suffix that keeps it distinct.
+    Card and account numbers must have right check digits. A name is found as ``name_finding`` says,
+    and then also wherever its parts stand alone in that document. Texts are read whole, however
+    long, and all else in them is unchanged. A null text stays null. Every row is returned, repeated
+    ones and those with a null id too, and an empty table gives no rows. Should a format run out of
+    values, the surrogate gets a suffix that keeps it distinct.
 
-    All columns are kept. ``replacements`` is added or replaced: per mention that changed, its
-    ``kind`` and ``surrogate``, in order.
+    All columns are kept, whatever their names. ``replacements`` is added or replaced: per mention
+    that changed, its ``kind`` and ``surrogate``, in order.
 
     Args:
         key: The secret. Another key gives unrelated surrogates. It is part of the query plan, so
             protect event logs as you do the key.
     """
-    found = stored(_mentions(docs), "mentions")
-    parts = stored(_parts(found), "parts")
-    surrogates = _surrogates(parts.where("entity IS NOT NULL").select(*_ENTITY).distinct(), key)
+    found, people = _mentions(docs)
+    parts = stored(_parts(found, people), "parts")
+    entities = parts.where("entity IS NOT NULL").groupBy(*_ENTITY).agg(F.min("role").alias("role"))
+    surrogates = _surrogates(entities, key)
     edits = stored(_edits(parts, surrogates), "edits")
 
     rows = docs.select(*document_key(), F.struct("*").alias("row"))
@@ -92,24 +97,35 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return joined.select(row.alias("row")).select("row.*")
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
-    """Per distinct document with a mention: the ``names`` it introduces and its ``mentions``."""
-    first_look = computed_once(F.regexp_extract_all("text", F.lit(MENTION), 0))
-    rows = docs.select(*document_key(), "text", first_look.alias("mentions")).where(
-        "size(mentions) > 0"
-    )
-    people = F.filter("mentions", lambda mention: _kind(mention) == "name")
-    words = F.flatten(F.transform(people, lambda person: F.split(_untitled(person), " ")))
-    named = rows.withColumn("names", F.array_join(F.array_distinct(words), "|"))
+def _mentions(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per distinct document its own ``names`` and its ``mentions``; and the corpus's people."""
+    pattern = f"{_BEFORE}(?:{_FORMATTED}|{name_finding.CANDIDATE}){_AFTER}"
+    first_look = computed_once(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("mentions")
+    candidates = F.array_distinct(F.filter("mentions", lambda mention: _kind(mention) == "name"))
+    rows = docs.select(*document_key(), "text").select("*", first_look).where("size(mentions) > 0")
+    rows = rows.withColumn("candidates", candidates)
+    # Only a text that may hold a name is needed again.
+    rows = stored(rows.withColumn("text", F.when(F.size("candidates") > 0, F.col("text"))), "looks")
+
+    runs = rows.select(*KEY, F.explode("candidates").alias("mention"))
+    texts = docs.select("text").where(F.lit(not runs.isEmpty()))
+    words = stored(name_finding.names_in(runs.select("mention").distinct(), texts), "names")
+    by_run = words.groupBy("mention").agg(F.collect_list(F.array("part", "word")).alias("forms"))
+    forms = F.array_distinct(F.flatten(F.collect_list(F.flatten("forms"))))
+    # Backwards in the alphabet, "Smith-Jones" is tried before "Smith".
+    choices = F.replace(F.array_join(F.sort_array(forms, False), "|"), F.lit("."), F.lit(r"\."))
+    own = join_salted(runs, by_run, ["mention"], "digest").groupBy(*KEY).agg(choices.alias("names"))
+
+    named = rows.join(own, KEY, "left").fillna("", ["names"])
     second_look = F.regexp_extract_all("text", _pattern_with("names"), 0)
-    mentions = F.when(F.col("names") == "", F.col("mentions")).otherwise(second_look)
-    return named.select(*KEY, "names", mentions.alias("mentions")).distinct()
+    found = named.select(*KEY, "names", F.coalesce(second_look, "mentions").alias("mentions"))
+    return stored(found.distinct(), "mentions"), name_finding.people(words)
 
 
 def _pattern_with(own_names: str) -> Column:
-    """``MENTION``, or else one of the document's own names standing alone."""
-    extended = F.concat(F.lit(f"{MENTION}|{_BEFORE}(?:"), own_names, F.lit(f"){_AFTER}"))
-    return F.when(F.col(own_names) == "", MENTION).otherwise(extended)
+    """One of ``PATTERNS``, or else one of the document's own names."""
+    choices = F.concat_ws("|", F.lit(_FORMATTED), F.nullif(F.col(own_names), F.lit("")))
+    return F.concat(F.lit(f"{_BEFORE}(?:"), choices, F.lit(f"){_AFTER}"))
 
 
 def _kind(mention: Column) -> Column:
@@ -117,11 +133,7 @@ def _kind(mention: Column) -> Column:
     return F.coalesce(*whole, F.lit("name"))
 
 
-def _untitled(name: Column) -> Column:
-    return F.regexp_replace(name, rf"^(?:{_TITLES})\.? ", "")
-
-
-def _parts(found: DataFrame) -> DataFrame:
+def _parts(found: DataFrame, people: DataFrame) -> DataFrame:
     """One row per part of a mention: a ``prefix`` that stays and the ``value`` of an ``entity``.
 
     ``entity`` is the value in its canonical spelling, and null if the value is to stay as well.
@@ -129,9 +141,8 @@ def _parts(found: DataFrame) -> DataFrame:
     rows = found.select(*KEY, "names", F.posexplode("mentions").alias("mention_no", "mention"))
     mention, kind, value = F.col("mention"), F.col("kind"), F.col("value")
     kept = {
-        "secret": f"^(?:{_SECRET_LABEL}|{_KEY_PREFIX})",
+        "secret": f"^(?:{_SECRET_LABEL}[\"']?|{_KEY_PREFIX})",
         "phone": r"^\+(?:[17]|\d{2,3}(?=\D)|\d\d)",
-        "name": rf"^(?:{_TITLES})\.? ",
     }
     prefixes = [
         F.when(kind == name, F.regexp_extract(mention, start, 0)) for name, start in kept.items()
@@ -143,20 +154,22 @@ def _parts(found: DataFrame) -> DataFrame:
         .withColumn("prefix", F.coalesce(*prefixes, F.lit("")))
         .select("*", F.posexplode(values).alias("part_no", "value"))
     )
-    digits = F.regexp_replace(value, r"\D", "")
+    known = people.select(F.col("word").alias("value"), "role", F.col("entity").alias("person"))
+    split = join_salted(stored(split, "values"), known, ["value"], "digest", "left")
+    digits, unspaced = F.regexp_replace(value, r"\D", ""), F.replace(value, F.lit(" "))
     entity = (
         F.when(
             kind == "card", F.when(F.expr("luhn_check(regexp_replace(value, '[ -]', ''))"), digits)
         )
         .when(kind.isin("phone", "ssn"), digits)
-        .when(kind == "email", F.lower(value))
-        .when(kind == "name", _male_form(value))
+        .when(kind == "iban", F.when(_account_remainder(unspaced) == 1, unspaced))
+        .when(kind.isin("email", "ipv6"), F.lower(value))
+        .when(kind == "name", F.coalesce("person", value))
         .otherwise(value)
     )
     prefix = F.when(F.col("part_no") == 0, F.col("prefix")).otherwise(" ").alias("prefix")
-    return split.select(
-        *KEY, "names", "mention_no", "part_no", "kind", prefix, "value", entity.alias("entity")
-    )
+    own = ["names", "mention_no", "part_no", "kind", "role", "value"]
+    return split.select(*KEY, *own, prefix, entity.alias("entity"))
 
 
 def _surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -167,7 +180,7 @@ def _surrogates(entities: DataFrame, key: str) -> DataFrame:
     """
     waiting = stored(entities, "entities")
     taken = waiting.select("kind", F.col("entity").alias("surrogate"))
-    assigned = waiting.withColumn("surrogate", F.lit("")).limit(0)
+    assigned = waiting.select(*_ENTITY, F.lit("").alias("surrogate")).limit(0)
     for first in range(0, _MAX_DRAWS, _DRAWS_PER_PASS):
         draws = waiting.withColumn(
             "draw", F.explode(F.lit(list(range(first, first + _DRAWS_PER_PASS))))
@@ -200,11 +213,12 @@ def _with_surrogate(draws: DataFrame, key: str) -> DataFrame:
     ]
     mailbox = _redrawn(F.regexp_extract(entity, r"^(.*)\.", 1), _CLASSES)
     surrogate = (
-        F.when(kind == "name", _invented_name(entity))
+        F.when((kind == "name") & F.isnotnull("role"), _invented_name(entity))
+        .when(kind == "iban", _account_number(entity))
         .when(kind == "ip", F.concat_ws(".", *(octet.cast("string") for octet in octets)))
         .when(kind == "card", _card_number(entity))
         .when(kind == "email", F.concat(mailbox, F.regexp_extract(entity, r"\.[^.]*$", 0)))
-        .when(entity.rlike(r"^\p{XDigit}+$"), _redrawn(entity, _HEX_CLASSES))
+        .when(entity.rlike(r"^[\p{XDigit}:]+$"), _redrawn(entity, _HEX_CLASSES))
         .otherwise(_redrawn(entity, _CLASSES))
     )
     return draws.withColumn("seed", F.sha2(F.concat(F.lit(key), inner), 256)).withColumn(
@@ -247,27 +261,26 @@ def _card_number(digits: Column) -> Column:
     return F.get(F.filter(completed, lambda number: F.call_function("luhn_check", number)), 0)
 
 
-def _by_style(name: Column, build: Callable[[names.NameStyle], Column]) -> Column:
-    """``build`` for the script of the name's first letter; an unlisted one counts as Latin."""
-    others = [F.when(name.rlike(f"^{style.letters}"), build(style)) for style in names.STYLES[1:]]
-    return F.coalesce(*others, build(names.LATIN))
-
+def _account_remainder(number: Column) -> Column:
+    """An IBAN as one long number modulo 97, which is 1 if its check digits are right."""
 
-def _is_given(name: Column) -> Column:
-    return name.isin(_GIVEN.split("|"))
+    def append(remainder: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(value < 10, 10).otherwise(100) + value) % 97
 
+    turned = F.concat(F.substr(number, F.lit(5)), F.substring(number, 1, 4))
+    return F.aggregate(_characters(turned), F.lit(0), append)
 
-def _male_form(name: Column) -> Column:
-    """A family name without its female ending, so that relatives stay relatives."""
 
-    def male(style: names.NameStyle) -> Column:
-        return F.regexp_replace(name, f"{style.family_endings[1]}$", style.family_endings[0])
-
-    return F.when(_is_given(name), name).otherwise(_by_style(name, male))
+def _account_number(number: Column) -> Column:
+    """An IBAN of the same country and layout, with right check digits."""
+    country, rest = F.substring(number, 1, 2), _redrawn(F.substr(number, F.lit(5)), _CLASSES)
+    check = 98 - _account_remainder(F.concat(country, F.lit("00"), rest))
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), rest)
 
 
 def _invented_name(name: Column) -> Column:
-    """A name of the same script, and the same gender if it is a given name."""
+    """A name of the same script and ``role``."""
 
     def pick(words: str, place: Column | int = -1) -> Column:
         options = words.split()
@@ -285,36 +298,34 @@ def _invented_name(name: Column) -> Column:
             )
 
         return (
-            F.when(name.isin(style.female.split()), one_of(style.female, style.endings[0]))
-            .when(name.isin(style.male.split()), one_of(style.male, style.endings[1]))
+            F.when(F.col("role") == name_finding.FEMALE, one_of(style.female, style.endings[0]))
+            .when(F.col("role") == name_finding.MALE, one_of(style.male, style.endings[1]))
             .otherwise(one_of(style.family, style.family.split()[0][-2:]))
         )
 
-    return _by_style(name, invent)
+    return name_finding.by_style(name, invent)
 
 
 def _edits(parts: DataFrame, surrogates: DataFrame) -> DataFrame:
     """Per document its ``names``, and what replaces each of its mentions as ``edits``."""
     kind, value, new = F.col("kind"), F.col("value"), F.col("surrogate")
 
-    def female(style: names.NameStyle) -> Column:
-        return F.regexp_replace(new, f"{style.family_endings[0]}$", style.family_endings[1])
-
     def in_old_case(character: Column, place: Column) -> Column:
         old = F.substr(value, place + 1, F.lit(1))
         return F.when(old != F.lower(old), F.upper(character)).otherwise(character)
 
     # The new digits go where the old ones stood; the last takes any suffix along.
-    gaps = F.split(value, r"\d")
-    digits = F.regexp_extract_all(new, F.lit(r"\d(?:-.*)?"), 0)
+    gaps = F.split(value, r"[\dA-Z]")
+    digits = F.regexp_extract_all(new, F.lit(r"[\dA-Z](?:-.*)?"), 0)
     laid_out = F.array_join(
         F.zip_with(gaps, digits, lambda gap, digit: F.concat_ws("", gap, digit)), ""
     )
+    recased = F.array_join(F.transform(_characters(new), in_old_case), "")
     spelled = (
         F.when(F.isnull("entity"), value)
-        .when(kind.isin("phone", "card", "ssn"), laid_out)
-        .when(kind == "email", F.array_join(F.transform(_characters(new), in_old_case), ""))
-        .when((kind == "name") & (value != F.col("entity")), _by_style(value, female))
+        .when(kind.isin("phone", "card", "ssn", "iban"), laid_out)
+        .when(kind.isin("email", "ipv6"), recased)
+        .when((kind == "name") & (value != F.col("entity")), name_finding.female_form(new))
         .otherwise(new)
     )
     piece = F.struct("part_no", F.concat("prefix", spelled).alias("text"))

@@ -1,5 +1,7 @@
 """The production settings, shared by the single queries and the corpus pipeline."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from dropgate.llm.mixing import plan_mix, repeating_weights
 from dropgate.llm.packing import pack_documents
 from dropgate.llm.tokenizing import Vocabulary
 
+log = logging.getLogger(__name__)
+
 SHINGLE_WORDS = 3
 MAX_DIFFERING_BITS = 3
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -28,7 +32,10 @@ def vocabulary() -> Vocabulary:
 
 def surrogate_key(spark: SparkSession) -> str:
     """The session's key for surrogates. Set it for real data: the default protects nothing."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
+        return key
+    log.warning("%s is not set, so surrogates are made with a public key", SURROGATE_KEY_SETTING)
+    return _TRIAL_KEY
 
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
