@@ -7,10 +7,12 @@ more than packing everything together would.
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ PIECES = (
 _SEQUENCES_PER_GROUP = 2**32
 # The copies of a repeated row take turns among this many separate sets of sequences.
 _LANES = 4
+# What a row weighs beside its text.
+_ROW_BYTES = 16
 _ID_BYTES = 4
 
 
@@ -68,14 +72,15 @@ def pack_documents(
     A document is cut only if it is longer than ``capacity``: into full sequences and one rest.
     A null or empty text is just the end id, and a null id stays null. Repeated rows are all packed,
     numbered by ``copy``, and up to four copies never share a sequence. An empty table gives no
-    rows. The result depends on the rows and the seed, not on how they are partitioned.
+    rows. The result depends on the rows and the seed, not on how they are partitioned. Other
+    columns are ignored, whatever their names.
 
     Returns one row per piece: ``doc_id``, ``start`` (its document's ids before it), ``length``,
     ``doc_tokens``, ``sequence_id``, ``offset`` (in the sequence, gapless from 0), ``copy`` and
     ``ids``, as little-endian unsigned 32-bit integers in one binary value.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
+    total_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     lot = F.xxhash64(F.lit(seed), "doc_id", "text")
     dealt = texts.withColumn("lot", lot).withColumn(
         "group", F.pmod("lot", F.lit(ceil(total_bytes / group_bytes)))
@@ -86,13 +91,14 @@ def pack_documents(
         n_sequences, seen = 0, Counter()
         # Only a row repeated very often makes a group so large that it comes in several loads.
         for load in _loads(batches, 4 * group_bytes):
-            load = load.sort_by("lot").combine_chunks().to_batches()[0]
+            load = load.combine_chunks().to_batches()[0]
             first = load["group"][0].as_py() * _SEQUENCES_PER_GROUP + n_sequences
             pieces, used = _pack(load, _copy_numbers(load, seen), encoder, capacity, first)
             n_sequences += used
             yield pieces
 
-    return map_groups(dealt, ["group"], pack_group, PIECES)
+    in_order = dealt.repartition("group").sortWithinPartitions("group", "lot")
+    return map_groups(in_order, ["group"], pack_group, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -116,14 +122,19 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
 
 
 def _loads(batches: Batches, n_bytes: int) -> Iterator[pa.Table]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(part.nbytes for part in held) > n_bytes:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
+    """The rows cut after every ``n_bytes``, wherever the batches happen to end."""
+
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+        n_before = 0
+        for batch in batches:
+            offsets = n_before + offsets_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
+            numbers, starts = np.unique(offsets[:-1] // n_bytes, return_index=True)
+            for number, start, end in zip(numbers, starts, [*starts[1:], len(batch)]):
+                yield number, batch.slice(start, end - start)
+            n_before = offsets[-1]
+
+    for _, parts in groupby(numbered(), lambda part: part[0]):
+        yield pa.Table.from_batches([batch for _, batch in parts])
 
 
 def _copy_numbers(load: pa.RecordBatch, seen: Counter) -> np.ndarray:

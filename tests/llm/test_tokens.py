@@ -155,6 +155,16 @@ def test_copies_are_kept_apart_and_partitioning_is_irrelevant(spark):
     assert_same_rows(packed, again)
 
 
+def test_a_group_that_comes_in_several_loads_is_packed_alike_in_any_order(spark):
+    random = Random(3)
+    rows = [(number, prose(random, 5)) for number in range(300)] + [(0, prose(random, 5))] * 300
+    one, other = (
+        pack_documents(documents(spark, some), recipe.vocabulary(), 128, group_bytes=1000)
+        for some in (rows, random.sample(rows, len(rows)))
+    )
+    assert_same_rows(one, other)
+
+
 def test_the_queries_on_the_sample(spark, sample_dir, plain_ids):
     docs = sorted(read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     ids = {doc_id: np.array(plain_ids(text), "<u4") for doc_id, text in docs}
