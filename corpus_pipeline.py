@@ -2,26 +2,32 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables.
 ``run`` stores every stage's result in the cluster's shared folder, so a lost executor costs only
-its tasks of the current stage.
+its tasks of the current stage, and removes it once the next is stored.
 
 All but the last stage return the columns of ``documents`` and drop any others. Null texts go in the
 first stage, rows equal in id and text are merged in the second, and an empty table stays empty.
 """
 
+from contextlib import ExitStack
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropgate.llm import recipe
-from dropgate.llm.documents import stored
+from dropgate.llm.documents import PLAIN_PARQUET, stored_result
 from dropgate.llm.language_id import UNDETERMINED, identify_languages
 from dropgate.llm.line_dedup import dedup_lines
 from dropgate.llm.mixing import apply_mix
 from dropgate.llm.simhash import drop_near_duplicates
+from dropgate.session import releasing_shuffles
+from dropgate.sources.scratch import staged_result_of
 from dropgate.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+@releasing_shuffles
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter or unlike every learned language, and fill in missing labels.
 
@@ -37,6 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
+@releasing_shuffles
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one occurrence of each line, and drop the documents that this leaves without a word."""
     cleaned = dedup_lines(docs.select(*COLUMNS))
@@ -46,6 +53,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.withColumn("n_chars", n_chars).select(*COLUMNS)
 
 
+@releasing_shuffles
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each SimHash group; the wordless texts are one group."""
     return drop_near_duplicates(
@@ -53,14 +61,25 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     )
 
 
+@releasing_shuffles
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the balanced mix takes it: never, once or twice."""
+    """Return each document as often as the balanced mix takes it: never, once or twice.
+
+    A null or wordless text weighs nothing, and a very long one is taken whole or not at all. A null
+    source is one of its own, and the last. The draw depends on the rows, not on their order.
+    """
     docs = docs.select(*COLUMNS)
     return apply_mix(docs, recipe.plan_source_mix(docs))
 
 
+@releasing_shuffles
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is just the end id, and a very long one fills whole sequences. Repeated
+    rows are all packed and told apart by ``copy``. Pieces of equal length go by a hash of their
+    row.
+    """
     return recipe.pack_sequences(docs)
 
 
@@ -73,12 +92,17 @@ STAGES = [
 ]
 
 
+@releasing_shuffles
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with ExitStack() as held:
+        for name, stage in earlier:
+            job = partial(stage, spark, docs, sf_dir)
+            with held.pop_all():
+                docs = held.enter_context(staged_result_of(spark, job, name, **PLAIN_PARQUET))
+        return stored_result(spark, partial(last_stage, spark, docs, sf_dir), last_name)
 
 
 def _has_word(column: str) -> Column:
