@@ -115,6 +115,8 @@ def resample(
     ``example_ngrams`` n-grams that is like the whole text. A null or tokenless text has a null
     weight and comes last. The noise depends on id, text and seed only, and ties go to the smaller
     id, null last. Repeated rows are ranked one after the other. An empty table gives no rows.
+    A very long text is read whole, which takes about 40 bytes of memory for each of its own.
+    Other columns are ignored, whatever their names.
 
     Returns one row per input row: ``doc_id``, ``n_ngrams``, ``log_weight``, ``draw`` (with the
     noise), ``rank`` (from 1) and ``selected``.

@@ -66,7 +66,8 @@ def plan_mix(
     A null source is a source of its own. A null or empty text has size 0 and is drawn like any
     other, unless its whole source is empty; then nothing is taken. Repeated rows are separate
     documents, and null ids stay null. An empty table gives no rows. The draw depends on the rows
-    and the seed, not on how they are partitioned.
+    and the seed, not on how they are partitioned. A very long text is counted and taken whole, so
+    it widens that miss. Other columns are ignored, whatever their names.
 
     Returns one row per input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``,
     ``copies``, ``taken`` (size times copies), and the key that ``apply_mix`` joins on.

@@ -43,6 +43,7 @@ def near_duplicates(
     Every input row has a result row, repeated ones too. Null ids stay null and count as larger than
     any other, so only a group without any id has a null ``component_id``. An empty table gives no
     rows. Copies are merged before the join, so they cost nothing however many there are.
+    Other columns are ignored, whatever their names.
 
     Returns ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest id), ``is_first``
     (whether this id and text stand for the group), and the key that ``drop_near_duplicates`` uses.

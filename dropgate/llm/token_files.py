@@ -90,6 +90,7 @@ def write_token_files(
 
     A null or empty text is just the end id. Null ids come last. Rows with the same id are all
     written, in an order that their texts decide. An empty table gives a corpus without frames.
+    Other columns are ignored, whatever their names.
 
     Args:
         folder: Where all executors can write. It must not hold a corpus yet.

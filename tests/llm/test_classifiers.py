@@ -1,5 +1,9 @@
 """Language identification and importance resampling."""
 
+import re
+from collections import Counter
+from itertools import pairwise
+from math import log
 from random import Random
 
 import numpy as np
@@ -7,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dropgate.llm import importance, queries
+from dropgate.llm import importance, language_id, queries
 from dropgate.llm.language_id import Profiler, fit_languages, held_out, identify_languages
 from dropgate.sources.tables import read_table
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose
@@ -117,3 +121,39 @@ def test_held_out_quality_of_the_sample(spark, sample_dir):
     ).collect()
     good_ranks, bad_ranks = ([row.rank for row in judged if row.quality == q] for q in (1, 0))
     assert np.mean([good < bad for good in good_ranks for bad in bad_ranks]) > 0.85
+
+
+def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
+    profiler, text = Profiler(), " the cat éats the rat "
+    letters = 1 - 2 * np.unpackbits(language_id._letter_vectors(profiler)[0], axis=1).astype(int)
+
+    def rotated(letter, turns):
+        return np.roll(letters[0 if letter == " " else ord(letter) + 1], 8 * turns)
+
+    trigrams = set(zip(text, text[1:], text[2:]))
+    expected = sum(rotated(a, 2) * rotated(b, 1) * rotated(c, 0) for a, b, c in trigrams)
+    assert profiler.bundle(profiler.ngrams(text)).tolist() == expected.tolist()
+
+
+def test_weights_are_those_of_plain_ngram_counts(spark):
+    texts = ["a b, a", "B c c", "a b c d!", "d"]
+    tokens = [re.findall(r"\w+|[^\w ]+", text.lower()) for text in texts]
+    ngrams = [[*own, *pairwise(own)] for own in tokens]
+    raw, target, n_buckets = Counter(sum(ngrams, [])), Counter(ngrams[0]), 1 << 16
+
+    def log_ratio(ngram):
+        in_raw = (raw[ngram] + 1) / (raw.total() + n_buckets)
+        return log((target[ngram] + n_buckets * in_raw) / (target.total() + n_buckets) / in_raw)
+
+    docs = documents(spark, enumerate(texts))
+    model = importance.fit_importance(docs.withColumn("is_target", F.col("doc_id") == 0))
+    found = [row.log_weight for row in sorted(importance.resample(docs, model, 0.5).collect())]
+    assert found == pytest.approx([512 * sum(map(log_ratio, own)) / len(own) for own in ngrams])
+
+
+def test_the_sample_is_ranked_by_its_draws(spark, sample_dir):
+    rows = queries.importance_resampling(spark, sample_dir).collect()
+    rows.sort(key=lambda row: (row.draw is None, -(row.draw or 0), row.doc_id))
+    n_rows = read_table(spark, sample_dir, "documents").count()
+    expected = [(rank, rank <= 0.85 * n_rows) for rank in range(1, n_rows + 1)]
+    assert [(row.rank, row.selected) for row in rows] == expected

@@ -93,3 +93,14 @@ def test_the_query_on_the_sample(spark, sample_dir):
         1.5 * sum(s.source_size for s in sources)
     )
     assert all(source[3] == pytest.approx(source.target, rel=0.05) for source in sources)
+
+    by_name = sorted(sources, key=lambda source: (source.source is None, source.source))
+    weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(by_name)}
+    targets, left = {}, 1.5 * sum(source.source_size for source in sources)
+    while weights:
+        shares = {s: left * weight / sum(weights.values()) for s, weight in weights.items()}
+        full = {s: 2 * s.source_size for s, share in shares.items() if share > 2 * s.source_size}
+        targets |= full or shares
+        left -= sum(full.values())
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+    assert all(source.target == pytest.approx(targets[source]) for source in sources)

@@ -1,11 +1,13 @@
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pytest
 
 import corpus_pipeline
 from dropgate.llm.documents import stored
-from tests.llm.corpus import documents, odd_documents, prose
+from dropgate.sources.scratch import scratch_folder
+from tests.llm.corpus import documents, odd_documents, odd_rows, prose
 
 
 def stage_results(spark, docs):
@@ -44,15 +46,40 @@ def test_every_stage_takes_effect(spark):
     assert first_pieces == Counter(row.doc_id for row in results["source_mixing"])
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_each_stage_takes_odd_documents(spark, name, stage):
-    result = stage(spark, odd_documents(spark), "")
-    assert {1, 6} <= {row.doc_id for row in result.select("doc_id").collect()}
+@pytest.mark.parametrize(
+    ("stage", "gone"),
+    [
+        # Texts without a letter go, and so do a repeated row and the later id of a text.
+        (corpus_pipeline.keep_known_languages, {4, 5, 6, 10}),
+        (corpus_pipeline.remove_repeated_lines, {1, 3}),
+        (corpus_pipeline.remove_near_duplicates, {1, 3, 5, 6, 10}),
+    ],
+)
+def test_each_filter_keeps_exactly_the_right_odd_documents(spark, stage, gone):
+    expected = [row[:2] for place, row in enumerate(odd_rows()) if place not in gone]
+    kept = stage(spark, odd_documents(spark), "").select("doc_id", "text")
+    assert Counter(kept.collect()) == Counter(expected)
+
+
+def test_odd_documents_are_mixed_and_packed_whole(spark):
+    docs, originals = odd_documents(spark), Counter(odd_rows())
+    mixed = Counter(row[:4] for row in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert mixed <= originals + originals
+    assert {row: n for row, n in mixed.items() if row[3] != "books"} == {
+        row: 2 * n for row, n in originals.items() if row[3] in ("web", None)
+    }
+    pieces = corpus_pipeline.pack_into_sequences(spark, docs, "").collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(row[0] for row in odd_rows())
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
 
 
 def test_an_empty_table_stays_empty(spark):
     assert not any(stage_results(spark, documents(spark, [])).values())
 
 
-def test_the_whole_run_on_the_sample(spark, sample_dir):
+def test_the_whole_run_on_the_sample_leaves_only_its_result(spark, sample_dir):
+    shared = Path(scratch_folder(spark, "any")).parent
+    before = set(shared.iterdir())
     assert corpus_pipeline.run(spark, sample_dir).select("doc_id").distinct().count() > 700
+    assert [new.name.partition("-")[0] for new in set(shared.iterdir()) - before] == ["packing"]
