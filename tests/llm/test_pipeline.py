@@ -49,8 +49,9 @@ def test_every_stage_takes_effect(spark):
 @pytest.mark.parametrize(
     ("stage", "gone"),
     [
-        # Texts without a letter go, and so do a repeated row and the later id of a text.
-        (corpus_pipeline.keep_known_languages, {4, 5, 6, 10}),
+        # The texts without a letter go, and the one word that is unlike the made-up language.
+        (corpus_pipeline.keep_known_languages, {4, 5, 6, 10, 11}),
+        # A repeated row goes, and the later id of a text; wordless texts are near duplicates.
         (corpus_pipeline.remove_repeated_lines, {1, 3}),
         (corpus_pipeline.remove_near_duplicates, {1, 3, 5, 6, 10}),
     ],
