@@ -5,6 +5,7 @@ shuffle, which isn't so when one side is an aggregate on the join key. These joi
 first and spread only the hot ones. Without hot keys they are plain joins.
 """
 
+import json
 from collections.abc import Sequence
 from math import ceil
 from typing import NamedTuple
@@ -101,7 +102,11 @@ def _join_in_parts(
     if not hot_keys:
         return left.join(right, list(on), how)
     one_per_hash = list({key.key_hash: key for key in hot_keys}.values())
-    parts = left.sparkSession.createDataFrame(one_per_hash, "_hash bigint, _left int, _right int")
+    # As a literal, this small table needs no Python worker.
+    schema = "array<struct<_hash bigint, _left int, _right int>>"
+    named = [dict(zip(("_hash", "_left", "_right"), key)) for key in one_per_hash]
+    one_row = left.sparkSession.range(1, numPartitions=1)
+    parts = one_row.select(F.inline(F.from_json(F.lit(json.dumps(named)), schema)))
 
     def dealt(rows: DataFrame, by: Sequence[str], own: str, other: str) -> DataFrame:
         known = rows.withColumn("_hash", _key_hash(on)).join(F.broadcast(parts), "_hash", "left")
