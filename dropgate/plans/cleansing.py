@@ -41,7 +41,8 @@ class CleanseJob:
             raise ValueError(f"on_empty must be 'clear' or 'skip', got {on_empty!r}")
         self._outputs = outputs
         self._clears = on_empty == "clear"
-        if {"cleaned", "as_sent"} <= set(raw.columns):
+        self._is_cleaned = {"cleaned", "as_sent"} <= set(raw.columns)
+        if self._is_cleaned:
             self._tagged, self.sides = raw, cleanse.split_sides(raw)
         else:
             self._tagged = cleanse.validate(raw, outputs.feed)
@@ -53,7 +54,12 @@ class CleanseJob:
         return counts
 
     def write_pass(self) -> None:
-        passed = self._arranged(self.sides.passed, "n_pass")
+        if self._is_cleaned:
+            passed = self._arranged(self.sides.passed, "n_pass")
+        else:
+            # Arranging reads its rows twice, so they are cleaned only afterwards.
+            valid = self._arranged(cleanse.split_rows(self._tagged).passed, "n_pass")
+            passed = cleanse.project_pass(valid, self._outputs.feed)
         self._outputs.write_pass(passed, self._days_without("n_pass"))
 
     def write_rejects(self) -> None:
