@@ -3,7 +3,8 @@
 A run never touches what is published. It writes all tables of its days into a new folder under
 ``<root>/versions``, and then makes one small file appear under ``<root>/switches`` that names the
 current version of every day. Readers go by the last such file, so they see a day's old rows or its
-new ones, whenever the run stops, and a reader that began earlier keeps its files.
+new ones, whenever the run stops, and a reader that began earlier keeps its files. The earlier
+switches are the tables' history: each can be read, compared with another, and restored.
 """
 
 import json
@@ -21,6 +22,9 @@ from dropgate.functions.keys import folder_name
 from dropgate.sources import hadoop
 from dropgate.sources.folders import CSV_READ_OPTIONS
 
+# The version of a day that was restored to a time before it was published. It has no folder.
+_WITHDRAWN = "withdrawn"
+
 
 @dataclass(frozen=True)
 class DayTable:
@@ -72,6 +76,25 @@ class Snapshot:
         day = value.cast("date") if table.by == "batch_date" else FOLDER_DATE.parse(value)
         return reader.schema(table.schema).load(paths).withColumn("batch_date", day)
 
+    def days_unlike(self, other: "Snapshot") -> set[date]:
+        """The days that have another version there, or are in only one of the two."""
+        ours, theirs = ({(day, own.version) for day, own in s.days.items()} for s in (self, other))
+        return {day for day, _ in ours ^ theirs}
+
+    def changes_since(self, earlier: "Snapshot", table: DayTable) -> DataFrame:
+        """Each distinct row whose number of copies differs, with ``n_before`` and ``n_after``.
+
+        Rows have no key, so an edited one is a row that went and one that came. Only the days that
+        were switched are read, and copies are counted before the shuffle.
+        """
+        days, is_old = self.days_unlike(earlier), F.col("_is_old")
+        old, new = earlier.read(table, days), self.read(table, days)
+        both = old.withColumn("_is_old", F.lit(True)).union(new.withColumn("_is_old", F.lit(False)))
+        counted = both.groupBy(*[f"`{name}`" for name in new.columns]).agg(
+            F.count_if(is_old).alias("n_before"), F.count_if(~is_old).alias("n_after")
+        )
+        return counted.where("n_before != n_after")
+
 
 @dataclass(frozen=True)
 class DayVersions:
@@ -80,10 +103,14 @@ class DayVersions:
     spark: SparkSession
     root: str
 
-    def snapshot(self) -> Snapshot:
-        last = hadoop.matching(self.spark, f"{self.root}/switches", "*.json", last_only=True)
-        number = int(last[0].removesuffix(".json")) if last else 0
-        stored = hadoop.read_small_file(self.spark, self._switch(number)) if last else "{}"
+    def snapshot(self, number: int | None = None) -> Snapshot:
+        """The days after that switch, by default the last. After number 0 there are none."""
+        if number is None:
+            last = hadoop.matching(self.spark, f"{self.root}/switches", "*.json", last_only=True)
+            number = int(last[0].removesuffix(".json")) if last else 0
+        elif number and not hadoop.exists(self.spark, self._switch(number)):
+            raise ValueError(f"There is no switch {number} under {self.root}")
+        stored = hadoop.read_small_file(self.spark, self._switch(number)) if number else "{}"
         days = {
             date.fromisoformat(day): Current(self._folder(name), since)
             for day, (name, since) in json.loads(stored).items()
@@ -96,9 +123,39 @@ class DayVersions:
 
     def switch(self, version: str, days: Iterable[date]) -> Snapshot:
         """Make ``version`` current for all ``days`` at once. One without a folder is empty."""
-        before = self.snapshot()
+        return self._switch_after(self.snapshot(), dict.fromkeys(days, version))
+
+    def restore(self, number: int, days: Iterable[date] | None = None) -> Snapshot:
+        """Make the days what they were after that switch, by a new one. No row is copied.
+
+        A day that wasn't published then becomes empty. If a version has expired, nothing changes.
+        """
+        then, now = self.snapshot(number), self.snapshot()
+        wanted = now.days_unlike(then) & set(now.days if days is None else days)
+        versions = {day: then.days[day].version for day in wanted & then.days.keys()}
+        withdrawn = self._folder(_WITHDRAWN)
+        needed = set(versions.values()) - {withdrawn}
+        if expired := needed - set(hadoop.existing(self.spark, list(needed))):
+            raise FileNotFoundError(f"Switch {number} needs {min(expired)}, which is gone")
+        if not wanted:
+            return now
+        return self._switch_after(now, dict.fromkeys(wanted, withdrawn) | versions)
+
+    def superseded(self, keep_switches: int = 1) -> list[str]:
+        """The versions that the last switches don't use, for a retention rule.
+
+        A running job's version is among them.
+        """
+        if keep_switches < 1:
+            raise ValueError(f"keep_switches must be at least 1, not {keep_switches}")
+        kept = range(1, self.snapshot().number + 1)[-keep_switches:]
+        in_use = {day.version for number in kept for day in self.snapshot(number).days.values()}
+        names = hadoop.matching(self.spark, f"{self.root}/versions", "*")
+        return [folder for folder in map(self._folder, names) if folder not in in_use]
+
+    def _switch_after(self, before: Snapshot, versions: Mapping[date, str]) -> Snapshot:
         number = before.number + 1
-        current = {**before.days, **dict.fromkeys(days, Current(version, number))}
+        current = {**before.days, **{day: Current(own, number) for day, own in versions.items()}}
         stored = {
             day.isoformat(): [own.version.rpartition("/")[2], own.since]
             for day, own in sorted(current.items())
@@ -106,12 +163,6 @@ class DayVersions:
         hadoop.create_small_file(self.spark, self._switch(number), json.dumps(stored).encode())
         return Snapshot(self.spark, number, current)
 
-    def superseded(self) -> list[str]:
-        """The versions that no day uses, for a retention rule. A running job's is among them."""
-        in_use = {day.version for day in self.snapshot().days.values()}
-        names = hadoop.matching(self.spark, f"{self.root}/versions", "*")
-        return [folder for folder in map(self._folder, names) if folder not in in_use]
-
     def _folder(self, name: str) -> str:
         return f"{self.root}/versions/{name}"
 
