@@ -21,6 +21,7 @@ from dropgate.plans.designed import run_designed_intake, status_by_day
 from dropgate.plans.draining import DropFolders
 from dropgate.plans.folder_job import run_folder_job
 from dropgate.plans.hand_back import hand_back, stored_outputs
+from dropgate.plans.published_intake import PublishedIntake
 from dropgate.plans.routing import Routes
 from dropgate.queries import QUERIES
 from dropgate.session import build_session
@@ -65,6 +66,21 @@ def _parser() -> ArgumentParser:
     for command in (daily, backfill, incremental):
         command.add_argument("--copy-files", action="store_true", help="also fill the two zones")
 
+    publish = job("publish", _publish, "take in the days whose files changed, each in one step")
+    publish.add_argument("--all", action="store_true", help="also the days that haven't changed")
+    publish.add_argument(
+        "--max-loss", type=float, default=1, help="hold a day that loses a larger share of its rows"
+    )
+    history = job("history", _history, "name the days of each switch of the published tables")
+    restated = job("changes", _changes, "list the published rows that came or went since a switch")
+    restated.add_argument("--until", type=int, help="a later switch; default: the last")
+    restated.add_argument("--rejects", action="store_true", help="compare the rejected rows")
+    restore = job("restore", _restore, "put published days back to what they were after a switch")
+    for command in (restated, restore):
+        command.add_argument("switch", type=int, help="its number in the history")
+    for command in (publish, history, restated, restore):
+        command.add_argument("--table", default="published_rows", help="the catalog name to use")
+
     gate = job("gate", _gate, "only gate: fill the zones, and write the ledger and the manifest")
 
     emptying = job("drain", _drain, "gate only what has arrived since the last run of these days")
@@ -91,7 +107,7 @@ def _parser() -> ArgumentParser:
         job("records", _records, "read the dropped files as ragged records", has_feed=False),
         job("superseded", _superseded, "list the copies that no longer count", has_feed=False),
     ]
-    for command in (backfill, incremental, gate, strict, named, *views):
+    for command in (backfill, incremental, publish, restore, gate, strict, named, *views):
         command.add_argument(
             "--date", type=date.fromisoformat, nargs="+", default=[], help="default: all days"
         )
@@ -104,7 +120,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("tables", help="the folder that holds raw_listings.parquet and the others")
     query.set_defaults(run=_query)
-    for command in (query, named, *views):
+    for command in (query, named, restated, *views):
         command.add_argument("--out", help="write the rows as Parquet to this new folder")
     return parser
 
@@ -175,6 +191,38 @@ def _incremental(spark: SparkSession, options: Namespace) -> int:
     return _report(day.asDict() for day in sorted(job.status(options.date or None).collect()))
 
 
+def _published(spark: SparkSession, options: Namespace, max_loss: float = 1) -> PublishedIntake:
+    return PublishedIntake(spark, options.root, options.table, FEEDS[options.feed], max_loss)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> int:
+    """Having nothing to do is a success, and holding a day back is not."""
+    job, days = _published(spark, options, options.max_loss), options.date
+    releases = job.run(_dropped(spark, options), days) if options.all else job.catch_up(days)
+    code = _report(map(asdict, releases)) if releases else 0
+    return 1 if any(day.held for day in releases) else code
+
+
+def _history(spark: SparkSession, options: Namespace) -> int:
+    for switch, day, outcome in _published(spark, options).history():
+        entry = {"switch": switch, "batch_date": day} | (asdict(outcome) if outcome else {})
+        print(json.dumps(entry, default=str))
+    return 0
+
+
+def _changes(spark: SparkSession, options: Namespace) -> int:
+    job = _published(spark, options)
+    earlier, later = map(job.versions.snapshot, (options.switch, options.until))
+    table = job.rejected if options.rejects else job.passed
+    return _show(later.changes_since(earlier, table), options)
+
+
+def _restore(spark: SparkSession, options: Namespace) -> int:
+    snapshot = _published(spark, options).restore(options.switch, options.date)
+    print(json.dumps({"switch": snapshot.number}))
+    return 0
+
+
 def _resubmissions(spark: SparkSession, options: Namespace) -> int:
     job = ResubmissionIntake(spark, options.root, options.table, FEEDS[options.feed])
     drain(job.writer(spark.readStream.schema(SCHEMAS["drop_versions"]).parquet(options.log)))

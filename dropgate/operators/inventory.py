@@ -1,4 +1,4 @@
-"""What lies in the landing zone, judged by keys alone."""
+"""What lies in the landing zone, judged by keys and times alone."""
 
 from datetime import date
 from functools import reduce
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropgate.functions import keys
+from dropgate.functions.dates import utc_date
 
 
 def file_inventory(objects: DataFrame) -> DataFrame:
@@ -46,3 +47,43 @@ def select_batch(objects: DataFrame, *days: date) -> DataFrame:
 def latest_batch(objects: DataFrame) -> date | None:
     """The last day that has a file. Only keys are read."""
     return batch_files(objects).agg(F.max("batch_date")).first()[0]
+
+
+def inventory_changes(known: DataFrame, found: DataFrame) -> DataFrame:
+    """The files of the date folders that are ``new``, ``rewritten`` or ``removed`` in ``found``.
+
+    Both tables have each ``object_key`` once. Only keys and ``modified_at`` are compared, so no
+    file is opened, and a rewrite that keeps the time goes unnoticed.
+    """
+
+    def times(objects: DataFrame, side: str) -> DataFrame:
+        key = F.col("object_key")
+        day = keys.batch_date_of(key).alias("batch_date")
+        stamped = objects.select(key, day, F.struct("modified_at").alias(side))
+        return stamped.where(~key.endswith("/") & F.isnotnull("batch_date"))
+
+    file = ["object_key", "batch_date"]
+    both = times(known, "known").join(times(found, "found"), file, "full")
+    change = F.when(F.isnull("known"), "new").when(F.isnull("found"), "removed")
+    return both.where(~F.col("known").eqNullSafe(F.col("found"))).select(
+        *file,
+        change.otherwise("rewritten").alias("change"),
+        F.col("known.modified_at").alias("known_modified_at"),
+        "found.modified_at",
+    )
+
+
+def objects_after(changes: DataFrame) -> DataFrame:
+    """The landing zone that a log of uploads and deletions leaves behind.
+
+    A key's last change, by time and then by ``version_id``, is found before the shuffle as far as
+    possible, so a key with many changes is no burden.
+    """
+    last = F.max_by(F.struct("modified_at", "body"), F.struct("modified_at", "version_id"))
+    objects = changes.groupBy("object_key").agg(last.alias("last")).select("object_key", "last.*")
+    return objects.where(F.isnotnull("body"))
+
+
+def on_time(changes: DataFrame) -> DataFrame:
+    """The changes made by the end of their folder's day, in UTC: what its own run has seen."""
+    return changes.where(utc_date(F.col("modified_at")) <= keys.batch_date_of(F.col("object_key")))

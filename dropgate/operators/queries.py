@@ -8,7 +8,7 @@ from dropgate.functions.dates import deciding_format
 from dropgate.functions.keys import source_lineage
 from dropgate.operators import duplicates, gate, inventory, records
 from dropgate.sources.scratch import materialize
-from dropgate.sources.tables import drop_files, raw_listings
+from dropgate.sources.tables import drop_files, drop_versions, raw_listings
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +19,15 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def outdated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that are new, rewritten or removed since the end of their folder's day."""
+    # Only whether a change has a body matters here, so no bytes are shuffled.
+    emptied = F.when(F.isnotnull("body"), F.lit(b""))
+    changes = drop_versions(spark, data_dir).withColumn("body", emptied)
+    seen = inventory.objects_after(inventory.on_time(changes))
+    return inventory.inventory_changes(seen, inventory.objects_after(changes))
+
+
 def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dropped files as ragged records with their true field counts."""
     return records.csv_records(drop_files(spark, data_dir))

@@ -7,21 +7,32 @@ call the job itself.
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dropgate.feeds.listings import DESIGNED_RULES, LIMITS, SHIPPED, designed
+from dropgate.functions.dates import FOLDER_DATE
 from dropgate.models.columns import infer_columns
 from dropgate.operators.cleanse import both_sides, cleanse_batch
 from dropgate.operators.gate import is_accepted
-from dropgate.operators.inventory import latest_batch
+from dropgate.operators.inventory import latest_batch, objects_after, on_time
 from dropgate.plans import archive, feedback, gating, intake, publishing, recovery, registry, replay
 from dropgate.plans import designed as strict
 from dropgate.plans.cleansing import CleanseJob
 from dropgate.plans.hand_back import stored_outputs, write_outputs
+from dropgate.plans.published_intake import PublishedIntake, Release
 from dropgate.sources.catalog import new_table_name
 from dropgate.sources.commits import Commits
 from dropgate.sources.outputs import CsvOutputs, TableOutputs
-from dropgate.sources.scratch import materialize, scratch_folder
-from dropgate.sources.tables import drop_files, job_runs, raw_listings, small_table, zone_objects
+from dropgate.sources.scratch import materialize, scratch_folder, staged
+from dropgate.sources.tables import (
+    drop_files,
+    drop_versions,
+    job_runs,
+    raw_listings,
+    small_table,
+    zone_objects,
+)
+from dropgate.sources.versions import Snapshot
 
 # Jobs never read the clock, so that a rerun gives the same rows; this is the run time by default.
 RUN_AT = datetime(2026, 2, 13, 2, tzinfo=UTC)
@@ -62,6 +73,41 @@ def intake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, outcomes, intake.OUTCOME_SCHEMA).drop("reason")
 
 
+def published_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows of all date folders, as SQL sees them once they are audited and published."""
+    job = PublishedIntake(spark, scratch_folder(spark, "site"), new_table_name("listings"))
+    job.run(drop_files(spark, data_dir))
+    return spark.table(job.table)
+
+
+def restated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published rows that came or went through uploads and deletions after their day."""
+    job, before, _ = _caught_up(spark, data_dir, max_loss=1)
+    return job.versions.snapshot().changes_since(before, job.passed)
+
+
+def guarded_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day that changed late, what is published if it may lose only a quarter of its rows."""
+    job, _, releases = _caught_up(spark, data_dir, max_loss=0.25)
+    schema = "batch_date date, n_pass_before bigint, n_pass bigint, held string"
+    counted = spark.table(job.table).groupBy("date_folder").agg(F.count("*").alias("n_published"))
+    day = FOLDER_DATE.parse(F.col("date_folder")).alias("batch_date")
+    days = small_table(spark, releases, schema)
+    return days.join(counted.select(day, "n_published"), "batch_date", "left").fillna(0)
+
+
+def _caught_up(
+    spark: SparkSession, data_dir: str, max_loss: float
+) -> tuple[PublishedIntake, Snapshot, list[Release]]:
+    """Publish each folder as its own day left it, and then catch up with all later changes."""
+    changes, root = drop_versions(spark, data_dir), scratch_folder(spark, "site")
+    job = PublishedIntake(spark, root, new_table_name("listings"), max_loss=max_loss)
+    job.run(objects_after(on_time(changes)))
+    before = job.versions.snapshot()
+    with staged(objects_after(changes), "landing-zone") as objects:
+        return job, before, job.catch_up(objects=objects)
+
+
 def cleanse_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned valid rows, after writing each day's pass and reject folders."""
     rows = materialize(both_sides(raw_listings(spark, data_dir), SHIPPED), "rows")

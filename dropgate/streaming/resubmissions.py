@@ -9,15 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from dropgate.feeds import Feed
 from dropgate.feeds.listings import SHIPPED
 from dropgate.operators import gate
-from dropgate.plans import gating
+from dropgate.plans import gating, published_intake
 from dropgate.plans.gating import DayVerdict
 from dropgate.plans.intake import intake_outputs, rebuild_days
 from dropgate.sources.catalog import register_table
 from dropgate.sources.commits import PartitionedLog
-from dropgate.sources.outputs import pass_schema, reject_schema
 from dropgate.sources.parallel import side_by_side
 from dropgate.sources.scratch import staged
-from dropgate.sources.versions import DayTable, DayVersions
+from dropgate.sources.versions import DayVersions
 from dropgate.streaming.running import StreamJob
 
 _CHANGE_SCHEMA = (
@@ -40,17 +39,17 @@ class ResubmissionIntake(StreamJob):
         table: The name of ``passed`` in the catalog.
     """
 
-    ledger = DayTable("ledger", gate.LEDGER_SCHEMA)
-    manifest = DayTable("manifest", gating.MANIFEST_SCHEMA)
-    verdicts = DayTable("verdicts", gating.DAY_VERDICT_SCHEMA)
+    ledger = published_intake.LEDGER
+    manifest = published_intake.MANIFEST
+    verdicts = published_intake.VERDICTS
 
     def __init__(self, spark: SparkSession, root: str, table: str, feed: Feed = SHIPPED) -> None:
         super().__init__(spark, root)
         self.table = table
         self.feed = feed
         self.versions = DayVersions(spark, root)
-        self.passed = DayTable("output/pass", pass_schema(feed), "date_folder", "csv")
-        self.rejected = DayTable("output/reject", reject_schema(feed), "date_folder", "csv")
+        self.passed = published_intake.pass_table(feed)
+        self.rejected = published_intake.reject_table(feed)
         self._changes = PartitionedLog(spark, f"{root}/changes", _CHANGE_SCHEMA)
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
