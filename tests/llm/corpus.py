@@ -26,6 +26,21 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, DOCUMENTS, [(*row, len(row[1] or "")) for row in padded])
 
 
+def template_lines(random: Random, n_pairs: int) -> list[str]:
+    """Lines of 10 words that all start alike, in pairs that are two edits apart.
+
+    Nothing links the pairs with each other, and the two lines of a pair have no three words in a
+    row in common but those that all lines have.
+    """
+    start, lines = prose(random, 5), []
+    for _ in range(n_pairs):
+        words = prose(random, 5).split()
+        lines.append(" ".join([start, *words]))
+        words[0], words[3] = prose(random, 2).split()
+        lines.append(" ".join([start, *words]))
+    return lines
+
+
 def odd_rows() -> list[tuple]:
     """Nulls in every column, empty and very long texts, and repeated ids, texts and rows."""
     random = Random(5)
