@@ -1,9 +1,9 @@
 """Files on real storage, as rows of ``object_key``, ``modified_at`` and ``body``.
 
 ``read_objects`` and ``read_landing_zone`` give every file once and whole, like a stored table of
-files, and ``stream_files`` gives them as they land. These read ordinary files with Spark's own
-source. The batch jobs take ``Pieces`` instead, which come from a single listing and in which a huge
-file is no burden.
+files, and ``stream_files`` gives them as they land. The last two read ordinary files with Spark's
+own source. The batch jobs take ``Pieces`` instead, which come from a single listing and in which a
+huge file is no burden.
 """
 
 from dataclasses import dataclass
@@ -60,15 +60,12 @@ def list_landing_zone(spark: SparkSession, root: str, *days: date) -> DataFrame:
 
 
 def read_landing_zone(spark: SparkSession, root: str, *days: date) -> DataFrame:
-    """The files of ``list_landing_zone`` with their bytes."""
-    return read_objects(spark, root, *landing_prefixes(*days))
+    """The files of ``list_landing_zone`` with their bytes. One of over 2 GB fails the read.
 
-
-def read_objects(spark: SparkSession, root: str, *prefixes: str) -> DataFrame:
-    """Every file under the folders ``prefixes``, whole. One of over 2 GB fails the read.
-
-    The files are listed now, so every step of a run sees the same ones even while more arrive.
+    Spark's source opens only the files whose bytes are used, but keeps the listing on the driver
+    and starts a task for every few dozen files. For very many, use ``read_objects``.
     """
+    prefixes = landing_prefixes(*days)
     folders = existing(spark, [f"{root}/{prefix}" for prefix in set(prefixes)])
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     ordinary = _ordinary_files(reader.load(list(map(verbatim, folders))), root)
@@ -76,6 +73,15 @@ def read_objects(spark: SparkSession, root: str, *prefixes: str) -> DataFrame:
     return ordinary.unionByName(_whole(overlooked, root))
 
 
+def read_objects(spark: SparkSession, root: str, *prefixes: str) -> DataFrame:
+    """Every file under the folders ``prefixes``, whole. One of over 2 GB fails the read.
+
+    The files are listed now, so every step of a run sees the same ones even while more arrive.
+    Tasks make and hold that listing, and their number doesn't grow with that of the files.
+    """
+    return _whole(list_objects(spark, root, *prefixes), root)
+
+
 def read_pieces(spark: SparkSession, root: str, *prefixes: str) -> Pieces:
     """The files under the folders ``prefixes``, of any size, for reading their records."""
     return read_listed(list_objects(spark, root, *prefixes), root)

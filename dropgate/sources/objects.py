@@ -9,9 +9,9 @@ addresses. Keys are relative to a ``root``.
 import os
 import re
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
+from functools import lru_cache, partial
 from itertools import islice
 from urllib.parse import urlparse
 
@@ -28,6 +28,7 @@ LISTING_SCHEMA = "object_key string, modified_at timestamp, size_bytes bigint"
 
 _BYTES_PER_BATCH = 4 * 2**20
 _ENTRIES_PER_BATCH = 10_000
+_REMEMBERED_FOLDERS = 4_096
 # Files are written here and then renamed, so that no other folder ever holds half a file.
 UNFINISHED = "unfinished/"
 # Disks take no longer names, nor these three. There, such a name is continued over nested folders,
@@ -165,20 +166,43 @@ def _read(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _copy(root: str, routes: Iterable[Row]) -> None:
     file_system, base = connect(root)
-    for route in routes:
-        with whole_or_not_at_all(file_system, base, route.dest_key) as path:
-            file_system.copy_file(object_path(file_system, base, route.object_key), path)
+
+    def copy(route: Row, path: str) -> None:
+        file_system.copy_file(object_path(file_system, base, route.object_key), path)
+
+    _store_each(file_system, base, routes, copy)
 
 
 def _put(root: str, objects: Iterable[Row]) -> None:
     file_system, base = connect(root)
-    for stored in objects:
-        with (
-            whole_or_not_at_all(file_system, base, stored.dest_key) as path,
-            file_system.open_output_stream(path, compression=None) as file,
-        ):
+
+    def write(stored: Row, path: str) -> None:
+        with file_system.open_output_stream(path, compression=None) as file:
             file.write(stored.body)
 
+    _store_each(file_system, base, objects, write)
+
+
+def _store_each(
+    file_system: fs.FileSystem, base: str, files: Iterable[Row], write: Callable[[Row, str], None]
+) -> None:
+    """``whole_or_not_at_all`` for the ``dest_key`` of many files.
+
+    They are written in a new folder of this task's own, as tasks that share one wait for its lock.
+    """
+    staging = base + UNFINISHED + uuid.uuid4().hex
+    make_folder = lru_cache(_REMEMBERED_FOLDERS)(file_system.create_dir)
+    try:
+        for number, file in enumerate(files):
+            unfinished, final = f"{staging}/{number}", object_path(file_system, base, file.dest_key)
+            make_folder(staging)
+            make_folder(final.rpartition("/")[0])
+            write(file, unfinished)
+            file_system.move(unfinished, final)
+    finally:
+        with suppress(OSError):
+            file_system.delete_dir(staging)
+
 
 @contextmanager
 def whole_or_not_at_all(file_system: fs.FileSystem, base: str, key: str) -> Iterator[str]:

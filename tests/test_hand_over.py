@@ -9,6 +9,7 @@ from dropgate.feeds.listings import SHIPPED
 from dropgate.plans import feedback, folder_job, gating, queries, recovery, replay
 from dropgate.plans.folder_job import FolderOutcome
 from dropgate.sources import objects as storage
+from dropgate.sources.landing import read_objects
 from dropgate.sources.tables import drop_files
 from tests.support.tables import (
     DAY,
@@ -82,6 +83,15 @@ def test_a_write_that_breaks_off_leaves_no_file_in_the_zone(spark, tmp_path):
     assert not list((tmp_path / "zone").iterdir())
 
 
+def test_more_stored_files_take_no_more_tasks_to_read(spark, tmp_path):
+    objects = [(f"zone/{number % 3}/{number}.csv", b"%d" % number) for number in range(400)]
+    storage.put_objects(frame(spark, "dest_key string, body binary", objects), str(tmp_path))
+    assert not list((tmp_path / storage.UNFINISHED).iterdir())
+    stored = read_objects(spark, str(tmp_path), "zone/")
+    assert sorted(stored.select("object_key", "body").collect()) == sorted(objects)
+    assert stored.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_only_the_last_successful_run_of_a_site_and_date_counts(spark, tmp_path):
     def at(minutes):
         return NOON + timedelta(minutes=minutes)
