@@ -33,10 +33,15 @@ def group_by_folder(rows: DataFrame, by: Sequence[str], n_rows: int, n_folders:
 def is_grouped_enough(
     rows: DataFrame, n_rows: int, n_folders: int, n_tasks: int, n_files: int
 ) -> bool:
-    """Whether rows held by ``n_tasks``, which would make ``n_files``, can be written as is."""
+    """Whether rows held by ``n_tasks``, which would make ``n_files``, can be written as is.
+
+    A shuffle costs by the row and saves by the file, so it pays only if the files would be small
+    on average. A few late rows in each task are no reason to move all the others.
+    """
     intended = _tasks_for(rows, n_rows, n_folders)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return n_files <= _SLACK * (intended + n_folders) and _SLACK * n_tasks >= min(intended, cores)
+    worthwhile = intended + n_folders + n_rows // _ROWS_WORTH_A_TASK
+    return n_files <= _SLACK * worthwhile and _SLACK * n_tasks >= min(intended, cores)
 
 
 def _tasks_for(rows: DataFrame, n_rows: int, n_folders: int) -> int:

@@ -169,3 +169,12 @@ def test_rows_in_date_order_are_written_by_the_tasks_that_read_them(spark, tmp_p
     raw = many_rows(spark, 600, 6, F.col("row_id") / 200)
     CleanseJob(raw, CsvOutputs(str(tmp_path), SHIPPED)).write_pass()
     assert [body.count(b"\n") - 1 for body in files_under(tmp_path).values()] == [100] * 6
+
+
+def test_a_few_late_rows_in_every_task_do_not_cause_a_shuffle(spark, tmp_path):
+    row_id = F.col("row_id")
+    day_number = F.when(row_id % 1_000 == 0, row_id / 1_000 % 4).otherwise(row_id / 60_000)
+    raw = many_rows(spark, 240_000, 12, day_number)
+    CleanseJob(raw, CsvOutputs(str(tmp_path), SHIPPED)).write_pass()
+    sizes = sorted(body.count(b"\n") - 1 for body in files_under(tmp_path).values())
+    assert sizes == [5] * 36 + [19_985] * 12
