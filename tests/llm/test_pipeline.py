@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from dropgate.llm.documents import stored
 from dropgate.sources.scratch import scratch_folder
-from tests.llm.corpus import documents, odd_documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_documents, odd_rows, prose, template_lines
 
 
 def stage_results(spark, docs):
@@ -46,6 +46,12 @@ def test_every_stage_takes_effect(spark):
     assert first_pieces == Counter(row.doc_id for row in results["source_mixing"])
 
 
+def test_near_copies_go_among_many_lines_of_one_template(spark):
+    docs = documents(spark, enumerate(template_lines(Random(2), 300)))
+    kept = {row.doc_id for row in corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()}
+    assert kept == set(range(0, 600, 2))
+
+
 @pytest.mark.parametrize(
     ("stage", "gone"),
     [
