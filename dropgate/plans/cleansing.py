@@ -1,10 +1,10 @@
 """The main job: from raw rows to each day's pass and reject outputs."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dropgate.operators import cleanse, layout
@@ -17,6 +17,47 @@ class RowCounts(NamedTuple):
     n_reject: int
 
 
+class Spread(NamedTuple):
+    """What the two writes need to know about their rows beforehand.
+
+    The days must be exact. The numbers only decide how the files are laid out, and may be rough.
+    """
+
+    pass_days: set[date]
+    reject_days: set[date]
+    n_pass: int
+    n_reject: int
+    n_tasks: int
+    n_files: int
+
+    @property
+    def days(self) -> set[date]:
+        return self.pass_days | self.reject_days
+
+    @staticmethod
+    def observing(tagged: DataFrame, observation: Observation) -> DataFrame:
+        """The same rows. Once they have been stored, ``observed`` gives their spread."""
+        # An observed date would pass through Java's old calendar, which lacks some days.
+        day, is_valid = F.unix_date("batch_date"), F.isnull("reject_reason")
+        fields = [
+            F.collect_set(F.when(is_valid, day)).alias("pass_days"),
+            F.collect_set(F.when(~is_valid, day)).alias("reject_days"),
+            F.count(F.when(is_valid, 1)).alias("n_pass"),
+            F.count("reject_reason").alias("n_reject"),
+            F.coalesce(F.max("task") + 1, F.lit(1)).alias("n_tasks"),
+            F.size(F.collect_set(F.struct(day, "task"))).alias("n_files"),
+        ]
+        by_task = tagged.withColumn("task", F.spark_partition_id())
+        return by_task.observe(observation, *fields).drop("task")
+
+    @classmethod
+    def observed(cls, observation: Observation) -> "Spread":
+        fields = observation.get
+        for side in ("pass_days", "reject_days"):
+            fields[side] = {date(1970, 1, 1) + timedelta(days=day) for day in fields[side]}
+        return cls(**fields)
+
+
 class CleanseJob:
     """Replace the pass and reject outputs of every day that occurs in ``raw``.
 
@@ -29,6 +70,7 @@ class CleanseJob:
             table of ``cleanse.both_sides``, so that rows are checked and cleaned only once.
         outputs: Where to write. It also names the feed.
         on_empty: Whether a side without rows is cleared or keeps what an earlier run wrote.
+        spread: That of ``raw``, if it is known. The writes then need no scan to count the rows.
     """
 
     def __init__(
@@ -36,11 +78,13 @@ class CleanseJob:
         raw: DataFrame,
         outputs: CsvOutputs | TableOutputs,
         on_empty: Literal["clear", "skip"] = "clear",
+        spread: Spread | None = None,
     ) -> None:
         if on_empty not in ("clear", "skip"):
             raise ValueError(f"on_empty must be 'clear' or 'skip', got {on_empty!r}")
         self._outputs = outputs
         self._clears = on_empty == "clear"
+        self._known_spread = spread
         self._is_cleaned = {"cleaned", "as_sent"} <= set(raw.columns)
         if self._is_cleaned:
             self._tagged, self.sides = raw, cleanse.split_sides(raw)
@@ -50,21 +94,24 @@ class CleanseJob:
 
     def run(self) -> dict[date, RowCounts]:
         counts = {day.batch_date: RowCounts(day.n_pass, day.n_reject) for day in self._days}
-        side_by_side(self._tagged.sparkSession, [self.write_pass, self.write_rejects])
+        self.write()
         return counts
 
+    def write(self) -> None:
+        side_by_side(self._tagged.sparkSession, [self.write_pass, self.write_rejects])
+
     def write_pass(self) -> None:
         if self._is_cleaned:
-            passed = self._arranged(self.sides.passed, "n_pass")
+            passed = self._arranged(self.sides.passed, self._spread.n_pass)
         else:
             # Arranging reads its rows twice, so they are cleaned only afterwards.
-            valid = self._arranged(cleanse.split_rows(self._tagged).passed, "n_pass")
+            valid = self._arranged(cleanse.split_rows(self._tagged).passed, self._spread.n_pass)
             passed = cleanse.project_pass(valid, self._outputs.feed)
-        self._outputs.write_pass(passed, self._days_without("n_pass"))
+        self._outputs.write_pass(passed, self._days_besides(self._spread.pass_days))
 
     def write_rejects(self) -> None:
-        rejected = self._arranged(self.sides.rejected, "n_reject")
-        self._outputs.write_rejects(rejected, self._days_without("n_reject"))
+        rejected = self._arranged(self.sides.rejected, self._spread.n_reject)
+        self._outputs.write_rejects(rejected, self._days_besides(self._spread.reject_days))
 
     @cached_property
     def _days(self) -> list[Row]:
@@ -82,16 +129,25 @@ class CleanseJob:
         )
         return days.collect()
 
-    def _arranged(self, rows: DataFrame, side: str) -> DataFrame:
-        n_rows, n_days = sum(day[side] for day in self._days), len(self._days)
-        n_tasks = max((day.last_task + 1 for day in self._days), default=1)
-        n_files = sum(day.n_tasks for day in self._days)
-        if layout.is_grouped_enough(rows, n_rows, n_days, n_tasks, n_files):
+    @cached_property
+    def _spread(self) -> Spread:
+        return self._known_spread or Spread(
+            pass_days={day.batch_date for day in self._days if day.n_pass},
+            reject_days={day.batch_date for day in self._days if day.n_reject},
+            n_pass=sum(day.n_pass for day in self._days),
+            n_reject=sum(day.n_reject for day in self._days),
+            n_tasks=max((day.last_task + 1 for day in self._days), default=1),
+            n_files=sum(day.n_tasks for day in self._days),
+        )
+
+    def _arranged(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        spread, n_days = self._spread, len(self._spread.days)
+        if layout.is_grouped_enough(rows, n_rows, n_days, spread.n_tasks, spread.n_files):
             return rows
         return layout.group_by_folder(rows, ["batch_date"], n_rows, n_days)
 
-    def _days_without(self, side: str) -> list[date]:
-        return [day.batch_date for day in self._days if self._clears and day[side] == 0]
+    def _days_besides(self, filled: set[date]) -> list[date]:
+        return list(self._spread.days - filled) if self._clears else []
 
 
 def stored_row_counts(spark: SparkSession, outputs: CsvOutputs | TableOutputs) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dropgate.feeds import Feed
@@ -22,7 +22,7 @@ from dropgate.operators.inventory import select_batch
 from dropgate.operators.manifests import manifest_diff, parse_manifest
 from dropgate.operators.records import csv_scan
 from dropgate.plans import gating
-from dropgate.plans.cleansing import CleanseJob, RowCounts
+from dropgate.plans.cleansing import CleanseJob, RowCounts, Spread
 from dropgate.sources.landing import Pieces, read_pieces
 from dropgate.sources.outputs import CsvOutputs
 from dropgate.sources.parallel import side_by_side
@@ -60,14 +60,25 @@ def intake_outputs(root: str, feed: Feed = SHIPPED) -> CsvOutputs:
 
 
 def rebuild_days(
-    accepted: DataFrame, n_days: int, root: str, feed: Feed, expected: DataFrame | None = None
-) -> dict[date, RowCounts]:
+    accepted: DataFrame,
+    n_days: int,
+    root: str,
+    feed: Feed,
+    expected: DataFrame | None = None,
+    count_rows: bool = True,
+) -> dict[date, RowCounts] | None:
     """Replace the outputs of the days of these accepted files, parsing each file once.
 
     Differences between the ``expected`` names and the files whose rows were read are logged.
+    With ``count_rows`` each day's counts are returned, which takes one more scan of the rows.
     """
-    with staged(both_sides(csv_scan(accepted, feed, by_day=n_days > 1), feed), "rows") as rows:
-        steps = [CleanseJob(rows, intake_outputs(root, feed)).run]
+    parsed, seen = both_sides(csv_scan(accepted, feed, by_day=n_days > 1), feed), Observation()
+    with staged(parsed if count_rows else Spread.observing(parsed, seen), "rows") as rows:
+        outputs = intake_outputs(root, feed)
+        if count_rows:
+            steps = [CleanseJob(rows, outputs).run]
+        else:
+            steps = [CleanseJob(rows, outputs, spread=Spread.observed(seen)).write]
         if expected is not None:
             steps.append(lambda: warn_about_manifest(expected, rows))
         return side_by_side(rows.sparkSession, steps)[0]

@@ -80,7 +80,7 @@ class IncrementalIntake(StreamJob):
             accepted = pieces.where(gate.is_accepted())
             if any(day.may_be_cut for day in days):
                 accepted = gate.accepted_pieces(pieces, gate.merge_pieces(pieces))
-            rebuild_days(accepted, len(days), self.root, self.feed)
+            rebuild_days(accepted, len(days), self.root, self.feed, count_rows=False)
 
     def _fill_zones(self, known: DataFrame, arrived: DataFrame, objects: DataFrame | None) -> None:
         """Store the new files that are the last by key of all that share their destination."""

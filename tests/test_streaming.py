@@ -1,12 +1,15 @@
 """Stream jobs across restarts, replayed batches and late arrivals."""
 
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dropgate.plans import intake as daily
 from dropgate.sources.commits import Commits
+from dropgate.sources.scratch import staged
 from dropgate.sources.tables import SCHEMAS
 from dropgate.sources.versions import DayVersions
 from dropgate.streaming.files import BatchStatus, IncrementalIntake
@@ -15,7 +18,17 @@ from dropgate.streaming.rows import NewRecords, RejectRate, StreamCleanse
 from dropgate.streaming.running import drain
 from dropgate.streaming.storage import ManifestMatch, UploadBursts
 from tests.support.files import stopped_at
-from tests.support.tables import DAY, GOOD_FILE, NOON, files_under, frame, landing_zone, listings
+from tests.support.tables import (
+    DAY,
+    GOOD_FILE,
+    HEADER,
+    NOON,
+    RECORD,
+    files_under,
+    frame,
+    landing_zone,
+    listings,
+)
 
 BAD = {"guest_limit": "many"}
 PASS_ZONE = "validated-files/pass/"
@@ -94,6 +107,51 @@ def test_replayed_files_are_counted_and_taken_in_once(spark, tmp_path):
     assert intake.outputs.read_pass(spark).count() == 1
 
 
+def test_a_rebuild_scans_the_cleaned_rows_only_to_write_them(spark, tmp_path, monkeypatch):
+    n_scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_scanned.add(batch.num_rows)
+            yield batch
+
+    @contextmanager
+    def counted(rows, label):
+        with staged(rows, label) as stored:
+            yield stored.mapInArrow(counting, stored.schema)
+
+    monkeypatch.setattr(daily, "staged", counted)
+    files = Arrivals(spark, tmp_path / "in", "drop_files")
+    files.add(landing_zone(spark, {"input/01022026/a.csv": f"{GOOD_FILE}{RECORD}\n,,hotel\n"}))
+    drain(IncrementalIntake(spark, str(tmp_path)).writer(files.stream))
+    assert n_scanned.value == 2 * 3
+
+
+def test_odd_batches_and_one_sided_days_leave_the_folders_of_the_daily_run(spark, tmp_path):
+    # Made up for the test: repeated, nameless and short records.
+    only_rejects = f"{HEADER}\noak inn,,,many\n,,hotel\n"
+    waves = [
+        {},
+        {"input/misfiled/a.csv": GOOD_FILE, "input/03022026/empty.csv": ""},
+        {"input/01022026/a.csv": f"{GOOD_FILE}{RECORD}\n", "input/02022026/a.csv": only_rejects},
+        {"input/01022026/late.csv": only_rejects, "input/04022026/a.csv": GOOD_FILE},
+    ]
+    files = Arrivals(spark, tmp_path / "in", "drop_files")
+    for bodies in waves:
+        files.add(landing_zone(spark, bodies))
+        drain(IncrementalIntake(spark, str(tmp_path / "stream")).writer(files.stream))
+    daily.run_intake(spark.read.parquet(files.path), str(tmp_path / "daily"))
+
+    def lines(root):
+        written = files_under(tmp_path / root / "output").items()
+        headers = {(Path(name).parent, text.splitlines()[0]) for name, text in written}
+        rows = [(Path(name).parent, row) for name, text in written for row in text.splitlines()[1:]]
+        return headers, sorted(rows)
+
+    assert lines("stream") == lines("daily")
+    assert list(map(len, lines("stream"))) == [6, 7]
+
+
 def test_only_the_current_version_of_a_file_is_published(spark, tmp_path):
     job = ResubmissionIntake(spark, str(tmp_path / "site"), "resubmitted")
     log = Arrivals(spark, tmp_path / "in", "drop_versions")
