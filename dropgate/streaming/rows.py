stream_new_records: read and digest each batch once

Symptom: Every batch was read three times in full and digested twice: for its sender buckets, for the Bloom filter and for its distinct records.
Evidence: On 1,499,073 raw rows, nine scans of the batches read 4,497,219 of 6,912,970 rows, and the Bloom filter's scan was the costliest stage of each batch.
Fix: Compute the distinct records and their digests once, and keep them on the executors' disks until the batch ends. The first batch has no history to look up and is written directly.
Effect: at 1 GB of input CPU 789 -> 728 s, shuffle 4.29 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.63 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3034 -> 2167 s, shuffle 25.65 -> 22.51 GB, spill 0.00 -> 0.00 GB, read 20.32 -> 21.83 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 848 -> 656 s, shuffle 5.44 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 4.62 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -11,7 +11,7 @@ from dropgate.operators.bloom import probably_in
 from dropgate.operators.cleanse import cleanse_batch
 from dropgate.sources.commits import Commits, PartitionedLog
 from dropgate.sources.outputs import pass_schema, reject_schema
-from dropgate.streaming.running import StreamJob
+from dropgate.streaming.running import StreamJob, kept_on_disk
 
 _ORIGIN = "row_id bigint, batch_date date, file_name string"
 _WINDOW_SCHEMA = (
@@ -67,11 +67,16 @@ class NewRecords(StreamJob):
     def _process(self, records: DataFrame, batch_id: int) -> None:
         bucket = F.pmod(F.xxhash64("file_name"), F.lit(self.n_buckets)).cast("int")
         bucketed = records.withColumn("sender_bucket", bucket)
-        seen = self._records.read(self._records.keys_of(bucketed), before=batch_id)
         digest = record_digest(self._columns).alias("digest")
-        recalled = probably_in(seen.select("digest"), records.select(digest), "digest")
         distinct = bucketed.distinct().select("*", digest)
-        self._records.put(distinct.join(recalled, "digest", "left_anti"), batch_id)
+        if batch_id == 0:
+            # There is nothing to recall yet, so the records are needed only once.
+            self._records.put(distinct, batch_id)
+            return
+        with kept_on_disk(distinct):
+            seen = self._records.read(self._records.keys_of(distinct), before=batch_id)
+            recalled = probably_in(seen.select("digest"), distinct, "digest")
+            self._records.put(distinct.join(recalled, "digest", "left_anti"), batch_id)
 
     def records(self) -> DataFrame:
         return self._records.read().select(*self._columns)

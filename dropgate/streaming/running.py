@@ -1,13 +1,22 @@
 """Running stream jobs: on what has arrived so far, or on a stored table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dropgate.sources.hadoop import verbatim
 
+_KEEPING_SETTINGS = {
+    # Kept rows would otherwise have the shuffle's fixed number of partitions, however few they are.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Their files are compressed as a whole, so also encoding each column would save little.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 
 class StreamJob:
     """A job whose checkpoint and tables lie under ``root``, and so are kept or lost together."""
@@ -25,6 +34,21 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows made from a micro-batch, computed once for all their uses in a ``with`` block.
+
+    They lie on the executors' disks, and those of a lost executor are computed again. The settings
+    go to the stream's own copy of the session, so the session that started it never sees them.
+    """
+    for key, value in _KEEPING_SETTINGS.items():
+        rows.sparkSession.conf.set(key, value)
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def replay(
     make_writer: Callable[..., DataStreamWriter],
     tables: Sequence[tuple[DataFrame, str]],

@@ -24,6 +24,7 @@ from tests.support.tables import (
     HEADER,
     NOON,
     RECORD,
+    assert_same_rows,
     files_under,
     frame,
     landing_zone,
@@ -204,6 +205,28 @@ def test_seen_records_are_remembered_across_restarts(spark, tmp_path):
     ]
 
 
+def test_new_records_read_a_batch_once_and_leave_the_session_as_it_was(spark, tmp_path):
+    job, raw = NewRecords(spark, str(tmp_path)), Arrivals(spark, tmp_path / "in", "raw_listings")
+    settings, n_kept = spark.conf.getAll, len(spark.sparkContext._jsc.getPersistentRDDs())
+    for name in ("first", "second"):
+        raw.add(listings(spark, {}, {}, {"name": name}))
+        query = job.writer(raw.stream).trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert sum(batch.numInputRows for batch in query.recentProgress) == 3
+    assert spark.conf.getAll == settings
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= n_kept
+
+
+def test_nulls_repeated_ids_and_empty_batches_give_each_record_once(spark, tmp_path):
+    job, raw = NewRecords(spark, str(tmp_path)), Arrivals(spark, tmp_path / "in", "raw_listings")
+    columns = job.records().columns
+    odd = [dict.fromkeys(columns), dict.fromkeys(columns, ""), {"file_name": None}, {"row_id": 0}]
+    for rows in ([], odd * 2, odd, [], [*odd, {"name": "Oak Inn"}, {"name": "oak inn "}]):
+        raw.add(listings(spark, *rows))
+        drain(job.writer(raw.stream))
+    assert_same_rows(job.records(), spark.read.parquet(raw.path).select(*columns).distinct())
+
+
 def spoil(folder):
     """Overwrite stored files with made-up garbage, so that any job that opens one fails."""
     spoilt = {name: b"garbage" for name in files_under(folder)}
